@@ -81,7 +81,7 @@ def home_advantage(
     if homes is not None:
         translated = skew_join(citizens, homes.select("nationality", "country"), "nationality", "left")
         citizens = translated.select("driver_id", F.coalesce("country", "nationality").alias("nationality"))
-    hosts = skew_join(races.select("race_id", "circuit_id"), _country_key(circuits, "circuit_id", "country"), "circuit_id")
+    hosts = skew_join(races, _country_key(circuits, "circuit_id", "country"), "circuit_id")
     entries = skew_join(
         in_race_with(results, hosts, "country"), _country_key(citizens, "driver_id", "nationality"), "driver_id"
     )

@@ -8,7 +8,7 @@ from racelake.functions.racing import era
 from racelake.functions.times import DAY_MS, HOUR_MS, clock_time_to_ms
 from racelake.lakehouse.gold import ENTRY
 from racelake.lakehouse.silver import in_race_with, with_race
-from racelake.operators.ordered import Ordering, ranked
+from racelake.operators.ordered import Ordering, rank, with_running
 from racelake.sources.csv_lines import parse_lines
 
 DEFAULT_START_MS = 14 * HOUR_MS
@@ -48,7 +48,7 @@ def pace_ranks(laps: DataFrame) -> DataFrame:
     """
     pace = laps.where(present("lap_ms")).groupBy(*ENTRY).agg(F.median("lap_ms").alias("pace_ms"))
     by_pace = Ordering(["race_id"], [F.floor(F.col("pace_ms") / _PACE_BLOCK_MS)], ["pace_ms"])
-    return ranked(pace, by_pace, "pace_rank")
+    return with_running(pace, by_pace, pace_rank=rank())
 
 
 def fastest_lap_trends(results: DataFrame, races: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pit strategy: how often and how long cars stop, and who passes by stopping first."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
@@ -30,9 +30,8 @@ def pit_strategy_by_decade(pit_stops: DataFrame, results: DataFrame, races: Data
         )
     )
     totals = ("entries", "stop_count", "timed_stops", "total_ms")
-    per_race = per_car.groupBy("race_id").agg(
-        F.bool_or("covered").alias("covered"), *(F.sum(F.col(total) * F.col("entries")).alias(total) for total in totals)
-    )
+    of_entries = (F.sum(F.when(F.col("entries") > 0, F.col(total))).alias(total) for total in totals)
+    per_race = per_car.groupBy("race_id").agg(F.bool_or("covered").alias("covered"), *of_entries)
     return (
         in_race_with(per_race.where(F.col("covered") & (F.col("entries") > 0)), races, "season")
         .groupBy((F.col("season") - F.pmod("season", F.lit(10))).alias("decade"))
@@ -56,15 +55,7 @@ def undercuts(laps: DataFrame, pit_stops: DataFrame, within: int = UNDERCUT_LAPS
     are sorted by where they came out, and running counts tell each attacker how many it met and passed.
     ``laps`` should include the laps without a time, which still have a position.
     """
-    places = laps.where(present("lap_position")).groupBy(*ENTRY, "lap").agg(F.min("lap_position").alias("place"))
-
-    def with_place(df: DataFrame, lap: Column, name: str) -> DataFrame:
-        return skew_join(df.withColumn("lap", lap), places.withColumnRenamed("place", name), [*ENTRY, "lap"])
-
-    cars = _possible_roles(pit_stops, within)
-    cars = with_place(cars, F.col("early_lap") - 1, "place_before")
-    cars = with_place(cars, F.col("late_lap") + 1, "place_after")
-    cars = cars.withColumn("place_at_stake", F.col("place_before") - F.col("attacks").cast("long"))
+    cars = _duellists(laps, pit_stops, within)
     duel = Window.partitionBy("race_id", "early_lap", "late_lap", "place_at_stake")
     behind = duel.orderBy(F.col("place_after").cast("long").desc()).rangeBetween(Window.unboundedPreceding, -1)
     defenders = F.count_if(~F.col("attacks"))
@@ -90,20 +81,33 @@ def undercut_pioneers(attempts: DataFrame, results: DataFrame, races: DataFrame)
     )
 
 
-def _possible_roles(pit_stops: DataFrame, within: int) -> DataFrame:
-    """Every duel that a stop could open (``attacks``) or answer, as its ``early_lap`` and ``late_lap``."""
-    stops = pit_stops.where(present("lap")).select(*ENTRY, F.col("lap").cast("long").alias("stop_lap")).distinct()
+def _duellists(laps: DataFrame, pit_stops: DataFrame, within: int) -> DataFrame:
+    """Every duel that a stop could open (``attacks``) or answer, with the place at stake and the car's place after."""
+
+    def role(attacks: bool, early: int, late: int) -> str:
+        # early and late are counted in laps from this car's own stop.
+        return f"""struct({attacks} AS attacks, stop_lap + {early} AS early_lap, stop_lap + {late} AS late_lap,
+            places[{early - 1}] - {int(attacks)}L AS place_at_stake, places[{late + 1}] AS place_after)"""
+
+    delays = range(1, within + 1)
+    roles = [role(True, 0, delay) for delay in delays] + [role(False, -delay, 0) for delay in delays]
+    return (
+        _places_around_stops(laps, pit_stops, within + 1)
+        .selectExpr(*ENTRY, "previous_stop", f"inline(array({', '.join(roles)}))")
+        .where(present("place_at_stake", "place_after"))
+        .where("attacks OR previous_stop IS NULL OR previous_stop < early_lap")
+    )
+
+
+def _places_around_stops(laps: DataFrame, pit_stops: DataFrame, reach: int) -> DataFrame:
+    """Each ``stop_lap`` with the ``previous_stop``, and the car's best reported ``places`` by laps from the stop."""
+    stops = pit_stops.where(present("lap")).selectExpr(*ENTRY, "bigint(lap) AS stop_lap").distinct()
     # The window holds one row per lap on which one car stopped.
-    previous = F.lag("stop_lap").over(Window.partitionBy(*ENTRY).orderBy("stop_lap"))
-    stop = F.col("stop_lap")
-    roles = [
-        F.struct(F.lit(attacks).alias("attacks"), early.alias("early_lap"), (early + delay).alias("late_lap"))
-        for delay in range(1, within + 1)
-        for attacks, early in ((True, stop), (False, stop - delay))
-    ]
-    stayed_out = F.isnull("previous_stop") | (F.col("previous_stop") < F.col("early_lap"))
+    stops = stops.withColumn("previous_stop", F.lag("stop_lap").over(Window.partitionBy(*ENTRY).orderBy("stop_lap")))
+    places = (f"{away}, min(lap_position) FILTER (WHERE lap - stop_lap = {away})" for away in range(-reach, reach + 1))
     return (
-        stops.withColumn("previous_stop", previous)
-        .select(*ENTRY, "previous_stop", F.inline(F.array(*roles)))
-        .where(F.col("attacks") | stayed_out)
+        skew_join(laps, stops, ENTRY)
+        .where(F.abs(F.col("lap") - F.col("stop_lap")) <= reach)
+        .groupBy(*ENTRY, "stop_lap", "previous_stop")
+        .agg(F.expr(f"map({', '.join(places)}) AS places"))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,3 +18,8 @@ def in_parallel[Item, Result](
         # Each wrapper holds its own copy of the local properties, which Spark changes during a query.
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run a few different jobs at once, and return their results in order."""
+    return list(in_parallel(spark, lambda job: job(), jobs).values())

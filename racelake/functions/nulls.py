@@ -1,17 +1,14 @@
 """Null tests over several columns."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, it is pushed down to Parquet."""
-    return reduce(and_, (F.isnotnull(column) for column in columns))
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def missing_flags(*columns: str) -> dict[str, Column]:
     """A ``<column>_was_missing`` flag per column, for ``withColumns``."""
-    return {f"{column}_was_missing": F.isnull(column) for column in columns}
+    return {f"{column}_was_missing": F.expr(f"`{column}` IS NULL") for column in columns}

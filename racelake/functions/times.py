@@ -16,30 +16,28 @@ DAY_MS = 24 * HOUR_MS
 
 def lap_time_to_ms(column: str) -> Column:
     """``1:32.456`` as 92456. Any other shape, or a value too large for an int, is null."""
-    total = _first_field(column) * MINUTE_MS + _fractional_seconds_ms(column)
-    return F.when(F.col(column).rlike(LAP_TIME_PATTERN), total.try_cast("int"))
+    return _to_ms(column, LAP_TIME_PATTERN, MINUTE_MS, [(2, SECOND_MS), (3, 1)])
 
 
 def race_time_to_ms(column: str) -> Column:
     """``1:34:50.616`` as 5690616. Gaps such as ``+5.478`` are not durations and are null."""
-    total = _first_field(column) * HOUR_MS + _digits(column, -9, 2) * MINUTE_MS + _fractional_seconds_ms(column)
-    return F.when(F.col(column).rlike(RACE_TIME_PATTERN), total.try_cast("int"))
+    return _to_ms(column, RACE_TIME_PATTERN, HOUR_MS, [(2, MINUTE_MS), (2, SECOND_MS), (3, 1)])
 
 
 def clock_time_to_ms(column: str) -> Column:
     """``14:10:00`` as milliseconds since midnight; null unless it is a time of day."""
-    total = _first_field(column) * HOUR_MS + _digits(column, 4, 2) * MINUTE_MS + _digits(column, 7, 2) * SECOND_MS
-    return F.when(F.col(column).rlike(CLOCK_TIME_PATTERN), total)
+    return _to_ms(column, CLOCK_TIME_PATTERN, HOUR_MS, [(2, MINUTE_MS), (2, SECOND_MS)])
 
 
-def _first_field(column: str) -> Column:
-    # Read as an int and then widened, so that no multiple of it overflows.
-    return F.substring_index(column, ":", 1).try_cast("int").cast("long")
+def _to_ms(column: str, pattern: str, first_unit: int, later_fields: list[tuple[int, int]]) -> Column:
+    """Add up the fields of a text that matches ``pattern``. ``later_fields`` are widths with their units.
 
-
-def _fractional_seconds_ms(column: str) -> Column:
-    return _digits(column, -6, 2) * SECOND_MS + _digits(column, -3, 3)
-
-
-def _digits(column: str, start: int, length: int) -> Column:
-    return F.substring(column, start, length).try_cast("int")
+    Only the first field varies in width, so one match suffices and the others are cut off from the end.
+    """
+    # Every field is read as an int and multiplied as a bigint, so the sum cannot overflow.
+    terms = [f"try_cast(substring_index(`{column}`, ':', 1) AS int) * {first_unit}L"]
+    from_end = 0
+    for width, unit in reversed(later_fields):
+        terms.append(f"try_cast(substring(`{column}`, -{from_end + width}, {width}) AS int) * {unit}L")
+        from_end += width + 1
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{pattern}' THEN try_cast({' + '.join(terms)} AS int) END")

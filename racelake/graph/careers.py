@@ -20,7 +20,9 @@ def career_graph(results: DataFrame, races: DataFrame, drivers: DataFrame, const
     """All drivers and constructors, with an edge per driver, team and season that carries points and wins."""
     members = {"driver": drivers, "constructor": constructors}
     vertices = union_all(
-        table.select(_vertex(kind), F.lit(kind), f"{kind}_name", "nationality").toDF("id", "type", "name", "nationality")
+        table.select(
+            _vertex(kind).alias("id"), F.lit(kind).alias("type"), F.col(f"{kind}_name").alias("name"), "nationality"
+        )
         for kind, table in members.items()
     )
     seats = (
@@ -62,8 +64,8 @@ def shared_drivers(careers: Graph) -> DataFrame:
         .agg(F.count("*").alias("driver_count"))
     )
     # Ranks come from a histogram with one row per distinct count, so the pairs themselves are never sorted.
-    at_least = F.sum("count").over(Window.orderBy(F.desc("driver_count")))
-    ranks = pairs.groupBy("driver_count").count().select("driver_count", (at_least - F.col("count") + 1).alias("pair_rank"))
+    higher = F.sum("count").over(Window.orderBy(F.desc("driver_count"))) - F.col("count")
+    ranks = pairs.groupBy("driver_count").count().select("driver_count", (higher + 1).alias("pair_rank"))
     return skew_join(pairs, ranks, "driver_count")
 
 

@@ -1,8 +1,8 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by hooking and shortcutting.
 
-From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step points vertices at a
-smaller id nearby and never adds edges, so a long chain collapses in about log(length) passes where label
-propagation needs one per link.
+The method is of the family in Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+Components" (2019). A pass moves every edge towards smaller ids and never adds one, so a long chain collapses
+in about log(length) passes where label propagation needs one per link.
 """
 
 from itertools import count
@@ -17,38 +17,37 @@ from racelake.sources.storage import scratch_folder
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """``id`` and ``component`` of every vertex: the smallest id it is connected to, ignoring direction."""
+    """``id`` and ``component`` of every vertex: the smallest id it is connected to, ignoring direction.
+
+    The loop has no cap. It ends when no edge moves, and by then each component is a star around that id.
+    """
     with scratch_folder(graph.vertices.sparkSession, "components") as work:
-        # Throughout, src is the smaller end. Once no edge moves, src is the centre of a star.
         edges = publish(undirected_edges(graph.edges), f"{work}/pass-0")
         for number in count(1):
-            edges, moved = publish_measured(_small_star(_large_star(edges)), f"{work}/pass-{number}", F.count_if("moved"))
+            edges, moved = publish_measured(_shortcut(edges), f"{work}/pass-{number}", F.bool_or("moved"))
             if not moved:
                 break
-        centres = edges.select(F.col("dst").alias("id"), "src")
-        labelled = skew_join(graph.vertices.select("id"), centres, "id", "left")
-        return materialize(labelled.select("id", F.coalesce("src", "id").alias("component")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each vertex's larger neighbours over to its smallest neighbour."""
-    smallest = edges.groupBy("dst").agg(F.min("src").alias("smallest")).withColumnRenamed("dst", "src")
-    return skew_join(edges, smallest, "src", "left").select(
-        F.coalesce("smallest", "src").alias("src"), "dst", F.isnotnull("smallest").alias("moved")
+        labelled = graph.vertices.join(edges.selectExpr("dst AS id", "src AS centre"), "id", "left")
+        return materialize(labelled.selectExpr("id", "coalesce(centre, id) AS component"))
+
+
+def _shortcut(edges: DataFrame) -> DataFrame:
+    """One pass over edges whose ``src`` is the smaller end.
+
+    A vertex's parent is its smallest smaller neighbour. The edge to the parent moves on to the grandparent.
+    Any other edge is handed over to the parents of its two ends. Neither changes what is connected.
+    """
+    parents = edges.groupBy("dst").agg(F.min("src"))
+    for end in ("src", "dst"):
+        edges = skew_join(edges, parents.toDF(end, f"{end}_parent"), end, "left")
+    shifted = edges.selectExpr(
+        "coalesce(src_parent, src) AS one_end",
+        "if(src = dst_parent, dst, dst_parent) AS other_end",
+        "src_parent IS NOT NULL OR src <> dst_parent AS moved",
     )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex, and its other smaller neighbours, to the smallest of them."""
-    smallest = edges.groupBy("dst").agg(F.min("src").alias("smallest"))
-    stays = F.col("src") == F.col("smallest")
     return (
-        skew_join(edges, smallest, "dst")
-        .select(
-            F.col("smallest").alias("src"),
-            F.when(stays, F.col("dst")).otherwise(F.col("src")).alias("dst"),
-            (F.col("moved") | ~stays).alias("moved"),
-        )
+        shifted.where("one_end <> other_end")
+        .selectExpr("least(one_end, other_end) AS src", "greatest(one_end, other_end) AS dst", "moved")
         .groupBy("src", "dst")
         .agg(F.bool_or("moved").alias("moved"))
     )

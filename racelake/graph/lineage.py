@@ -27,7 +27,7 @@ def lineage_graph(constructors: DataFrame, links: DataFrame, results: DataFrame,
             F.count_if(is_win()).alias("total_wins"),
         )
     )
-    teams = constructors.select(F.col("constructor_id").alias("id"), F.col("constructor_name").alias("name"), "nationality")
+    teams = constructors.selectExpr("constructor_id AS id", "constructor_name AS name", "nationality")
     edges = links.where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         edges = skew_join(edges, teams.select(F.col("id").alias(end)), end, "left_semi")

@@ -1,6 +1,6 @@
 """PageRank with a fixed number of iterations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, simple_edges
@@ -16,29 +16,26 @@ def pagerank(graph: Graph, weight: str | None = None, reset: float = 0.15, itera
 
     A vertex shares its score equally among the vertices it points to, or in proportion to the positive edge
     column ``weight``. One without outgoing edges passes nothing on.
-
-    The loop only tracks what flows into each vertex, which saves a join with the vertices per iteration.
     """
     spark = graph.vertices.sparkSession
+    # A loop that carries nothing keeps each vertex in the sum, which saves a second join per iteration.
+    loops = graph.vertices.selectExpr("id AS src", "id AS dst", "0D AS share")
+    new_score = (reset + (1 - reset) * F.sum(F.col("score") * F.col("share"))).alias("score")
     with scratch_folder(spark, "pagerank") as work:
-        shares = publish(_shares(graph.edges, weight), f"{work}/shares")
-        inflow = _received(shares, F.lit(1.0))
-        score = reset + (1 - reset) * F.coalesce("inflow", F.lit(0.0))
-        for done in range(1, iterations):
-            if done % ITERATIONS_PER_CHECKPOINT == 0:
-                inflow = publish(inflow, f"{work}/inflow-{done}")
-            inflow = _received(skew_join(shares, inflow.withColumnRenamed("id", "src"), "src", "left"), score)
-        scores = skew_join(graph.vertices.select("id"), inflow, "id", "left").select("id", score.alias("score"))
+        shares = publish(_shares(graph.edges, weight).unionByName(loops), f"{work}/shares")
+        scores = graph.vertices.selectExpr("id", "1D AS score")
+        for done in range(iterations):
+            if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+                scores = publish(scores, f"{work}/scores-{done}")
+            received = skew_join(shares, scores.toDF("src", "score"), "src")
+            scores = received.groupBy("dst").agg(new_score).toDF("id", "score")
         scores, mean = publish_measured(scores, session_folder(spark, "pagerank"), F.avg("score"))
     return scores.withColumn("score", F.col("score") / F.lit(mean))
 
 
 def _shares(edges: DataFrame, weight: str | None) -> DataFrame:
     """Each edge's ``share`` of what its source passes on."""
-    weighted = edges.withColumn("weight", F.col(weight)) if weight else simple_edges(edges).withColumn("weight", F.lit(1))
-    totals = weighted.groupBy("src").agg(F.sum("weight").alias("total"))
-    return skew_join(weighted, totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-
-
-def _received(shares: DataFrame, source_score: Column) -> DataFrame:
-    return shares.groupBy(F.col("dst").alias("id")).agg(F.sum(source_score * F.col("share")).alias("inflow"))
+    if weight is None:
+        edges, weight = simple_edges(edges).withColumn("weight", F.lit(1)), "weight"
+    totals = edges.groupBy("src").agg(F.sum(weight).alias("_total"))
+    return skew_join(edges, totals, "src").select("src", "dst", (F.col(weight) / F.col("_total")).alias("share"))

@@ -26,7 +26,7 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
             if not open_ends:
                 return materialize(paths)
             heads = paths.where(at_reach).select("src", F.col("dst").alias("via"))
-            longer = tiled_join(heads, paths.withColumnRenamed("src", "via"), ["via"]).where(F.col("src") != F.col("dst"))
+            longer = tiled_join(heads, paths.withColumnRenamed("src", "via"), ["via"]).where("src <> dst")
             candidates = paths.unionByName(longer.select("src", "dst", (F.col("hops") + reach).alias("hops")))
             paths, reach = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")), 2 * reach
 

@@ -1,11 +1,17 @@
 """Exact neighbour and triangle counts per vertex.
 
-Besides its edges, a graph may have *cliques*: groups whose members are all linked to each other, such as
-the team-mates of one season. Small cliques are spelled out as edges. A large one would take a quadratic
-number of edges and a cubic number of triangles, so it is counted arithmetically instead.
+Besides its plain edges, a graph may have *cliques*: groups whose members are all linked to each other, such
+as the team-mates of one season. Small cliques are spelled out as edges. A large one would take a quadratic
+number of edges and a cubic number of triangles, so it is counted arithmetically instead:
+
+* Vertices in exactly the same large cliques form a *cohort*, and one row with a size stands for them all.
+* Cohorts that share a large clique *touch*, as each does with itself, and their members are *mates*.
+* Every link is then between mates or a plain edge, and a triangle has three, two, one or no plain edges.
+
+The cost of the arithmetic grows with the number of cohorts in a clique, not with the number of its members.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, both_ways, undirected_edges
@@ -14,7 +20,7 @@ from racelake.operators.pairs import tiled_join
 from racelake.sources.parquet import materialize, publish, publish_measured
 from racelake.sources.storage import scratch_folder
 
-LARGEST_SMALL_CLIQUE = 32
+LARGEST_SMALL_CLIQUE = 64
 
 
 def triangle_counts(graph: Graph, cliques: DataFrame | None = None, small: int = LARGEST_SMALL_CLIQUE) -> DataFrame:
@@ -25,29 +31,34 @@ def triangle_counts(graph: Graph, cliques: DataFrame | None = None, small: int =
     with scratch_folder(graph.vertices.sparkSession, "triangles") as work:
         edges, large = graph.edges.select("src", "dst"), None
         if cliques is not None:
-            sized = skew_join(cliques, cliques.groupBy("clique").count(), "clique")
-            sized, any_large = publish_measured(sized, f"{work}/cliques", F.bool_or(F.col("count") > small))
-            members = sized.where(F.col("count") <= small).select("clique", "id")
-            edges = edges.unionByName(members.toDF("clique", "src").join(members.toDF("clique", "dst"), "clique").drop("clique"))
-            large = sized.where(F.col("count") > small) if any_large else None
+            spelled_out, large = _split_cliques(cliques, small, work)
+            edges = edges.unionByName(spelled_out)
         edges = undirected_edges(edges)
-        if large is None:
-            tallies = _edge_tallies(edges, work)
-        else:
-            tallies = _tallies_with_large_cliques(edges, large, work)
-        totals = union_all([_tally(graph.vertices, "id"), *tallies]).groupBy("id")
+        tallies = _three_plain(edges, work) if large is None else _with_large_cliques(edges, large, work)
         return materialize(
-            totals.agg(F.sum("neighbours").alias("neighbours"), F.expr("sum(corners) div 2").alias("triangles"))
+            union_all([_tally(graph.vertices, "id"), *tallies])
+            .groupBy("id")
+            .agg(F.expr("sum(neighbours) AS neighbours"), F.expr("sum(corners) div 2 AS triangles"))
         )
 
 
-def _tally(df: DataFrame, vertex: str | Column, neighbours: Column | int = 0, corners: Column | int = 0) -> DataFrame:
+def _tally(df: DataFrame, vertex: str, neighbours: str = "0", corners: str = "0") -> DataFrame:
     """A part of a vertex's totals. ``corners`` are ordered pairs of linked neighbours: two per triangle."""
-    return df.select(vertex, F.lit(neighbours).cast("long"), F.lit(corners).cast("long")).toDF("id", "neighbours", "corners")
+    return df.selectExpr(f"{vertex} AS id", f"bigint({neighbours}) AS neighbours", f"bigint({corners}) AS corners")
+
+
+def _split_cliques(cliques: DataFrame, small: int, work: str) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the small cliques, and the members of the large ones if there are any."""
+    is_large = F.col("count") > small
+    sized = skew_join(cliques, cliques.groupBy("clique").count(), "clique")
+    sized, any_large = publish_measured(sized, f"{work}/cliques", F.bool_or(is_large))
+    few = sized.where(~is_large).select("clique", "id")
+    edges = few.toDF("clique", "src").join(few.toDF("clique", "dst"), "clique").where("src < dst").drop("clique")
+    return edges, sized.where(is_large) if any_large else None
 
 
-def _edge_tallies(edges: DataFrame, work: str) -> list[DataFrame]:
-    """Count the triangles of three plain edges.
+def _three_plain(edges: DataFrame, work: str) -> list[DataFrame]:
+    """Count plain neighbours, and the triangles of three plain edges.
 
     Each edge points to its end of higher degree. No vertex then has more than about sqrt(2 * edges) outgoing
     edges, so the neighbours of a hub are never paired with each other.
@@ -55,74 +66,81 @@ def _edge_tallies(edges: DataFrame, work: str) -> list[DataFrame]:
     degrees = both_ways(edges).groupBy("src").count()
     for end in ("src", "dst"):
         edges = skew_join(edges, degrees.toDF(end, f"{end}_degree"), end)
-    ends = F.when(F.col("src_degree") <= F.col("dst_degree"), F.array("src", "dst")).otherwise(F.array("dst", "src"))
-    upward = publish(edges.select(ends[0].alias("low"), ends[1].alias("high")), f"{work}/upward")
-    forks = tiled_join(upward.toDF("low", "middle"), upward, ["low"]).where(F.col("middle") != F.col("high"))
-    closed = skew_join(forks, upward.toDF("middle", "high"), ["middle", "high"], "left_semi")
+    upward = edges.selectExpr("if(src_degree <= dst_degree, src, dst)", "if(src_degree <= dst_degree, dst, src)")
+    upward = publish(upward.toDF("src", "dst"), f"{work}/upward")
+    forks = tiled_join(upward.toDF("fork", "src"), upward.toDF("fork", "dst"), ["fork"]).where("src < dst")
+    closing = upward.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     return [
-        _tally(upward, F.explode(F.array("low", "high")), neighbours=1),
-        _tally(closed, F.explode(F.array("low", "middle", "high")), corners=2),
+        _tally(upward, "explode(array(src, dst))", neighbours="1"),
+        _tally(skew_join(forks, closing, ["src", "dst"], "left_semi"), "explode(array(fork, src, dst))", corners="2"),
     ]
 
 
-def _tallies_with_large_cliques(edges: DataFrame, large: DataFrame, work: str) -> list[DataFrame]:
-    """Count all triangles without listing the links inside large cliques.
-
-    Vertices that belong to exactly the same large cliques form a *cohort* and are interchangeable there.
-    Cohorts that share a large clique *touch*, as each does with itself, and their members are *mates*.
-    Every link is then either between mates or a plain edge, and triangles are counted by their plain edges.
-    """
+def _with_large_cliques(edges: DataFrame, large: DataFrame, work: str) -> list[DataFrame]:
     members, touching = _cohorts(large, work)
-    sizes = touching.where(F.col("cohort") == F.col("other")).select("cohort", "size")
-
-    for end, cohort in (("src", "cohort"), ("dst", "other")):
-        edges = skew_join(edges, members.toDF(end, cohort), end, "left")
-    plain = publish(skew_join(edges, touching, ["cohort", "other"], "left_anti").select("src", "dst"), f"{work}/plain")
-
-    # near: how many of src's plain neighbours are mates of a cohort, or in it.
-    spokes = skew_join(both_ways(plain), members.toDF("dst", "cohort"), "dst")
-    per_cohort = spokes.groupBy("src", F.col("cohort").alias("other")).count()
-    near = tiled_join(per_cohort, touching, ["other"]).groupBy("src", "cohort").agg(F.sum("count").alias("near"))
-    near = publish(near, f"{work}/near")
-
-    # Two plain edges meet in src, and one of them leads to dst.
-    forks = skew_join(spokes, near, ["src", "cohort"]).withColumn("others", F.col("near") - 1)
-    two_plain = [_tally(forks, "src", corners=F.col("others")), _tally(forks, "dst", corners=2 * F.col("others"))]
-
-    # One plain edge leaves src, and every member of the cohort is a mate of both its ends.
-    bases = skew_join(near, members.toDF("src", "other"), "src")
-    bases = skew_join(bases, touching, ["cohort", "other"], "left_semi")
-    apexes = bases.groupBy("cohort").agg(F.sum("near").alias("corners"))
-    one_plain = [
-        _tally(skew_join(bases, sizes, "cohort"), "src", corners=2 * F.col("size") * F.col("near")),
-        _tally(skew_join(members, apexes, "cohort"), "id", corners=F.col("corners")),
+    for end in ("src", "dst"):
+        edges = skew_join(edges, members.select("id", "cliques").toDF(end, f"{end}_cliques"), end, "left")
+    not_mates = edges.where("arrays_overlap(src_cliques, dst_cliques) IS NOT TRUE")
+    plain = publish(not_mates.select("src", "dst"), f"{work}/plain")
+    spokes = publish(skew_join(both_ways(plain), members.withColumnRenamed("id", "dst"), "dst"), f"{work}/spokes")
+    return [
+        *_three_plain(plain, work),
+        *_two_plain(spokes),
+        *_one_plain(spokes, members, touching),
+        _no_plain(members, touching),
     ]
 
-    among_mates = skew_join(members, _mates_per_cohort(touching), "cohort")
-    no_plain = _tally(among_mates, "id", neighbours=F.col("mates"), corners=F.col("corners"))
-    return [*_edge_tallies(plain, work), *two_plain, *one_plain, no_plain]
-
 
 def _cohorts(large: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """Each ``id`` with its ``cohort``, and each ``cohort`` with every ``other`` it touches and that one's ``size``."""
-    signatures = large.groupBy("id").agg(F.array_sort(F.collect_list("clique")).alias("cliques"))
-    cohorts = signatures.groupBy("cliques").agg(F.count("*").alias("size"))
-    cohorts = publish(cohorts.withColumn("cohort", F.monotonically_increasing_id()), f"{work}/cohorts")
-    members = skew_join(signatures, cohorts, "cliques").select("id", "cohort")
-    present = cohorts.select(F.explode("cliques").alias("clique"), "cohort", "size")
-    touching = tiled_join(present.drop("size"), present.withColumnRenamed("cohort", "other"), ["clique"])
-    return publish(members, f"{work}/members"), publish(touching.drop("clique").distinct(), f"{work}/touching")
-
-
-def _mates_per_cohort(touching: DataFrame) -> DataFrame:
-    """For one member of each cohort: its ``mates``, and the ordered pairs of them that are mates too (``corners``)."""
-    first, second = touching.toDF("cohort", "first", "first_size"), touching.toDF("cohort", "second", "second_size")
-    pairs = tiled_join(first, second, ["cohort"]).where(F.col("first") <= F.col("second"))
-    linked = skew_join(pairs, touching.select("cohort", "other").toDF("first", "second"), ["first", "second"], "left_semi")
-    same = F.col("first") == F.col("second")
-    totals = linked.groupBy("cohort").agg(
-        (F.sum(F.when(same, F.col("first_size"))) - 1).alias("mates"),
-        F.sum(F.when(same, 1).otherwise(2) * F.col("first_size") * F.col("second_size")).alias("pairs"),
+    """``(id, cohort, cliques)`` of every member, and ``(cohort, other, other_cliques, size)`` of touching cohorts."""
+
+    def numbered(df: DataFrame, name: str) -> DataFrame:
+        return publish(df.withColumn(name, F.monotonically_increasing_id()), f"{work}/{name}s")
+
+    large = skew_join(large, numbered(large.select("clique").distinct(), "number"), "clique")
+    signatures = large.groupBy("id").agg(F.expr("sort_array(collect_list(number)) AS cliques"))
+    cohorts = numbered(signatures.groupBy("cliques").agg(F.count("*").alias("size")), "cohort")
+    members = skew_join(signatures, cohorts, "cliques").select("id", "cohort", "cliques")
+    seats = cohorts.selectExpr("explode(cliques) AS number", "cohort", "cliques", "size")
+    touching = (
+        tiled_join(seats.drop("size"), seats.toDF("number", "other", "other_cliques", "size"), ["number"])
+        .where("number = array_min(array_intersect(cliques, other_cliques))")
+        .select("cohort", "other", "other_cliques", "size")
+    )
+    return publish(members, f"{work}/members"), publish(touching, f"{work}/touching")
+
+
+def _two_plain(spokes: DataFrame) -> list[DataFrame]:
+    """Two plain edges lead from ``src`` to a pair of mates. ``spokes`` are plain edges with the cohort of ``dst``."""
+    reached = spokes.groupBy("src", "cohort", "cliques").count()
+    mates_reached = (
+        tiled_join(reached.drop("count"), reached.toDF("src", "other", "other_cliques", "count"), ["src"])
+        .where("arrays_overlap(cliques, other_cliques)")
+        .groupBy("src", "cohort")
+        .agg(F.expr("sum(count) - 1 AS mates"))
+    )
+    forks = skew_join(spokes, mates_reached, ["src", "cohort"])
+    return [_tally(forks, "src", corners="mates"), _tally(forks, "dst", corners="2 * mates")]
+
+
+def _one_plain(spokes: DataFrame, members: DataFrame, touching: DataFrame) -> list[DataFrame]:
+    """Every member of the ``other`` cohort is a mate of both ends of a plain edge."""
+    bases = skew_join(spokes.drop("cohort"), members.selectExpr("id AS src", "cohort"), "src")
+    closed = tiled_join(bases, touching, ["cohort"]).where("arrays_overlap(cliques, other_cliques)")
+    apexes = skew_join(members, closed.groupBy(F.col("other").alias("cohort")).count(), "cohort")
+    return [_tally(closed, "src", corners="2 * size"), _tally(apexes, "id", corners="count")]
+
+
+def _no_plain(members: DataFrame, touching: DataFrame) -> DataFrame:
+    """Count mates, and the pairs of them that are mates of each other."""
+    per_cohort = (
+        tiled_join(touching, touching.toDF("cohort", "third", "third_cliques", "third_size"), ["cohort"])
+        .where("other <= third AND arrays_overlap(other_cliques, third_cliques)")
+        .groupBy("cohort")
+        .agg(
+            F.expr("sum(if(other = third, size, 0)) - 1 AS mates"),
+            F.expr("sum(if(other = third, 1, 2) * size * third_size) AS pairs"),
+        )
     )
     # The pairs still include each of the mates + 1 vertices with itself, and the member with each mate both ways.
-    return totals.select("cohort", "mates", (F.col("pairs") - 3 * F.col("mates") - 1).alias("corners"))
+    return _tally(skew_join(members, per_cohort, "cohort"), "id", neighbours="mates", corners="pairs - 3 * mates - 1")

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.concurrency import in_parallel
@@ -22,11 +22,15 @@ def with_audit(df: DataFrame, source_file: str, ingested_at: datetime | None = N
     return df.withColumns({"ingested_at": F.lit(ingested_at or datetime.now(UTC)), "source_file": F.lit(source_file)})
 
 
+def race_group(groups: int) -> Column:
+    """Which of a fixed number of partitions a race falls in. A folder per race would mean millions of tiny files."""
+    return F.pmod("race_id", F.lit(groups))
+
+
 def ingest(spark: SparkSession, raw_dir: str, bronze_dir: str, race_groups: int = DEFAULT_RACE_GROUPS) -> Layer:
     """Load the 14 CSV files of ``raw_dir``, replacing the tables in ``bronze_dir``.
 
-    Races and seasons are partitioned by season. Other tables with a race are partitioned by
-    ``race_id mod race_groups``: a folder per race would mean millions of tiny files.
+    Races and seasons are partitioned by season, and the other tables with a race by ``race_group``.
     """
     files = open_raw_folder(spark, raw_dir)
     ingested_at = datetime.now(UTC)
@@ -37,8 +41,8 @@ def ingest(spark: SparkSession, raw_dir: str, bronze_dir: str, race_groups: int
         if "season" in rows.columns:
             return publish(rows, path, ["season"])
         if "race_id" in rows.columns:
-            grouped = rows.withColumn(RACE_GROUP, F.pmod("race_id", F.lit(race_groups)))
-            return publish(grouped, path, [RACE_GROUP]).drop(RACE_GROUP)
+            grouped = rows.withColumn(RACE_GROUP, race_group(race_groups))
+            return publish(grouped, path, [RACE_GROUP], rebalance=False).drop(RACE_GROUP)
         return publish(rows, path)
 
     return in_parallel(spark, load, SOURCE_SCHEMAS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, from_archive, ingest, with_audit
-from racelake.lakehouse.gold import GOLD_TABLES, publish_gold, star_schema
+from racelake.lakehouse.gold import publish_gold, star_schema
 from racelake.lakehouse.layer import Layer, LazyLayer, register_views, row_counts
 from racelake.lakehouse.quality import integrity_report
 from racelake.lakehouse.silver import conform, publish_silver, with_seasons

@@ -10,7 +10,7 @@ from racelake.concurrency import in_parallel
 from racelake.functions.racing import era
 from racelake.lakehouse.layer import Layer, LazyLayer
 from racelake.lakehouse.silver import publish_by_season, with_race
-from racelake.operators.joins import skew_join
+from racelake.operators.joins import fan_out_join, has_hot_key, skew_join
 
 ENTRY = ("race_id", "driver_id")
 TEAM_ENTRY = ("race_id", "constructor_id")
@@ -71,20 +71,19 @@ def fact_race_result(silver: Layer) -> DataFrame:
     Nothing is deduplicated: a repeated qualifying or standings key gives one row per combination, and
     ``quality.repeated_keys`` lists such keys. Those joins come last, so the others never see the extra rows.
     """
-    rows = with_race(silver["results"], silver["races"], "season", "race_round", "race_name", "race_date", "circuit_id")
-    qualifying = silver["qualifying"].select(
-        *ENTRY, "qualifying_position", "q1_ms", "q2_ms", "q3_ms", "best_qualifying_ms"
-    )
-    details = (
-        (silver["statuses"].select("status_id", "status_text"), "status_id"),
-        (pit_summary(silver["pit_stops"]), ENTRY),
-        (qualifying, ENTRY),
+    results, races = silver["results"], silver["races"]
+    rows = with_race(results, races, "season", "race_round", "race_name", "race_date", "circuit_id")
+    rows = skew_join(rows, silver["statuses"].select("status_id", "status_text"), "status_id", "left")
+    rows = skew_join(rows, pit_summary(silver["pit_stops"]), ENTRY, "left").fillna({"pit_stop_count": 0})
+    sessions = ("qualifying_position", "q1_ms", "q2_ms", "q3_ms", "best_qualifying_ms")
+    repeatable = (
+        (silver["qualifying"].select(*ENTRY, *sessions), ENTRY),
         (_championship(silver, "driver"), ENTRY),
         (_championship(silver, "constructor"), TEAM_ENTRY),
     )
-    for detail, keys in details:
-        rows = skew_join(rows, detail, keys, "left")
-    return rows.fillna({"pit_stop_count": 0}).select(FACT_COLUMNS)
+    for (detail, keys), hot in in_parallel(results.sparkSession, lambda side: has_hot_key(*side), repeatable).items():
+        rows = fan_out_join(rows, detail, keys) if hot else skew_join(rows, detail, keys, "left")
+    return rows.selectExpr(FACT_COLUMNS)
 
 
 def dim_driver(silver: Layer) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.operators.joins import union_all
+from racelake.sources.camel_case import camel_case_name
 
 type Layer = Mapping[str, DataFrame]
 
@@ -30,10 +31,11 @@ class LazyLayer(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def register_views(tables: Layer) -> None:
-    """Make each table available to ``spark.sql`` under its name."""
+def register_views(tables: Layer, *, camel_case: bool = False) -> None:
+    """Make each table available to ``spark.sql`` under its name, with the older column names if asked."""
     for name, table in tables.items():
-        table.createOrReplaceTempView(name)
+        view = table.toDF(*(camel_case_name(name, column) for column in table.columns)) if camel_case else table
+        view.createOrReplaceTempView(name)
 
 
 def row_counts(tables: Layer) -> DataFrame:

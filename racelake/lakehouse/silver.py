@@ -88,7 +88,7 @@ def conform(bronze: Layer) -> Layer:
 
     def plan(table: str) -> DataFrame:
         rows = _CLEANERS[table](bronze[table]) if table in _CLEANERS else bronze[table]
-        return rows.withColumnsRenamed(_RENAMED.get(table, {}))
+        return rows.withColumnsRenamed(_RENAMED[table]) if table in _RENAMED else rows
 
     return LazyLayer(bronze, plan)
 

@@ -5,7 +5,7 @@ race it describes. Each round of the calendar is a block of its own, so even a m
 race of every championship is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
@@ -13,7 +13,7 @@ from racelake.functions.racing import is_podium
 from racelake.lakehouse.gold import ENTRY, TEAM_ENTRY
 from racelake.lakehouse.silver import QUALIFYING_SESSIONS, in_race_with, with_race
 from racelake.operators.joins import skew_join
-from racelake.operators.ordered import Ordering, last_before, look_back, sums_before
+from racelake.operators.ordered import Ordering, last_before, look_back, sum_before, with_running
 
 CALENDAR = ("season", "race_round")
 Q3_PLACES = 10
@@ -79,7 +79,8 @@ def with_form(entries: DataFrame, form: DataFrame, member: str, name: str) -> Da
     """
     standings = form.select(member, *CALENDAR, "race_id", "form_after", F.lit(True).alias("is_standing"))
     timeline = entries.withColumn("is_standing", F.lit(False)).unionByName(standings, allowMissingColumns=True)
-    known = last_before(timeline, Ordering([member], CALENDAR, ["race_id", "is_standing"]), "form_after", name)
+    entries_first = Ordering([member], CALENDAR, ["race_id", "is_standing"])
+    known = with_running(timeline, entries_first, **{name: last_before("form_after")})
     return known.where(~F.col("is_standing")).drop("is_standing", "form_after")
 
 
@@ -103,8 +104,8 @@ def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entries"), F.count_if(is_podium()).alias("podiums"))
     )
     visits = in_race_with(per_race, races, *CALENDAR, "circuit_id")
-    prior = {"prior_entries": "entries", "prior_podiums": "podiums"}
-    return sums_before(visits, race_order("constructor_id", "circuit_id"), prior).select(
+    prior = {"prior_entries": sum_before("entries"), "prior_podiums": sum_before("podiums")}
+    return with_running(visits, race_order("constructor_id", "circuit_id"), **prior).select(
         *TEAM_ENTRY, "circuit_id", *prior, F.try_divide("prior_podiums", "prior_entries").alias("podium_rate")
     )
 
@@ -120,7 +121,8 @@ def with_standing_before(entries: DataFrame, standings: DataFrame, races: DataFr
         .agg(F.min("standing_position").alias("place"))
     )
     # The list holds one element per round of one season.
-    per_season = per_round.groupBy("driver_id", "season").agg(F.collect_list(F.struct("race_round", "place")).alias("places"))
+    places = F.collect_list(F.struct("race_round", "place")).alias("places")
+    per_season = per_round.groupBy("driver_id", "season").agg(places)
     latest = F.array_max(F.filter("places", lambda standing: standing["race_round"] < F.col("race_round")))
     return (
         skew_join(with_race(entries, races, *CALENDAR), per_season, ["driver_id", "season"], "left")

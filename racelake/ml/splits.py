@@ -19,7 +19,8 @@ def race_fold(folds: int = FOLDS) -> Column:
 
 def with_splits(entries: DataFrame, holdout: tuple[int, int] = HOLDOUT_SEASONS, folds: int = FOLDS) -> DataFrame:
     """Add ``is_holdout`` and, outside the holdout, ``fold``."""
-    return entries.withColumns({"is_holdout": is_holdout(holdout), "fold": F.when(~is_holdout(holdout), race_fold(folds))})
+    withheld = is_holdout(holdout)
+    return entries.withColumns({"is_holdout": withheld, "fold": F.when(~withheld, race_fold(folds))})
 
 
 def training_rows(features: DataFrame) -> DataFrame:

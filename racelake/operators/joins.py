@@ -8,9 +8,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_KEY_COPY = "_key_copy"
+from racelake.functions.nulls import present
+
+HOT_KEY_ROWS = 100_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,14 +20,28 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle and the
     next step does not reuse its partitioning. A join next to an aggregate or another join on the same key
     meets neither condition, and its hot key ends up in one task. Joining on a computed copy of the key
-    gives the join shuffles of its own, so it can always be split.
+    gives the join shuffles of its own, so it can always be split. The left columns keep their order.
+    """
+    names = [f"`{key}`" for key in ([keys] if isinstance(keys, str) else keys)]
+    copies = [f"_key_{number}" for number in range(len(names))]
+    computed = [f"greatest({name}, {name}) AS {copy}" for name, copy in zip(names, copies)]
+    others = f"* EXCEPT ({', '.join(names)})"
+    return left.selectExpr(*computed, "*").join(right.selectExpr(*computed, others), copies, how).drop(*copies)
+
+
+def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should match with a single row of another table."""
+    return df.where(present(*keys)).groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}").count() > 0
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that is safe against a hot key on the right too, at the price of reading the left twice.
+
+    Spark cannot split the right side of a left join, since no piece would know whether a row has a match in
+    another. It can split both sides of an inner join, so the rows without a match are found separately.
     """
-    first, *others = [keys] if isinstance(keys, str) else keys
-    copy = F.greatest(first, first)
-    joined = left.withColumn(_KEY_COPY, copy).join(
-        right.withColumn(_KEY_COPY, copy).drop(first), [_KEY_COPY, *others], how
-    )
-    return joined.selectExpr(*dict.fromkeys([*left.columns, *joined.columns[1:]]))
+    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
 def having_key(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

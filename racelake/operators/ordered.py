@@ -61,57 +61,63 @@ def look_back(
     return local.withColumns(settled).drop("_at_start", "_at_end")
 
 
-def sums_before(df: DataFrame, ordering: Ordering, columns: Mapping[str, str]) -> DataFrame:
-    """Add, for each ``name: column``, the column's sum over all earlier rows of the key; 0 in the first."""
-    earlier = _earlier_rows(ordering.inside_block())
-    local = {name: F.sum(column).over(earlier) for name, column in columns.items()}
-    totals = {name: F.sum(column) for name, column in columns.items()}
-    return _carry(df, ordering, local, totals, F.sum, _add)
+@dataclass(frozen=True)
+class Running:
+    """A measure over all earlier rows of a key, in the form in which it can be carried from block to block.
 
+    ``local`` is the measure within a block and ``summary`` what a whole block contributes. ``fold`` aggregates
+    the summaries of the earlier blocks, and ``merge`` joins the local value with that aggregate.
+    """
 
-def last_before(df: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
-    """Add the last non-null value of ``column`` among the earlier rows of the key."""
-    local = _last_known(column).over(_earlier_rows(ordering.inside_block()))
-    return _carry(df, ordering, {name: local}, {name: _last_known(column)}, _last_known, F.coalesce)
+    local: Callable[[WindowSpec], Column]
+    summary: Column
+    fold: Callable[[str], Column]
+    merge: Callable[[str, Column], Column]
 
 
-def ranked(df: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add each row's rank within its key as a bigint: 1 plus the rows that sort strictly before it."""
-    local = F.rank().over(ordering.inside_block())
-    return _carry(df, ordering, {name: local}, {name: F.count("*")}, F.sum, _add)
+def rank() -> Running:
+    """1 plus the number of rows that sort strictly before this one, as a bigint."""
+    return Running(F.rank().over, F.count("*"), F.sum, _add)
 
 
-def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, number: str) -> DataFrame:
-    """The first ``count`` rows of an order, numbered from 1. Each task passes on only its own first rows."""
-    return df.orderBy(*order).limit(count).withColumn(number, F.row_number().over(Window.orderBy(*order)))
+def sum_before(column: str) -> Running:
+    """The column's sum over the earlier rows; 0 in the first."""
+    return Running(lambda block: F.sum(column).over(_earlier_rows(block)), F.sum(column), F.sum, _add)
 
 
-def _carry(
-    df: DataFrame,
-    ordering: Ordering,
-    local: Mapping[str, Column],
-    summaries: Mapping[str, Column],
-    accumulate: Callable[[str], Column],
-    combine: Callable[[str, Column], Column],
-) -> DataFrame:
-    """Complete values computed inside a block with what the earlier blocks carry over.
+def last_before(column: str) -> Running:
+    """The column's last non-null value in the earlier rows."""
+    last = _last_known(column)
+    return Running(lambda block: last.over(_earlier_rows(block)), last, _last_known, F.coalesce)
+
+
+def least_so_far(column: str) -> Running:
+    """The column's smallest value up to and including this row."""
+    return Running(F.min(column).over, F.min(column), F.min, F.least)
 
-    Each block's first row takes the block's ``summaries`` to the level of the key, where ``accumulate``
-    folds those of the earlier blocks. Back in the block, ``combine`` merges that into every ``local`` value.
+
+def with_running(df: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
+    """Add running measures under the given names.
+
+    Each block's first row takes the block's summary to the level of the key, learns there what the earlier
+    blocks add up to, and brings that back to its block. The input is read once and nothing is joined.
     """
     inside = ordering.inside_block()
     whole_block = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_blocks = _earlier_rows(ordering.across_blocks(F.col("_first")))
-    carried = {name: f"_carried_{name}" for name in local}
-    summarised = {carried[name]: summary.over(whole_block) for name, summary in summaries.items()}
-    accumulated = {slot: F.when(F.col("_first"), accumulate(slot).over(earlier_blocks)) for slot in carried.values()}
-    combined = {name: combine(name, F.max(slot).over(whole_block)) for name, slot in carried.items()}
-    return (
-        df.withColumns({**local, **summarised, "_first": F.row_number().over(inside) == 1})
-        .withColumns(accumulated)
-        .withColumns(combined)
-        .drop("_first", *carried.values())
-    )
+    first = F.col("_first")
+    earlier_blocks = _earlier_rows(ordering.across_blocks(first))
+    in_blocks, at_key, back_in_blocks = {"_first": F.row_number().over(inside) == 1}, {}, {}
+    for name, measure in measures.items():
+        carried = f"_carried_{name}"
+        in_blocks |= {name: measure.local(inside), carried: measure.summary.over(whole_block)}
+        at_key[carried] = F.when(first, measure.fold(carried).over(earlier_blocks))
+        back_in_blocks[name] = measure.merge(name, F.max(carried).over(whole_block))
+    return df.withColumns(in_blocks).withColumns(at_key).withColumns(back_in_blocks).drop("_first", *at_key)
+
+
+def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, number: str) -> DataFrame:
+    """The first ``count`` rows of an order, numbered from 1. Each task passes on only its own first rows."""
+    return df.orderBy(*order).limit(count).withColumn(number, F.row_number().over(Window.orderBy(*order)))
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -11,31 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.operators.joins import skew_join
+from racelake.session import SHUFFLE_PARTITIONS
 
 TILE_SIDE = 256
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
-    """An inner join in which no task matches much more than ``tile_side`` rows of a key with as many others."""
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_side).alias("_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_side).alias("_columns"),
-        )
-        .where((F.col("_rows") > 0) & (F.col("_columns") > 0))
-    )
+    """An inner join in which no tile has much more than ``tile_side`` squared matches.
+
+    The keys are counted first, so both sides should be stored tables. If all fit one tile, it is a plain join.
+    """
+    sides = left.selectExpr(*keys, "true AS _left").unionByName(right.selectExpr(*keys, "false AS _left"))
+    rows, columns = (F.count_if(side) / tile_side for side in (F.col("_left"), ~F.col("_left")))
+    grids = sides.groupBy(*keys).agg(rows.alias("_rows"), columns.alias("_columns")).where("_rows * _columns > 1")
+    if not grids.count():
+        return skew_join(left, right, keys)
     tile = [*keys, "_row", "_column"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
     def laid_out(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = skew_join(side, grids, keys).select(
+        """Put each row in one line of its key's grid, and copy it to all tiles of that line."""
+        placed = skew_join(side, grids, keys, "left").selectExpr(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce(ceil({own}s), 1)) AS {own}",
+            f"explode(sequence(0, coalesce(ceil({other}s), 1) - 1)) AS {other}",
         )
         # A stated number of partitions keeps Spark from merging tiles that look small but match widely.
         return placed.repartition(tasks, *tile)
 
-    return laid_out(left, "_row", "_column").join(laid_out(right, "_column", "_row"), tile).drop("_row", "_column")
+    matches = laid_out(left, "_row", "_column").join(laid_out(right, "_column", "_row"), tile)
+    return matches.selectExpr(*dict.fromkeys(left.columns + right.columns))

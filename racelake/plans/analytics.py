@@ -9,10 +9,27 @@ from racelake.lakehouse.silver import with_race
 from racelake.operators.ordered import first_rows
 from racelake.sources.archive import read_archived
 
+FASTEST_LAP_OF_EACH_RACE = """
+SELECT * EXCEPT (place)
+FROM (SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY fastest_lap_ms, fastest_lap_number, driver_id) AS place
+      FROM fastest_laps)
+WHERE place = 1
+"""
+
+
+def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every win of a known driver, with its race, season and team."""
+    return winners.race_winners(*silver_tables(spark, data_dir, "results", "races", "drivers"))
+
+
+def wins_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every winner's number of wins, with their first and latest winning season."""
+    return winners.wins_per_driver(race_winners(spark, data_dir))
+
 
 def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten drivers with the most race wins, with their first and latest winning season."""
-    return winners.top_winners(winners.race_winners(*silver_tables(spark, data_dir, "results", "races", "drivers")))
+    return winners.top_winners(race_winners(spark, data_dir))
 
 
 def ordered_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -32,6 +49,12 @@ def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest
 
 
+def fastest_lap_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single fastest lap of each race and who drove it, asked in SQL of the ``fastest_laps`` view."""
+    fastest_laps(spark, data_dir)
+    return spark.sql(FASTEST_LAP_OF_EACH_RACE)
+
+
 def fastest_laps_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's fastest lap in each race, straight from the raw lines of a lap upload."""
     return laps.fastest_laps(laps.laps_from_lines(read_archived(spark, data_dir, "csv_lines")))

@@ -2,10 +2,19 @@
 
 from racelake.plans.shared_sql import DATED_RESULTS, DRIVER_NAME, PLACE, TIMED_LAPS, era, lap_ms, parsed_file
 
+RACE_WINNERS = f"""
+SELECT result_id, race_id, season, driver_id, {DRIVER_NAME} AS driver_name, constructor_id
+FROM {DATED_RESULTS} JOIN drivers USING (driver_id) WHERE position_order = 1
+"""
+
+WINS_PER_DRIVER = f"""
+SELECT driver_name, count(*) AS race_wins, min(season) AS first_win, max(season) AS latest_win
+FROM ({RACE_WINNERS}) GROUP BY ALL
+"""
+
 TOP_WINNERS = f"""
 SELECT *, row_number() OVER (ORDER BY race_wins DESC, latest_win DESC NULLS LAST, driver_name)::int AS place
-FROM (SELECT {DRIVER_NAME} AS driver_name, count(*) AS race_wins, min(season) AS first_win, max(season) AS latest_win
-      FROM {DATED_RESULTS} JOIN drivers USING (driver_id) WHERE position_order = 1 GROUP BY ALL)
+FROM ({WINS_PER_DRIVER})
 QUALIFY place <= 10
 """
 
@@ -24,6 +33,10 @@ FROM {TIMED_LAPS}
 ORDER BY lap_time_ms, lap, lap_time NULLS LAST
 """
 
+FASTEST_LAP_OF_EACH_RACE = f"""
+SELECT DISTINCT ON (race_id) * FROM ({FASTEST_LAPS}) ORDER BY fastest_lap_ms, fastest_lap_number, driver_id
+"""
+
 FASTEST_LAPS_FROM_LINES = f"""
 SELECT DISTINCT ON (race_id, driver_id)
        race_id, driver_id, lap AS fastest_lap_number, lap_ms AS fastest_lap_ms, lap_time AS fastest_lap_time
@@ -42,7 +55,8 @@ WHERE best_lap_ms IS NOT NULL
 
 LAP_EVENTS = f"""
 SELECT race_id, driver_id, lap, lap_time_ms, elapsed_ms,
-       race_date + if(regexp_full_match(start_time, '([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}'), start_time, '14:00:00')::time
+       race_date
+           + if(regexp_full_match(start_time, '([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}'), start_time, '14:00:00')::time
            + to_milliseconds(elapsed_ms) AS event_time
 FROM (SELECT *, sum(lap_time_ms) OVER (PARTITION BY race_id, driver_id ORDER BY lap)::bigint AS elapsed_ms
       FROM (SELECT race_id, driver_id, lap, min(lap_time_ms) AS lap_time_ms FROM {TIMED_LAPS} GROUP BY ALL))

@@ -72,7 +72,8 @@ def categorical_encoding(spark: SparkSession, data_dir: str, out_dir: str | None
     entries = with_race(*silver_tables(spark, data_dir, "results", "races"), "season", "circuit_id")
     entries = entries.where(F.isnotnull("season")).select("result_id", "season", *categories)
     encoded = one_hot(entries, fit_vocabulary(entries.where(~is_holdout()), categories), categories)
-    vectors = publish(encoded.select("result_id", "one_hot"), f"{out_dir or new_folder(spark, 'features')}/one_hot")
+    folder = out_dir or new_folder(spark, "features")
+    vectors = publish(encoded.select("result_id", "one_hot"), f"{folder}/one_hot")
     vector = F.unwrap_udt("one_hot")
     return vectors.select(
         "result_id",
@@ -86,7 +87,8 @@ def q3_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the qualifying model's scaled and filled numeric inputs as vectors, and return their elements."""
     table = materialize(q3_features(spark, data_dir))
     prepared = Q3.numeric_preparation().fit(training_rows(table)).transform(table)
-    vectors = publish(prepared.select(*ENTRY, "is_holdout", "features"), f"{out_dir or new_folder(spark, 'features')}/q3_inputs")
+    folder = out_dir or new_folder(spark, "features")
+    vectors = publish(prepared.select(*ENTRY, "is_holdout", "features"), f"{folder}/q3_inputs")
     elements = {name: F.get("features", index) for index, name in enumerate(["season_scaled", *Q3.numeric])}
     return vectors.withColumn("features", vector_to_array(F.col("features"))).withColumns(elements).drop("features")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from racelake.graph import careers, lineage
 from racelake.graph.model import Graph
 from racelake.graph.pagerank import pagerank
-from racelake.graph.paths import all_shortest_paths
+from racelake.graph.paths import all_shortest_paths, distances_from
 from racelake.lakehouse.build import silver_tables
 from racelake.sources.archive import read_archived
 from racelake.sources.storage import new_folder
@@ -17,6 +17,11 @@ def lineage_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return lineage.with_relatives(graph).withColumnsRenamed({"id": "constructor_id", "name": "constructor_name"})
 
 
+def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rebrandings, acquisitions and splits between two different known teams."""
+    return _lineage(spark, data_dir).edges
+
+
 def lineage_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every constructor's influence in the lineage."""
     return pagerank(_lineage(spark, data_dir)).toDF("constructor_id", "score")
@@ -32,6 +37,12 @@ def lineage_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_shortest_paths(_lineage(spark, data_dir)).toDF("ancestor_id", "descendant_id", "hops")
 
 
+def lineage_winner_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links, in either direction, separate each team from the nearest one that has won a race."""
+    graph = _lineage(spark, data_dir)
+    return distances_from(graph, graph.vertices.where("total_wins > 0"), directed=False).toDF("constructor_id", "hops")
+
+
 def lineage_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lineages of three generations."""
     return lineage.three_generations(_lineage(spark, data_dir))
@@ -47,6 +58,11 @@ def career_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _careers(spark, data_dir).publish(out_dir or new_folder(spark, "careers")).edges
 
 
+def career_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All drivers and constructors under ids that keep the two apart."""
+    return _careers(spark, data_dir).vertices
+
+
 def career_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The career leverage of every driver and constructor."""
     return careers.career_leverage(_careers(spark, data_dir))

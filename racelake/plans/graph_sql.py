@@ -1,6 +1,6 @@
 """What the jobs in ``graph`` return, in DuckDB's SQL over an archive."""
 
-from racelake.plans.shared_sql import DATED_RESULTS
+from racelake.plans.shared_sql import DATED_RESULTS, DRIVER_NAME
 
 _LINKS = """links AS (
     SELECT DISTINCT src, dst FROM constructor_links
@@ -43,6 +43,8 @@ SELECT *, (SELECT count(*) FROM links WHERE dst = constructor_id) AS predecessor
 FROM teams
 """
 
+LINEAGE_EDGES = f"WITH {_LINKS} SELECT DISTINCT * FROM constructor_links SEMI JOIN links USING (src, dst)"
+
 LINEAGE_PAGERANK = f"""
 WITH {_LINKS}, vertices AS (SELECT constructor_id AS id FROM constructors),
 edges AS (SELECT *, 1::double AS weight FROM links), {_PAGERANK}
@@ -65,6 +67,17 @@ paths(ancestor_id, descendant_id, hops) USING KEY (ancestor_id, descendant_id) A
 SELECT * FROM paths
 """
 
+LINEAGE_WINNER_DISTANCE = f"""
+WITH RECURSIVE {_LINKS}, {_TEAMS},
+reached(constructor_id, hops) USING KEY (constructor_id) AS (
+    SELECT constructor_id, 0 FROM teams WHERE total_wins > 0
+    UNION ALL
+    SELECT DISTINCT dst, r.hops + 1
+    FROM reached r JOIN (FROM links UNION SELECT dst, src FROM links) ON src = r.constructor_id
+    ANTI JOIN recurring.reached known ON known.constructor_id = dst)
+SELECT * FROM reached
+"""
+
 LINEAGE_CHAINS = f"""
 WITH {_LINKS}
 SELECT a.src AS first_id, a.dst AS second_id, b.dst AS third_id,
@@ -92,6 +105,11 @@ WHERE season IS NOT NULL
 GROUP BY ALL
 """
 
+CAREER_VERTICES = f"""
+SELECT 'd:' || driver_id AS id, 'driver' AS type, {DRIVER_NAME} AS name, nationality FROM drivers
+UNION ALL SELECT 'c:' || constructor_id, 'constructor', full_name, nationality FROM constructors
+"""
+
 CAREER_PAGERANK = f"""
 WITH {_MEMBERS},
 scored AS (SELECT src, dst, sum(points) AS weight FROM ({CAREER_EDGES}) GROUP BY ALL HAVING weight > 0),

@@ -33,6 +33,16 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_lines(read_archived(spark, data_dir, "csv_lines"))
 
 
+def silver_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar: each race's season, round, circuit, name and date."""
+    return _cleaned(spark, data_dir, "races")
+
+
+def silver_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with their full name."""
+    return _cleaned(spark, data_dir, "drivers")
+
+
 def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with flagged gaps, a position for every car and times in milliseconds."""
     return _cleaned(spark, data_dir, "results")
@@ -115,8 +125,9 @@ def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A silver table for reading: the season next to the race, and no audit columns."""
     rows = silver.with_seasons(open_lakehouse(spark, data_dir).silver)[table]
     columns = rows.drop("season", "ingested_at", "source_file").columns
-    columns.insert(columns.index("race_id") + 1, "season")
-    return rows.select(columns)
+    if "race_id" in columns:
+        columns.insert(columns.index("race_id") + 1, "season")
+    return rows.selectExpr(columns)
 
 
 def _published(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:

@@ -65,6 +65,10 @@ FROM ({" UNION ALL ".join(_line_verdicts(*file) for file in LINE_FILE_SCHEMAS.it
 GROUP BY ALL
 """
 
+SILVER_RACES = "SELECT race_id, season, race_round, circuit_id, full_name AS race_name, race_date FROM races"
+
+SILVER_DRIVERS = f"SELECT *, {DRIVER_NAME} AS driver_name FROM drivers"
+
 SILVER_RESULTS = f"""
 SELECT result_id, race_id, season, driver_id, constructor_id, car_number, grid, {PLACE} AS finish_position,
        position_text, position_order, points, laps, race_time, race_ms, fastest_lap, fastest_lap_rank,

@@ -58,4 +58,5 @@ def _duration_ms(text: str, pattern: str, units: tuple[int, ...]) -> str:
 
 
 # The laps that have a time.
-TIMED_LAPS = f"(SELECT *, coalesce(lap_ms, {lap_ms('lap_time')}) AS lap_time_ms FROM lap_times WHERE lap_time_ms NOT NULL)"
+TIMED_LAPS = f"""(
+    SELECT *, coalesce(lap_ms, {lap_ms("lap_time")}) AS lap_time_ms FROM lap_times WHERE lap_time_ms IS NOT NULL)"""

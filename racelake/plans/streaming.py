@@ -1,5 +1,6 @@
 """Replay an archive's laps through a live job, and return the job's result once the last delivery is in."""
 
+import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import partial
@@ -90,7 +91,7 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_after_slice: int = 6
     """
     folder = new_folder(spark, "recovery")
     with replay_as_received(read_archived(spark, data_dir, "lap_times")) as replay:
-        for run_no, last_slice in ((1, stop_after_slice), (2, None)):
+        for run_no, last_slice in ((1, stop_after_slice), (2, math.inf)):
             events = read_lap_events(spark, replay.inbox)
             totals, audit = race_totals_job(events, f"{folder}/totals"), audit_job(events, f"{folder}/audit", run_no)
             replay.play(totals, audit, through=last_slice)

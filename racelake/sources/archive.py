@@ -1,10 +1,9 @@
 """An archive: a folder with one ``<table>.parquet`` per table of ``ARCHIVE_SCHEMAS``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from racelake.sources.csv_lines import parse_lines
-from racelake.sources.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS, column_types
+from racelake.sources.schemas import ARCHIVE_SCHEMAS
 
 
 def read_archived(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,12 +19,12 @@ def read_source(spark: SparkSession, folder: str, table: str, *, disjoint: bool
     it goes to the drivers' alone, so that a copy of the archive holds every row once.
     """
     if table == "driver_standings":
-        rows = read_archived(spark, folder, "standings").where(F.isnotnull("driver_id"))
-    elif table == "constructor_standings":
-        wanted = F.isnull("driver_id") if disjoint else F.isnull("driver_id") | F.isnotnull("constructor_id")
-        rows = read_archived(spark, folder, "standings").where(wanted)
-    elif table in ARCHIVE_SCHEMAS:
-        rows = read_archived(spark, folder, table)
-    else:
-        rows = parse_lines(read_archived(spark, folder, "csv_lines"), f"{table}.csv")
-    return rows.drop(*(name for name in rows.columns if name not in column_types(SOURCE_SCHEMAS[table])))
+        return read_archived(spark, folder, "standings").where("driver_id IS NOT NULL").drop("constructor_id")
+    if table == "constructor_standings":
+        wanted = "driver_id IS NULL" if disjoint else "driver_id IS NULL OR constructor_id IS NOT NULL"
+        return read_archived(spark, folder, "standings").where(wanted).drop("driver_id")
+    if table == "lap_times":
+        return read_archived(spark, folder, table).drop("lap_timestamp", "slice_no")
+    if table in ARCHIVE_SCHEMAS:
+        return read_archived(spark, folder, table)
+    return parse_lines(read_archived(spark, folder, "csv_lines"), f"{table}.csv")

@@ -1,16 +1,18 @@
 """CSV text that is already in a table: one row per line, with ``line_id``, ``file_name`` and ``line_text``."""
 
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.sources.csv_files import CSV_DIALECT
 from racelake.sources.schemas import LINE_FILE_SCHEMAS, column_types, header_line
 
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+
+# Numbers that are sure to parse as each type. Any other number is left to the parser to judge.
+_PLAIN_NUMBERS = {"int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+", "double": r"[0-9]++(?:\.[0-9]++)?+"}
 
 
 def data_lines(lines: DataFrame, file_name: str) -> DataFrame:
@@ -39,24 +41,33 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def _judge_file(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
     types = column_types(schema)
     text = F.col("line_text")
-    parsed = lines.where(F.col("file_name") == file_name).withColumns(
-        {
-            "fields": F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, ""), ",")),
-            "as_text": F.from_csv(text, ", ".join(f"{name} string" for name in types), CSV_DIALECT),
-            "typed": F.from_csv(text, schema, CSV_DIALECT),
-        }
+    # One pattern clears almost every line, so only the rest is split and parsed, once as text and once typed.
+    parsed = (
+        lines.where(F.col("file_name") == file_name)
+        .withColumn("suspect", F.when(~text.rlike(_sound_line_pattern(schema)), text))
+        .withColumns(
+            {
+                "fields": F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){_QUOTED_TEXT}", ""), ",")),
+                "as_text": F.from_csv("suspect", ", ".join(f"{name} string" for name in types), CSV_DIALECT),
+                "typed": F.from_csv("suspect", schema, CSV_DIALECT),
+            }
+        )
     )
-    numbers = [name for name, kind in types.items() if kind != "string"]
+    lost_in_parsing = (f"as_text.{name} <> '' AND typed.{name} IS NULL" for name in types if types[name] != "string")
     verdict = (
-        F.when(text == "", "empty")
+        F.when(F.isnull("suspect"), "ok")
+        .when(text == "", "empty")
         .when(text == header_line(schema), "header")
         .when(F.col("fields") < len(types), "too_few_fields")
         .when(F.col("fields") > len(types), "too_many_fields")
-        .when(reduce(or_, map(_lost_in_parsing, numbers)), "bad_number")
+        .when(F.expr(" OR ".join(lost_in_parsing)), "bad_number")
         .otherwise("ok")
     )
     return parsed.select("file_name", "line_id", verdict.alias("verdict"))
 
 
-def _lost_in_parsing(field: str) -> Column:
-    return (F.col(f"as_text.{field}") != "") & F.isnull(f"typed.{field}")
+def _sound_line_pattern(schema: str) -> str:
+    def field(kind: str) -> str:
+        return rf"{_PLAIN_NUMBERS[kind]}|\\N" if kind in _PLAIN_NUMBERS else f'{_QUOTED_TEXT}|[^",]*+'
+
+    return r"\A" + ",".join(f"(?:{field(kind)})" for kind in column_types(schema).values()) + r"\z"

@@ -12,14 +12,18 @@ def read_like(shape: DataFrame, path: str) -> DataFrame:
     return shape.sparkSession.read.schema(shape.schema).parquet(path).selectExpr(shape.columns)
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at ``path``, including partitions that the new data no longer has."""
-    return _overwrite(df, path, partition_by, "static")
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), *, rebalance: bool = True) -> DataFrame:
+    """Replace the whole table at ``path``, including partitions that the new data no longer has.
+
+    Rebalancing gathers a small partition into one file and splits a large one over many tasks. Where there
+    are so few partitions that each task may as well write to all of them, its shuffle can be saved.
+    """
+    return _overwrite(df, path, partition_by, "static", rebalance)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace the partitions that ``df`` has rows for. The files of all others stay untouched."""
-    return _overwrite(df, path, partition_by, "dynamic")
+    return _overwrite(df, path, partition_by, "dynamic", rebalance=True)
 
 
 def publish_measured(df: DataFrame, path: str, measure: Column) -> tuple[DataFrame, object]:
@@ -37,8 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return publish(df, session_folder(df.sparkSession, "table"))
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    arranged = df.hint("rebalance", *partition_by) if partition_by else df
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str, rebalance: bool) -> DataFrame:
+    arranged = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     arranged.write.option("partitionOverwriteMode", scope).parquet(path, "overwrite", list(partition_by))
     return read_like(df, path)

@@ -69,6 +69,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def partition_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The values, in order, for which a table partitioned by one integer column has a folder."""
+    return sorted(int(name.partition("=")[2]) for name in list_names(spark, table))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a location that is still free."""
     files, source_path = _locate(spark, source)
@@ -93,5 +98,5 @@ def read_json(spark: SparkSession, location: str) -> object:
 
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location. PySpark has no file API of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

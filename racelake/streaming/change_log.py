@@ -1,56 +1,105 @@
-"""The rows that each trigger changed, as a Parquet table partitioned by ``batch_id``.
+"""Parquet tables that a streaming job writes trigger by trigger.
 
-Spark's file sink can only append. Here a trigger overwrites its own partition, so one that runs again after
-a failure leaves the same table.
+A trigger overwrites its own partition, ``batch_id=<n>``, so one that runs again after a failure leaves the
+same table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from racelake.operators.joins import having_key
-from racelake.sources.storage import make_folder
+from racelake.sources.storage import make_folder, partition_numbers
 
 BATCH = "batch_id"
+TRIGGERS_PER_SNAPSHOT = 20
+MOST_LISTED_RACES = 1_000
 
+type Transform = Callable[[DataFrame], DataFrame]
 
-class ChangeLog:
-    """Versions of rows that have the columns of ``shape`` and are identified by ``keys``."""
 
-    def __init__(self, path: str, shape: DataFrame, keys: Sequence[str]):
+class BatchTable:
+    """Rows with the columns of ``shape``, partitioned by the trigger that wrote them."""
+
+    def __init__(self, path: str, shape: DataFrame):
         self.path = path
-        self.keys = keys
         self._spark = shape.sparkSession
-        self._schema = shape.schema
+        self._schema = StructType([*shape.schema, StructField(BATCH, LongType())])
         make_folder(self._spark, path)
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one trigger."""
+        rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", "overwrite")
+
+    def batches(self) -> list[int]:
+        """The triggers that have written, in order."""
+        return partition_numbers(self._spark, self.path)
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all triggers, or of the given ones, with their ``batch_id``."""
+        folders = (f"{self.path}/{BATCH}={batch}" for batch in (self.batches() if batches is None else batches))
+        return self._spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+
+
+def latest(column: str) -> Column:
+    """A column's value in the most recent version of a row."""
+    return F.max_by(column, BATCH)
+
+
+class ChangeLog:
+    """A keyed table that Spark's append-only file sink cannot keep: ``changes`` holds what each trigger changed.
+
+    A row's versions are combined column by column with ``merge``. Every so often the combined rows are stored
+    under ``snapshots``, sorted by key, so a reader never opens more than a fixed number of partitions.
+    """
+
+    def __init__(self, folder: str, shape: DataFrame, keys: Sequence[str], merge: Callable[[str], Column] = latest):
+        self.changes = BatchTable(f"{folder}/changes", shape)
+        self._snapshots = BatchTable(f"{folder}/snapshots", shape)
+        self._columns = shape.columns
+        self._keys = list(keys)
+        self._values = [column for column in shape.columns if column not in keys]
+        self._merged = [merge(column).alias(column) for column in self._values]
+
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that one trigger added or changed."""
-        changed.write.parquet(f"{self.path}/{BATCH}={batch_id}", "overwrite")
+        self.changes.write(changed, batch_id)
+        if (batch_id + 1) % TRIGGERS_PER_SNAPSHOT == 0:
+            self._snapshots.write(self.current(before=batch_id + 1).orderBy(self._keys), batch_id)
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """Every stored version with its ``batch_id``, or those from the triggers ``before`` one."""
-        versions = self._spark.read.schema(StructType([*self._schema, StructField(BATCH, LongType())])).parquet(self.path)
-        return versions if before is None else versions.where(F.col(BATCH) < before)
+    def current(self, before: float = math.inf, scope: Transform | None = None) -> DataFrame:
+        """The table as it stands, or stood ``before`` a trigger. ``scope`` picks rows by key ahead of the shuffle."""
+        batches = [batch for batch in self.changes.batches() if batch < before]
+        # A snapshot is sure to be complete once a later trigger has written.
+        start = max((batch for batch in self._snapshots.batches() if batches and batch < batches[-1]), default=-1)
+        versions = self.changes.read([batch for batch in batches if batch > start])
+        if start >= 0:
+            versions = versions.unionByName(self._snapshots.read([start]))
+        chosen = scope(versions) if scope else versions
+        return chosen.groupBy(self._keys).agg(*self._merged).selectExpr(self._columns)
 
-    def current(self) -> DataFrame:
-        """The latest version of every row."""
-        return self._latest(self.history())
+    def revise(self, batch_id: int, scope: Transform, recompute: Transform) -> None:
+        """Recompute the rows in ``scope`` from how they stood before a trigger, and store the new and changed ones.
 
-    def revise(self, batch_id: int, touched: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> None:
-        """Recompute the groups that a trigger ``touched``, and store the rows that came out new or different.
-
-        ``recompute`` gets the groups' rows as they stood before the trigger. This serves results that depend
-        on a whole group, like a running order. Kept as streaming state, each group would sit in one task.
+        This serves results that depend on a whole group, like a running order. Kept as streaming state, each
+        such group would sit in one task.
         """
-        before = self._latest(having_key(self.history(batch_id), touched, touched.columns))
-        after = recompute(before).select(self._schema.names)
-        values = [name for name in self._schema.names if name not in self.keys]
-        compared = after.join(before.select(*self.keys, F.struct(*values).alias("_before")), list(self.keys), "left")
-        self.write(compared.where(~F.col("_before").eqNullSafe(F.struct(*values))).select(after.columns), batch_id)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = (F.max_by(name, BATCH).alias(name) for name in self._schema.names if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*values).select(self._schema.names)
+        stored = self.current(batch_id, scope)
+        values = f"struct({', '.join(self._values)})"
+        compared = recompute(stored).join(stored.selectExpr(*self._keys, f"{values} AS _stored"), self._keys, "left")
+        self.write(compared.where(f"_stored IS DISTINCT FROM {values}").selectExpr(self._columns), batch_id)
+
+
+def races_of(batch: DataFrame) -> Transform:
+    """A filter for the races that a trigger has rows of.
+
+    Live, these are a handful, and a list of them lets Parquet skip all other races. A backfill joins instead.
+    """
+    listed = batch.select("race_id").distinct().take(MOST_LISTED_RACES + 1)
+    if not listed or len(listed) > MOST_LISTED_RACES:
+        return lambda rows: having_key(rows, batch, ["race_id"])
+    wanted = F.expr(f"race_id IN ({', '.join(str(race.race_id) for race in listed)})")
+    return lambda rows: rows.where(wanted)

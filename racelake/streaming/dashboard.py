@@ -5,34 +5,41 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.concurrency import together
 from racelake.lakehouse.gold import ENTRY
-from racelake.operators.joins import having_key
-from racelake.operators.ordered import Ordering, ranked
-from racelake.streaming.change_log import ChangeLog
+from racelake.operators.joins import skew_join
+from racelake.operators.ordered import Ordering, rank, with_running
+from racelake.streaming.change_log import ChangeLog, races_of
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
-from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, lap_leaders, with_gap
+from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, gap_to_leader
 from racelake.streaming.stints import stop_laps, with_stint
 
 
+def lap_leaders(crossings: DataFrame) -> DataFrame:
+    """The ``lap_timestamp`` at which the first car finished each lap of each race."""
+    return crossings.groupBy(*RACE_LAP).agg(F.min("lap_timestamp").alias("lap_timestamp"))
+
+
 def race_board(crossings: DataFrame, leaders: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per car, on its highest lap. Cars rank by laps completed, then by who first crossed the line."""
-    furthest = F.min(F.struct((-F.col("lap")).alias("minus_lap"), "lap_timestamp")).alias("furthest")
-    cars = crossings.groupBy(*ENTRY).agg(furthest).select(*ENTRY, "furthest.*").withColumn("lap", -F.col("minus_lap"))
+    cars = (
+        crossings.groupBy(*ENTRY)
+        .agg(F.expr("min(struct(-lap AS minus_lap, lap_timestamp, lap)) AS furthest"))
+        .selectExpr(*ENTRY, "furthest.*")
+    )
     on_the_road = Ordering(["race_id"], ["minus_lap", crossing_block()], ["lap_timestamp", "driver_id"])
-    return with_stint(with_gap(ranked(cars, on_the_road, "race_position"), leaders), stops).select(
-        *ENTRY,
-        "lap",
-        "lap_timestamp",
-        F.col("race_position").cast("int"),
-        "gap_to_leader_ms",
-        "stint_lap",
-        "pit_flag",
+    order = with_running(cars, on_the_road, race_position=rank())
+    led = skew_join(order, leaders.withColumnRenamed("lap_timestamp", "led_at"), RACE_LAP, "left")
+    return with_stint(led, stops).select(
+        *ENTRY, "lap", "lap_timestamp", F.col("race_position").cast("int"), gap_to_leader(), "stint_lap", "pit_flag"
     )
 
 
-def dashboard_job(events: DataFrame, pit_stops: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
+def dashboard_job(
+    events: DataFrame, pit_stops: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS
+) -> LiveJob:
     """Keep ``race_board`` current from the laps that come in time, emitting the changed rows on each trigger.
 
     The job remembers one row per car and the leader's time per lap, never the laps themselves. Run
@@ -41,22 +48,24 @@ def dashboard_job(events: DataFrame, pit_stops: DataFrame, folder: str, allowanc
     crossings = events.select(*CROSSING, DELIVERY)
     stops = stop_laps(pit_stops)
     gate = LatenessGate(f"{folder}/clock", allowance)
-    leaders = ChangeLog(f"{folder}/leaders", lap_leaders(crossings), RACE_LAP)
-    board = ChangeLog(f"{folder}/changes", race_board(crossings, leaders.current(), stops), ENTRY)
+    leaders = ChangeLog(f"{folder}/leaders", lap_leaders(crossings), RACE_LAP, merge=F.min)
+    board = ChangeLog(folder, race_board(crossings, leaders.current(), stops), ENTRY)
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        accepted = gate.admit(batch, batch_id).drop(DELIVERY)
-        leaders.write(lap_leaders(accepted), batch_id)
-        known = leaders.history()
-        races = known.where(F.col("batch_id") == batch_id).select("race_id")
+        spark = batch.sparkSession
+
+        def admit() -> DataFrame:
+            rows = gate.admit(batch, batch_id)
+            leaders.write(lap_leaders(rows), batch_id)
+            return rows
+
+        accepted, these_races = together(spark, admit, lambda: races_of(batch))
 
         def recompute(cars: DataFrame) -> DataFrame:
-            return race_board(
-                accepted.unionByName(cars.select(*CROSSING)),
-                lap_leaders(having_key(known, races, ["race_id"])),
-                having_key(stops, races, ["race_id"]),
-            )
+            known = accepted.unionByName(cars.select(*CROSSING))
+            return race_board(known, leaders.current(scope=these_races), these_races(stops))
 
-        board.revise(batch_id, races, recompute)
+        board.revise(batch_id, these_races, recompute)
 
-    return LiveJob(checkpointed(crossings, folder).foreachBatch(on_trigger), lambda: board.current().drop("lap_timestamp"))
+    writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
+    return LiveJob(writer, lambda: board.current().drop("lap_timestamp"))

@@ -1,12 +1,13 @@
 """A streaming job, and the usual ways in which one stores its output."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from racelake.session import overriding
 from racelake.sources.parquet import read_like
 from racelake.streaming.change_log import ChangeLog
 
@@ -20,13 +21,17 @@ class LiveJob:
 
 
 @contextmanager
-def running(*jobs: LiveJob) -> Iterator[list[StreamingQuery]]:
-    """Start the jobs, and stop them all when the block ends or one fails to start."""
-    with ExitStack() as stack:
+def running(
+    spark: SparkSession, jobs: Iterable[LiveJob], settings: Mapping[str, str] | None = None
+) -> Iterator[list[StreamingQuery]]:
+    """Start the jobs under the given settings, and stop them all when the block ends or one fails to start."""
+    with ExitStack() as started:
         queries = []
-        for job in jobs:
-            queries.append(job.writer.start())
-            stack.callback(queries[-1].stop)
+        # A query copies the session's settings when it starts.
+        with overriding(spark, settings or {}):
+            for job in jobs:
+                queries.append(job.writer.start())
+                started.callback(queries[-1].stop)
         yield queries
 
 
@@ -44,5 +49,5 @@ def appending_job(stream: DataFrame, folder: str) -> LiveJob:
 
 def updating_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveJob:
     """Log the rows of a streaming aggregate that each trigger updates. The result is the latest row per key."""
-    log = ChangeLog(f"{folder}/changes", aggregate, keys)
+    log = ChangeLog(folder, aggregate, keys)
     return LiveJob(checkpointed(aggregate, folder).outputMode("update").foreachBatch(log.write), log.current)

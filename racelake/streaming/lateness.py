@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelake.concurrency import together
 from racelake.sources.storage import read_json, write_json
-from racelake.streaming.change_log import ChangeLog
+from racelake.streaming.change_log import BatchTable
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 
@@ -44,24 +45,27 @@ class LatenessGate:
         return batch.withColumn("cutoff", F.timestamp_micros(newest_before - self._allowance_micros))
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that have a timestamp and are not late."""
-        return self.with_cutoff(batch, batch_id).where(_accepted()).drop("cutoff")
+        """The rows that have a timestamp and are not late, without their delivery."""
+        return self.with_cutoff(batch, batch_id).where(_accepted()).drop("cutoff", DELIVERY)
 
 
 def late_laps_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
     """Pass the laps that came in time on to the table ``accepted``. The result tells what each delivery lost."""
     gate = LatenessGate(f"{folder}/clock", allowance)
-    accepted = ChangeLog(f"{folder}/accepted", events, [])
-    losses = ChangeLog(f"{folder}/losses", _count_verdicts(events.withColumn("cutoff", F.col("lap_timestamp"))), [])
+    accepted = BatchTable(f"{folder}/accepted", events)
+    losses = BatchTable(f"{folder}/losses", _count_verdicts(events.withColumn("cutoff", F.col("lap_timestamp"))))
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         judged = gate.with_cutoff(batch, batch_id)
-        accepted.write(judged.where(_accepted()).drop("cutoff"), batch_id)
-        losses.write(_count_verdicts(judged), batch_id)
+        together(
+            batch.sparkSession,
+            lambda: accepted.write(judged.where(_accepted()).drop("cutoff"), batch_id),
+            lambda: losses.write(_count_verdicts(judged), batch_id),
+        )
 
     def result() -> DataFrame:
         counts = ("accepted_rows", "late_rows", "untimed_rows")
-        return losses.history().groupBy(DELIVERY, "cutoff").agg(*(F.sum(count).alias(count) for count in counts))
+        return losses.read().groupBy(DELIVERY, "cutoff").agg(*(F.sum(count).alias(count) for count in counts))
 
     return LiveJob(checkpointed(events, folder).foreachBatch(on_trigger), result)
 

@@ -1,15 +1,15 @@
 """A plain Parquet table with every driver's latest lap, kept current by upserts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, RACE_GROUP, race_group
 from racelake.lakehouse.gold import ENTRY
 from racelake.sources.parquet import read_like, replace_partitions
 from racelake.sources.storage import make_folder
+from racelake.streaming.change_log import ChangeLog
 from racelake.streaming.job import LiveJob, checkpointed
 
-RACE_GROUPS = 4
-
 
 def latest_laps(events: DataFrame) -> DataFrame:
     """Each car's highest lap and its ``rows_seen``. A lap that is sent again in a later slice replaces the earlier."""
@@ -17,23 +17,34 @@ def latest_laps(events: DataFrame) -> DataFrame:
     return events.groupBy(*ENTRY).agg(latest, F.count("*").alias("rows_seen")).select(*ENTRY, "latest.*", "rows_seen")
 
 
-def upsert_entries(changed: DataFrame, path: str, race_groups: int = RACE_GROUPS) -> None:
-    """Insert or replace rows by race and driver. Only the partitions of the changed races are rewritten.
+class EntryTable:
+    """The table ``board`` in a folder: one row per race and driver, partitioned by groups of races."""
+
+    def __init__(self, folder: str, shape: DataFrame, race_groups: int = DEFAULT_RACE_GROUPS):
+        self._path = f"{folder}/board"
+        self._shape = shape
+        self._group = race_group(race_groups)
+        self._log = ChangeLog(folder, shape, ENTRY)
+        make_folder(shape.sparkSession, self._path)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace a trigger's rows, rewriting only the partitions that they fall in.
+
+        The rows are logged first and merged with the logged ones, not with the files that they replace. So
+        applying a trigger again leaves the same table, even after a failure halfway through the rewrite.
+        """
+        touched = Observation()
+        self._log.write(changed.observe(touched, F.collect_set(self._group).alias("groups")), batch_id)
+        merged = self._log.current(scope=lambda rows: rows.where(self._group.isin(touched.get["groups"])))
+        replace_partitions(merged.withColumn(RACE_GROUP, self._group), self._path, [RACE_GROUP])
 
-    The rows carry totals, not increments, so applying the same change twice leaves the same table.
-    """
-    grouped = changed.withColumn("race_group", F.pmod("race_id", F.lit(race_groups))).persist()
-    try:
-        touched = grouped.agg(F.collect_set("race_group")).first()[0]
-        kept = read_like(grouped, path).where(F.col("race_group").isin(touched)).join(grouped, list(ENTRY), "left_anti")
-        replace_partitions(kept.unionByName(grouped), path, ["race_group"])
-    finally:
-        grouped.unpersist()
+    def read(self) -> DataFrame:
+        """The table as it is stored."""
+        return read_like(self._shape, self._path)
 
 
-def latest_laps_job(events: DataFrame, folder: str, race_groups: int = RACE_GROUPS) -> LiveJob:
-    """Merge the rows that each trigger changes into the table ``board``."""
-    board, path = latest_laps(events), f"{folder}/board"
-    make_folder(events.sparkSession, path)
-    writer = checkpointed(board, folder).outputMode("update")
-    return LiveJob(writer.foreachBatch(lambda changed, _: upsert_entries(changed, path, race_groups)), lambda: read_like(board, path))
+def latest_laps_job(events: DataFrame, folder: str, race_groups: int = DEFAULT_RACE_GROUPS) -> LiveJob:
+    """Merge the rows of ``latest_laps`` that each trigger changes into an ``EntryTable``."""
+    board = latest_laps(events)
+    table = EntryTable(folder, board, race_groups)
+    return LiveJob(checkpointed(board, folder).outputMode("update").foreachBatch(table.upsert), table.read)

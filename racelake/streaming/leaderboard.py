@@ -4,17 +4,18 @@ Each result is a plain function of lap events, and keeps the columns that it was
 applies the same function to a trigger's events and the stored rows that they bear on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.concurrency import together
 from racelake.functions.nulls import present
 from racelake.lakehouse.gold import ENTRY
-from racelake.operators.joins import skew_join
-from racelake.operators.ordered import Ordering, ranked
-from racelake.streaming.change_log import ChangeLog
+from racelake.operators.joins import having_key
+from racelake.operators.ordered import Ordering, least_so_far, rank, with_running
+from racelake.streaming.change_log import ChangeLog, Transform, races_of
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
@@ -30,30 +31,28 @@ def crossing_block() -> Column:
     return F.floor(F.unix_millis("lap_timestamp") / _CROSSING_BLOCK_MS)
 
 
-def lap_leaders(events: DataFrame) -> DataFrame:
-    """The ``lap_timestamp`` at which the first car finished each lap of each race."""
-    return events.groupBy(*RACE_LAP).agg(F.min("lap_timestamp").alias("lap_timestamp"))
-
-
-def with_gap(crossings: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Add ``gap_to_leader_ms``: the whole milliseconds since the first car finished the same lap."""
-    gap = F.expr("(unix_micros(lap_timestamp) - unix_micros(led_at)) div 1000")
-    led = skew_join(crossings, leaders.withColumnRenamed("lap_timestamp", "led_at"), RACE_LAP, "left")
-    return led.withColumn("gap_to_leader_ms", gap).drop("led_at")
+def gap_to_leader() -> Column:
+    """The whole milliseconds from ``led_at``, when the first car finished the lap, to this car's ``lap_timestamp``."""
+    return F.expr("(unix_micros(lap_timestamp) - unix_micros(led_at)) div 1000 AS gap_to_leader_ms")
 
 
 def leaderboard(events: DataFrame) -> DataFrame:
     """Each car's ``race_position`` and gap on each lap, from when it first crossed the line."""
-    crossings = events.groupBy(*RACE_LAP, "driver_id").agg(F.min("lap_timestamp").alias("lap_timestamp"))
+    timed = events.where(present("lap_timestamp"))
+    crossings = timed.groupBy(*RACE_LAP, "driver_id").agg(F.min("lap_timestamp").alias("lap_timestamp"))
     at_the_line = Ordering(RACE_LAP, [crossing_block()], ["lap_timestamp", "driver_id"])
-    order = ranked(crossings, at_the_line, "race_position").withColumn("race_position", F.col("race_position").cast("int"))
-    return with_gap(order, lap_leaders(events))
+    order = with_running(crossings, at_the_line, race_position=rank(), led_at=least_so_far("lap_timestamp"))
+    return order.select(*CROSSING, F.col("race_position").cast("int"), gap_to_leader())
 
 
 def position_changes(events: DataFrame) -> DataFrame:
     """Each car's first reported position on each lap, and the ``places_gained`` since the lap before."""
-    first_report = F.min(F.struct("lap_timestamp", "lap_position")).alias("report")
-    reports = events.where(present("lap_position")).groupBy(*ENTRY, "lap").agg(first_report).select(*ENTRY, "lap", "report.*")
+    reports = (
+        events.where(present("lap_timestamp", "lap_position"))
+        .groupBy(*ENTRY, "lap")
+        .agg(F.min(F.struct("lap_timestamp", "lap_position")).alias("first"))
+        .select(*ENTRY, "lap", "first.*")
+    )
     # The window holds one row per lap of one car.
     laps = Window.partitionBy(*ENTRY).orderBy("lap")
     previous = F.when(F.lag("lap").over(laps) + 1 == F.col("lap"), F.lag("lap_position").over(laps))
@@ -71,15 +70,20 @@ def position_changes_job(events: DataFrame, folder: str, allowance: timedelta =
 
 
 def _revising_job(
-    events: DataFrame, compute: Callable[[DataFrame], DataFrame], scope: Sequence[str], folder: str, allowance: timedelta
+    events: DataFrame, compute: Transform, group: Sequence[str], folder: str, allowance: timedelta
 ) -> LiveJob:
-    """Maintain a result with one row per car and lap, in which an event affects only rows of the same ``scope``."""
-    inputs = events.drop(DELIVERY)
+    """Maintain a result with one row per car and lap, in which an event affects only the rows of its ``group``."""
     gate = LatenessGate(f"{folder}/clock", allowance)
-    log = ChangeLog(f"{folder}/changes", compute(inputs), [*ENTRY, "lap"])
+    log = ChangeLog(folder, compute(events), [*ENTRY, "lap"])
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        accepted = gate.admit(batch, batch_id).drop(DELIVERY)
-        log.revise(batch_id, accepted.select(*scope), lambda stored: compute(accepted.unionByName(stored.select(inputs.columns))))
+        accepted, these_races = together(
+            batch.sparkSession, lambda: gate.admit(batch, batch_id), lambda: races_of(batch)
+        )
+        log.revise(
+            batch_id,
+            scope=lambda stored: having_key(these_races(stored), accepted, group),
+            recompute=lambda stored: compute(accepted.unionByName(stored.select(accepted.columns))),
+        )
 
     return LiveJob(checkpointed(events, folder).foreachBatch(on_trigger), lambda: log.current().drop("lap_timestamp"))

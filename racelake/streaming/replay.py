@@ -1,72 +1,88 @@
 """Send recorded laps through the live jobs, to backfill their tables or to rehearse a race weekend."""
 
+import math
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
-from racelake.sources.storage import list_names, make_folder, move, scratch_folder
+from racelake.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
+from racelake.sources.storage import make_folder, move, partition_numbers, scratch_folder
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, running
 
 TIME_RANGES = 3
 FEWEST_UPLOADS = 3
 
+_ROWS_PER_STATE_PARTITION = 100_000
+_ROWS_IN_MEMORY_PER_CORE = 2_000_000
+
 
 class Replay:
     """Deliveries that wait in a staging folder until ``play`` moves them into ``inbox``."""
 
-    def __init__(self, spark: SparkSession, staging: str, inbox: str):
+    def __init__(self, spark: SparkSession, staging: str, inbox: str, rows: int):
         self.inbox = inbox
         self._spark = spark
         self._staging = staging
-        self._waiting = deque(sorted(int(name.removeprefix(f"{DELIVERY}=")) for name in list_names(spark, staging)))
+        self._rows = rows
+        self._waiting = deque(partition_numbers(spark, staging))
         make_folder(spark, inbox)
 
-    def play(self, *jobs: LiveJob, through: int | None = None) -> None:
+    def play(self, *jobs: LiveJob, through: float = math.inf) -> None:
         """Start the jobs, hand them one delivery per trigger, and stop them after delivery ``through`` or the last."""
-        with running(*jobs) as queries:
-            while self._waiting and (through is None or self._waiting[0] <= through):
+        with running(self._spark, jobs, state_settings(self._spark, self._rows)) as queries:
+            while self._waiting and self._waiting[0] <= through:
                 name = f"{DELIVERY}={self._waiting.popleft()}"
                 move(self._spark, f"{self._staging}/{name}", f"{self.inbox}/{name}")
                 for query in queries:
                     query.processAllAvailable()
 
 
-@contextmanager
-def replay_as_received(laps: DataFrame) -> Iterator[Replay]:
+def replay_as_received(laps: DataFrame) -> AbstractContextManager[Replay]:
     """Replay lap events in the slices in which they first arrived, late ones included."""
-    with _staged(laps, F.col("slice_no"), "parquet") as replay:
-        yield replay
+    return _staged(laps, F.col("slice_no"), "parquet")
 
 
-@contextmanager
-def replay_in_time_order(laps: DataFrame, deliveries: int = TIME_RANGES) -> Iterator[Replay]:
+def replay_in_time_order(laps: DataFrame, deliveries: int = TIME_RANGES) -> AbstractContextManager[Replay]:
     """Replay the timestamped lap events in consecutive time ranges of similar size, so that none is late."""
     timed = laps.where(present("lap_timestamp"))
     micros = F.unix_micros("lap_timestamp")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = timed.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    with _staged(timed, sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(1)), "parquet") as replay:
-        yield replay
+    return _staged(timed, sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(1)), "parquet")
 
 
-@contextmanager
-def replay_upload(lines: DataFrame, file_name: str) -> Iterator[Replay]:
+def replay_upload(lines: DataFrame, file_name: str) -> AbstractContextManager[Replay]:
     """Replay the raw lines of one file, in order, as several files. Their number grows with the input."""
     upload = lines.where(F.col("file_name") == file_name)
     files = max(FEWEST_UPLOADS, upload.rdd.getNumPartitions())
     ordered = upload.repartitionByRange(files, "line_id").sortWithinPartitions("line_id").select("line_text")
-    with _staged(ordered, F.spark_partition_id(), "text") as replay:
-        yield replay
+    return _staged(ordered, F.spark_partition_id(), "text")
+
+
+def state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Size streaming state for a feed of so many rows. Spark fixes it at a job's first start and never adapts it.
+
+    Every state partition writes files on every trigger, so a small feed gets no more than there are cores.
+    A feed too large for memory keeps its state on disk, unless the session has chosen a store.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, math.ceil(rows / _ROWS_PER_STATE_PARTITION))
+    settings = {SHUFFLE_PARTITIONS: str(min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS))))}
+    if rows > cores * _ROWS_IN_MEMORY_PER_CORE:
+        settings |= {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    return settings
 
 
 @contextmanager
 def _staged(rows: DataFrame, delivery: Column, file_format: str) -> Iterator[Replay]:
     # Every task writes its own part of each delivery, so a large delivery needs no shuffle and no single task.
+    written = Observation()
+    numbered = rows.withColumn(DELIVERY, delivery).observe(written, F.count("*").alias("rows"))
     with scratch_folder(rows.sparkSession, "replay") as folder:
-        rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY).save(f"{folder}/staging", file_format)
-        yield Replay(rows.sparkSession, f"{folder}/staging", f"{folder}/inbox")
+        numbered.write.partitionBy(DELIVERY).save(f"{folder}/staging", file_format)
+        yield Replay(rows.sparkSession, f"{folder}/staging", f"{folder}/inbox", written.get["rows"])

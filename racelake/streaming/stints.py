@@ -34,7 +34,8 @@ def with_stint(laps: DataFrame, stops: DataFrame) -> DataFrame:
 
 def stints_job(events: DataFrame, pit_stops: DataFrame, folder: str) -> LiveJob:
     """Append every lap event with its pit flag and its lap number within the stint."""
-    return appending_job(with_stint(events, stop_laps(pit_stops)).select(*ENTRY, "lap", "pit_flag", "stint_lap"), folder)
+    laps = with_stint(events, stop_laps(pit_stops))
+    return appending_job(laps.select(*ENTRY, "lap", "pit_flag", "stint_lap"), folder)
 
 
 def pit_window_job(events: DataFrame, pit_stops: DataFrame, folder: str, laps: int = PIT_WINDOW_LAPS) -> LiveJob:

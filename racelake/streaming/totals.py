@@ -41,7 +41,9 @@ def race_totals_job(events: DataFrame, folder: str) -> LiveJob:
     return updating_job(totals, ["race_id"], folder)
 
 
-def lap_windows(events: DataFrame, length: timedelta = ABOUT_ONE_LAP, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def lap_windows(
+    events: DataFrame, length: timedelta = ABOUT_ONE_LAP, allowance: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """Each car's laps, best lap and latest reported position in tumbling event-time windows.
 
     A window's state is freed, and rows for it are dropped, once the watermark has passed its end.
@@ -60,7 +62,7 @@ def lap_windows(events: DataFrame, length: timedelta = ABOUT_ONE_LAP, allowance:
             F.min("lap_ms").alias("best_lap_ms"),
             F.max(position_report)["lap_position"].alias("latest_position"),
         )
-        .select(_moved("window.start", -ahead).alias("window_start"), _moved("window.end", -ahead).alias("window_end"), "*")
+        .select(*(_moved(f"window.{edge}", -ahead).alias(f"window_{edge}") for edge in ("start", "end")), "*")
         .drop("window")
     )
 
