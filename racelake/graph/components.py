@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, undirected_edges
 from racelake.operators.joins import skew_join
-from racelake.sources.parquet import materialize, publish, publish_measured
+from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import scratch_folder
 
 
@@ -24,8 +24,8 @@ def connected_components(graph: Graph) -> DataFrame:
     with scratch_folder(graph.vertices.sparkSession, "components") as work:
         edges = publish(undirected_edges(graph.edges), f"{work}/pass-0")
         for number in count(1):
-            edges, moved = publish_measured(_shortcut(edges), f"{work}/pass-{number}", F.bool_or("moved"))
-            if not moved:
+            edges = publish(_shortcut(edges), f"{work}/pass-{number}")
+            if edges.where("moved").isEmpty():
                 break
         labelled = graph.vertices.join(edges.selectExpr("dst AS id", "src AS centre"), "id", "left")
         return materialize(labelled.selectExpr("id", "coalesce(centre, id) AS component"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, simple_edges
 from racelake.operators.joins import skew_join
-from racelake.sources.parquet import publish, publish_measured
-from racelake.sources.storage import scratch_folder, session_folder
+from racelake.sources.parquet import materialize, publish
+from racelake.sources.storage import scratch_folder
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -29,8 +29,8 @@ def pagerank(graph: Graph, weight: str | None = None, reset: float = 0.15, itera
                 scores = publish(scores, f"{work}/scores-{done}")
             received = skew_join(shares, scores.toDF("src", "score"), "src")
             scores = received.groupBy("dst").agg(new_score).toDF("id", "score")
-        scores, mean = publish_measured(scores, session_folder(spark, "pagerank"), F.avg("score"))
-    return scores.withColumn("score", F.col("score") / F.lit(mean))
+        scores = materialize(scores)
+    return scores.withColumn("score", F.col("score") / scores.agg(F.avg("score")).scalar())
 
 
 def _shares(edges: DataFrame, weight: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from racelake.graph.model import Graph, both_ways, simple_edges
 from racelake.operators.joins import skew_join
 from racelake.operators.pairs import tiled_join
-from racelake.sources.parquet import materialize, publish, publish_measured
+from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import scratch_folder
 
 
@@ -21,11 +21,10 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
     with scratch_folder(graph.edges.sparkSession, "paths") as work:
         paths, reach = simple_edges(graph.edges).withColumn("hops", F.lit(1)), 1
         while True:
-            at_reach = F.col("hops") == reach
-            paths, open_ends = publish_measured(paths, f"{work}/up-to-{reach}", F.count_if(at_reach))
-            if not open_ends:
+            paths = publish(paths, f"{work}/up-to-{reach}")
+            heads = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
+            if heads.isEmpty():
                 return materialize(paths)
-            heads = paths.where(at_reach).select("src", F.col("dst").alias("via"))
             longer = tiled_join(heads, paths.withColumnRenamed("src", "via"), ["via"]).where("src <> dst")
             candidates = paths.unionByName(longer.select("src", "dst", (F.col("hops") + reach).alias("hops")))
             paths, reach = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")), 2 * reach
@@ -42,9 +41,9 @@ def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> D
         frontier = sources.select("id").distinct()
         schema = frontier.withColumn("hops", F.lit(0)).schema
         for hops in count():
-            frontier, size = publish_measured(frontier, f"{work}/visited/hops={hops}", F.count("*"))
+            frontier = publish(frontier, f"{work}/visited/hops={hops}")
             visited = spark.read.schema(schema).parquet(f"{work}/visited")
-            if not size:
+            if frontier.isEmpty():
                 return materialize(visited)
             reached = skew_join(edges, frontier.toDF("src"), "src").select(F.col("dst").alias("id")).distinct()
             frontier = reached.join(visited, "id", "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from racelake.graph.model import Graph, both_ways, undirected_edges
 from racelake.operators.joins import skew_join, union_all
 from racelake.operators.pairs import tiled_join
-from racelake.sources.parquet import materialize, publish, publish_measured
+from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import scratch_folder
 
 LARGEST_SMALL_CLIQUE = 64
@@ -49,12 +49,10 @@ def _tally(df: DataFrame, vertex: str, neighbours: str = "0", corners: str = "0"
 
 def _split_cliques(cliques: DataFrame, small: int, work: str) -> tuple[DataFrame, DataFrame | None]:
     """The edges of the small cliques, and the members of the large ones if there are any."""
-    is_large = F.col("count") > small
-    sized = skew_join(cliques, cliques.groupBy("clique").count(), "clique")
-    sized, any_large = publish_measured(sized, f"{work}/cliques", F.bool_or(is_large))
-    few = sized.where(~is_large).select("clique", "id")
+    sized = publish(skew_join(cliques, cliques.groupBy("clique").count(), "clique"), f"{work}/cliques")
+    few, many = (sized.where(f"count {comparison} {small}").select("clique", "id") for comparison in ("<=", ">"))
     edges = few.toDF("clique", "src").join(few.toDF("clique", "dst"), "clique").where("src < dst").drop("clique")
-    return edges, sized.where(is_large) if any_large else None
+    return edges, None if many.isEmpty() else many
 
 
 def _three_plain(edges: DataFrame, work: str) -> list[DataFrame]:

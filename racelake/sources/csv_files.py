@@ -22,4 +22,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .options(**CSV_DIALECT, header=True, enforceSchema=False, columnNameOfCorruptRecord=_DAMAGED_LINE)
         .csv(path)
     )
-    return rows.where(~F.col(_DAMAGED_LINE).eqNullSafe(header_line(schema))).drop(_DAMAGED_LINE)
+    # Every schema starts with a number. Testing it makes Spark parse it, and so notice a header, in any query.
+    is_header = F.isnull(rows.columns[0]) & F.col(_DAMAGED_LINE).eqNullSafe(header_line(schema))
+    return rows.where(~is_header).drop(_DAMAGED_LINE)

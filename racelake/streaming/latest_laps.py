@@ -1,6 +1,6 @@
 """A plain Parquet table with every driver's latest lap, kept current by upserts."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, RACE_GROUP, race_group
@@ -33,9 +33,9 @@ class EntryTable:
         The rows are logged first and merged with the logged ones, not with the files that they replace. So
         applying a trigger again leaves the same table, even after a failure halfway through the rewrite.
         """
-        touched = Observation()
-        self._log.write(changed.observe(touched, F.collect_set(self._group).alias("groups")), batch_id)
-        merged = self._log.current(scope=lambda rows: rows.where(self._group.isin(touched.get["groups"])))
+        self._log.write(changed, batch_id)
+        touched = self._log.changes.read([batch_id]).agg(F.collect_set(self._group)).first()[0]
+        merged = self._log.current(scope=lambda rows: rows.where(self._group.isin(touched)))
         replace_partitions(merged.withColumn(RACE_GROUP, self._group), self._path, [RACE_GROUP])
 
     def read(self) -> DataFrame:

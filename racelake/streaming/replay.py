@@ -5,7 +5,7 @@ from collections import deque
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
@@ -81,8 +81,6 @@ def state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
 @contextmanager
 def _staged(rows: DataFrame, delivery: Column, file_format: str) -> Iterator[Replay]:
     # Every task writes its own part of each delivery, so a large delivery needs no shuffle and no single task.
-    written = Observation()
-    numbered = rows.withColumn(DELIVERY, delivery).observe(written, F.count("*").alias("rows"))
     with scratch_folder(rows.sparkSession, "replay") as folder:
-        numbered.write.partitionBy(DELIVERY).save(f"{folder}/staging", file_format)
-        yield Replay(rows.sparkSession, f"{folder}/staging", f"{folder}/inbox", written.get["rows"])
+        rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY).save(f"{folder}/staging", file_format)
+        yield Replay(rows.sparkSession, f"{folder}/staging", f"{folder}/inbox", rows.count())

@@ -120,7 +120,7 @@ class _Maker:
 
     def line(self, schema: str) -> str:
         if self.sometimes(0.06):
-            return self.pick(("", header_line(schema), header_line(schema)[:-3], ",", "#note"))
+            return self.pick(("", header_line(schema), header_line(schema)[:-3], ",", " ", "#note"))
         fields = [
             self.pick(ODD_TEXT_FIELDS)
             if kind == "string"

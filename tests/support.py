@@ -2,19 +2,32 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racelake.lakehouse.bronze import with_audit
 from racelake.lakehouse.layer import Layer, LazyLayer
 from racelake.lakehouse.silver import conform
 from racelake.sources.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS, column_types
 
+# Makes Spark treat kilobytes as it would treat gigabytes: no broadcasts, and small partitions count as skewed.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -75,10 +88,25 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
-def final_plan(df: DataFrame) -> str:
-    """Run a query and return its physical plan as adaptive execution left it."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(df: DataFrame) -> str:
+    """The plan that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float:
+    """The area under the ROC curve of labels with scores, by comparing every positive with every negative."""
+    positives, negatives = ([score for label, score in scored if label == wanted] for wanted in (1, 0))
+    return fmean((high > low) + (high == low) / 2 for high in positives for low in negatives)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of a query's last stage produces."""
+    # The hash keeps every column, and with it every join and window, in the plan.
+    per_task = df.select(F.spark_partition_id().alias("task"), F.hash("*").alias("hash")).groupBy("task")
+    sizes = [row.size for row in per_task.agg(F.count("*").alias("size"), F.max("hash")).collect()]
+    return max(sizes) / sum(sizes)
 
 
 def run_sql(sql: str, archive: str) -> pa.Table:
