@@ -61,10 +61,13 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     events = read_lap_events(spark, args.inbox)
     (pit_stops,) = silver_tables(spark, args.data, "pit_stops")
     board = dashboard_job(events, pit_stops, f"{args.out}/board")
-    with running(spark, [board, audit_job(events, f"{args.out}/audit")]) as queries:
+    jobs = [board, audit_job(events, f"{args.out}/audit")]
+    for job in jobs:
+        job.writer.trigger(**({"availableNow": True} if args.catch_up else {"processingTime": args.every}))
+    with running(spark, jobs) as queries:
         if args.catch_up:
             for query in queries:
-                query.processAllAvailable()
+                query.awaitTermination()
         else:
             spark.streams.awaitAnyTermination()
     return board.result()
@@ -99,5 +102,6 @@ def _parser() -> argparse.ArgumentParser:
     live = command("live", _live, "keep the race board and the audit log current from a timing feed")
     live.add_argument("inbox", help="the folder in which deliveries appear")
     live.add_argument("out", help="the folder for tables and checkpoints; give it again to resume")
+    live.add_argument("--every", default="2 seconds", help="how often to look for deliveries")
     live.add_argument("--catch-up", action="store_true", help="stop once the waiting deliveries are done")
     return parser

@@ -89,7 +89,7 @@ def fact_race_result(silver: Layer) -> DataFrame:
 def dim_driver(silver: Layer) -> DataFrame:
     """Every driver with their career span, which is null for those who never raced."""
     spans = career_spans(silver["results"], silver["races"], "driver_id")
-    return skew_join(silver["drivers"], spans, "driver_id", "left").select(
+    return silver["drivers"].join(spans, "driver_id", "left").select(
         "driver_id",
         "driver_ref",
         "driver_name",
@@ -110,7 +110,7 @@ def dim_driver(silver: Layer) -> DataFrame:
 def dim_constructor(silver: Layer) -> DataFrame:
     """Every constructor with its season span and the engine era in which it started."""
     spans = career_spans(silver["results"], silver["races"], "constructor_id")
-    return skew_join(silver["constructors"], spans, "constructor_id", "left").select(
+    return silver["constructors"].join(spans, "constructor_id", "left").select(
         "constructor_id",
         "constructor_ref",
         "constructor_name",

@@ -59,16 +59,26 @@ def points_form(standings: DataFrame, races: DataFrame, member: str, races_back:
     """
     totals = standings.where(present(member, "points")).groupBy("race_id", member).agg(F.max("points").alias("total"))
 
-    def measures(career: WindowSpec) -> dict[str, Column]:
-        total = [F.lag("total", back).over(career) for back in range(races_back + 2)]
-        season = [F.lag("season", back).over(career) for back in range(races_back + 2)]
-        earned = [
-            total[back] - F.when(season[back + 1] == season[back], total[back + 1]).otherwise(0.0)
-            for back in range(races_back + 1)
-        ]
-        return {"race_points": earned[0], "points_form": _sum_back(earned[1:]), "form_after": _sum_back(earned[:-1])}
-
-    return look_back(in_race_with(totals, races, *CALENDAR), race_order(member), races_back + 1, measures)
+    def earlier_standings(career: WindowSpec) -> dict[str, Column]:
+        return {f"back_{step}": F.lag("back_0", step).over(career) for step in range(1, races_back + 2)}
+
+    def earned(step: int) -> str:
+        this, before = f"back_{step}", f"back_{step + 1}"
+        return f"({this}.total - if({before}.season = {this}.season, {before}.total, 0))"
+
+    def form(latest: int) -> str:
+        # Null without the latest race, while races that are missing before it add nothing.
+        return " + ".join([earned(latest), *(f"coalesce({earned(latest + step)}, 0)" for step in range(1, races_back))])
+
+    dated = in_race_with(totals, races, *CALENDAR).withColumn("back_0", F.struct("season", "total"))
+    return look_back(dated, race_order(member), races_back + 1, earlier_standings).selectExpr(
+        "race_id",
+        member,
+        *CALENDAR,
+        f"{earned(0)} AS race_points",
+        f"{form(1)} AS points_form",
+        f"{form(0)} AS form_after",
+    )
 
 
 def with_form(entries: DataFrame, form: DataFrame, member: str, name: str) -> DataFrame:
@@ -130,9 +140,3 @@ def with_standing_before(entries: DataFrame, standings: DataFrame, races: DataFr
         .withColumns({"standing_round": F.col("places.race_round"), "standing_before": F.col("places.place")})
         .drop("places")
     )
-
-
-def _sum_back(latest_first: list[Column]) -> Column:
-    """The sum of as many of the values as there are; null without the latest."""
-    latest, *earlier = latest_first
-    return sum((F.coalesce(value, F.lit(0.0)) for value in earlier), latest)

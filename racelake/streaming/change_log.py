@@ -4,15 +4,14 @@ A trigger overwrites its own partition, ``batch_id=<n>``, so one that runs again
 same table.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from racelake.operators.joins import having_key
-from racelake.sources.storage import make_folder, partition_numbers
+from racelake.sources.storage import exists, make_folder, partition_numbers
 
 BATCH = "batch_id"
 TRIGGERS_PER_SNAPSHOT = 20
@@ -32,17 +31,24 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one trigger."""
-        rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", "overwrite")
+        rows.write.parquet(self._partition(batch_id), "overwrite")
 
-    def batches(self) -> list[int]:
-        """The triggers that have written, in order."""
-        return partition_numbers(self._spark, self.path)
+    def has(self, batch_id: int) -> bool:
+        """Whether a trigger has written."""
+        return exists(self._spark, self._partition(batch_id))
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+    def next_batch(self) -> int:
+        """The trigger after the last one that has written."""
+        return max(partition_numbers(self._spark, self.path), default=-1) + 1
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of all triggers, or of the given ones, with their ``batch_id``."""
-        folders = (f"{self.path}/{BATCH}={batch}" for batch in (self.batches() if batches is None else batches))
+        folders = [self.path] if batches is None else map(self._partition, batches)
         return self._spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
 
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
+
 
 def latest(column: str) -> Column:
     """A column's value in the most recent version of a row."""
@@ -65,17 +71,17 @@ class ChangeLog:
         self._merged = [merge(column).alias(column) for column in self._values]
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the rows that one trigger added or changed."""
+        """Store the rows that one trigger added or changed. Every trigger has to write, if only no rows."""
         self.changes.write(changed, batch_id)
         if (batch_id + 1) % TRIGGERS_PER_SNAPSHOT == 0:
             self._snapshots.write(self.current(before=batch_id + 1).orderBy(self._keys), batch_id)
 
-    def current(self, before: float = math.inf, scope: Transform | None = None) -> DataFrame:
+    def current(self, before: int | None = None, scope: Transform | None = None) -> DataFrame:
         """The table as it stands, or stood ``before`` a trigger. ``scope`` picks rows by key ahead of the shuffle."""
-        batches = [batch for batch in self.changes.batches() if batch < before]
-        # A snapshot is sure to be complete once a later trigger has written.
-        start = max((batch for batch in self._snapshots.batches() if batches and batch < batches[-1]), default=-1)
-        versions = self.changes.read([batch for batch in batches if batch > start])
+        end = self.changes.next_batch() if before is None else before
+        # A snapshot is sure to be complete only once a later trigger has written.
+        start = next((batch for batch in reversed(range(end - 1)) if self._snapshots.has(batch)), -1)
+        versions = self.changes.read(range(start + 1, end))
         if start >= 0:
             versions = versions.unionByName(self._snapshots.read([start]))
         chosen = scope(versions) if scope else versions

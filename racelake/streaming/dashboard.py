@@ -49,7 +49,7 @@ def dashboard_job(
     stops = stop_laps(pit_stops)
     gate = LatenessGate(f"{folder}/clock", allowance)
     leaders = ChangeLog(f"{folder}/leaders", lap_leaders(crossings), RACE_LAP, merge=F.min)
-    board = ChangeLog(folder, race_board(crossings, leaders.current(), stops), ENTRY)
+    board = ChangeLog(folder, race_board(crossings, leaders.current(before=0), stops), ENTRY)
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -63,7 +63,7 @@ def dashboard_job(
 
         def recompute(cars: DataFrame) -> DataFrame:
             known = accepted.unionByName(cars.select(*CROSSING))
-            return race_board(known, leaders.current(scope=these_races), these_races(stops))
+            return race_board(known, leaders.current(batch_id + 1, these_races), these_races(stops))
 
         board.revise(batch_id, these_races, recompute)
 

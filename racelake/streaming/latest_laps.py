@@ -35,7 +35,7 @@ class EntryTable:
         """
         self._log.write(changed, batch_id)
         touched = self._log.changes.read([batch_id]).agg(F.collect_set(self._group)).first()[0]
-        merged = self._log.current(scope=lambda rows: rows.where(self._group.isin(touched)))
+        merged = self._log.current(batch_id + 1, lambda rows: rows.where(self._group.isin(touched)))
         replace_partitions(merged.withColumn(RACE_GROUP, self._group), self._path, [RACE_GROUP])
 
     def read(self) -> DataFrame:
