@@ -9,9 +9,9 @@ from racelake.analytics.laps import pace_ranks
 from racelake.functions.nulls import present
 from racelake.functions.racing import comparable, era, is_podium, points_scored, started_on_grid
 from racelake.functions.statistics import correlation, welch_t
-from racelake.lakehouse.gold import ENTRY, TEAM_ENTRY
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.operators.joins import skew_join
+from racelake.sources.schemas import ENTRY, TEAM_ENTRY
 
 # The circuits where it has rained most often, by circuit_ref.
 WET_CIRCUITS = ("spa", "interlagos", "suzuka")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from racelake.functions.nulls import present
 from racelake.functions.racing import era
 from racelake.functions.times import DAY_MS, HOUR_MS, clock_time_to_ms
-from racelake.lakehouse.gold import ENTRY
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.operators.ordered import Ordering, rank, with_running
 from racelake.sources.csv_lines import parse_lines
+from racelake.sources.schemas import ENTRY
 
 DEFAULT_START_MS = 14 * HOUR_MS
 QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9}

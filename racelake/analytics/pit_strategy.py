@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
-from racelake.lakehouse.gold import ENTRY
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.operators.joins import skew_join
+from racelake.sources.schemas import ENTRY
 
 UNDERCUT_LAPS = 3
 

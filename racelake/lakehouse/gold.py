@@ -11,9 +11,7 @@ from racelake.functions.racing import era
 from racelake.lakehouse.layer import Layer, LazyLayer
 from racelake.lakehouse.silver import publish_by_season, with_race
 from racelake.operators.joins import fan_out_join, has_hot_key, skew_join
-
-ENTRY = ("race_id", "driver_id")
-TEAM_ENTRY = ("race_id", "constructor_id")
+from racelake.sources.schemas import ENTRY, TEAM_ENTRY
 
 # Track surface by the exact name of the country, and the label for all other countries.
 SURFACES = {

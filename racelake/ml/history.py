@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
 from racelake.functions.racing import is_podium
-from racelake.lakehouse.gold import ENTRY, TEAM_ENTRY
 from racelake.lakehouse.silver import QUALIFYING_SESSIONS, in_race_with, with_race
 from racelake.operators.joins import skew_join
 from racelake.operators.ordered import Ordering, last_before, look_back, sum_before, with_running
+from racelake.sources.schemas import ENTRY, TEAM_ENTRY
 
 CALENDAR = ("season", "race_round")
 Q3_PLACES = 10

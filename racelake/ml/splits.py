@@ -29,5 +29,5 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 
 def holdout_rows(features: DataFrame) -> DataFrame:
-    """The rows on which a finished model is judged."""
+    """The rows on which a finished model is evaluated."""
     return features.where(F.col("is_holdout"))

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.lakehouse.build import open_lakehouse, silver_tables
-from racelake.lakehouse.gold import ENTRY
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.ml import features, history
 from racelake.ml.encoding import fit_vocabulary, one_hot
 from racelake.ml.models import Q3
 from racelake.ml.splits import is_holdout, training_rows, with_splits
 from racelake.sources.parquet import materialize, publish
+from racelake.sources.schemas import ENTRY
 from racelake.sources.storage import new_folder
 
 

@@ -11,7 +11,7 @@ from racelake.sources.schemas import LINE_FILE_SCHEMAS, column_types, header_lin
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
 
-# Numbers that are sure to parse as each type. Any other number is left to the parser to judge.
+# Numbers that are sure to parse as each type. Any other number is left to the parser.
 _PLAIN_NUMBERS = {"int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+", "double": r"[0-9]++(?:\.[0-9]++)?+"}
 
 
@@ -30,7 +30,7 @@ def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Count each known file's lines by what is wrong with them, which a permissive load would hide."""
-    verdicts = (_judge_file(lines, file_name, schema) for file_name, schema in LINE_FILE_SCHEMAS.items())
+    verdicts = (_line_verdicts(lines, file_name, schema) for file_name, schema in LINE_FILE_SCHEMAS.items())
     return (
         reduce(DataFrame.unionByName, verdicts)
         .groupBy("file_name", "verdict")
@@ -38,7 +38,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge_file(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
+def _line_verdicts(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
     types = column_types(schema)
     text = F.col("line_text")
     # One pattern clears almost every line, so only the rest is split and parsed, once as text and once typed.

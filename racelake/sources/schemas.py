@@ -1,5 +1,9 @@
 """Declared schemas of every input. Nothing is inferred, so no input is scanned twice or read differently."""
 
+# The keys of one driver, and of one team, in one race.
+ENTRY = ("race_id", "driver_id")
+TEAM_ENTRY = ("race_id", "constructor_id")
+
 _LAP = "race_id bigint, driver_id bigint, lap int, lap_position int, lap_time string, lap_ms int"
 _STANDING = "points double, standing_position int, position_text string, wins int"
 

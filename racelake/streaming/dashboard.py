@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.concurrency import together
-from racelake.lakehouse.gold import ENTRY
 from racelake.operators.joins import skew_join
 from racelake.operators.ordered import Ordering, rank, with_running
+from racelake.sources.schemas import ENTRY
 from racelake.streaming.change_log import ChangeLog, races_of
-from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
-from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, gap_to_leader
+from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, crossings_of, gap_to_leader
 from racelake.streaming.stints import stop_laps, with_stint
 
 
@@ -45,7 +44,7 @@ def dashboard_job(
     The job remembers one row per car and the leader's time per lap, never the laps themselves. Run
     ``audit_job`` on the same events to keep those, late ones included.
     """
-    crossings = events.select(*CROSSING, DELIVERY)
+    crossings = crossings_of(events)
     stops = stop_laps(pit_stops)
     gate = LatenessGate(f"{folder}/clock", allowance)
     leaders = ChangeLog(f"{folder}/leaders", lap_leaders(crossings), RACE_LAP, merge=F.min)
@@ -53,19 +52,17 @@ def dashboard_job(
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-
-        def admit() -> DataFrame:
-            rows = gate.admit(batch, batch_id)
-            leaders.write(lap_leaders(rows), batch_id)
-            return rows
-
-        accepted, these_races = together(spark, admit, lambda: races_of(batch))
+        accepted, these_races = together(spark, lambda: gate.admit(batch, batch_id), lambda: races_of(batch))
 
         def recompute(cars: DataFrame) -> DataFrame:
-            known = accepted.unionByName(cars.select(*CROSSING))
-            return race_board(known, leaders.current(batch_id + 1, these_races), these_races(stops))
-
-        board.revise(batch_id, these_races, recompute)
+            leading = accepted.drop("driver_id").unionByName(leaders.current(batch_id, these_races))
+            return race_board(accepted.unionByName(cars.select(*CROSSING)), lap_leaders(leading), these_races(stops))
+
+        together(
+            spark,
+            lambda: leaders.write(lap_leaders(accepted), batch_id),
+            lambda: board.revise(batch_id, these_races, recompute),
+        )
 
     writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
     return LiveJob(writer, lambda: board.current().drop("lap_timestamp"))

@@ -56,11 +56,11 @@ def late_laps_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED
     losses = BatchTable(f"{folder}/losses", _count_verdicts(events.withColumn("cutoff", F.col("lap_timestamp"))))
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        judged = gate.with_cutoff(batch, batch_id)
+        marked = gate.with_cutoff(batch, batch_id)
         together(
             batch.sparkSession,
-            lambda: accepted.write(judged.where(_accepted()).drop("cutoff"), batch_id),
-            lambda: losses.write(_count_verdicts(judged), batch_id),
+            lambda: accepted.write(marked.where(_accepted()).drop("cutoff"), batch_id),
+            lambda: losses.write(_count_verdicts(marked), batch_id),
         )
 
     def result() -> DataFrame:
@@ -70,8 +70,8 @@ def late_laps_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED
     return LiveJob(checkpointed(events, folder).foreachBatch(on_trigger), result)
 
 
-def _count_verdicts(judged: DataFrame) -> DataFrame:
-    return judged.groupBy(DELIVERY, "cutoff").agg(
+def _count_verdicts(marked: DataFrame) -> DataFrame:
+    return marked.groupBy(DELIVERY, "cutoff").agg(
         F.count_if(_accepted()).alias("accepted_rows"),
         F.count_if(F.col("lap_timestamp") < F.col("cutoff")).alias("late_rows"),
         F.count_if(F.isnull("lap_timestamp")).alias("untimed_rows"),

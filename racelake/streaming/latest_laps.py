@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, RACE_GROUP, race_group
-from racelake.lakehouse.gold import ENTRY
 from racelake.sources.parquet import read_like, replace_partitions
+from racelake.sources.schemas import ENTRY
 from racelake.sources.storage import make_folder
 from racelake.streaming.change_log import ChangeLog
 from racelake.streaming.job import LiveJob, checkpointed

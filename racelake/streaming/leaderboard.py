@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from racelake.concurrency import together
 from racelake.functions.nulls import present
-from racelake.lakehouse.gold import ENTRY
 from racelake.operators.joins import having_key
 from racelake.operators.ordered import Ordering, least_so_far, rank, with_running
+from racelake.sources.schemas import ENTRY
 from racelake.streaming.change_log import ChangeLog, Transform, races_of
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
@@ -26,6 +26,11 @@ CROSSING = ("race_id", "lap", "driver_id", "lap_timestamp")
 _CROSSING_BLOCK_MS = 200
 
 
+def crossings_of(events: DataFrame, *columns: str) -> DataFrame:
+    """The few columns that a trigger reads again and again, of the events that say whose lap they are."""
+    return events.where(present(*ENTRY, "lap")).select(*CROSSING, *columns, DELIVERY)
+
+
 def crossing_block() -> Column:
     """A short span of crossing times, to rank a very large field in blocks."""
     return F.floor(F.unix_millis("lap_timestamp") / _CROSSING_BLOCK_MS)
@@ -61,12 +66,12 @@ def position_changes(events: DataFrame) -> DataFrame:
 
 def leaderboard_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
     """Keep ``leaderboard`` current. A trigger emits new crossings, and earlier ones that they move."""
-    return _revising_job(events.select(*CROSSING, DELIVERY), leaderboard, RACE_LAP, folder, allowance)
+    return _revising_job(crossings_of(events), leaderboard, RACE_LAP, folder, allowance)
 
 
 def position_changes_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
     """Keep ``position_changes`` current, also where a lap is reported after the one that follows it."""
-    return _revising_job(events.select(*CROSSING, "lap_position", DELIVERY), position_changes, ENTRY, folder, allowance)
+    return _revising_job(crossings_of(events, "lap_position"), position_changes, ENTRY, folder, allowance)
 
 
 def _revising_job(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.lakehouse.gold import ENTRY
 from racelake.operators.joins import skew_join
 from racelake.sources.parquet import materialize
+from racelake.sources.schemas import ENTRY
 from racelake.streaming.job import LiveJob, appending_job, updating_job
 
 PIT_WINDOW_LAPS = 12

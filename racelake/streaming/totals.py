@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
-from racelake.lakehouse.gold import ENTRY
 from racelake.lakehouse.silver import time_laps
+from racelake.sources.schemas import ENTRY
 from racelake.streaming.job import LiveJob, updating_job
 from racelake.streaming.lateness import ALLOWED_LATENESS
 

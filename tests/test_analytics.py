@@ -55,7 +55,7 @@ def test_a_year_without_data_ends_a_run_of_dominance(spark):
     ("leader_stops", "expected"),
     [([5], [(3, 5, 1, 1)]), ([4, 5], [(3, 4, 1, 0)]), ([3, 5], []), ([7], []), ([2, 6], [(3, 6, 1, 1)])],
 )
-def test_an_undercut_is_judged_one_lap_after_the_rivals_next_stop(spark, leader_stops, expected):
+def test_an_undercut_is_decided_one_lap_after_the_rivals_next_stop(spark, leader_stops, expected):
     # Driver 2 stops on lap 3 and is ahead of driver 1 from lap 6 on.
     order = [(1, driver, lap, driver if lap < 6 else 3 - driver) for driver in (1, 2) for lap in range(1, 10)]
     timing = bronze_of(spark, lap_times=records("race_id driver_id lap lap_position", *order))["lap_times"]

@@ -118,7 +118,7 @@ def test_a_closed_window_is_freed_and_stays_as_it_was(feed):
 def test_the_leaderboard_emits_only_new_and_moved_cars(feed, monkeypatch, listed_races):
     monkeypatch.setattr(change_log, "MOST_LISTED_RACES", listed_races)
     columns = ("driver_id", "race_position", "gap_to_leader_ms")
-    feed.deliver(lap(1, 1, 89), lap(2, 1, 92))
+    feed.deliver(lap(1, 1, 89), lap(2, 1, 92), lap(None, 1, 88), lap(5, 1, 88) | {"race_id": None})
     feed.run(leaderboard_job)
     feed.deliver(lap(3, 1, 90.5009), lap(1, 1, 95), lap(4, 1, 81))
     assert rows(feed.run(leaderboard_job), *columns) == [(1, 1, 0), (2, 3, 3000), (3, 2, 1500)]
