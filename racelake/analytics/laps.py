@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from racelake.functions.nulls import present
 from racelake.functions.racing import era
 from racelake.functions.times import DAY_MS, HOUR_MS, clock_time_to_ms
+from racelake.lakehouse.layer import Layer
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.operators.ordered import Ordering, rank, with_running
 from racelake.sources.csv_lines import parse_lines
@@ -35,6 +36,11 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def lap_views(laps: DataFrame) -> Layer:
+    """The cleaned and the fastest laps under the names by which SQL knows them."""
+    return {"lap_times_view": laps, "fastest_lap_df": fastest_laps(laps)}
+
+
 def laps_from_lines(lines: DataFrame) -> DataFrame:
     """The complete laps among the raw lines of a lap upload. Only measured milliseconds count as a time."""
     laps = parse_lines(lines, "lap_upload.csv").where(present(*ENTRY, "lap", "lap_ms"))

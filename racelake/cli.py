@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.analytics.laps import fastest_laps
+from racelake.analytics.laps import lap_views
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse, silver_tables
 from racelake.lakehouse.layer import register_views
 from racelake.plans import analytics, features, graph, lakehouse, models, streaming
@@ -17,7 +17,7 @@ from racelake.streaming.feed import read_lap_events
 from racelake.streaming.job import running
 
 
-def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``racelake.plans`` by name."""
     return {
         name: job
@@ -46,14 +46,17 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return ready_made_jobs()[args.job](spark, args.data)
+    job = ready_made_jobs()[args.job]
+    if args.out is None:
+        return job(spark, args.data)
+    if "out_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} takes no --out. Use --save to store its result.")
+    return job(spark, args.data, out_dir=args.out)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = open_lakehouse(spark, args.data)
-    laps = tables.silver["lap_times"]
-    views = {**tables.gold, "cleaned_laps": laps, "fastest_laps": fastest_laps(laps)}
-    register_views(views, camel_case=args.camel_case)
+    register_views({**tables.gold, **lap_views(tables.silver["lap_times"])}, camel_case=args.camel_case)
     return spark.sql(args.query)
 
 
@@ -94,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
+    run.add_argument("--out", help="where a job that publishes tables or models replaces them")
 
     sql = command("sql", _sql, "run SQL on the gold tables and the lap views")
     sql.add_argument("query")

@@ -30,10 +30,11 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
             paths, reach = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")), 2 * reach
 
 
-def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> DataFrame:
+def distances_from(graph: Graph, sources: DataFrame, directed: bool = True, until: object = None) -> DataFrame:
     """``id`` and ``hops`` of every vertex within reach of the ``id`` column of ``sources``, by breadth-first search.
 
     ``hops`` counts from the nearest source, which is itself at 0. Without ``directed``, edges lead both ways.
+    The search takes one pass per hop, and ends early once it has reached the vertex ``until``.
     """
     spark = graph.edges.sparkSession
     with scratch_folder(spark, "distances") as work:
@@ -43,7 +44,7 @@ def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> D
         for hops in count():
             frontier = publish(frontier, f"{work}/visited/hops={hops}")
             visited = spark.read.schema(schema).parquet(f"{work}/visited")
-            if frontier.isEmpty():
+            if frontier.isEmpty() or (until is not None and not frontier.where(F.col("id") == until).isEmpty()):
                 return materialize(visited)
             reached = skew_join(edges, frontier.toDF("src"), "src").select(F.col("dst").alias("id")).distinct()
             frontier = reached.join(visited, "id", "left_anti")
@@ -51,7 +52,7 @@ def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> D
 
 def shortest_path(graph: Graph, src: object, dst: object, directed: bool = True) -> DataFrame:
     """One row with the ``hops`` from the vertex ``src`` to the vertex ``dst``, or none if there is no path."""
-    distances = distances_from(graph, graph.vertices.where(F.col("id") == src), directed)
+    distances = distances_from(graph, graph.vertices.where(F.col("id") == src), directed, until=dst)
     return distances.where(F.col("id") == dst).select("hops")
 
 

@@ -2,7 +2,8 @@
 
 The data folder is an archive (see ``sources.archive``) or a lakehouse made by ``build_lakehouse``. Jobs that
 read ``constructor_links``, ``csv_lines`` or timestamped ``lap_times`` expect those archive tables in it.
-Jobs that write take an ``out_dir``, and otherwise use a new folder in the shared work area.
+Jobs that publish tables take an ``out_dir``, and otherwise use a new folder in the shared work area. A replay
+always uses a new folder, since the checkpoint of an earlier one would make it count every lap twice.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare with.
 """

@@ -12,7 +12,7 @@ from racelake.sources.archive import read_archived
 FASTEST_LAP_OF_EACH_RACE = """
 SELECT * EXCEPT (place)
 FROM (SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY fastest_lap_ms, fastest_lap_number, driver_id) AS place
-      FROM fastest_laps)
+      FROM fastest_lap_df)
 WHERE place = 1
 """
 
@@ -42,15 +42,14 @@ def ordered_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataF
 
 
 def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's fastest lap in each race. Also registers the views ``cleaned_laps`` and ``fastest_laps``."""
-    (cleaned,) = silver_tables(spark, data_dir, "lap_times")
-    fastest = laps.fastest_laps(cleaned)
-    register_views({"cleaned_laps": cleaned, "fastest_laps": fastest})
-    return fastest
+    """Each driver's fastest lap in each race. Also registers the views ``lap_times_view`` and ``fastest_lap_df``."""
+    views = laps.lap_views(*silver_tables(spark, data_dir, "lap_times"))
+    register_views(views)
+    return views["fastest_lap_df"]
 
 
 def fastest_lap_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single fastest lap of each race and who drove it, asked in SQL of the ``fastest_laps`` view."""
+    """The single fastest lap of each race and who drove it, asked in SQL of the ``fastest_lap_df`` view."""
     fastest_laps(spark, data_dir)
     return spark.sql(FASTEST_LAP_OF_EACH_RACE)
 

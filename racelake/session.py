@@ -15,6 +15,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local or mounted folder, Spark's default starts a shell command for every checkpoint file it renames.
+PLAIN_FOLDER_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +36,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The given settings, but with the session's own value wherever it has set one."""
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -55,6 +55,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def is_plain_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location is on a local or mounted disk, rather than in HDFS or an object store."""
+    files, _ = _locate(spark, location)
+    return files.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     files, path = _locate(spark, folder)

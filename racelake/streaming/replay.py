@@ -8,9 +8,10 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racelake.concurrency import together
 from racelake.functions.nulls import present
-from racelake.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
-from racelake.sources.storage import make_folder, move, partition_numbers, scratch_folder
+from racelake.session import PLAIN_FOLDER_CHECKPOINTS, SHUFFLE_PARTITIONS, STATE_ON_DISK, unless_chosen
+from racelake.sources.storage import is_plain_folder, make_folder, move, partition_numbers, scratch_folder
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, running
 
@@ -28,13 +29,15 @@ class Replay:
         self.inbox = inbox
         self._spark = spark
         self._staging = staging
-        self._rows = rows
+        self._settings = state_settings(spark, rows)
+        if is_plain_folder(spark, inbox):
+            self._settings |= unless_chosen(spark, PLAIN_FOLDER_CHECKPOINTS)
         self._waiting = deque(partition_numbers(spark, staging))
         make_folder(spark, inbox)
 
     def play(self, *jobs: LiveJob, through: float = math.inf) -> None:
         """Start the jobs, hand them one delivery per trigger, and stop them after delivery ``through`` or the last."""
-        with running(self._spark, jobs, state_settings(self._spark, self._rows)) as queries:
+        with running(self._spark, jobs, self._settings) as queries:
             while self._waiting and self._waiting[0] <= through:
                 name = f"{DELIVERY}={self._waiting.popleft()}"
                 move(self._spark, f"{self._staging}/{name}", f"{self.inbox}/{name}")
@@ -74,13 +77,14 @@ def state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
     wanted = max(cores, math.ceil(rows / _ROWS_PER_STATE_PARTITION))
     settings = {SHUFFLE_PARTITIONS: str(min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS))))}
     if rows > cores * _ROWS_IN_MEMORY_PER_CORE:
-        settings |= {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+        settings |= unless_chosen(spark, STATE_ON_DISK)
     return settings
 
 
 @contextmanager
 def _staged(rows: DataFrame, delivery: Column, file_format: str) -> Iterator[Replay]:
     # Every task writes its own part of each delivery, so a large delivery needs no shuffle and no single task.
-    with scratch_folder(rows.sparkSession, "replay") as folder:
-        rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY).save(f"{folder}/staging", file_format)
-        yield Replay(rows.sparkSession, f"{folder}/staging", f"{folder}/inbox", rows.count())
+    spark, writer = rows.sparkSession, rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY)
+    with scratch_folder(spark, "replay") as folder:
+        _, count = together(spark, lambda: writer.save(f"{folder}/staging", file_format), rows.count)
+        yield Replay(spark, f"{folder}/staging", f"{folder}/inbox", count)

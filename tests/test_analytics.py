@@ -36,9 +36,9 @@ def test_the_earlier_of_two_equal_laps_is_the_fastest(spark):
 def test_fastest_laps_agree_as_window_aggregate_and_sql(spark, messy):
     fastest = rows(analytics.fastest_laps(spark, messy).drop("fastest_lap_time"))
     aggregated = """SELECT race_id, driver_id, min_by(lap, (lap_time_ms, lap)), min(lap_time_ms)
-                    FROM cleaned_laps GROUP BY ALL"""
+                    FROM lap_times_view GROUP BY ALL"""
     assert rows(spark.sql(aggregated)) == fastest
-    assert rows(spark.sql("SELECT * EXCEPT (fastest_lap_time) FROM fastest_laps")) == fastest
+    assert rows(spark.sql("SELECT * EXCEPT (fastest_lap_time) FROM fastest_lap_df")) == fastest
 
 
 def test_a_year_without_data_ends_a_run_of_dominance(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from racelake.cli import main
+from tests.messy import CIRCUIT_IDS
 
 
 def test_list_describes_every_job(capsys):
@@ -19,6 +20,14 @@ def test_run_shows_or_saves_a_result(spark, messy, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/report").count() == 4
 
 
+def test_only_publishing_jobs_take_an_output_folder(spark, messy, tmp_path):
+    for _ in range(2):
+        main(["run", "dim_circuit", "--data", messy, "--out", str(tmp_path)])
+        assert spark.read.parquet(f"{tmp_path}/dim_circuit").count() == len(CIRCUIT_IDS)
+    with pytest.raises(SystemExit, match="takes no --out"):
+        main(["run", "top_winners", "--data", messy, "--out", str(tmp_path)])
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--data", "anywhere"])
