@@ -15,7 +15,7 @@ from racelake.sources.schemas import ENTRY
 DEFAULT_START_MS = 14 * HOUR_MS
 QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9}
 
-_PACE_BLOCK_MS = 50
+_PACE_BLOCK_MS = 10
 
 
 def fastest_laps(laps: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def points_form(standings: DataFrame, races: DataFrame, member: str, races_back:
 def with_form(entries: DataFrame, form: DataFrame, member: str, name: str) -> DataFrame:
     """Add the form with which each entry's member came to the race, whether or not it has a standing in it.
 
-    This is an as-of join: entries and ``points_form`` rows share one timeline, on which a race's entries
-    come before its standings.
+    This is an as-of join: entries, one per member and race, and ``points_form`` rows share one timeline, on
+    which a race's entry comes before its standing.
     """
     standings = form.select(member, *CALENDAR, "race_id", "form_after", F.lit(True).alias("is_standing"))
     timeline = entries.withColumn("is_standing", F.lit(False)).unionByName(standings, allowMissingColumns=True)

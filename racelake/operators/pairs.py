@@ -31,13 +31,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
 
     def laid_out(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one line of its key's grid, and copy it to all tiles of that line."""
-        placed = skew_join(side, grids, keys, "left").selectExpr(
-            *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), coalesce(ceil({own}s), 1)) AS {own}",
-            f"explode(sequence(0, coalesce(ceil({other}s), 1) - 1)) AS {other}",
-        )
-        # A stated number of partitions keeps Spark from merging tiles that look small but match widely.
-        return placed.repartition(tasks, *tile)
+        line = F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce(ceil({own}s), 1)"))
+        along_line = F.expr(f"explode(sequence(0, coalesce(ceil({other}s), 1) - 1)) AS {other}")
+        # A stated number of partitions keeps Spark from merging pieces that look small but are about to grow.
+        lines = skew_join(side, grids, keys, "left").withColumn(own, line).repartition(tasks, *keys, own)
+        return lines.select(*side.columns, own, along_line).repartition(tasks, *tile)
 
     matches = laid_out(left, "_row", "_column").join(laid_out(right, "_column", "_row"), tile)
     return matches.selectExpr(*dict.fromkeys(left.columns + right.columns))

@@ -23,7 +23,7 @@ from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
 RACE_LAP = ("race_id", "lap")
 CROSSING = ("race_id", "lap", "driver_id", "lap_timestamp")
 
-_CROSSING_BLOCK_MS = 200
+_CROSSING_BLOCK_MS = 50
 
 
 def crossings_of(events: DataFrame, *columns: str) -> DataFrame:

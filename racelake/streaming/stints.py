@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.functions.nulls import present
 from racelake.operators.joins import skew_join
 from racelake.sources.parquet import materialize
 from racelake.sources.schemas import ENTRY
-from racelake.streaming.job import LiveJob, appending_job, updating_job
+from racelake.streaming.change_log import ChangeLog, races_of
+from racelake.streaming.job import LiveJob, appending_job, checkpointed
 
 PIT_WINDOW_LAPS = 12
+STINT = (*ENTRY, "last_stop_lap")
 
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:
@@ -39,12 +42,24 @@ def stints_job(events: DataFrame, pit_stops: DataFrame, folder: str) -> LiveJob:
 
 
 def pit_window_job(events: DataFrame, pit_stops: DataFrame, folder: str, laps: int = PIT_WINDOW_LAPS) -> LiveJob:
-    """One alert per stint that has lasted ``laps`` laps, with the lap that raised it and the latest one since."""
-    stint = [*ENTRY, "last_stop_lap"]
-    alerts = (
-        with_stint(events, stop_laps(pit_stops))
-        .where(F.col("stint_lap") >= laps)
-        .groupBy(*stint)
-        .agg(F.min("lap").alias("alert_lap"), F.max("lap").alias("latest_lap"))
-    )
-    return updating_job(alerts, stint, folder)
+    """One alert per stint that has lasted ``laps`` laps, with the lap that raised it and the latest one since.
+
+    A trigger emits an alert only if it is new or its laps have changed. A streaming aggregate would repeat it
+    for every resent lap, and would switch off the adaptive execution that splits a hot car in the join.
+    """
+    stops = stop_laps(pit_stops)
+    car_laps = events.where(present(*ENTRY)).select(*ENTRY, "lap")
+
+    def raised_by(rows: DataFrame, known_stops: DataFrame) -> DataFrame:
+        in_window = with_stint(rows, known_stops).where(F.col("stint_lap") >= laps)
+        return in_window.selectExpr(*STINT, "lap AS alert_lap", "lap AS latest_lap")
+
+    alerts = ChangeLog(folder, raised_by(car_laps, stops), STINT)
+    extent = (F.min("alert_lap").alias("alert_lap"), F.max("latest_lap").alias("latest_lap"))
+
+    def on_trigger(batch: DataFrame, batch_id: int) -> None:
+        these_races = races_of(batch)
+        raised = raised_by(batch, these_races(stops))
+        alerts.revise(batch_id, these_races, lambda stored: raised.unionByName(stored).groupBy(*STINT).agg(*extent))
+
+    return LiveJob(checkpointed(car_laps, folder).foreachBatch(on_trigger), alerts.current)

@@ -19,8 +19,9 @@ from racelake.streaming.lateness import late_laps_job
 from racelake.streaming.latest_laps import EntryTable
 from racelake.streaming.leaderboard import leaderboard_job, position_changes_job
 from racelake.streaming.replay import replay_as_received, state_settings
+from racelake.streaming.stints import pit_window_job
 from racelake.streaming.totals import lap_windows_job, race_totals_job, upload_totals_job
-from tests.support import arrow_table, frame, rows, write_archive
+from tests.support import arrow_table, frame, rows, silver_of, write_archive
 
 # Second 90 of a test's race is midnight, and the start of a 90-second window.
 START = datetime(2024, 3, 9, 23, 58, 30, tzinfo=UTC)
@@ -133,6 +134,19 @@ def test_a_lap_reported_after_the_next_one_completes_it(feed):
     assert feed.emitted(1, "lap") == [(1,), (2,)]
 
 
+def test_a_stint_alerts_again_only_when_its_laps_change(spark, feed):
+    stops = silver_of(spark, pit_stops=[{"race_id": 1, "driver_id": 1, "lap": 3}])["pit_stops"]
+
+    def alerts(events, folder):
+        return pit_window_job(events, stops, folder, laps=2)
+
+    feed.deliver(*(lap(1, number, None) for number in (1, 2, 3, 4, 6)))
+    feed.run(alerts)
+    feed.deliver(lap(1, 3, None), lap(1, 5, None))
+    assert rows(feed.run(alerts)) == [(1, 1, 0, 2, 3), (1, 1, 3, 5, 6)]
+    assert feed.emitted(1) == [(1, 1, 3, 5, 6)]
+
+
 def test_a_trigger_that_fails_after_writing_runs_again_with_the_same_effect(feed, monkeypatch):
     def write_then_fail(table, changed, batch_id, write=BatchTable.write):
         write(table, changed, batch_id)
