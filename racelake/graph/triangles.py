@@ -2,11 +2,8 @@
 
 Besides its plain edges, a graph may have *cliques*: groups whose members are all linked to each other, such
 as the team-mates of one season. Small cliques are spelled out as edges. A large one would take a quadratic
-number of edges and a cubic number of triangles, so it is counted arithmetically instead:
-
-* Vertices in exactly the same large cliques form a *cohort*, and one row with a size stands for them all.
-* Cohorts that share a large clique *touch*, as each does with itself, and their members are *mates*.
-* Every link is then between mates or a plain edge, and a triangle has three, two, one or no plain edges.
+number of edges and a cubic number of triangles, so it is counted arithmetically, by its ``cohorts``. Every link
+is then between mates or a plain edge, and a triangle has three, two, one or no plain edges.
 
 The cost of the arithmetic grows with the number of cohorts in a clique, not with the number of its members.
 """
@@ -14,6 +11,7 @@ The cost of the arithmetic grows with the number of cohorts in a clique, not wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.graph.cohorts import find_cohorts, touch
 from racelake.graph.model import Graph, both_ways, undirected_edges
 from racelake.operators.joins import skew_join, union_all
 from racelake.operators.pairs import tiled_join
@@ -75,10 +73,10 @@ def _three_plain(edges: DataFrame, work: str) -> list[DataFrame]:
 
 
 def _with_large_cliques(edges: DataFrame, large: DataFrame, work: str) -> list[DataFrame]:
-    members, touching = _cohorts(large, work)
+    members, touching = find_cohorts(large, work)
     for end in ("src", "dst"):
         edges = skew_join(edges, members.select("id", "cliques").toDF(end, f"{end}_cliques"), end, "left")
-    not_mates = edges.where("arrays_overlap(src_cliques, dst_cliques) IS NOT TRUE")
+    not_mates = edges.where(~touch("src_cliques", "dst_cliques").eqNullSafe(True))
     plain = publish(not_mates.select("src", "dst"), f"{work}/plain")
     spokes = publish(skew_join(both_ways(plain), members.withColumnRenamed("id", "dst"), "dst"), f"{work}/spokes")
     return [
@@ -89,31 +87,12 @@ def _with_large_cliques(edges: DataFrame, large: DataFrame, work: str) -> list[D
     ]
 
 
-def _cohorts(large: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """``(id, cohort, cliques)`` of every member, and ``(cohort, other, other_cliques, size)`` of touching cohorts."""
-
-    def numbered(df: DataFrame, name: str) -> DataFrame:
-        return publish(df.withColumn(name, F.monotonically_increasing_id()), f"{work}/{name}s")
-
-    large = skew_join(large, numbered(large.select("clique").distinct(), "number"), "clique")
-    signatures = large.groupBy("id").agg(F.expr("sort_array(collect_list(number)) AS cliques"))
-    cohorts = numbered(signatures.groupBy("cliques").agg(F.count("*").alias("size")), "cohort")
-    members = skew_join(signatures, cohorts, "cliques").select("id", "cohort", "cliques")
-    seats = cohorts.selectExpr("explode(cliques) AS number", "cohort", "cliques", "size")
-    touching = (
-        tiled_join(seats.drop("size"), seats.toDF("number", "other", "other_cliques", "size"), ["number"])
-        .where("number = array_min(array_intersect(cliques, other_cliques))")
-        .select("cohort", "other", "other_cliques", "size")
-    )
-    return publish(members, f"{work}/members"), publish(touching, f"{work}/touching")
-
-
 def _two_plain(spokes: DataFrame) -> list[DataFrame]:
     """Two plain edges lead from ``src`` to a pair of mates. ``spokes`` are plain edges with the cohort of ``dst``."""
     reached = spokes.groupBy("src", "cohort", "cliques").count()
     mates_reached = (
         tiled_join(reached.drop("count"), reached.toDF("src", "other", "other_cliques", "count"), ["src"])
-        .where("arrays_overlap(cliques, other_cliques)")
+        .where(touch("cliques", "other_cliques"))
         .groupBy("src", "cohort")
         .agg(F.expr("sum(count) - 1 AS mates"))
     )
@@ -124,7 +103,7 @@ def _two_plain(spokes: DataFrame) -> list[DataFrame]:
 def _one_plain(spokes: DataFrame, members: DataFrame, touching: DataFrame) -> list[DataFrame]:
     """Every member of the ``other`` cohort is a mate of both ends of a plain edge."""
     bases = skew_join(spokes.drop("cohort"), members.selectExpr("id AS src", "cohort"), "src")
-    closed = tiled_join(bases, touching, ["cohort"]).where("arrays_overlap(cliques, other_cliques)")
+    closed = tiled_join(bases, touching, ["cohort"]).where(touch("cliques", "other_cliques"))
     apexes = skew_join(members, closed.groupBy(F.col("other").alias("cohort")).count(), "cohort")
     return [_tally(closed, "src", corners="2 * size"), _tally(apexes, "id", corners="count")]
 
@@ -133,7 +112,7 @@ def _no_plain(members: DataFrame, touching: DataFrame) -> DataFrame:
     """Count mates, and the pairs of them that are mates of each other."""
     per_cohort = (
         tiled_join(touching, touching.toDF("cohort", "third", "third_cliques", "third_size"), ["cohort"])
-        .where("other <= third AND arrays_overlap(other_cliques, third_cliques)")
+        .where((F.col("other") <= F.col("third")) & touch("other_cliques", "third_cliques"))
         .groupBy("cohort")
         .agg(
             F.expr("sum(if(other = third, size, 0)) - 1 AS mates"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.concurrency import in_parallel
-from racelake.lakehouse.layer import Layer, LazyLayer
+from racelake.lakehouse.layer import Layer, LazyLayer, with_empty_tables
 from racelake.operators.joins import union_all
 from racelake.sources.archive import read_source
 from racelake.sources.parquet import publish
@@ -62,17 +62,13 @@ def load_report(bronze: Layer) -> DataFrame:
     """Per table: its ``source_file``, its ``row_count`` and the ``null_cells`` in its source columns."""
 
     def measure(table: str) -> DataFrame:
-        nulls = sum(F.isnull(column).cast("int") for column in column_types(SOURCE_SCHEMAS[table]))
-        return bronze[table].select(F.lit(table).alias("table_name"), "source_file", nulls.alias("nulls"))
+        nulls = " + ".join(f"int({column} IS NULL)" for column in column_types(SOURCE_SCHEMAS[table]))
+        return bronze[table].selectExpr(f"'{table}' AS table_name", "source_file", f"{nulls} AS nulls")
 
     measured = (
         union_all(map(measure, bronze))
         .groupBy("table_name", "source_file")
         .agg(F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"))
     )
-    names = measured.sparkSession.tvf.explode(F.lit(list(bronze))).toDF("table_name")
-    return (
-        names.join(measured, "table_name", "left")
-        .withColumn("source_file", F.coalesce("source_file", F.concat("table_name", F.lit(".csv"))))
-        .fillna(0)
-    )
+    source_file = F.expr("coalesce(source_file, table_name || '.csv')")
+    return with_empty_tables(measured, bronze).withColumn("source_file", source_file)

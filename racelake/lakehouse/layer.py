@@ -38,11 +38,16 @@ def register_views(tables: Layer, *, camel_case: bool = False) -> None:
         view.createOrReplaceTempView(name)
 
 
+def with_empty_tables(counts: DataFrame, tables: Layer) -> DataFrame:
+    """Complete counts by ``table_name`` with zeros for the tables that had no row to count."""
+    names = counts.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
+    return names.join(counts, "table_name", "left").fillna(0)
+
+
 def row_counts(tables: Layer) -> DataFrame:
-    """``table_name`` and ``row_count`` of every table, empty ones included."""
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()
-    )
+    """``table_name`` and ``row_count`` of every table, in one pass that reads no column."""
+    rows = union_all(table.select(F.lit(name).alias("table_name")) for name, table in tables.items())
+    return with_empty_tables(rows.groupBy("table_name").agg(F.count("*").alias("row_count")), tables)
 
 
 def season_counts(tables: Layer) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from racelake.operators.joins import skew_join
 from racelake.session import SHUFFLE_PARTITIONS
 
-TILE_SIDE = 256
+TILE_SIDE = 512
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
