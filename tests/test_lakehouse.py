@@ -8,11 +8,12 @@ from racelake.cli import main
 from racelake.lakehouse import gold, quality
 from racelake.lakehouse.bronze import ingest, load_report
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse
+from racelake.lakehouse.silver import publish_by_season, reload_seasons
 from racelake.operators import joins
 from racelake.operators.joins import union_all
 from racelake.plans import analytics, analytics_sql, lakehouse_sql
 from racelake.sources.schemas import SOURCE_SCHEMAS, header_line
-from tests.support import assert_matches_sql, bronze_of, records, rows, run_sql, silver_of
+from tests.support import assert_matches_sql, bronze_of, frame, records, rows, run_sql, silver_of
 
 # An export with camelCase headers, in which some tables have no rows. The people in it are made up.
 CAMEL_CASE_EXPORT = {
@@ -197,6 +198,13 @@ def test_surfaces_are_looked_up_by_exact_country(spark, surfaces, expected):
     assert [circuit for circuit in circuits if circuit[1] != gold.UNKNOWN_SURFACE] == expected
 
 
+def test_a_reload_replaces_whole_seasons_and_no_others(spark, tmp_path):
+    schema = "season int, points double"
+    publish_by_season(frame(spark, schema, [(None, 1), (2021, 2), (2022, 3), (2022, 4)]), str(tmp_path))
+    stored = reload_seasons(frame(spark, schema, [(2022, None), (2023, 5)]), str(tmp_path))
+    assert rows(quality.season_totals(stored)) == [(None, 1, 1), (2021, 1, 2), (2022, 1, 0), (2023, 1, 5)]
+
+
 def test_quarantine_stores_whole_rows_once_per_failed_check(spark, tmp_path):
     tables = bronze_of(spark, drivers=[{"driver_id": 1}], results=[{"result_id": 5, "driver_id": 1, "points": 9.0}])
     quality.quarantine(tables, str(tmp_path))

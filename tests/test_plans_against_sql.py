@@ -15,7 +15,7 @@ from racelake.plans import (
     streaming_sql,
 )
 from racelake.session import overriding
-from tests.support import assert_matches_sql, sample_archive
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_archive
 
 TABLES = {
     lakehouse.csv_typed_scan: lakehouse_sql.CSV_TYPED_SCAN,
@@ -113,3 +113,12 @@ def test_on_messy_tables_in_a_time_zone_with_summer_time(spark, messy, job):
 def test_on_the_sample_archive(spark, job):
     archive = sample_archive("sf0.001")
     assert_matches_sql(job(spark, archive).drop("ingested_at"), STATEMENTS[job], archive)
+
+
+@pytest.mark.parametrize(
+    "job", [lakehouse.gold_sql_views, analytics.undercut_pioneers, features.q3_features, features.podium_features]
+)
+def test_with_every_join_shuffled_as_on_large_tables(spark, job):
+    archive = sample_archive("sf0.01")
+    with overriding(spark, AS_IF_LARGE):
+        assert_matches_sql(job(spark, archive), STATEMENTS[job], archive)
