@@ -55,6 +55,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, as libraries outside the JVM need it."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def is_plain_folder(spark: SparkSession, location: str) -> bool:
     """Whether a location is on a local or mounted disk, rather than in HDFS or an object store."""
     files, _ = _locate(spark, location)
