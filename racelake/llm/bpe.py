@@ -26,6 +26,10 @@ BLOCK_BYTES = 16 << 20
 MAX_WORD_BUCKETS = 16_384
 WORDS_PER_BATCH = 1 << 18
 
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _BLOCK = (
     "doc_ids array<long>, text_offsets binary, positions binary, buckets binary,"
     " words array<struct<bucket int, words binary>>"
@@ -65,11 +69,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Tokenizers with no decoder or a byte-level one are supported; any other raises ``ValueError``.
     """
     vocabulary, separator = _pieces(Tokenizer.from_file(tokenizer_file))
-    others = [encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns]
-    tokens = encoded.select(F.struct(*others, F.lit("").alias("text")).alias("row"), F.posexplode_outer("ids"))
+    others = encoded.drop("ids", "text").schema
+    # Every column and every level of nesting costs time per token, so the rest of the row travels as one value.
+    row = F.to_json(F.struct(*(f"`{name}`" for name in others.names)), _EXACT_JSON)
+    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids"))
     tokens = tokens.selectExpr("if(coalesce(pos, 0) = 0, row, NULL) AS row", "col AS id")
     pieces = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left")
-    return pieces.select("row", "piece").mapInArrow(partial(_glue_pieces, separator), tokens.schema["row"].dataType)
+    texts = pieces.select("row", "piece").mapInArrow(partial(_glue_pieces, separator), "row string, text string")
+    return texts.withColumn("row", F.from_json("row", others, _EXACT_JSON)).select("row.*", "text")
 
 
 def _cut_blocks(block_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,24 +152,23 @@ def _pieces(tokenizer: Tokenizer) -> tuple[pa.Table, bytes]:
 def _glue_pieces(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join pieces into texts. A text starts at each token that carries its row, and may span batches."""
 
-    def finished(rows: pa.StructArray, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.removeprefix(separator).decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([*rows.flatten()[:-1], decoded], names=[field.name for field in rows.type])
+    def finished(docs: list[tuple[str, bytearray]]) -> pa.RecordBatch:
+        texts = [text.removeprefix(separator).decode(errors="replace") for _, text in docs]
+        return pa.record_batch({"row": [row for row, _ in docs], "text": texts})
 
-    open_row, texts = [], []
+    docs = []
     for batch in batches:
         data, offsets = binary_parts(batch["piece"])
         firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
         rest, *begun = np.split(data, offsets[firsts])
-        if texts:
-            texts[-1] += rest.data
-        if begun:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(firsts)])
-            texts += (bytearray(start.data) for start in begun)
-            yield finished(rows[:-1], texts[:-1])
-            open_row, texts = [rows[-1:]], texts[-1:]
-    if texts:
-        yield finished(open_row[0], texts)
+        if docs:
+            docs[-1][1].extend(rest.data)
+        docs += zip(batch["row"].take(firsts).to_pylist(), (bytearray(start.data) for start in begun))
+        if len(docs) > 1:
+            yield finished(docs[:-1])
+            docs = docs[-1:]
+    if docs:
+        yield finished(docs)
 
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:
