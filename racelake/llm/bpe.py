@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from racelake.llm.tables import shuffle_partitions, store_bucketed
-from racelake.llm.tasks import PerWorker, binary_array, binary_parts, offsets_of, runs, text_slices
+from racelake.llm.tasks import PerWorker, binary_array, binary_parts, byte_strings, offsets_of, runs, text_slices
 from racelake.llm.tokenizer import join_words, load_encoder, split_words
 
 BLOCK_BYTES = 16 << 20
@@ -84,7 +84,7 @@ def _cut_blocks(block_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch
     word_lists = pa.list_(pa.struct({"bucket": pa.int32(), "words": pa.binary()}))
     for batch in text_slices(batches, block_bytes):
         words, text_offsets = split_words(batch["text"])
-        bucket_of = np.fromiter(map(xxhash.xxh32_intdigest, words.dictionary.to_pylist()), np.uint32) % buckets
+        bucket_of = np.fromiter(map(xxhash.xxh32_intdigest, byte_strings(words.dictionary)), np.uint32) % buckets
         order = np.argsort(bucket_of, kind="stable")
         grouped = [
             {"bucket": int(bucket_of[order[start]]), "words": _pack_values(words.dictionary.take(order[start:stop]))}
@@ -107,7 +107,7 @@ def _join_word_table(encoders: PerWorker, batches: Iterable[pa.RecordBatch]) ->
     for bucket, same_bucket in groupby(requests, itemgetter("bucket")):
         table: dict[bytes, bytes] = {}
         for request in same_bucket:
-            words = _unpack_values(request["words"]).to_pylist()
+            words = byte_strings(_unpack_values(request["words"]))
             new = [word for word in words if word not in table]
             table.update(zip(new, encoders.get().encode_words(new)))
             ids = _pack_values(pa.array([table[word] for word in words], pa.binary()))

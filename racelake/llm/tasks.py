@@ -60,6 +60,11 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(items)])
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """Binary values as a list, many times faster than ``to_pylist`` makes it."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive stretches of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

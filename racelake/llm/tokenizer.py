@@ -5,9 +5,11 @@ where white space starts, and where common punctuation follows an ASCII letter.
 """
 
 import os
+import re
+import string
+import struct
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from racelake.llm.tasks import PerWorker, binary_array, binary_parts
+from racelake.llm.tasks import PerWorker, binary_array, binary_parts, byte_strings
 
 SLICE_BYTES = 8 << 20
 REMEMBERED_WORDS = 2_000_000
 
-_SPACE, _PUNCTUATION, _LETTER = 1, 2, 3
-_BYTE_KINDS = np.zeros(256, np.uint8)
-_BYTE_KINDS[list(b" \t\n\v\f\r")] = _SPACE
-_BYTE_KINDS[list(b".,;:!?#$%&*")] = _PUNCTUATION
-_BYTE_KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
-_MAY_START_WORD = np.isin(_BYTE_KINDS, [_SPACE, _PUNCTUATION])
+_WHITE_SPACE = list(b" \t\n\v\f\r")
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+# Whether a word starts between two bytes. The second is below 64 if so.
+_IS_BOUNDARY = np.zeros((256, 64), bool)
+_IS_BOUNDARY[np.ix_(np.setdiff1d(range(256), _WHITE_SPACE), _WHITE_SPACE)] = True
+_IS_BOUNDARY[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?#$%&*"))] = True
 
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -67,15 +70,25 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._words = self._ids = pa.array([], pa.binary())
+        self._spelling = {ord(character): "".join(self._pieces(character)) for character in " " + _LATIN_LETTERS}
+        alphabet = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
+        self._spells_plainly = self._pieces(alphabet) == [alphabet.translate(self._spelling)]
 
     def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word, as the bytes of an ``id_type`` array."""
-        texts = (word.decode(errors="replace") for word in words)
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for batch in batched(texts, 512)
-            for encoding in self.tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)
-        ]
+        """The ids of each word, as the bytes of an ``id_type`` array.
+
+        Most of the tokenizer's time goes into normalising and splitting. If it keeps a run of Latin letters in one
+        piece and spells it letter by letter, such a word goes straight to its BPE model.
+        """
+        merge, is_plain, encoded = self.tokenizer.model.tokenize, re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch, []
+        for word in words:
+            text = word.decode(errors="replace")
+            if self._spells_plainly and is_plain(text):
+                ids = [token.id for token in merge(text.translate(self._spelling))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            encoded.append(struct.pack(f"<{len(ids)}{self.id_type.char}", *ids))
+        return encoded
 
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and the offsets that bound each text."""
@@ -83,6 +96,12 @@ class WordEncoder:
         ids, offsets = join_words(self._recall(words.dictionary), words.indices, text_offsets, self.id_type)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Only those that this worker has not met lately reach the tokenizer."""
         if len(self._words) > REMEMBERED_WORDS:
@@ -92,7 +111,7 @@ class WordEncoder:
         rows[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, pa.array(self.encode_words(new.to_pylist()), pa.binary())])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self.encode_words(byte_strings(new)), pa.binary())])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(rows)
 
@@ -114,12 +133,11 @@ def load_encoder(spark: SparkSession, path: str) -> tuple[WordEncoder, PerWorker
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Whether a word starts at each byte, with one more entry for the end."""
-    starts_word = np.append(_MAY_START_WORD[data], True)
-    places = np.flatnonzero(starts_word[:-1])
-    previous = data[places - 1]
-    previous_kind = _BYTE_KINDS[previous]
-    after_space = previous_kind == _SPACE
+    places = np.flatnonzero(data[1:] < 64)
+    previous = data.take(places)
+    is_boundary = _IS_BOUNDARY.take(previous.astype(np.uint16) << 6 | data[1:].take(places))
     wide = np.flatnonzero(previous >= 0x80)
-    after_space[wide] = np.isin(data[places[wide] - 2], _WIDE_SPACE_BYTES)
-    starts_word[places] = np.where(_BYTE_KINDS[data[places]] == _SPACE, ~after_space, previous_kind == _LETTER)
+    is_boundary[wide] &= ~np.isin(data[places[wide] - 1], _WIDE_SPACE_BYTES)
+    starts_word = np.zeros(len(data) + 1, bool)
+    starts_word[1:][places] = is_boundary
     return starts_word
