@@ -42,6 +42,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         total = max(int(sizes.sum()), 1)
         for start, stop in runs((np.cumsum(sizes) - sizes) * -(-total // max_bytes) // total):
             yield batch[start:stop]
+    # The worker outlives its task, and Arrow would keep the memory of its largest slice.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
