@@ -1,14 +1,55 @@
-"""Headed CSV files, read by a declared schema."""
+"""The CSV dialect of the source files, and headed files read by a declared schema.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines are split by expressions, not by Spark's CSV parser, which fails the job on a line of very many fields and takes
+text like ``7d`` for a number.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from racelake.sources.schemas import column_types, header_line
+
+NULL_MARK = "\\N"
+
+# Possessive quantifiers keep a match linear and off the stack, however long the field is.
+QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+
+_DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+_NOT_FINITE = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
+
+
+def split_fields(line: Column, count: int) -> Column:
+    """The text of a line's first ``count`` fields, unquoted; null for an empty unquoted field and for ``\\N``."""
+    field = f"(?:{QUOTED_TEXT})?+[^,]*+"
+    wanted = F.regexp_extract(F.concat(F.lit(","), line), f"(?:,{field}){{1,{count}}}", 0)
+    minding_quotes = F.regexp_extract_all(wanted, F.lit(f",({field})"))
+
+    def value(raw: Column) -> Column:
+        is_quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
+        inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin("", NULL_MARK, f'"{NULL_MARK}"'), None).when(is_quoted, inside).otherwise(raw)
+
+    return F.transform(F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ",", count + 1)), value)
+
+
+def typed_fields(fields: str, schema: str) -> dict[str, str]:
+    """SQL for each column of the schema, from an array of field texts. What is missing or does not parse is null."""
+
+    def typed(text: str, kind: str) -> str:
+        value = f"try_cast({text} AS {kind})"
+        is_number = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Inf') OR {text} IN {_NOT_FINITE}"
+        return f"if({is_number}, {value}, NULL)" if kind == "double" else value
 
-from racelake.sources.schemas import header_line
+    return {name: typed(f"get({fields}, {at})", kind) for at, (name, kind) in enumerate(column_types(schema).items())}
 
-# The dialect of the source files: doubled quotes inside quotes, \N for null, and null for what does not parse.
-CSV_DIALECT = {"quote": '"', "escape": '"', "nullValue": "\\N", "mode": "PERMISSIVE"}
 
-_DAMAGED_LINE = "_damaged_line"
+def parse_column(lines: DataFrame, column: str, schema: str) -> DataFrame:
+    """One typed row per stored or streamed line, whatever it holds. Fields bind by position; extra ones are ignored."""
+    fields = split_fields(F.col(column), len(column_types(schema)))
+    # Filters cannot move below a generator. Below a projection, each would split the line again.
+    split = lines.select(F.explode(F.array(fields)).alias("fields"))
+    return split.selectExpr(*(f"{value} AS {name}" for name, value in typed_fields("fields", schema).items()))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -17,11 +58,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Blank lines and repeats of the header are skipped. Fields bind by position, so a file whose header
     differs from the schema fails the read instead of loading into the wrong columns.
     """
-    rows = (
-        spark.read.schema(f"{schema}, {_DAMAGED_LINE} string")
-        .options(**CSV_DIALECT, header=True, enforceSchema=False, columnNameOfCorruptRecord=_DAMAGED_LINE)
-        .csv(path)
-    )
-    # Every schema starts with a number. Testing it makes Spark parse it, and so notice a header, in any query.
-    is_header = F.isnull(rows.columns[0]) & F.col(_DAMAGED_LINE).eqNullSafe(header_line(schema))
-    return rows.where(~is_header).drop(_DAMAGED_LINE)
+    first = spark.read.text(path).where("trim(value) <> ''").first()
+    header = first.value if first else header_line(schema)
+    if header.replace('"', "").lower() != header_line(schema).lower():
+        raise ValueError(f"The header of {path} is not {header_line(schema)}.")
+    # No line holds a carriage return, so each is one field. Spark still compares the header of every part file.
+    reader = spark.read.schema(StructType().add(header, "string"))
+    lines = reader.csv(path, sep="\r", quote="", header=True, enforceSchema=False).toDF("line")
+    return parse_column(lines.where(F.col("line") != header), "line", schema)

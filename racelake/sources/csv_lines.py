@@ -5,14 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.sources.csv_files import CSV_DIALECT
+from racelake.sources.csv_files import QUOTED_TEXT, parse_column, split_fields, typed_fields
 from racelake.sources.schemas import LINE_FILE_SCHEMAS, column_types, header_line
 
-# Possessive quantifiers keep the match linear and off the stack, however long the field is.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
-
 # Numbers that are sure to parse as each type. Any other number is left to the parser.
-_PLAIN_NUMBERS = {"int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+", "double": r"[0-9]++(?:\.[0-9]++)?+"}
+_PLAIN_NUMBERS = {"int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+", "double": r"[0-9]{1,99}+(?:\.[0-9]++)?+"}
 
 
 def data_lines(lines: DataFrame, file_name: str) -> DataFrame:
@@ -23,9 +20,7 @@ def data_lines(lines: DataFrame, file_name: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
     """One typed row per data line. Missing and unparsable fields are null; extra ones are ignored."""
-    row = F.from_csv("line_text", LINE_FILE_SCHEMAS[file_name], CSV_DIALECT)
-    # Filters cannot move below a generator. Below a projection, each would parse the line again.
-    return data_lines(lines, file_name).select(F.inline(F.array(row)))
+    return parse_column(data_lines(lines, file_name), "line_text", LINE_FILE_SCHEMAS[file_name])
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -41,19 +36,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def _line_verdicts(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
     types = column_types(schema)
     text = F.col("line_text")
-    # One pattern clears almost every line, so only the rest is split and parsed, once as text and once typed.
+    # One pattern clears almost every line, so only the rest is split and parsed.
     parsed = (
         lines.where(F.col("file_name") == file_name)
         .withColumn("suspect", F.when(~text.rlike(_sound_line_pattern(schema)), text))
         .withColumns(
             {
-                "fields": F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){_QUOTED_TEXT}", ""), ",")),
-                "as_text": F.from_csv("suspect", ", ".join(f"{name} string" for name in types), CSV_DIALECT),
-                "typed": F.from_csv("suspect", schema, CSV_DIALECT),
+                "fields": F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){QUOTED_TEXT}", ""), ",")),
+                "texts": split_fields(F.col("suspect"), len(types)),
             }
         )
     )
-    lost_in_parsing = (f"as_text.{name} <> '' AND typed.{name} IS NULL" for name in types if types[name] != "string")
+    typed = enumerate(typed_fields("texts", schema).values())
+    lost_in_parsing = (f"get(texts, {at}) <> '' AND {value} IS NULL" for at, value in typed)
     verdict = (
         F.when(F.isnull("suspect"), "ok")
         .when(text == "", "empty")
@@ -68,6 +63,6 @@ def _line_verdicts(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
 
 def _sound_line_pattern(schema: str) -> str:
     def field(kind: str) -> str:
-        return rf"{_PLAIN_NUMBERS[kind]}|\\N" if kind in _PLAIN_NUMBERS else f'{_QUOTED_TEXT}|[^",]*+'
+        return rf"{_PLAIN_NUMBERS[kind]}|\\N" if kind in _PLAIN_NUMBERS else f'{QUOTED_TEXT}|[^",]*+'
 
     return r"\A" + ",".join(f"(?:{field(kind)})" for kind in column_types(schema).values()) + r"\z"

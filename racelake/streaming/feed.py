@@ -1,25 +1,26 @@
 """The timing feed: an inbox folder in which each delivery appears as a subfolder ``delivery=<n>``, n rising.
 
-A sender writes a delivery elsewhere, in as many files as it likes, and then renames it into the inbox.
+A sender writes a delivery elsewhere, in as many files as it likes, and then renames it into the inbox. Files are
+taken oldest first, so it finishes one delivery before it starts the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.sources.csv_files import CSV_DIALECT
+from racelake.sources.csv_files import parse_column
 from racelake.sources.schemas import LAP_EVENT_SCHEMA, SOURCE_SCHEMAS
 
 DELIVERY = "delivery"
+FILES_PER_TRIGGER = 1_000
 
 
-def read_lap_events(spark: SparkSession, inbox: str) -> DataFrame:
-    """Parquet lap events with the number of their ``delivery``. A trigger takes the deliveries that are waiting."""
-    return spark.readStream.schema(f"{LAP_EVENT_SCHEMA}, {DELIVERY} int").parquet(inbox)
+def read_lap_events(spark: SparkSession, inbox: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Parquet lap events with the number of their ``delivery``. A backlog is worked off in triggers of bounded size."""
+    # From a cached listing, a trigger may get fewer files than are waiting.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxCachedFiles=0)
+    return reader.schema(f"{LAP_EVENT_SCHEMA}, {DELIVERY} int").parquet(inbox)
 
 
 def read_lap_uploads(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw lap CSV files anywhere in the inbox. A header line reads as a row without race and driver."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS["lap_times"])
-        .options(**CSV_DIALECT, maxFilesPerTrigger=files_per_trigger, recursiveFileLookup=True)
-        .csv(inbox)
-    )
+    """Raw lap CSV files anywhere in the inbox. A header or empty line reads as a row without race and driver."""
+    lines = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, recursiveFileLookup=True).text(inbox)
+    return parse_column(lines, "value", SOURCE_SCHEMAS["lap_times"])

@@ -135,6 +135,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     pick, holed = make.pick, make.holed
     files = [file for file in LINE_FILE_SCHEMAS.items() for _ in range(150)]
+    very_wide = [(name, start + ",1" * 100_000) for name in LINE_FILE_SCHEMAS for start in ("1", '"1"')]
     return {
         "circuits": [
             {"circuit_id": key} | holed(circuit_ref=pick(("spa", "Spa", "suzuka", "dry")), country=pick(COUNTRIES))
@@ -165,5 +166,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "csv_lines": [
             {"line_id": key, "file_name": name, "line_text": make.line(schema)}
             for key, (name, schema) in enumerate([*files, ("notes.csv", "note string")])
-        ],
+        ]
+        + [{"line_id": key, "file_name": name, "line_text": text} for key, (name, text) in enumerate(very_wide, 1000)],
     }

@@ -49,6 +49,32 @@ def test_a_file_with_reordered_columns_is_refused(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/laps.csv", "race_id bigint, driver_id bigint").collect()
 
 
+def test_a_later_part_file_with_another_header_is_refused_and_a_quoted_one_is_not(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"race_id","driver_id"\n1,2\n3,4\n')
+    assert rows(read_csv(spark, str(tmp_path), "race_id bigint, driver_id bigint")) == [(1, 2), (3, 4)]
+    (tmp_path / "b.csv").write_text("driver_id,race_id\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), "race_id bigint, driver_id bigint").collect()
+
+
+def test_lines_of_a_hundred_thousand_fields(spark, tmp_path):
+    wide = ["1" + ",x" * 100_000, '2,"a,b"' + ',"x"' * 100_000, '3,"' + "," * 100_000 + '"', '4,"' + ",x" * 100_000]
+    expected = [(1, "x"), (2, "a,b"), (3, "," * 100_000), (4, '"')]
+    (tmp_path / "seasons.csv").write_text("\n".join(["season,url", *wide]))
+    assert rows(read_csv(spark, f"{tmp_path}/seasons.csv", "season int, url string")) == expected
+    lines = lines_of(spark, "seasons.csv", wide)
+    assert rows(parse_lines(lines, "seasons.csv")) == expected
+    assert rows(check_lines(lines), "verdict", "line_count") == [("ok", 1), ("too_many_fields", 3)]
+
+
+def test_only_decimal_text_is_a_double(spark):
+    points = {"7d": None, "7f": None, "0x1p3": None, "1e999": None, "-.5": -0.5, '"1.0E-7"': 1e-7, "7.": 7.0}
+    lines = lines_of(spark, "constructor_results.csv", [f"{key},1,1,{text}," for key, text in enumerate(points)])
+    parsed = parse_lines(lines, "constructor_results.csv")
+    assert rows(parsed, "constructor_result_id", "points") == list(enumerate(points.values()))
+    assert rows(check_lines(lines), "verdict", "line_count") == [("bad_number", 4), ("ok", 3)]
+
+
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     verdicts = {
         "empty": [""],
