@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racelake.concurrency import in_parallel
 from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, from_archive, ingest, with_audit
 from racelake.lakehouse.gold import publish_gold, star_schema
 from racelake.lakehouse.layer import Layer, LazyLayer, register_views, row_counts
 from racelake.lakehouse.quality import integrity_report
 from racelake.lakehouse.silver import conform, publish_silver, with_seasons
 from racelake.operators.joins import union_all
-from racelake.sources.parquet import publish, read_like
+from racelake.sources.parquet import materialize, publish, read_like
 from racelake.sources.schemas import SOURCE_SCHEMAS
 from racelake.sources.storage import exists
 
@@ -48,7 +49,7 @@ def build_lakehouse(
 
 def open_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
     """The layers stored by ``build_lakehouse``, or the same layers planned on the fly over an archive."""
-    if exists(spark, f"{folder}/silver"):
+    if _is_built(spark, folder):
         return _open_stored(spark, folder)
     return _derive(from_archive(spark, folder))
 
@@ -59,6 +60,16 @@ def silver_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFra
     return [silver[name] for name in names]
 
 
+def stored_gold(spark: SparkSession, folder: str) -> Layer:
+    """The gold tables of a lakehouse. Those of an archive are computed once, so that no statement derives them anew."""
+    gold = open_lakehouse(spark, folder).gold
+    return gold if _is_built(spark, folder) else in_parallel(spark, lambda table: materialize(gold[table]), gold)
+
+
+def _is_built(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/silver")
+
+
 def _derive(bronze: Layer) -> Lakehouse:
     silver = conform(bronze)
     return Lakehouse(bronze, silver, star_schema(silver))

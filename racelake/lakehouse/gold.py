@@ -10,7 +10,7 @@ from racelake.concurrency import in_parallel
 from racelake.functions.racing import era
 from racelake.lakehouse.layer import Layer, LazyLayer
 from racelake.lakehouse.silver import publish_by_season, with_race
-from racelake.operators.joins import fan_out_join, has_hot_key, skew_join
+from racelake.operators.joins import FanOut, skew_join
 from racelake.sources.schemas import ENTRY, TEAM_ENTRY
 
 # Track surface by the exact name of the country, and the label for all other countries.
@@ -75,12 +75,12 @@ def fact_race_result(silver: Layer) -> DataFrame:
     rows = skew_join(rows, pit_summary(silver["pit_stops"]), ENTRY, "left").fillna({"pit_stop_count": 0})
     sessions = ("qualifying_position", "q1_ms", "q2_ms", "q3_ms", "best_qualifying_ms")
     repeatable = (
-        (silver["qualifying"].select(*ENTRY, *sessions), ENTRY),
-        (_championship(silver, "driver"), ENTRY),
-        (_championship(silver, "constructor"), TEAM_ENTRY),
+        (silver["qualifying"].select("qualify_id", *ENTRY, *sessions), ENTRY, "qualify_id"),
+        (_championship(silver, "driver"), ENTRY, "standing_id"),
+        (_championship(silver, "constructor"), TEAM_ENTRY, "standing_id"),
     )
-    for (detail, keys), hot in in_parallel(results.sparkSession, lambda side: has_hot_key(*side), repeatable).items():
-        rows = fan_out_join(rows, detail, keys) if hot else skew_join(rows, detail, keys, "left")
+    for detail in in_parallel(results.sparkSession, lambda side: FanOut(*side), repeatable).values():
+        rows = detail.left_join(rows)
     return rows.selectExpr(FACT_COLUMNS)
 
 
@@ -156,6 +156,7 @@ def publish_gold(silver: Layer, gold_dir: str) -> Layer:
 
 def _championship(silver: Layer, kind: str) -> DataFrame:
     return silver[f"{kind}_standings"].select(
+        "standing_id",
         "race_id",
         f"{kind}_id",
         F.col("points").alias(f"{kind}_championship_points"),

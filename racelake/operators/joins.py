@@ -8,10 +8,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
+from racelake.sources.parquet import materialize
 
-HOT_KEY_ROWS = 100_000
+MATCHES_PER_PIECE = 8
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,19 +31,30 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return left.selectExpr(*computed, "*").join(right.selectExpr(*computed, others), copies, how).drop(*copies)
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should match with a single row of another table."""
-    return df.where(present(*keys)).groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}").count() > 0
+class FanOut:
+    """The right side of a left join in which a key may repeat on both sides, and so multiply.
 
-
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that is safe against a hot key on the right too, at the price of reading the left twice.
-
-    Spark cannot split the right side of a left join, since no piece would know whether a row has a match in
-    another. It can split both sides of an inner join, so the rows without a match are found separately.
+    Adaptive execution sizes tasks by the bytes that go in, and never splits the right side of a left join. Here a
+    much repeated key's rows are dealt into pieces by their ``row_id``, and a left row is sent to each piece. Every row
+    that goes in then has a few matches only, so bytes do measure the work, and the pieces spread over all tasks.
     """
-    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+    def __init__(self, right: DataFrame, keys: Sequence[str], row_id: str):
+        self._keys = list(keys)
+        counts = right.where(present(*keys)).groupBy(*keys).count().where(F.col("count") > MATCHES_PER_PIECE)
+        # Stored, the usually empty table is known to be small, and costs neither side a shuffle.
+        self._pieces = materialize(counts.select(*keys, F.ceil(F.col("count") / MATCHES_PER_PIECE).alias("_pieces")))
+        piece = F.pmod(F.xxhash64(row_id), F.coalesce("_pieces", F.lit(1)))
+        dealt = right.join(self._pieces, self._keys, "left").withColumns({"_piece": piece, "_matched": F.lit(True)})
+        self._right = dealt.drop("_pieces", row_id)
+
+    def left_join(self, left: DataFrame) -> DataFrame:
+        """Every left row with each of its matches, or once with nulls. The right side's ``row_id`` is left out."""
+        each_piece = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
+        copies = skew_join(left, self._pieces, self._keys, "left").withColumn("_piece", each_piece)
+        # A broadcast would leave all of a left row's matches in the task that holds it.
+        joined = skew_join(copies, self._right.hint("merge"), [*self._keys, "_piece"], "left")
+        return joined.where("_matched OR _pieces IS NULL").drop("_pieces", "_piece", "_matched")
 
 
 def having_key(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

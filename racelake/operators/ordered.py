@@ -65,35 +65,50 @@ def look_back(
 class Running:
     """A measure over all earlier rows of a key, in the form in which it can be carried from block to block.
 
-    ``local`` is the measure within a block and ``summary`` what a whole block contributes. ``fold`` aggregates
-    the summaries of the earlier blocks, and ``merge`` joins the local value with that aggregate.
+    ``local`` is the measure within a block, and ``summary`` what a whole block contributes, given the name of that
+    column. ``fold`` aggregates the summaries of the earlier blocks, and ``merge`` joins the local value with that.
     """
 
     local: Callable[[WindowSpec], Column]
-    summary: Column
-    fold: Callable[[str], Column]
+    summary: Callable[[str], Column]
+    fold: Callable[[str, WindowSpec], Column]
     merge: Callable[[str, Column], Column]
 
 
 def rank() -> Running:
     """1 plus the number of rows that sort strictly before this one, as a bigint."""
-    return Running(F.rank().over, F.count("*"), F.sum, _add)
+    return Running(F.rank().over, lambda _: F.count("*"), _over(F.sum), _add)
 
 
 def sum_before(column: str) -> Running:
     """The column's sum over the earlier rows; 0 in the first."""
-    return Running(lambda block: F.sum(column).over(_earlier_rows(block)), F.sum(column), F.sum, _add)
+    return Running(lambda block: F.sum(column).over(_earlier_rows(block)), lambda _: F.sum(column), _over(F.sum), _add)
 
 
 def last_before(column: str) -> Running:
     """The column's last non-null value in the earlier rows."""
     last = _last_known(column)
-    return Running(lambda block: last.over(_earlier_rows(block)), last, _last_known, F.coalesce)
+    return Running(lambda block: last.over(_earlier_rows(block)), lambda _: last, _over(_last_known), F.coalesce)
+
+
+def latest_before(column: str, count: int) -> Running:
+    """The column's last ``count`` non-null values in the earlier rows, as an array with the latest first."""
+
+    def latest(name: str, window: WindowSpec) -> Column:
+        lags = (F.expr(f"lag({name}, {back}) IGNORE NULLS").over(window) for back in range(1, count + 1))
+        return F.array_compact(F.array(*lags))
+
+    return Running(
+        lambda block: latest(column, block),
+        lambda local: F.last(F.nullif(F.array_compact(F.array_prepend(local, F.col(column))), F.array())),
+        lambda summaries, blocks: F.slice(F.flatten(latest(summaries, blocks)), 1, count),
+        lambda local, carried: F.slice(F.concat(local, carried), 1, count),
+    )
 
 
 def least_so_far(column: str) -> Running:
     """The column's smallest value up to and including this row."""
-    return Running(F.min(column).over, F.min(column), F.min, F.least)
+    return Running(F.min(column).over, lambda _: F.min(column), _over(F.min), F.least)
 
 
 def with_running(df: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
@@ -105,14 +120,16 @@ def with_running(df: DataFrame, ordering: Ordering, **measures: Running) -> Data
     inside = ordering.inside_block()
     whole_block = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.col("_first")
-    earlier_blocks = _earlier_rows(ordering.across_blocks(first))
-    in_blocks, at_key, back_in_blocks = {"_first": F.row_number().over(inside) == 1}, {}, {}
+    in_blocks, summaries, at_key, back_in_blocks = {"_first": F.row_number().over(inside) == 1}, {}, {}, {}
     for name, measure in measures.items():
         carried = f"_carried_{name}"
-        in_blocks |= {name: measure.local(inside), carried: measure.summary.over(whole_block)}
-        at_key[carried] = F.when(first, measure.fold(carried).over(earlier_blocks))
+        in_blocks[name] = measure.local(inside)
+        summaries[carried] = F.when(first, measure.summary(name).over(whole_block))
+        at_key[carried] = F.when(first, measure.fold(carried, ordering.across_blocks(first)))
         back_in_blocks[name] = measure.merge(name, F.max(carried).over(whole_block))
-    return df.withColumns(in_blocks).withColumns(at_key).withColumns(back_in_blocks).drop("_first", *at_key)
+    for step in (in_blocks, summaries, at_key, back_in_blocks):
+        df = df.withColumns(step)
+    return df.drop("_first", *at_key)
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, number: str) -> DataFrame:
@@ -124,6 +141,10 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _over(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
+    return lambda column, window: aggregate(column).over(_earlier_rows(window))
+
+
 def _last_known(column: str) -> Column:
     return F.last(column, ignorenulls=True)
 

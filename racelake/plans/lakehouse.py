@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.lakehouse import bronze, gold, quality, silver
-from racelake.lakehouse.build import open_lakehouse
+from racelake.lakehouse.build import open_lakehouse, stored_gold
 from racelake.lakehouse.layer import register_views, season_counts
 from racelake.sources.archive import read_archived
 from racelake.sources.csv_lines import check_lines, parse_lines
@@ -117,7 +117,7 @@ def dim_circuit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def gold_sql_views(spark: SparkSession, data_dir: str, sql: str = RESULTS_BY_ERA_AND_SURFACE) -> DataFrame:
     """Register the four gold tables as views and run SQL on them: by default, results by team era and surface."""
-    register_views(open_lakehouse(spark, data_dir).gold)
+    register_views(stored_gold(spark, data_dir))
     return spark.sql(sql)
 
 

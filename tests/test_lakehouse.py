@@ -1,5 +1,6 @@
 """Raw CSV files through bronze, silver and gold."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,12 @@ from racelake.lakehouse import gold, quality
 from racelake.lakehouse.bronze import ingest, load_report
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse
 from racelake.lakehouse.silver import publish_by_season, reload_seasons
+from racelake.lakehouse.team_history import teams_on, update_team_history
 from racelake.operators import joins
 from racelake.operators.joins import union_all
 from racelake.plans import analytics, analytics_sql, lakehouse_sql
 from racelake.sources.schemas import SOURCE_SCHEMAS, header_line
-from tests.support import assert_matches_sql, bronze_of, frame, records, rows, run_sql, silver_of
+from tests.support import assert_matches_sql, bronze_of, frame, largest_task_share, records, rows, run_sql, silver_of
 
 # An export with camelCase headers, in which some tables have no rows. The people in it are made up.
 CAMEL_CASE_EXPORT = {
@@ -157,8 +159,20 @@ def test_the_load_report_counts_null_cells_and_keeps_empty_tables(spark):
     assert {("seasons", "seasons.csv", 2, 3), ("races", "races.csv", 0, 0)} < set(report)
 
 
-def test_the_fact_is_the_same_when_repeated_keys_count_as_hot(spark, messy, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+def test_a_key_repeated_on_both_sides_of_the_fact_is_spread_under_default_settings(spark):
+    repeats = [(key, 1, 1, key) for key in range(2000)]
+    silver = silver_of(
+        spark,
+        results=records("result_id race_id driver_id laps", *repeats),
+        qualifying=records("qualify_id race_id driver_id qualifying_position", *repeats),
+    )
+    fact = gold.fact_race_result(silver)
+    assert fact.count() == 2000 * 2000
+    assert largest_task_share(fact) < 0.35
+
+
+def test_the_fact_is_the_same_when_every_repeated_key_is_cut_into_pieces(spark, messy, monkeypatch):
+    monkeypatch.setattr(joins, "MATCHES_PER_PIECE", 1)
     assert_matches_sql(open_lakehouse(spark, messy).gold["fact_race_result"], lakehouse_sql.FACT_RACE_RESULT, messy)
 
 
@@ -211,3 +225,28 @@ def test_quarantine_stores_whole_rows_once_per_failed_check(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/results")
     assert stored.columns == [*tables["results"].columns, "check_name"]
     assert rows(stored, "points", "check_name") == [(9, "results_without_constructor"), (9, "results_without_race")]
+
+
+def test_a_load_extends_closes_and_adds_team_versions_and_can_be_repeated(spark, tmp_path):
+    def day(number):
+        return date(2020, 1, number)
+
+    seats = [(1, 1, 7), (3, 1, 7), (5, 1, 8), (7, 1, 9), (7, 1, 7), (1, 2, 7), (5, 2, 8), (1, 3, 9), (3, 4, 9), (5, 4, None)]
+    silver = silver_of(
+        spark,
+        races=[{"race_id": number, "race_date": day(number)} for number in (1, 3, 5, 7)],
+        results=records("result_id race_id driver_id constructor_id", *((key, *it) for key, it in enumerate(seats))),
+    )
+    update_team_history(silver["results"].where("race_id = 1"), silver["races"], str(tmp_path))
+    for load in ("race_id > 1", "true"):
+        history = update_team_history(silver["results"].where(load), silver["races"], str(tmp_path))
+        assert rows(history.drop("last_race_date")) == [
+            (1, 1, 7, 2, day(1), day(4), False),
+            (1, 2, 8, 1, day(5), day(6), False),
+            (1, 3, 7, 1, day(7), date.max, True),
+            (2, 1, 7, 1, day(1), day(4), False),
+            (2, 2, 8, 1, day(5), date.max, True),
+            (3, 1, 9, 1, day(1), date.max, True),
+            (4, 1, 9, 1, day(3), date.max, True),
+        ]
+    assert rows(teams_on(history, day(6)), "driver_id", "constructor_id") == [(1, 8), (2, 8), (3, 9), (4, 9)]

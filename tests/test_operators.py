@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from racelake.operators import ordered
-from racelake.operators.joins import HOT_KEY_ROWS, fan_out_join, has_hot_key, skew_join
+from racelake.operators import joins, ordered
+from racelake.operators.joins import FanOut, skew_join
 from racelake.operators.ordered import Ordering
 from racelake.operators.pairs import tiled_join
-from racelake.session import overriding
+from racelake.session import SHUFFLE_PARTITIONS, overriding
 from tests.support import AS_IF_LARGE, frame, largest_task_share, rows
 
 LEFT = [("a", 1, 1), ("b", 1, 1), ("c", 1, None), ("d", None, None), ("e", 2, 2), ("f", 3, 3)]
@@ -46,8 +46,12 @@ def test_skew_join_is_a_join(sides, how):
     assert rows(joined) == rows(left.join(right, ["a", "b"], how), *joined.columns)
 
 
-def test_fan_out_join_is_a_left_join(sides):
-    assert rows(fan_out_join(*sides, ["a", "b"])) == rows(skew_join(*sides, ["a", "b"], "left"))
+@pytest.mark.parametrize("matches_per_piece", [8, 0.25])
+def test_fan_out_is_a_left_join(sides, monkeypatch, matches_per_piece):
+    monkeypatch.setattr(joins, "MATCHES_PER_PIECE", matches_per_piece)
+    left, right = sides
+    fanned = FanOut(right.withColumn("id", F.col("tag")), ["a", "b"], "id").left_join(left)
+    assert rows(fanned) == rows(skew_join(left, right, ["a", "b"], "left"))
 
 
 def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark):
@@ -58,17 +62,11 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark):
         assert largest_task_share(skew_join(facts, smallest, "key", "left")) < 0.15
 
 
-def test_fan_out_join_splits_a_hot_key_on_the_right(spark):
-    keys = spark.range(120_000).toDF("key")
-    with overriding(spark, AS_IF_LARGE):
-        assert largest_task_share(skew_join(keys, hot(spark), "key", "left")) > 0.33
-        assert largest_task_share(fan_out_join(keys, hot(spark), ["key"])) < 0.1
-
-
-def test_null_keys_are_never_hot(spark):
-    copies = spark.range(HOT_KEY_ROWS + 1).selectExpr("1 AS one", "int(null) AS nothing")
-    assert has_hot_key(copies, ["one"])
-    assert not has_hot_key(copies, ["one", "nothing"])
+def test_fan_out_splits_a_hot_key_on_the_right(spark):
+    keys, right = spark.range(120_000).toDF("key"), hot(spark).withColumn("id", F.col("value"))
+    with overriding(spark, AS_IF_LARGE | {SHUFFLE_PARTITIONS: "16"}):
+        assert largest_task_share(skew_join(keys, right, "key", "left")) > 0.33
+        assert largest_task_share(FanOut(right, ["key"], "id").left_join(keys)) < 0.1
 
 
 @pytest.mark.parametrize("reach", [1, 4])
@@ -88,12 +86,14 @@ def test_running_measures_equal_plain_windows(series, keys):
         total=ordered.sum_before("value"),
         last=ordered.last_before("value"),
         least=ordered.least_so_far("value"),
+        latest=ordered.latest_before("value", 4),
     )
     so_far = Window.partitionBy(*keys).orderBy("block", "step")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     total = F.coalesce(F.sum("value").over(earlier), F.lit(0))
     last = F.last("value", ignorenulls=True).over(earlier)
-    assert rows(blocked) == rows(series.select("*", total, last, F.min("value").over(so_far)))
+    latest = F.slice(F.reverse(F.collect_list("value").over(earlier)), 1, 4)
+    assert rows(blocked) == rows(series.select("*", total, last, F.min("value").over(so_far), latest))
 
 
 def test_ranks_over_sampled_ranges_share_ties(series):
