@@ -12,7 +12,7 @@ from racelake.functions.nulls import present
 from racelake.functions.racing import is_podium
 from racelake.lakehouse.silver import QUALIFYING_SESSIONS, in_race_with, with_race
 from racelake.operators.joins import skew_join
-from racelake.operators.ordered import Ordering, last_before, look_back, sum_before, with_running
+from racelake.operators.ordered import Ordering, latest_before, look_back, sum_before, with_running
 from racelake.sources.schemas import ENTRY, TEAM_ENTRY
 
 CALENDAR = ("season", "race_round")
@@ -54,44 +54,36 @@ def with_q3_rate(entries: DataFrame, races_back: int = Q3_RATE_RACES) -> DataFra
 def points_form(standings: DataFrame, races: DataFrame, member: str, races_back: int = FORM_RACES) -> DataFrame:
     """Turn the season totals of a ``driver_id`` or ``constructor_id`` into points per race and recent form.
 
-    ``race_points`` is what the total grew by. ``points_form`` sums it over the member's previous races, and
-    ``form_after`` over as many races up to and including this one. Of repeated totals the greatest counts.
+    ``race_points`` is what the total grew by, and ``points_form`` sums it over the member's previous races. Of repeated
+    totals the greatest counts.
     """
-    totals = standings.where(present(member, "points")).groupBy("race_id", member).agg(F.max("points").alias("total"))
 
     def earlier_standings(career: WindowSpec) -> dict[str, Column]:
-        return {f"back_{step}": F.lag("back_0", step).over(career) for step in range(1, races_back + 2)}
-
-    def earned(step: int) -> str:
-        this, before = f"back_{step}", f"back_{step + 1}"
-        return f"({this}.total - if({before}.season = {this}.season, {before}.total, 0))"
-
-    def form(latest: int) -> str:
-        # Null without the latest race, while races that are missing before it add nothing.
-        return " + ".join([earned(latest), *(f"coalesce({earned(latest + step)}, 0)" for step in range(1, races_back))])
+        return {"earlier": F.array(*(F.lag("standing", step).over(career) for step in range(1, races_back + 2)))}
 
-    dated = in_race_with(totals, races, *CALENDAR).withColumn("back_0", F.struct("season", "total"))
-    return look_back(dated, race_order(member), races_back + 1, earlier_standings).selectExpr(
+    return look_back(_totals(standings, races, member), race_order(member), races_back + 1, earlier_standings).select(
         "race_id",
         member,
-        *CALENDAR,
-        f"{earned(0)} AS race_points",
-        f"{form(1)} AS points_form",
-        f"{form(0)} AS form_after",
+        F.expr(_earned("standing", "earlier[0]")).alias("race_points"),
+        _form("earlier", races_back).alias("points_form"),
     )
 
 
-def with_form(entries: DataFrame, form: DataFrame, member: str, name: str) -> DataFrame:
-    """Add the form with which each entry's member came to the race, whether or not it has a standing in it.
+def with_record(entries: DataFrame, standings: DataFrame, races: DataFrame, kind: str) -> DataFrame:
+    """Add the ``<kind>_form`` with which each entry's driver or constructor came to the race, and a driver's ``q3_rate``.
 
-    This is an as-of join: entries, one per member and race, and ``points_form`` rows share one timeline, on
-    which a race's entry comes before its standing.
+    This is an as-of join: entries and standings share one timeline per member, on which a race's entries come before
+    its standing. An entry needs no standing in its own race, and one whose ``in_q3`` is null is no part of any rate.
     """
-    standings = form.select(member, *CALENDAR, "race_id", "form_after", F.lit(True).alias("is_standing"))
-    timeline = entries.withColumn("is_standing", F.lit(False)).unionByName(standings, allowMissingColumns=True)
-    entries_first = Ordering([member], CALENDAR, ["race_id", "is_standing"])
-    known = with_running(timeline, entries_first, **{name: last_before("form_after")})
-    return known.where(~F.col("is_standing")).drop("is_standing", "form_after")
+    member = f"{kind}_id"
+    timeline = entries.unionByName(_totals(standings, races, member), allowMissingColumns=True)
+    latest = {"standings": latest_before("standing", FORM_RACES + 1)}
+    record = {f"{kind}_form": _form("standings", FORM_RACES)}
+    if kind == "driver":
+        latest["labels"] = latest_before("in_q3", Q3_RATE_RACES)
+        record["q3_rate"] = F.try_divide(F.size(F.array_remove("labels", 0)), F.size("labels"))
+    known = with_running(timeline, Ordering([member], CALENDAR, ["race_id", "standing"]), **latest)
+    return known.where(F.isnull("standing")).withColumns(record).drop("standing", *latest)
 
 
 def gap_to_pole(qualifying: DataFrame) -> DataFrame:
@@ -104,14 +96,19 @@ def gap_to_pole(qualifying: DataFrame) -> DataFrame:
 
 
 def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Per race and constructor, the team's podium share at that circuit in earlier races.
+    """Per race and constructor with a placed result, the team's podium share at that circuit in earlier races."""
+    return podium_rates(results.where(present("finish_position")), races)
+
+
+def podium_rates(entries: DataFrame, races: DataFrame) -> DataFrame:
+    """``circuit_podium_rate`` for any entries. Those without a place get a rate but count towards none.
 
     Cars are summed per race first, so that a team-mate's result in this race cannot leak in.
     """
     per_race = (
-        results.where(present("constructor_id", "finish_position"))
+        entries.where(present("constructor_id"))
         .groupBy(*TEAM_ENTRY)
-        .agg(F.count("*").alias("entries"), F.count_if(is_podium()).alias("podiums"))
+        .agg(F.count("finish_position").alias("entries"), F.count_if(is_podium()).alias("podiums"))
     )
     visits = in_race_with(per_race, races, *CALENDAR, "circuit_id")
     prior = {"prior_entries": sum_before("entries"), "prior_podiums": sum_before("podiums")}
@@ -140,3 +137,19 @@ def with_standing_before(entries: DataFrame, standings: DataFrame, races: DataFr
         .withColumns({"standing_round": F.col("places.race_round"), "standing_before": F.col("places.place")})
         .drop("places")
     )
+
+
+def _totals(standings: DataFrame, races: DataFrame, member: str) -> DataFrame:
+    """One ``standing``, a season with its total, per member and dated race."""
+    totals = standings.where(present(member, "points")).groupBy("race_id", member).agg(F.max("points").alias("total"))
+    return in_race_with(totals, races, *CALENDAR).withColumn("standing", F.struct("season", "total")).drop("total")
+
+
+def _earned(standing: str, before: str) -> str:
+    return f"({standing}.total - if({before}.season = {standing}.season, {before}.total, 0))"
+
+
+def _form(latest_first: str, races_back: int) -> Column:
+    """Null without any standing, while races that are missing before the latest add nothing."""
+    last, *older = (_earned(f"get({latest_first}, {at})", f"get({latest_first}, {at + 1})") for at in range(races_back))
+    return F.expr(" + ".join([last, *(f"coalesce({points}, 0)" for points in older)]))

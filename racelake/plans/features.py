@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.lakehouse.build import open_lakehouse, silver_tables
+from racelake.lakehouse.quality import reconcile_points
 from racelake.lakehouse.silver import in_race_with, with_race
 from racelake.ml import features, history
 from racelake.ml.encoding import fit_vocabulary, one_hot
@@ -31,6 +32,12 @@ def constructor_points_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points_form(spark, data_dir, "constructor")
 
 
+def points_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether results, the constructors' file and the standings agree on each team's points in each race."""
+    results, reported = silver_tables(spark, data_dir, "results", "constructor_results")
+    return reconcile_points(results, reported, constructor_points_form(spark, data_dir))
+
+
 def gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's qualifying gap to the fastest time of the race, per session and overall."""
     return history.gap_to_pole(*silver_tables(spark, data_dir, "qualifying"))
@@ -94,5 +101,4 @@ def q3_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _points_form(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    form = history.points_form(*silver_tables(spark, data_dir, f"{kind}_standings", "races"), f"{kind}_id")
-    return form.select("race_id", f"{kind}_id", "race_points", "points_form")
+    return history.points_form(*silver_tables(spark, data_dir, f"{kind}_standings", "races"), f"{kind}_id")

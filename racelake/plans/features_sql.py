@@ -1,7 +1,7 @@
 """What the jobs in ``features`` return, in DuckDB's SQL over an archive."""
 
 from racelake.plans.lakehouse_sql import PIT_SUMMARY, SILVER_QUALIFYING
-from racelake.plans.shared_sql import DATED_RESULTS, PLACE
+from racelake.plans.shared_sql import DATED_RESULTS, PLACE, parsed_file
 
 _IN_TIME_ORDER = "ORDER BY season, race_round, race_id"
 _DATED = "season IS NOT NULL AND race_round IS NOT NULL"
@@ -54,6 +54,19 @@ DRIVER_POINTS_FORM = _points_form("driver_id")
 
 CONSTRUCTOR_POINTS_FORM = _points_form("constructor_id")
 
+POINTS_RECONCILIATION = f"""
+SELECT race_id, constructor_id, result_points, reported_points, race_points AS standing_points,
+       round(greatest(result_points, reported_points, race_points) - least(result_points, reported_points, race_points),
+             6) AS spread,
+       CASE WHEN spread > 0 THEN 'differ' WHEN result_points + reported_points + race_points IS NULL THEN 'incomplete'
+            ELSE 'agree' END AS verdict
+FROM (SELECT race_id, constructor_id, sum(points) AS result_points FROM results GROUP BY ALL)
+FULL JOIN (SELECT race_id, constructor_id, max(points) AS reported_points
+           FROM {parsed_file("constructor_results.csv")} GROUP BY ALL) USING (race_id, constructor_id)
+FULL JOIN ({CONSTRUCTOR_POINTS_FORM}) USING (race_id, constructor_id)
+WHERE race_id IS NOT NULL AND constructor_id IS NOT NULL AND spread IS NOT NULL
+"""
+
 GAP_TO_POLE = f"""
 WITH timed AS ({SILVER_QUALIFYING}),
 poles AS (

@@ -8,7 +8,7 @@ from pyspark.ml.linalg import SparseVector
 from racelake.ml import history
 from racelake.ml.encoding import fit_vocabulary, one_hot
 from racelake.ml.models import PODIUM, Q3
-from racelake.ml.stages import FillAndScale, FrequentCategoryIndexer
+from racelake.ml.stages import FillAndScale, Indicators
 from racelake.plans import features
 from tests.messy import messy_tables
 from tests.support import frame, records, rows, sample_archive, silver_of, write_archive
@@ -83,9 +83,10 @@ def test_filling_and_scaling_use_the_training_rows_alone(spark):
     assert rows(prepared, "season_scaled", "fixed_scaled", "rate_filled", "unknown_filled") == [(2, 0.5, 0.5, 0)]
 
 
-def test_rare_and_unseen_categories_share_one_index(spark):
-    schema = "team bigint, track bigint"
-    training = frame(spark, schema, [(team, None) for team in (5, 5, 5, 10, 10, 9, 9, 7)])
-    indexer = FrequentCategoryIndexer(["team", "track"], limit=2).fit(training)
-    indexed = indexer.transform(frame(spark, schema, [(team, 1) for team in (None, 5, 7, 9, 10, 99)]))
-    assert rows(indexed, "team", "team_index") == [(None, 2), (5, 0), (7, 2), (9, 1), (10, 2), (99, 2)]
+def test_even_a_rare_category_has_its_indicator_and_an_unseen_one_has_none(spark):
+    schema = "rate double, team bigint, track bigint"
+    training = frame(spark, schema, [(0.0, team, None) for team in (5, 5, 5, 10, 10, 9, 9, 7)])
+    indicators = Indicators.learn(training, ["rate"], ["team", "track"])
+    encoded = indicators.transform(frame(spark, schema, [(0.1, team, 1) for team in (None, 5, 7, 9, 10, 99)]))
+    ones = [{}, {1: 1}, {4: 1}, {2: 1}, {3: 1}, {}]
+    assert [row.features for row in encoded.sort("team").collect()] == [SparseVector(5, {0: 0.1} | it) for it in ones]
