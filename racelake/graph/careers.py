@@ -57,7 +57,7 @@ def career_connectors(careers: Graph) -> DataFrame:
 def shared_drivers(careers: Graph) -> DataFrame:
     """Pairs of constructors with the number of drivers who raced for both, ranked by that number."""
     teams = materialize(careers.edges.select("driver_id", "constructor_id").distinct())
-    pairs = (
+    pairs = materialize(
         tiled_join(teams.toDF("driver_id", "constructor_a"), teams.toDF("driver_id", "constructor_b"), ["driver_id"])
         .where(F.col("constructor_a") < F.col("constructor_b"))
         .groupBy("constructor_a", "constructor_b")

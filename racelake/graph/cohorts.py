@@ -20,7 +20,8 @@ def find_cohorts(memberships: DataFrame, work: str) -> tuple[DataFrame, DataFram
     """Reduce rows of ``clique`` and ``id`` to two tables in the folder ``work``.
 
     The first has each member's ``id``, ``cohort`` and set of ``cliques``. The second has each ``cohort`` with
-    every ``other`` that it touches, and that one's ``other_cliques`` and ``size``.
+    every ``other`` that it touches, that one's ``other_cliques`` and ``size``, and the largest clique that the two
+    share, their ``meeting``.
     """
     sizes, largest_first = sampled_ordering(memberships.groupBy("clique").count(), [], [-F.col("count"), "clique"])
     numbered = skew_join(memberships, with_running(sizes, largest_first, rank=rank()), "clique")
@@ -35,7 +36,7 @@ def find_cohorts(memberships: DataFrame, work: str) -> tuple[DataFrame, DataFram
     touching = (
         tiled_join(seats.select("number", "cohort", "list"), others, ["number"])
         .where("number = array_min(array_intersect(list, other_list))")
-        .select("cohort", "other", "other_cliques", "size")
+        .select("cohort", "other", "other_cliques", "size", F.col("number").alias("meeting"))
     )
     return publish(members, f"{work}/members"), publish(touching, f"{work}/touching")
 

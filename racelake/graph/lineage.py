@@ -1,12 +1,12 @@
 """The constructor lineage: which team became, bought or split into which."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.racing import is_win
 from racelake.graph.components import connected_components
 from racelake.graph.model import Graph, simple_edges
-from racelake.graph.paths import chains
+from racelake.graph.paths import chains, shortest_routes
 from racelake.lakehouse.silver import with_race
 from racelake.operators.joins import skew_join
 
@@ -67,6 +67,35 @@ def dynasty_summary(lineage: Graph) -> DataFrame:
     )
 
 
+def leading_pairs(lineage: Graph) -> DataFrame:
+    """Per dynasty of two or more, the team with the most wins as ``from_id`` and the next as ``to_id``."""
+    # Each task passes on only its own best two of a dynasty.
+    place = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("total_wins"), "id"))
+    leaders = lineage.vertices.join(connected_components(lineage), "id").withColumn("place", place).where("place <= 2")
+    pairs = leaders.groupBy("component").pivot("place", [1, 2]).agg(F.min("id")).drop("component")
+    return pairs.toDF("from_id", "to_id").dropna()
+
+
+def team_paths(lineage: Graph, pairs: DataFrame) -> DataFrame:
+    """The shortest chain of links, followed either way, between each ``from_id`` and ``to_id``, one row per team.
+
+    ``direction`` tells whether the step to a team follows a link or goes against it.
+    """
+    routes = shortest_routes(lineage, pairs, directed=False)
+    steps = routes.select("*", F.posexplode("route").alias("step_no", "dst"))
+    steps = steps.withColumn("src", F.get("route", F.col("step_no") - 1)).drop("route")
+    steps = skew_join(steps, simple_edges(lineage.edges).withColumn("along", F.lit(True)), ["src", "dst"], "left")
+    return skew_join(steps, lineage.vertices.selectExpr("id AS dst", "name"), "dst").select(
+        "from_id",
+        "to_id",
+        "step_no",
+        F.col("dst").alias("constructor_id"),
+        F.col("name").alias("constructor_name"),
+        F.when(F.col("along"), "forward").when(F.col("step_no") > 0, "backward").alias("direction"),
+        "hops",
+    )
+
+
 def three_generations(lineage: Graph) -> DataFrame:
     """Every team with a successor and that successor's successor, by id and name."""
     rows = chains(lineage)

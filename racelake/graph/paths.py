@@ -1,15 +1,18 @@
 """Shortest paths and two-edge chains."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, both_ways, simple_edges
-from racelake.operators.joins import skew_join
+from racelake.operators.joins import having_key, skew_join
 from racelake.operators.pairs import tiled_join
 from racelake.sources.parquet import materialize, publish
-from racelake.sources.storage import scratch_folder
+from racelake.sources.storage import session_folder
+
+MOST_HOPS_PER_STEP = 8
 
 
 def all_shortest_paths(graph: Graph) -> DataFrame:
@@ -17,43 +20,46 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
 
     Once all distances up to n are known, a longer shortest path starts with one of exactly n hops. Extending
     just those by the known paths doubles n, so the passes grow with the logarithm of the longest path.
+    Each pass stores only the pairs that are new.
     """
-    with scratch_folder(graph.edges.sparkSession, "paths") as work:
-        paths, reach = simple_edges(graph.edges).withColumn("hops", F.lit(1)), 1
-        while True:
-            paths = publish(paths, f"{work}/up-to-{reach}")
-            heads = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
-            if heads.isEmpty():
-                return materialize(paths)
-            longer = tiled_join(heads, paths.withColumnRenamed("src", "via"), ["via"]).where("src <> dst")
-            candidates = paths.unionByName(longer.select("src", "dst", (F.col("hops") + reach).alias("hops")))
-            paths, reach = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops")), 2 * reach
-
-
-def distances_from(graph: Graph, sources: DataFrame, directed: bool = True, until: object = None) -> DataFrame:
+    known = _GrowingTable(graph, "paths")
+    new, reach = known.add(simple_edges(graph.edges).withColumn("hops", F.lit(1))), 1
+    while not (heads := new.where(F.col("hops") == reach).selectExpr("src", "dst AS via")).isEmpty():
+        paths = known.read()
+        longer = tiled_join(heads, paths.withColumnRenamed("src", "via"), ["via"]).where("src <> dst")
+        shortest = longer.groupBy("src", "dst").agg((F.min("hops") + reach).alias("hops"))
+        new, reach = known.add(shortest.join(paths, ["src", "dst"], "left_anti")), 2 * reach
+    return known.read()
+
+
+def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> DataFrame:
     """``id`` and ``hops`` of every vertex within reach of the ``id`` column of ``sources``, by breadth-first search.
 
     ``hops`` counts from the nearest source, which is itself at 0. Without ``directed``, edges lead both ways.
-    The search takes one pass per hop, and ends early once it has reached the vertex ``until``.
     """
-    spark = graph.edges.sparkSession
-    with scratch_folder(spark, "distances") as work:
-        edges = publish(simple_edges(graph.edges if directed else both_ways(graph.edges)), f"{work}/edges")
-        frontier = sources.select("id").distinct()
-        schema = frontier.withColumn("hops", F.lit(0)).schema
-        for hops in count():
-            frontier = publish(frontier, f"{work}/visited/hops={hops}")
-            visited = spark.read.schema(schema).parquet(f"{work}/visited")
-            if frontier.isEmpty() or (until is not None and not frontier.where(F.col("id") == until).isEmpty()):
-                return materialize(visited)
-            reached = skew_join(edges, frontier.toDF("src"), "src").select(F.col("dst").alias("id")).distinct()
-            frontier = reached.join(visited, "id", "left_anti")
+    return _breadth_first(graph, sources.select("id").distinct(), directed, lambda frontier, reached: frontier)
+
+
+def shortest_routes(graph: Graph, pairs: DataFrame, directed: bool = True) -> DataFrame:
+    """``hops`` and the ``route``, with both ends, for each distinct ``from_id`` and ``to_id`` that a path connects.
+
+    Of equally short routes, the one with the smaller id at the first difference is taken. Pairs with the same start
+    share one search, which ends once it has reached all their ends.
+    """
+    pairs = materialize(pairs.select("from_id", F.col("to_id").alias("id")).dropna().distinct())
+
+    def still_searching(frontier: DataFrame, reached: DataFrame) -> DataFrame:
+        return having_key(frontier, pairs.join(reached, ["from_id", "id"], "left_anti"), ["from_id"])
+
+    starts = pairs.selectExpr("from_id", "from_id AS id", "array(from_id) AS route").distinct()
+    found = _breadth_first(graph, starts, directed, still_searching).join(pairs, ["from_id", "id"], "left_semi")
+    return found.select("from_id", F.col("id").alias("to_id"), "hops", "route")
 
 
 def shortest_path(graph: Graph, src: object, dst: object, directed: bool = True) -> DataFrame:
     """One row with the ``hops`` from the vertex ``src`` to the vertex ``dst``, or none if there is no path."""
-    distances = distances_from(graph, graph.vertices.where(F.col("id") == src), directed, until=dst)
-    return distances.where(F.col("id") == dst).select("hops")
+    pair = graph.vertices.where(F.col("id") == src).select(F.col("id").alias("from_id"), F.lit(dst).alias("to_id"))
+    return shortest_routes(graph, pair, directed).select("hops")
 
 
 def chains(graph: Graph) -> DataFrame:
@@ -61,3 +67,54 @@ def chains(graph: Graph) -> DataFrame:
     edges = materialize(simple_edges(graph.edges))
     paths = tiled_join(edges.toDF("first_id", "second_id"), edges.toDF("second_id", "third_id"), ["second_id"])
     return paths.where(F.col("first_id") != F.col("third_id")).select("first_id", "second_id", "third_id")
+
+
+class _GrowingTable:
+    """A table in the shared work area to which a loop adds a part per pass."""
+
+    def __init__(self, graph: Graph, label: str):
+        self._spark = graph.edges.sparkSession
+        self._folder = session_folder(self._spark, label)
+        self._numbers = count()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        self._schema = rows.schema
+        return publish(rows, f"{self._folder}/part-{next(self._numbers)}")
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _breadth_first(
+    graph: Graph, starts: DataFrame, directed: bool, going_on: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``hops`` to every ``id`` that a search reaches. Columns besides ``id`` and ``route`` tell searches apart.
+
+    A stored step advances two hops at first, and more as the search turns out to be long. ``going_on`` picks, given
+    all that is reached so far, the part of the frontier that is worth following.
+    """
+    links = simple_edges(graph.edges if directed else both_ways(graph.edges))
+    stays = links.selectExpr("dst AS src", "dst", "0 AS cost").distinct()
+    moves = materialize(links.withColumn("cost", F.lit(1)).unionByName(stays))
+    keys = [column for column in starts.columns if column != "route"]
+    visited = _GrowingTable(graph, "distances")
+    newest, hops, stride = visited.add(starts.withColumn("hops", F.lit(0))), 0, 2
+    while True:
+        reached = visited.read()
+        ahead = going_on(newest.where(F.col("hops") == hops), reached)
+        if ahead.isEmpty():
+            return reached
+        for step in range(hops, hops + stride):
+            ahead = _hop(ahead, moves, keys, step)
+        newest = visited.add(ahead.join(reached, keys, "left_anti"))
+        hops, stride = hops + stride, min(2 * stride, MOST_HOPS_PER_STEP)
+
+
+def _hop(found: DataFrame, moves: DataFrame, keys: list[str], hops: int) -> DataFrame:
+    """Follow the edges of the vertices that are ``hops`` away. Free moves keep the others in the same join."""
+    best = {"hops": F.col("hops") + F.col("cost")}
+    if "route" in found.columns:
+        best["route"] = F.expr("if(cost = 0, route, array_append(route, dst))")
+    moved = skew_join(moves, found.withColumnRenamed("id", "src"), "src").where(f"cost = 0 OR hops = {hops}")
+    grouped = moved.withColumns({**best, "id": F.col("dst")}).groupBy(keys)
+    return grouped.agg(F.min(F.struct(*best)).alias("best")).select(*keys, "best.*")

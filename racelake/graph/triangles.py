@@ -109,15 +109,24 @@ def _one_plain(spokes: DataFrame, members: DataFrame, touching: DataFrame) -> li
 
 
 def _no_plain(members: DataFrame, touching: DataFrame) -> DataFrame:
-    """Count mates, and the pairs of them that are mates of each other."""
-    per_cohort = (
-        tiled_join(touching, touching.toDF("cohort", "third", "third_cliques", "third_size"), ["cohort"])
-        .where((F.col("other") <= F.col("third")) & touch("other_cliques", "third_cliques"))
+    """Count mates, and the pairs of them that are mates of each other.
+
+    Mates met in the same clique are all mates of each other, which needs no test. Only pairs that span two cliques are
+    compared, so a cohort that is in a single clique compares none.
+    """
+    within = (
+        touching.groupBy("cohort", "meeting")
+        .agg(F.sum("size").alias("met"))
         .groupBy("cohort")
-        .agg(
-            F.expr("sum(if(other = third, size, 0)) - 1 AS mates"),
-            F.expr("sum(if(other = third, 1, 2) * size * third_size) AS pairs"),
-        )
+        .agg(F.expr("sum(met) - 1 AS mates"), F.expr("sum(met * met) AS pairs"), F.count("*").alias("meetings"))
+    )
+    spanning = materialize(skew_join(touching, within.where("meetings > 1"), "cohort", "left_semi").drop("other"))
+    across = (
+        tiled_join(spanning, spanning.toDF("cohort", "third_cliques", "third_size", "third_meeting"), ["cohort"])
+        .where((F.col("meeting") < F.col("third_meeting")) & touch("other_cliques", "third_cliques"))
+        .groupBy("cohort")
+        .agg(F.expr("2 * sum(size * third_size) AS spanning"))
     )
+    per_cohort = within.join(across, "cohort", "left").withColumn("pairs", F.expr("pairs + coalesce(spanning, 0)"))
     # The pairs still include each of the mates + 1 vertices with itself, and the member with each mate both ways.
     return _tally(skew_join(members, per_cohort, "cohort"), "id", neighbours="mates", corners="pairs - 3 * mates - 1")

@@ -78,6 +78,27 @@ reached(constructor_id, hops) USING KEY (constructor_id) AS (
 SELECT * FROM reached
 """
 
+LINEAGE_TEAM_PATHS = f"""
+WITH RECURSIVE {_LINKS}, {_TEAMS}, {_DYNASTIES},
+pairs AS (
+    SELECT ranked[1] AS from_id, ranked[2] AS to_id
+    FROM (SELECT list(constructor_id ORDER BY total_wins DESC, constructor_id) AS ranked
+          FROM dynasties JOIN teams USING (constructor_id) GROUP BY dynasty_id)),
+routes(from_id, to_id, route) USING KEY (from_id, to_id) AS (
+    SELECT from_id, from_id, [from_id] FROM pairs
+    UNION ALL
+    SELECT r.from_id, dst, min(list_append(r.route, dst))
+    FROM routes r JOIN (FROM links UNION SELECT dst, src FROM links) ON src = r.to_id
+    ANTI JOIN recurring.routes known ON known.from_id = r.from_id AND known.to_id = dst
+    GROUP BY ALL),
+steps AS (SELECT *, unnest(range(len(route)))::int AS step_no FROM routes JOIN pairs USING (from_id, to_id))
+SELECT from_id, to_id, step_no, constructor_id, full_name AS constructor_name,
+       CASE WHEN src IS NOT NULL THEN 'forward' WHEN step_no > 0 THEN 'backward' END AS direction,
+       (len(route) - 1)::int AS hops
+FROM steps JOIN constructors ON constructor_id = route[step_no + 1]
+LEFT JOIN links ON src = route[step_no] AND dst = constructor_id
+"""
+
 LINEAGE_CHAINS = f"""
 WITH {_LINKS}
 SELECT a.src AS first_id, a.dst AS second_id, b.dst AS third_id,

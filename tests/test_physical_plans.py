@@ -40,9 +40,21 @@ def test_the_best_of_a_group_are_picked_before_the_shuffle(spark, messy, job):
 
 
 def test_a_raw_line_is_parsed_once(spark, messy):
-    assert physical_plan(analytics.fastest_laps_from_lines(spark, messy)).count("from_csv") == 1
+    assert physical_plan(analytics.fastest_laps_from_lines(spark, messy)).count("regexp_extract_all") == 1
 
 
 def test_a_season_of_the_stored_fact_reads_one_partition(spark, messy):
     plan = physical_plan(lakehouse.fact_race_result(spark, messy).where("season = 2014"))
     assert re.search(r"PartitionFilters: .*season#\d+ = 2014", plan)
+
+
+@pytest.mark.parametrize(("job", "most"), [(lakehouse.integrity_report, 12), (features.q3_features, 15)])
+def test_shuffles_are_counted(spark, messy, job, most):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(job(spark, messy)).count(") Exchange") <= most
+
+
+@pytest.mark.parametrize(("job", "scans"), [(lakehouse.gold_sql_views, 4), (graph.shared_drivers, 2)])
+def test_costly_inputs_are_read_from_stored_tables(spark, messy, job, scans):
+    plan = physical_plan(job(spark, messy))
+    assert plan.count(") Scan parquet") == scans and messy not in plan
