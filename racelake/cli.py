@@ -13,8 +13,8 @@ from racelake.plans import analytics, features, graph, lakehouse, models, stream
 from racelake.session import get_session
 from racelake.streaming.audit import audit_job
 from racelake.streaming.dashboard import dashboard_job
-from racelake.streaming.feed import read_lap_events
-from racelake.streaming.job import running
+from racelake.streaming.feed import FILES_PER_TRIGGER, read_lap_events
+from racelake.streaming.job import running, stream_settings
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -61,13 +61,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    events = read_lap_events(spark, args.inbox)
+    events = read_lap_events(spark, args.inbox, args.files_per_trigger)
     (pit_stops,) = silver_tables(spark, args.data, "pit_stops")
     board = dashboard_job(events, pit_stops, f"{args.out}/board")
     jobs = [board, audit_job(events, f"{args.out}/audit")]
     for job in jobs:
         job.writer.trigger(**({"availableNow": True} if args.catch_up else {"processingTime": args.every}))
-    with running(spark, jobs) as queries:
+    with running(spark, jobs, stream_settings(spark, args.out)) as queries:
         if args.catch_up:
             for query in queries:
                 query.awaitTermination()
@@ -107,5 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("inbox", help="the folder in which deliveries appear")
     live.add_argument("out", help="the folder for tables and checkpoints; give it again to resume")
     live.add_argument("--every", default="2 seconds", help="how often to look for deliveries")
+    live.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER, help="the most files to take at once")
     live.add_argument("--catch-up", action="store_true", help="stop once the waiting deliveries are done")
     return parser

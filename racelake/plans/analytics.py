@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.analytics import championships, circuits, laps, pit_strategy, winners
+from racelake.analytics import championships, circuits, laps, pit_strategy, stints, winners
 from racelake.lakehouse.build import open_lakehouse, silver_tables
 from racelake.lakehouse.layer import register_views
 from racelake.lakehouse.silver import with_race
@@ -115,6 +115,11 @@ def pit_strategy_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return pit_strategy.pit_strategy_by_decade(*silver_tables(spark, data_dir, "pit_stops", "results", "races"))
 
 
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stint between pit stops with its pace and its loss per lap, to judge when to stop."""
+    return stints.stint_pace(*silver_tables(spark, data_dir, "lap_times", "pit_stops"))
+
+
 def undercut_pioneers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams tried to pass the car ahead by stopping before it, and when they first succeeded."""
     lakehouse = open_lakehouse(spark, data_dir)

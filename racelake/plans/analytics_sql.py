@@ -208,3 +208,19 @@ SELECT {era("season")} AS era, min(season) AS first_season, max(season) AS last_
 FROM {DATED_RESULTS} WHERE season IS NOT NULL
 GROUP BY ALL
 """
+
+STINT_PACE = f"""
+WITH laps AS (
+    SELECT l.race_id, l.driver_id, l.lap, min(lap_time_ms)::bigint AS ms,
+           coalesce(max(p.lap) FILTER (p.lap < l.lap), 0) AS last_stop_lap,
+           l.lap <> last_stop_lap + 1 AND count(*) FILTER (p.lap = l.lap) = 0 AS candidate
+    FROM {TIMED_LAPS} l LEFT JOIN pit_stops p USING (race_id, driver_id)
+    GROUP BY l.race_id, l.driver_id, l.lap),
+marked AS (
+    SELECT *, candidate AND 100 * ms <= 107 * min(ms) FILTER (candidate) OVER stint AS clean
+    FROM laps WINDOW stint AS (PARTITION BY race_id, driver_id, last_stop_lap))
+SELECT race_id, driver_id, last_stop_lap, count(*) AS lap_count, max(lap) AS last_lap,
+       count(*) FILTER (clean) AS clean_laps, avg(ms) FILTER (clean) AS mean_lap_ms,
+       CASE WHEN clean_laps > 1 THEN round(regr_slope(ms, lap) FILTER (clean), 6) END AS loss_per_lap_ms
+FROM marked GROUP BY race_id, driver_id, last_stop_lap
+"""

@@ -1,26 +1,24 @@
 """Replay an archive's laps through a live job, and return the job's result once the last delivery is in."""
 
-import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from racelake.lakehouse.build import silver_tables
 from racelake.sources.archive import read_archived
 from racelake.sources.storage import new_folder
 from racelake.streaming.audit import audit_job, audit_summary
 from racelake.streaming.dashboard import dashboard_job
-from racelake.streaming.feed import DELIVERY, read_lap_events, read_lap_uploads
+from racelake.streaming.feed import DELIVERY, read_lap_uploads
 from racelake.streaming.job import LiveJob
 from racelake.streaming.lateness import late_laps_job
 from racelake.streaming.latest_laps import latest_laps_job
 from racelake.streaming.leaderboard import leaderboard_job, position_changes_job
 from racelake.streaming.replay import Replay, replay_as_received, replay_in_time_order, replay_upload
 from racelake.streaming.stints import pit_window_job, stints_job
-from racelake.streaming.totals import lap_windows_job, race_totals_job, upload_totals_job
+from racelake.streaming.totals import lap_windows_job, upload_totals_job
 
 
 def live_race_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +26,21 @@ def live_race_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "dashboard")
     (pit_stops,) = silver_tables(spark, data_dir, "pit_stops")
     with replay_as_received(read_archived(spark, data_dir, "lap_times")) as replay:
-        events = read_lap_events(spark, replay.inbox)
+        events = replay.lap_events()
         board = dashboard_job(events, pit_stops, f"{folder}/board")
         replay.play(board, audit_job(events, f"{folder}/audit"))
     return board.result()
 
 
+def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the live board while it works off a backlog of all slices, one per trigger."""
+    (pit_stops,) = silver_tables(spark, data_dir, "pit_stops")
+    with replay_as_received(read_archived(spark, data_dir, "lap_times")) as replay:
+        board = dashboard_job(replay.lap_events(), pit_stops, new_folder(spark, "backlog"))
+        replay.play_as_backlog(board)
+    return board.updates().selectExpr(f"{DELIVERY} AS slice_no", f"* EXCEPT ({DELIVERY})")
+
+
 def stream_lap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per driver and race over raw lap CSV files, taken one per trigger."""
     with replay_upload(read_archived(spark, data_dir, "csv_lines"), "lap_upload.csv") as replay:
@@ -84,28 +91,6 @@ def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_summary(_replayed(spark, data_dir, replay_as_received, audit_job))
 
 
-def stream_restart(spark: SparkSession, data_dir: str, stop_after_slice: int = 6) -> DataFrame:
-    """A recovery drill: stop the race totals and the audit log midway, and resume both from their checkpoints.
-
-    Returns each race's final totals beside the number of events that each of the two runs logged.
-    """
-    folder = new_folder(spark, "recovery")
-    with replay_as_received(read_archived(spark, data_dir, "lap_times")) as replay:
-        for run_no, last_slice in ((1, stop_after_slice), (2, math.inf)):
-            events = read_lap_events(spark, replay.inbox)
-            totals, audit = race_totals_job(events, f"{folder}/totals"), audit_job(events, f"{folder}/audit", run_no)
-            replay.play(totals, audit, through=last_slice)
-    logged = (
-        audit.result()
-        .groupBy("race_id")
-        .agg(
-            F.count_if(F.col("run_no") == 1).alias("first_run_rows"),
-            F.count_if(F.col("run_no") == 2).alias("second_run_rows"),
-        )
-    )
-    return totals.result().join(logged, "race_id", "full")
-
-
 def _replayed(
     spark: SparkSession,
     data_dir: str,
@@ -113,6 +98,6 @@ def _replayed(
     job_of: Callable[..., LiveJob],
 ) -> DataFrame:
     with replay_of(read_archived(spark, data_dir, "lap_times")) as replay:
-        job = job_of(read_lap_events(spark, replay.inbox), folder=new_folder(spark, "stream"))
+        job = job_of(replay.lap_events(), folder=new_folder(spark, "stream"))
         replay.play(job)
     return job.result()

@@ -26,6 +26,24 @@ SELECT race_id, driver_id, lap,
 FROM (SELECT DISTINCT ON (race_id, driver_id) * FROM crossings ORDER BY lap DESC) l
 """
 
+BOARD_UPDATES = f"""
+WITH crossings AS (
+    SELECT so_far.slice_no, race_id, driver_id, lap, min(epoch_us(lap_timestamp)) AS crossed,
+           (crossed - min(crossed) OVER (PARTITION BY so_far.slice_no, race_id, lap)) // 1000 AS gap_to_leader_ms
+    FROM lap_times JOIN {_CUTOFFS} own USING (slice_no) JOIN {_CUTOFFS} so_far ON own.slice_no <= so_far.slice_no
+    WHERE lap_timestamp >= coalesce(own.cutoff, lap_timestamp)
+    GROUP BY so_far.slice_no, race_id, driver_id, lap),
+boards AS (
+    SELECT slice_no, race_id, driver_id, lap,
+           (row_number() OVER on_the_road)::int AS race_position,
+           gap_to_leader_ms, lap - {_LAST_STOP_LAP} AS stint_lap, {_PIT_FLAG} AS pit_flag
+    FROM (SELECT DISTINCT ON (slice_no, race_id, driver_id) * FROM crossings ORDER BY lap DESC) l
+    WINDOW on_the_road AS (PARTITION BY slice_no, race_id ORDER BY lap DESC, crossed, driver_id))
+SELECT * FROM boards
+QUALIFY (lap, race_position, gap_to_leader_ms) IS DISTINCT FROM
+        lag((lap, race_position, gap_to_leader_ms)) OVER (PARTITION BY race_id, driver_id ORDER BY slice_no)
+"""
+
 UPLOAD_TOTALS = f"""
 SELECT race_id, driver_id, count(*) AS lap_rows, count(time_ms) AS timed_rows,
        max(lap) AS last_lap, min(time_ms) AS best_lap_ms
@@ -95,10 +113,3 @@ SELECT slice_no, race_id, count(*) AS event_count, count(DISTINCT driver_id) AS
 FROM lap_times
 GROUP BY ALL
 """
-
-TOTALS_ACROSS_RESTART = """
-SELECT race_id, count(*) AS event_count, max(lap) AS last_lap, sum(coalesce(lap_ms, 0))::bigint AS total_lap_ms,
-       count(*) FILTER (slice_no <= 6) AS first_run_rows, count(*) FILTER (slice_no > 6) AS second_run_rows
-FROM lap_times
-GROUP BY ALL
-"""

@@ -45,8 +45,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, path = _locate(spark, folder)
-        files.delete(path, True)
+        discard(spark, folder)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run made itself."""
+    files, path = _locate(spark, own_folder)
+    files.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -94,6 +99,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def touch(spark: SparkSession, location: str, epoch_millis: int) -> None:
+    """Set a file's modification time. A missing file is created empty."""
+    files, path = _locate(spark, location)
+    files.createNewFile(path)
+    files.setTimes(path, epoch_millis, -1)
+
+
 def write_json(spark: SparkSession, location: str, value: object) -> None:
     """Store a few values of bookkeeping, without the cost of a Spark job."""
     files, path = _locate(spark, location)

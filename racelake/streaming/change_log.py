@@ -4,16 +4,20 @@ A trigger overwrites its own partition, ``batch_id=<n>``, so one that runs again
 same table.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from racelake.operators.joins import having_key
-from racelake.sources.storage import exists, make_folder, partition_numbers
+from racelake.sources.parquet import publish
+from racelake.sources.storage import discard, exists, make_folder, partition_numbers
 
 BATCH = "batch_id"
+RACE_RANGE = "race_range"
+RANGE_BITS = 8
 TRIGGERS_PER_SNAPSHOT = 20
 MOST_LISTED_RACES = 1_000
 
@@ -55,16 +59,55 @@ def latest(column: str) -> Column:
     return F.max_by(column, BATCH)
 
 
+def race_range() -> Column:
+    """Which run of 256 race ids a row falls in. Ranges are of fixed width, so their number grows with the data."""
+    return F.shiftright(F.coalesce("race_id", F.lit(0)), RANGE_BITS)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Some rows of a keyed table: the ``ranges`` of races that hold them, if known, and a filter to ``pick`` them."""
+
+    ranges: Collection[int] | None = None
+    pick: Transform = lambda rows: rows
+
+    @classmethod
+    def of_ranges(cls, ranges: Collection[int]) -> "Scope":
+        """All rows of these ranges."""
+        return cls(ranges, lambda rows: rows.where(race_range().isin(list(ranges))))
+
+    @classmethod
+    def of_races(cls, batch: DataFrame) -> "Scope":
+        """The races that a trigger has rows of.
+
+        Live, these are a handful, and a list of them lets Parquet skip all other races. A backfill joins instead.
+        """
+        listed = [race for (race,) in batch.select("race_id").distinct().take(MOST_LISTED_RACES + 1)]
+        if not listed or len(listed) > MOST_LISTED_RACES:
+            return cls(ranges_of(batch), lambda rows: having_key(rows, batch, ["race_id"]))
+        wanted = F.expr(f"race_id IN ({', '.join(map(str, listed))})")
+        return cls({race >> RANGE_BITS for race in listed}, lambda rows: rows.where(wanted))
+
+
+EVERYTHING = Scope()
+
+
+def ranges_of(rows: DataFrame) -> set[int]:
+    """The ranges of races that these rows fall in."""
+    return {number for (number,) in rows.select(race_range()).distinct().collect()}
+
+
 class ChangeLog:
     """A keyed table that Spark's append-only file sink cannot keep: ``changes`` holds what each trigger changed.
 
-    A row's versions are combined column by column with ``merge``. Every so often the combined rows are stored
-    under ``snapshots``, sorted by key, so a reader never opens more than a fixed number of partitions.
+    A row's versions are combined column by column with ``merge``. Every so often, the ranges of races that have
+    changed are stored whole under ``snapshots``. A trigger thus reads a fixed number of change sets and one snapshot of
+    each of its own ranges, however long the feed has run. A run removes those of its snapshots that it has superseded.
     """
 
     def __init__(self, folder: str, shape: DataFrame, keys: Sequence[str], merge: Callable[[str], Column] = latest):
         self.changes = BatchTable(f"{folder}/changes", shape)
-        self._snapshots = BatchTable(f"{folder}/snapshots", shape)
+        self._snapshots = _Snapshots(f"{folder}/snapshots", shape)
         self._columns = shape.columns
         self._keys = list(keys)
         self._values = [column for column in shape.columns if column not in keys]
@@ -73,21 +116,24 @@ class ChangeLog:
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that one trigger added or changed. Every trigger has to write, if only no rows."""
         self.changes.write(changed, batch_id)
+        self._snapshots.discard_superseded(_last_complete(batch_id))
         if (batch_id + 1) % TRIGGERS_PER_SNAPSHOT == 0:
-            self._snapshots.write(self.current(before=batch_id + 1).orderBy(self._keys), batch_id)
-
-    def current(self, before: int | None = None, scope: Transform | None = None) -> DataFrame:
-        """The table as it stands, or stood ``before`` a trigger. ``scope`` picks rows by key ahead of the shuffle."""
-        end = self.changes.next_batch() if before is None else before
-        # A snapshot is sure to be complete only once a later trigger has written.
-        start = next((batch for batch in reversed(range(end - 1)) if self._snapshots.has(batch)), -1)
-        versions = self.changes.read(range(start + 1, end))
+            touched = ranges_of(self.changes.read(range(self._snapshots.latest(batch_id - 1) + 1, batch_id + 1)))
+            self._snapshots.write(self.current(batch_id + 1, Scope.of_ranges(touched)), batch_id)
+
+    def current(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows in ``scope`` as they stand, or stood ``before`` a trigger."""
+        if before is None:
+            before = self.changes.next_batch()
+            self._snapshots.refresh()
+        # The snapshots of a moment further back may be gone, but its changes never are.
+        start = -1 if self.changes.has(before + 1) else self._snapshots.latest(_last_complete(before))
+        versions = self.changes.read(range(start + 1, before))
         if start >= 0:
-            versions = versions.unionByName(self._snapshots.read([start]))
-        chosen = scope(versions) if scope else versions
-        return chosen.groupBy(self._keys).agg(*self._merged).selectExpr(self._columns)
+            versions = versions.unionByName(self._snapshots.read(start, scope.ranges))
+        return scope.pick(versions).groupBy(self._keys).agg(*self._merged).selectExpr(self._columns)
 
-    def revise(self, batch_id: int, scope: Transform, recompute: Transform) -> None:
+    def revise(self, batch_id: int, scope: Scope, recompute: Transform) -> None:
         """Recompute the rows in ``scope`` from how they stood before a trigger, and store the new and changed ones.
 
         This serves results that depend on a whole group, like a running order. Kept as streaming state, each
@@ -99,13 +145,49 @@ class ChangeLog:
         self.write(compared.where(f"_stored IS DISTINCT FROM {values}").selectExpr(self._columns), batch_id)
 
 
-def races_of(batch: DataFrame) -> Transform:
-    """A filter for the races that a trigger has rows of.
+def _last_complete(before: int) -> int:
+    """A trigger's snapshot is sure to be complete only once a later trigger has written."""
+    return before - 2
 
-    Live, these are a handful, and a list of them lets Parquet skip all other races. A backfill joins instead.
-    """
-    listed = batch.select("race_id").distinct().take(MOST_LISTED_RACES + 1)
-    if not listed or len(listed) > MOST_LISTED_RACES:
-        return lambda rows: having_key(rows, batch, ["race_id"])
-    wanted = F.expr(f"race_id IN ({', '.join(str(race.race_id) for race in listed)})")
-    return lambda rows: rows.where(wanted)
+
+class _Snapshots:
+    """Folders ``batch_id=<n>/race_range=<r>``, each with all rows of one range as they stood after one trigger."""
+
+    def __init__(self, path: str, shape: DataFrame):
+        self._path = path
+        self._spark = shape.sparkSession
+        self._schema = StructType([*shape.schema, StructField(BATCH, LongType()), StructField(RACE_RANGE, LongType())])
+        self._own: set[tuple[int, int]] = set()
+        make_folder(self._spark, path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        self._ranges = {batch: self._listed(batch) for batch in partition_numbers(self._spark, self._path)}
+
+    def latest(self, through: int) -> int:
+        return max((batch for batch in self._ranges if batch <= through), default=-1)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        publish(rows.withColumn(RACE_RANGE, race_range()), f"{self._path}/{BATCH}={batch_id}", [RACE_RANGE])
+        self._ranges = self._ranges | {batch_id: self._listed(batch_id)}
+        self._own.update((number, batch_id) for number in self._ranges[batch_id])
+
+    def read(self, through: int, ranges: Collection[int] | None) -> DataFrame:
+        newest = self._newest(through).items()
+        folders = (self._folder(number, batch) for number, batch in newest if ranges is None or number in ranges)
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop(RACE_RANGE)
+
+    def discard_superseded(self, by: int) -> None:
+        superseded = {(number, batch) for number, batch in self._own if batch < by and number in self._ranges.get(by, ())}
+        for number, batch in superseded:
+            discard(self._spark, self._folder(number, batch))
+        self._own -= superseded
+
+    def _newest(self, through: int) -> dict[int, int]:
+        return {number: batch for batch in sorted(self._ranges) if batch <= through for number in self._ranges[batch]}
+
+    def _listed(self, batch_id: int) -> set[int]:
+        return set(partition_numbers(self._spark, f"{self._path}/{BATCH}={batch_id}"))
+
+    def _folder(self, number: int, batch_id: int) -> str:
+        return f"{self._path}/{BATCH}={batch_id}/{RACE_RANGE}={number}"

@@ -1,19 +1,28 @@
 """The race engineer's board: every car's position, gap to the leader, stint lap and pit flag."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.analytics.stints import stop_laps, with_stint
 from racelake.concurrency import together
 from racelake.operators.joins import skew_join
 from racelake.operators.ordered import Ordering, rank, with_running
 from racelake.sources.schemas import ENTRY
-from racelake.streaming.change_log import ChangeLog, races_of
+from racelake.streaming.change_log import BATCH, ChangeLog, Scope
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
 from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, crossings_of, gap_to_leader
-from racelake.streaming.stints import stop_laps, with_stint
+
+
+@dataclass(frozen=True)
+class Dashboard(LiveJob):
+    """The live board, and its ``updates``: every row it has emitted, with the latest ``delivery`` read by then."""
+
+    updates: Callable[[], DataFrame]
 
 
 def lap_leaders(crossings: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def race_board(crossings: DataFrame, leaders: DataFrame, stops: DataFrame) -> Da
 
 def dashboard_job(
     events: DataFrame, pit_stops: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS
-) -> LiveJob:
+) -> Dashboard:
     """Keep ``race_board`` current from the laps that come in time, emitting the changed rows on each trigger.
 
     The job remembers one row per car and the leader's time per lap, never the laps themselves. Run
@@ -52,11 +61,12 @@ def dashboard_job(
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted, these_races = together(spark, lambda: gate.admit(batch, batch_id), lambda: races_of(batch))
+        accepted, these_races = together(spark, lambda: gate.admit(batch, batch_id), lambda: Scope.of_races(batch))
 
         def recompute(cars: DataFrame) -> DataFrame:
             leading = accepted.drop("driver_id").unionByName(leaders.current(batch_id, these_races))
-            return race_board(accepted.unionByName(cars.select(*CROSSING)), lap_leaders(leading), these_races(stops))
+            known = accepted.unionByName(cars.select(*CROSSING))
+            return race_board(known, lap_leaders(leading), these_races.pick(stops))
 
         together(
             spark,
@@ -64,5 +74,8 @@ def dashboard_job(
             lambda: board.revise(batch_id, these_races, recompute),
         )
 
+    def updates() -> DataFrame:
+        return skew_join(board.changes.read(), gate.deliveries(events.sparkSession), BATCH).drop(BATCH, "lap_timestamp")
+
     writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
-    return LiveJob(writer, lambda: board.current().drop("lap_timestamp"))
+    return Dashboard(writer, lambda: board.current().drop("lap_timestamp"), updates)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from racelake.session import overriding
+from racelake.session import PLAIN_FOLDER_CHECKPOINTS, SHUFFLE_PARTITIONS, STATE_ON_DISK, overriding, unless_chosen
 from racelake.sources.parquet import read_like
+from racelake.sources.storage import is_plain_folder
 from racelake.streaming.change_log import ChangeLog
 
 
@@ -35,6 +36,17 @@ def running(
         yield queries
 
 
+def stream_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The settings for jobs, live or replayed, that keep their checkpoints under a folder.
+
+    State is kept on disk at every size, unless the session has chosen a store. Every state partition writes files on
+    every trigger, so there is one per core at most. Spark fixes their number at a job's first start.
+    """
+    partitions = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    defaults = STATE_ON_DISK | (PLAIN_FOLDER_CHECKPOINTS if is_plain_folder(spark, folder) else {})
+    return unless_chosen(spark, defaults) | {SHUFFLE_PARTITIONS: str(partitions)}
+
+
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps its offsets and state in the job's folder."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")

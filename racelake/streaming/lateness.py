@@ -6,12 +6,12 @@ without saying which. The gate applies the same rule to every row, so late laps
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.concurrency import together
-from racelake.sources.storage import read_json, write_json
-from racelake.streaming.change_log import BatchTable
+from racelake.sources.storage import make_folder, read_json, write_json
+from racelake.streaming.change_log import BATCH, BatchTable
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 
@@ -48,6 +48,14 @@ class LatenessGate:
         """The rows that have a timestamp and are not late, without their delivery."""
         return self.with_cutoff(batch, batch_id).where(_accepted()).drop("cutoff", DELIVERY)
 
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        """Each trigger's ``batch_id`` with the latest ``delivery`` that had been read by its end."""
+        make_folder(spark, self._folder)
+        return spark.read.text(self._folder).select(
+            F.substring_index("_metadata.file_name", ".", 1).cast("long").alias(BATCH),
+            F.get_json_object("value", "$[0]").cast("int").alias(DELIVERY),
+        )
+
 
 def late_laps_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
     """Pass the laps that came in time on to the table ``accepted``. The result tells what each delivery lost."""

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, RACE_GROUP, race_group
 from racelake.sources.parquet import read_like, replace_partitions
 from racelake.sources.schemas import ENTRY
 from racelake.sources.storage import make_folder
-from racelake.streaming.change_log import ChangeLog
+from racelake.streaming.change_log import RACE_RANGE, ChangeLog, Scope, race_range, ranges_of
 from racelake.streaming.job import LiveJob, checkpointed
 
 
@@ -18,12 +17,11 @@ def latest_laps(events: DataFrame) -> DataFrame:
 
 
 class EntryTable:
-    """The table ``board`` in a folder: one row per race and driver, partitioned by groups of races."""
+    """The table ``board`` in a folder: one row per race and driver, partitioned by ranges of races."""
 
-    def __init__(self, folder: str, shape: DataFrame, race_groups: int = DEFAULT_RACE_GROUPS):
+    def __init__(self, folder: str, shape: DataFrame):
         self._path = f"{folder}/board"
         self._shape = shape
-        self._group = race_group(race_groups)
         self._log = ChangeLog(folder, shape, ENTRY)
         make_folder(shape.sparkSession, self._path)
 
@@ -34,17 +32,16 @@ class EntryTable:
         applying a trigger again leaves the same table, even after a failure halfway through the rewrite.
         """
         self._log.write(changed, batch_id)
-        touched = self._log.changes.read([batch_id]).agg(F.collect_set(self._group)).first()[0]
-        merged = self._log.current(batch_id + 1, lambda rows: rows.where(self._group.isin(touched)))
-        replace_partitions(merged.withColumn(RACE_GROUP, self._group), self._path, [RACE_GROUP])
+        merged = self._log.current(batch_id + 1, Scope.of_ranges(ranges_of(self._log.changes.read([batch_id]))))
+        replace_partitions(merged.withColumn(RACE_RANGE, race_range()), self._path, [RACE_RANGE])
 
     def read(self) -> DataFrame:
         """The table as it is stored."""
         return read_like(self._shape, self._path)
 
 
-def latest_laps_job(events: DataFrame, folder: str, race_groups: int = DEFAULT_RACE_GROUPS) -> LiveJob:
+def latest_laps_job(events: DataFrame, folder: str) -> LiveJob:
     """Merge the rows of ``latest_laps`` that each trigger changes into an ``EntryTable``."""
     board = latest_laps(events)
-    table = EntryTable(folder, board, race_groups)
+    table = EntryTable(folder, board)
     return LiveJob(checkpointed(board, folder).outputMode("update").foreachBatch(table.upsert), table.read)

@@ -15,7 +15,7 @@ from racelake.functions.nulls import present
 from racelake.operators.joins import having_key
 from racelake.operators.ordered import Ordering, least_so_far, rank, with_running
 from racelake.sources.schemas import ENTRY
-from racelake.streaming.change_log import ChangeLog, Transform, races_of
+from racelake.streaming.change_log import ChangeLog, Scope, Transform
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
@@ -83,11 +83,11 @@ def _revising_job(
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         accepted, these_races = together(
-            batch.sparkSession, lambda: gate.admit(batch, batch_id), lambda: races_of(batch)
+            batch.sparkSession, lambda: gate.admit(batch, batch_id), lambda: Scope.of_races(batch)
         )
         log.revise(
             batch_id,
-            scope=lambda stored: having_key(these_races(stored), accepted, group),
+            scope=Scope(these_races.ranges, lambda stored: having_key(these_races.pick(stored), accepted, group)),
             recompute=lambda stored: compute(accepted.unionByName(stored.select(accepted.columns))),
         )
 

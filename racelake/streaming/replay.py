@@ -1,90 +1,96 @@
 """Send recorded laps through the live jobs, to backfill their tables or to rehearse a race weekend."""
 
 import math
+import time
 from collections import deque
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.concurrency import together
 from racelake.functions.nulls import present
-from racelake.session import PLAIN_FOLDER_CHECKPOINTS, SHUFFLE_PARTITIONS, STATE_ON_DISK, unless_chosen
-from racelake.sources.storage import is_plain_folder, make_folder, move, partition_numbers, scratch_folder
-from racelake.streaming.feed import DELIVERY
-from racelake.streaming.job import LiveJob, running
+from racelake.sources.storage import list_names, make_folder, move, partition_numbers, scratch_folder, touch
+from racelake.streaming.feed import DELIVERY, read_lap_events
+from racelake.streaming.job import LiveJob, running, stream_settings
 
-TIME_RANGES = 3
-FEWEST_UPLOADS = 3
-
-_ROWS_PER_STATE_PARTITION = 100_000
-_ROWS_IN_MEMORY_PER_CORE = 2_000_000
+FEWEST_DELIVERIES = 3
+ROWS_PER_DELIVERY = 5_000_000
 
 
 class Replay:
-    """Deliveries that wait in a staging folder until ``play`` moves them into ``inbox``."""
+    """Deliveries that wait in a staging folder until they are moved into ``inbox``."""
 
-    def __init__(self, spark: SparkSession, staging: str, inbox: str, rows: int):
+    def __init__(self, spark: SparkSession, staging: str, inbox: str):
         self.inbox = inbox
         self._spark = spark
         self._staging = staging
-        self._settings = state_settings(spark, rows)
-        if is_plain_folder(spark, inbox):
-            self._settings |= unless_chosen(spark, PLAIN_FOLDER_CHECKPOINTS)
         self._waiting = deque(partition_numbers(spark, staging))
+        self._files = {number: list_names(spark, f"{staging}/{DELIVERY}={number}") for number in self._waiting}
+        self._most_files = max(map(len, self._files.values()), default=1)
         make_folder(spark, inbox)
 
+    def lap_events(self) -> DataFrame:
+        """The stream of the inbox, with triggers just large enough for the largest delivery."""
+        return read_lap_events(self._spark, self.inbox, self._most_files)
+
     def play(self, *jobs: LiveJob, through: float = math.inf) -> None:
         """Start the jobs, hand them one delivery per trigger, and stop them after delivery ``through`` or the last."""
-        with running(self._spark, jobs, self._settings) as queries:
+        with running(self._spark, jobs, stream_settings(self._spark, self.inbox)) as queries:
             while self._waiting and self._waiting[0] <= through:
-                name = f"{DELIVERY}={self._waiting.popleft()}"
-                move(self._spark, f"{self._staging}/{name}", f"{self.inbox}/{name}")
+                self._deliver(self._waiting.popleft())
                 for query in queries:
                     query.processAllAvailable()
 
+    def play_as_backlog(self, *jobs: LiveJob) -> None:
+        """Let all deliveries wait in the inbox, as after an outage, and only then start jobs that read ``lap_events``.
+
+        Spark bounds a trigger by a number of files, oldest first. So each delivery is dated in its order and filled up
+        with empty files to that number, which makes it exactly one trigger.
+        """
+        now = int(time.time())
+        while self._waiting:
+            number = self._waiting.popleft()
+            folder, files = self._deliver(number), self._files[number]
+            for name in [*files, *(f"empty-{place}" for place in range(len(files), self._most_files))]:
+                touch(self._spark, f"{folder}/{name}", 1000 * (now - len(self._waiting)))
+        with running(self._spark, jobs, stream_settings(self._spark, self.inbox)) as queries:
+            for query in queries:
+                query.processAllAvailable()
+
+    def _deliver(self, number: int) -> str:
+        folder = f"{self.inbox}/{DELIVERY}={number}"
+        move(self._spark, f"{self._staging}/{DELIVERY}={number}", folder)
+        return folder
+
 
 def replay_as_received(laps: DataFrame) -> AbstractContextManager[Replay]:
     """Replay lap events in the slices in which they first arrived, late ones included."""
     return _staged(laps, F.col("slice_no"), "parquet")
 
 
-def replay_in_time_order(laps: DataFrame, deliveries: int = TIME_RANGES) -> AbstractContextManager[Replay]:
-    """Replay the timestamped lap events in consecutive time ranges of similar size, so that none is late."""
-    timed = laps.where(present("lap_timestamp"))
-    micros = F.unix_micros("lap_timestamp")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = timed.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    return _staged(timed, sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(1)), "parquet")
+def replay_in_time_order(laps: DataFrame, rows_per_delivery: int = ROWS_PER_DELIVERY) -> AbstractContextManager[Replay]:
+    """Replay the timestamped lap events in consecutive time ranges of bounded size, so that none is late."""
+    timed = laps.where(present("lap_timestamp")).withColumn("micros", F.unix_micros("lap_timestamp"))
+    deliveries = max(FEWEST_DELIVERIES, math.ceil(timed.count() / rows_per_delivery))
+    starts = timed.approxQuantile("micros", [number / deliveries for number in range(1, deliveries)], 0.05 / deliveries)
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(starts) or [0]), math.inf], inputCol="micros", outputCol=DELIVERY)
+    return _staged(ranges.transform(timed).drop("micros"), F.col(DELIVERY).cast("int"), "parquet")
 
 
 def replay_upload(lines: DataFrame, file_name: str) -> AbstractContextManager[Replay]:
     """Replay the raw lines of one file, in order, as several files. Their number grows with the input."""
     upload = lines.where(F.col("file_name") == file_name)
-    files = max(FEWEST_UPLOADS, upload.rdd.getNumPartitions())
+    files = max(FEWEST_DELIVERIES, upload.rdd.getNumPartitions())
     ordered = upload.repartitionByRange(files, "line_id").sortWithinPartitions("line_id").select("line_text")
     return _staged(ordered, F.spark_partition_id(), "text")
 
 
-def state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Size streaming state for a feed of so many rows. Spark fixes it at a job's first start and never adapts it.
-
-    Every state partition writes files on every trigger, so a small feed gets no more than there are cores.
-    A feed too large for memory keeps its state on disk, unless the session has chosen a store.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(cores, math.ceil(rows / _ROWS_PER_STATE_PARTITION))
-    settings = {SHUFFLE_PARTITIONS: str(min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS))))}
-    if rows > cores * _ROWS_IN_MEMORY_PER_CORE:
-        settings |= unless_chosen(spark, STATE_ON_DISK)
-    return settings
-
-
 @contextmanager
 def _staged(rows: DataFrame, delivery: Column, file_format: str) -> Iterator[Replay]:
     # Every task writes its own part of each delivery, so a large delivery needs no shuffle and no single task.
     spark, writer = rows.sparkSession, rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY)
     with scratch_folder(spark, "replay") as folder:
-        _, count = together(spark, lambda: writer.save(f"{folder}/staging", file_format), rows.count)
-        yield Replay(spark, f"{folder}/staging", f"{folder}/inbox", count)
+        writer.save(f"{folder}/staging", file_format)
+        yield Replay(spark, f"{folder}/staging", f"{folder}/inbox")

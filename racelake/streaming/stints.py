@@ -1,38 +1,15 @@
-"""Stints: the laps that a car runs between two pit stops."""
+"""Live stint laps, and alerts for stints that have entered the pit window."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.analytics.stints import STINT, stop_laps, with_stint
 from racelake.functions.nulls import present
-from racelake.operators.joins import skew_join
-from racelake.sources.parquet import materialize
 from racelake.sources.schemas import ENTRY
-from racelake.streaming.change_log import ChangeLog, races_of
+from racelake.streaming.change_log import ChangeLog, Scope
 from racelake.streaming.job import LiveJob, appending_job, checkpointed
 
 PIT_WINDOW_LAPS = 12
-STINT = (*ENTRY, "last_stop_lap")
-
-
-def stop_laps(pit_stops: DataFrame) -> DataFrame:
-    """Each car's distinct ``stop_laps`` in a race, computed once instead of in every trigger."""
-    return materialize(pit_stops.groupBy(*ENTRY).agg(F.collect_set("lap").alias("stop_laps")))
-
-
-def with_stint(laps: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add ``pit_flag``, ``last_stop_lap`` and ``stint_lap`` to stored or streamed laps, given their ``stop_laps``.
-
-    The lap of a stop ends the old stint: with a stop on lap 3, laps 1 to 5 are stint laps 1, 2, 3, 1, 2.
-    """
-    lap = F.col("lap")
-    last_stop = F.coalesce(F.array_max(F.filter("stop_laps", lambda stop: stop < lap)), F.lit(0))
-    pit_flag = F.coalesce(F.array_contains("stop_laps", lap), F.lit(False))
-    return (
-        skew_join(laps, stops, ENTRY, "left")
-        .withColumns({"pit_flag": pit_flag, "last_stop_lap": last_stop})
-        .withColumn("stint_lap", lap - F.col("last_stop_lap"))
-        .drop("stop_laps")
-    )
 
 
 def stints_job(events: DataFrame, pit_stops: DataFrame, folder: str) -> LiveJob:
@@ -58,8 +35,8 @@ def pit_window_job(events: DataFrame, pit_stops: DataFrame, folder: str, laps: i
     extent = (F.min("alert_lap").alias("alert_lap"), F.max("latest_lap").alias("latest_lap"))
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        these_races = races_of(batch)
-        raised = raised_by(batch, these_races(stops))
+        these_races = Scope.of_races(batch)
+        raised = raised_by(batch, these_races.pick(stops))
         alerts.revise(batch_id, these_races, lambda stored: raised.unionByName(stored).groupBy(*STINT).agg(*extent))
 
     return LiveJob(checkpointed(car_laps, folder).foreachBatch(on_trigger), alerts.current)

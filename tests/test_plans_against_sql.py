@@ -55,6 +55,7 @@ REPORTS = {
     analytics.home_advantage: analytics_sql.HOME_ADVANTAGE,
     analytics.wet_circuit_performance: analytics_sql.WET_CIRCUIT_PERFORMANCE,
     analytics.pit_strategy_by_decade: analytics_sql.PIT_STRATEGY_BY_DECADE,
+    analytics.stint_pace: analytics_sql.STINT_PACE,
     analytics.undercut_pioneers: analytics_sql.UNDERCUT_PIONEERS,
     analytics.constructor_dominance: analytics_sql.CONSTRUCTOR_DOMINANCE,
     analytics.reliability_titles: analytics_sql.RELIABILITY_TITLES,
@@ -64,6 +65,7 @@ FEATURES = {
     features.rolling_q3_rate: features_sql.ROLLING_Q3_RATE,
     features.driver_points_form: features_sql.DRIVER_POINTS_FORM,
     features.constructor_points_form: features_sql.CONSTRUCTOR_POINTS_FORM,
+    features.points_reconciliation: features_sql.POINTS_RECONCILIATION,
     features.gap_to_pole: features_sql.GAP_TO_POLE,
     features.circuit_podium_rate: features_sql.CIRCUIT_PODIUM_RATE,
     features.pre_race_standing: features_sql.PRE_RACE_STANDING,
@@ -79,6 +81,7 @@ GRAPHS = {
     graph.lineage_components: graph_sql.LINEAGE_COMPONENTS,
     graph.lineage_shortest_paths: graph_sql.LINEAGE_SHORTEST_PATHS,
     graph.lineage_winner_distance: graph_sql.LINEAGE_WINNER_DISTANCE,
+    graph.lineage_team_path: graph_sql.LINEAGE_TEAM_PATHS,
     graph.lineage_chains: graph_sql.LINEAGE_CHAINS,
     graph.dynasty_summary: graph_sql.DYNASTY_SUMMARY,
     graph.career_graph: graph_sql.CAREER_EDGES,
@@ -98,7 +101,7 @@ STREAMS = {
     streaming.stream_pit_window: streaming_sql.PIT_WINDOW_ALERTS,
     streaming.stream_board_upsert: streaming_sql.LATEST_LAPS,
     streaming.stream_audit_log: streaming_sql.AUDIT_SUMMARY,
-    streaming.stream_restart: streaming_sql.TOTALS_ACROSS_RESTART,
+    streaming.stream_backlog_catchup: streaming_sql.BOARD_UPDATES,
 }
 STATEMENTS = TABLES | REPORTS | FEATURES | GRAPHS | STREAMS
 

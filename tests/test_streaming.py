@@ -1,5 +1,6 @@
 """Live jobs trigger by trigger: what they emit, what comes late, and what survives a stop or a failure."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -12,13 +13,13 @@ from racelake.sources.archive import read_archived
 from racelake.sources.schemas import LAP_EVENT_SCHEMA
 from racelake.streaming import change_log
 from racelake.streaming.audit import audit_job
-from racelake.streaming.change_log import BatchTable, ChangeLog
+from racelake.streaming.change_log import RANGE_BITS, BatchTable, ChangeLog, Scope
 from racelake.streaming.feed import read_lap_events, read_lap_uploads
-from racelake.streaming.job import LiveJob, checkpointed, running
+from racelake.streaming.job import LiveJob, checkpointed, running, stream_settings
 from racelake.streaming.lateness import late_laps_job
 from racelake.streaming.latest_laps import EntryTable
 from racelake.streaming.leaderboard import leaderboard_job, position_changes_job
-from racelake.streaming.replay import replay_as_received, state_settings
+from racelake.streaming.replay import replay_as_received, replay_in_time_order
 from racelake.streaming.stints import pit_window_job
 from racelake.streaming.totals import lap_windows_job, race_totals_job, upload_totals_job
 from tests.support import arrow_table, frame, rows, silver_of, write_archive
@@ -40,9 +41,11 @@ class Feed:
         self.inbox.mkdir()
 
     def deliver(self, *laps):
-        delivery = self.inbox / f"delivery={len(list(self.inbox.iterdir())) + 1}"
+        number = len(list(self.inbox.iterdir())) + 1
+        delivery = self.inbox / f"delivery={number}"
         delivery.mkdir()
         pq.write_table(arrow_table(LAP_EVENT_SCHEMA, laps), delivery / "laps.parquet")
+        os.utime(delivery / "laps.parquet", (0, START.timestamp() + number))
 
     def run(self, job_of, settings=None):
         """Start the job afresh, let it catch up, stop it and return its result."""
@@ -61,21 +64,30 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-def test_a_replay_hands_over_one_whole_slice_per_trigger(spark, messy, tmp_path):
+@pytest.mark.parametrize("pace", ["play", "play_as_backlog"])
+def test_a_replay_hands_over_one_whole_slice_per_trigger(spark, messy, tmp_path, pace):
     laps = read_archived(spark, messy, "lap_times")
     triggers = []
-    with replay_as_received(laps.repartition(3)) as replay:
-        writer = checkpointed(read_lap_events(spark, replay.inbox), str(tmp_path))
+    with replay_as_received(laps.repartition(5, "race_id")) as replay:
+        writer = checkpointed(replay.lap_events(), str(tmp_path))
         writer.foreachBatch(lambda batch, _: triggers.append(rows(batch.groupBy("slice_no").count())))
-        replay.play(LiveJob(writer, lambda: laps))
+        getattr(replay, pace)(LiveJob(writer, lambda: laps))
     assert triggers == [[one_slice] for one_slice in rows(laps.groupBy("slice_no").count())]
 
 
-def test_state_is_sized_by_the_feed(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_deliveries_in_time_order_are_sized_by_rows(spark, tmp_path):
+    laps, triggers = frame(spark, LAP_EVENT_SCHEMA, [lap(1, number, number) for number in range(600)]), []
+    with replay_in_time_order(laps, rows_per_delivery=100) as replay:
+        writer = checkpointed(replay.lap_events(), str(tmp_path))
+        replay.play(LiveJob(writer.foreachBatch(lambda batch, _: triggers.append(rows(batch, "lap"))), lambda: laps))
+    assert len(triggers) == 6 and max(map(len, triggers)) <= 110
+    assert [row for trigger in triggers for row in trigger] == rows(laps, "lap")
+
+
+def test_state_is_on_disk_with_a_partition_per_core(spark, tmp_path):
     with overriding(spark, {SHUFFLE_PARTITIONS: "2000"}):
-        assert state_settings(spark, rows=10) == {SHUFFLE_PARTITIONS: str(cores)}
-        assert state_settings(spark, rows=10**12) == {SHUFFLE_PARTITIONS: "2000"} | STATE_ON_DISK
+        settings = stream_settings(spark, str(tmp_path))
+    assert settings.items() >= (STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}).items()
 
 
 def test_waiting_uploads_are_taken_one_file_per_trigger(spark, feed):
@@ -190,25 +202,59 @@ def test_the_live_command_resumes_and_audits_late_laps(spark, feed, tmp_path):
     assert rows(spark.read.parquet(f"{feed.out}/audit/rows"), "driver_id") == [(1,), (1,), (2,), (2,), (3,), (4,)]
 
 
+def test_the_live_command_takes_a_backlog_in_bounded_triggers(spark, feed, tmp_path):
+    data = write_archive(tmp_path / "data")
+    for delivery in ([lap(1, 1, 90), lap(2, 1, 91)], [lap(2, 2, 180)], [lap(1, 2, 201), lap(4, 1, 60)]):
+        feed.deliver(*delivery)
+    command = ["live", str(feed.inbox), feed.out, "--data", data, "--catch-up"]
+    main([*command, "--files-per-trigger", "2", "--save", f"{tmp_path}/board"])
+    assert rows(spark.read.parquet(f"{tmp_path}/board")) == [(1, 1, 2, 2, 21000, 2, False), (1, 2, 2, 1, 0, 2, False)]
+    assert rows(spark.read.parquet(f"{feed.out}/board/changes"), "batch_id", "driver_id") == [(0, 1), (0, 2), (1, 1)]
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_can_be_repeated(spark, tmp_path):
-    schema = "race_id bigint, driver_id bigint, lap int"
-    table = EntryTable(str(tmp_path), frame(spark, schema, []), race_groups=2)
-    table.upsert(frame(spark, schema, [(1, 1, 5), (3, 1, 5), (2, 1, 5)]), 0)
-    other_files = set((tmp_path / "board" / "race_group=0").iterdir())
+    schema, far = "race_id bigint, driver_id bigint, lap int", 9 << RANGE_BITS
+    table = EntryTable(str(tmp_path), frame(spark, schema, []))
+    table.upsert(frame(spark, schema, [(1, 1, 5), (3, 1, 5), (far, 1, 5)]), 0)
+    other_files = set((tmp_path / "board" / "race_range=9").iterdir())
     for _ in range(2):
         table.upsert(frame(spark, schema, [(1, 1, None), (1, 2, 1)]), 1)
-        assert rows(table.read()) == [(1, 1, None), (1, 2, 1), (2, 1, 5), (3, 1, 5)]
+        assert rows(table.read()) == [(1, 1, None), (1, 2, 1), (3, 1, 5), (far, 1, 5)]
     table.upsert(frame(spark, schema, []), 2)
     assert table.read().count() == 4
-    assert set((tmp_path / "board" / "race_group=0").iterdir()) == other_files
+    assert set((tmp_path / "board" / "race_range=9").iterdir()) == other_files
 
 
 def test_a_change_log_reads_from_its_latest_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "TRIGGERS_PER_SNAPSHOT", 3)
-    log = ChangeLog(str(tmp_path), frame(spark, "key int, value int", []), ["key"])
+    log = ChangeLog(str(tmp_path), frame(spark, "race_id int, value int", []), ["race_id"])
     for batch_id in range(8):
-        log.write(frame(spark, "key int, value int", [(batch_id % 5, batch_id)]), batch_id)
+        log.write(frame(spark, "race_id int, value int", [(batch_id % 5, batch_id)]), batch_id)
     assert rows(log.current()) == [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
     assert rows(log.current(before=5)) == [(key, key) for key in range(5)]
-    opened = {"/".join(file.split("/")[-3:-1]) for file in log.current().inputFiles()}
-    assert opened == {"snapshots/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}
+    assert opened(log.current(), tmp_path) == {"snapshots/batch_id=5/race_range=0", "changes/batch_id=6", "changes/batch_id=7"}
+
+
+def opened(df, folder):
+    return {os.path.dirname(file).split(f"{folder}/")[1] for file in df.inputFiles()}
+
+
+def test_the_cost_of_a_trigger_stays_flat_over_a_long_feed(spark, tmp_path):
+    def trigger(number):
+        """A hundred cars of a new race, ten races to a range, and one car of a race that never ends."""
+        race = (number // 10 << RANGE_BITS) + number % 10
+        return spark.range(101, numPartitions=1).selectExpr(f"if(id = 100, -1L, {race}L) AS race_id", "id", f"{number} AS lap")
+
+    log = ChangeLog(str(tmp_path), trigger(0), ["race_id", "id"])
+    for number in range(62):
+        log.write(trigger(number), number)
+    stored = spark.read.parquet(f"{tmp_path}/snapshots").groupBy("race_range", "batch_id").count()
+    assert rows(stored) == [(-1, 59, 1), *((number, number // 2 * 20 + 19, 1000) for number in range(6))]
+
+    resumed = ChangeLog(str(tmp_path), trigger(0), ["race_id", "id"])
+    assert resumed.current().count() == 6201 and rows(resumed.current().where("race_id = -1"), "lap") == [(61,)]
+    assert opened(resumed.current(62, Scope.of_races(trigger(25).where("race_id > 0"))), tmp_path) == {
+        "snapshots/batch_id=39/race_range=2",
+        "changes/batch_id=60",
+        "changes/batch_id=61",
+    }
