@@ -29,7 +29,7 @@ LENGTH_CLASSES = 32
 # A radius needs this many texts behind it. Otherwise that of the next shorter class applies, which is wider.
 MIN_TEXTS_PER_RADIUS = 10
 # No text is rejected while its cosine is at least this share of what is usual for its class.
-SAFE_SHARE = 0.6
+SAFE_SHARE = 0.5
 WIDEST_RADIUS = 0.98
 
 _FEATURES = 1 << FEATURE_BITS
