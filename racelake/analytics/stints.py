@@ -38,21 +38,22 @@ def stint_pace(laps: DataFrame, pit_stops: DataFrame, clean_percent: int = CLEAN
     Laps into and out of the pits and a race's first lap are never clean. Of the others, those within ``clean_percent``
     of the stint's fastest are. A lap reported twice counts once, with its smaller time.
     """
-    timed = with_stint(laps.groupBy(*ENTRY, "lap").agg(F.min("lap_time_ms").cast("long").alias("ms")), stop_laps(pit_stops))
+    timed = laps.groupBy(*ENTRY, "lap").agg(F.min("lap_time_ms").cast("long").alias("ms"))
     candidate = F.when((F.col("stint_lap") != 1) & ~F.col("pit_flag"), F.col("ms"))
     # The window holds one row per lap of one stint.
     clean = 100 * candidate <= clean_percent * F.min(candidate).over(Window.partitionBy(*STINT))
     # Exact sums keep the rounding of the slope independent of the order of rows.
     exact = {axis: F.when(clean, F.col(name).cast("decimal(10,0)")) for axis, name in (("x", "lap"), ("y", "ms"))}
-    slope = "try_divide(double(count(x) * sum(x * y) - sum(x) * sum(y)), double(count(x) * sum(x * x) - sum(x) * sum(x)))"
+    slope = F.try_divide(*(F.expr(f"double(count(x) * sum(x * {axis}) - sum(x) * sum({axis}))") for axis in "yx"))
     return (
-        timed.withColumns(exact)
+        with_stint(timed, stop_laps(pit_stops))
+        .withColumns(exact)
         .groupBy(*STINT)
         .agg(
             F.count("*").alias("lap_count"),
             F.max("lap").alias("last_lap"),
             F.count("y").alias("clean_laps"),
             F.avg(F.col("y").cast("double")).alias("mean_lap_ms"),
-            F.round(F.expr(slope), 6).alias("loss_per_lap_ms"),
+            F.round(slope, 6).alias("loss_per_lap_ms"),
         )
     )

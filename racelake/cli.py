@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from racelake.analytics.laps import lap_views
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse, silver_tables
 from racelake.lakehouse.layer import register_views
+from racelake.ml.forecast import RestOfSeason
 from racelake.plans import analytics, features, graph, lakehouse, models, streaming
 from racelake.session import get_session
 from racelake.streaming.audit import audit_job
@@ -47,11 +48,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = ready_made_jobs()[args.job]
-    if args.out is None:
-        return job(spark, args.data)
-    if "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} takes no --out. Use --save to store its result.")
-    return job(spark, args.data, out_dir=args.out)
+    given = {"--out": ("out_dir", args.out), "--upcoming": ("upcoming", args.upcoming and RestOfSeason(*args.upcoming))}
+    for option, (name, value) in given.items():
+        if value and name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no {option}.")
+    return job(spark, args.data, **{name: value for name, value in given.values() if value})
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
-    run.add_argument("--out", help="where a job that publishes tables or models replaces them")
+    run.add_argument("--out", help="where a job publishes its tables or models")
+    run.add_argument("--upcoming", nargs=2, type=int, metavar=("SEASON", "ROUND"), help="the first round to forecast")
 
     sql = command("sql", _sql, "run SQL on the gold tables and the lap views")
     sql.add_argument("query")

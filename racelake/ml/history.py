@@ -70,7 +70,7 @@ def points_form(standings: DataFrame, races: DataFrame, member: str, races_back:
 
 
 def with_record(entries: DataFrame, standings: DataFrame, races: DataFrame, kind: str) -> DataFrame:
-    """Add the ``<kind>_form`` with which each entry's driver or constructor came to the race, and a driver's ``q3_rate``.
+    """Add the ``<kind>_form`` that each entry's driver or constructor brought to the race, and a driver's ``q3_rate``.
 
     This is an as-of join: entries and standings share one timeline per member, on which a race's entries come before
     its standing. An entry needs no standing in its own race, and one whose ``in_q3`` is null is no part of any rate.

@@ -35,8 +35,9 @@ class FanOut:
     """The right side of a left join in which a key may repeat on both sides, and so multiply.
 
     Adaptive execution sizes tasks by the bytes that go in, and never splits the right side of a left join. Here a
-    much repeated key's rows are dealt into pieces by their ``row_id``, and a left row is sent to each piece. Every row
-    that goes in then has a few matches only, so bytes do measure the work, and the pieces spread over all tasks.
+    much repeated key's rows are dealt into pieces, and a left row is sent to each piece. Every row that goes in then
+    has a few matches only, so bytes do measure the work, and the pieces spread over all tasks. The column ``row_id``
+    tells otherwise equal rows apart.
     """
 
     def __init__(self, right: DataFrame, keys: Sequence[str], row_id: str):
@@ -44,7 +45,7 @@ class FanOut:
         counts = right.where(present(*keys)).groupBy(*keys).count().where(F.col("count") > MATCHES_PER_PIECE)
         # Stored, the usually empty table is known to be small, and costs neither side a shuffle.
         self._pieces = materialize(counts.select(*keys, F.ceil(F.col("count") / MATCHES_PER_PIECE).alias("_pieces")))
-        piece = F.pmod(F.xxhash64(row_id), F.coalesce("_pieces", F.lit(1)))
+        piece = F.pmod(F.xxhash64(*right.columns), F.coalesce("_pieces", F.lit(1)))
         dealt = right.join(self._pieces, self._keys, "left").withColumns({"_piece": piece, "_matched": F.lit(True)})
         self._right = dealt.drop("_pieces", row_id)
 

@@ -178,7 +178,8 @@ class _Snapshots:
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop(RACE_RANGE)
 
     def discard_superseded(self, by: int) -> None:
-        superseded = {(number, batch) for number, batch in self._own if batch < by and number in self._ranges.get(by, ())}
+        renewed = self._ranges.get(by, ())
+        superseded = {(number, batch) for number, batch in self._own if batch < by and number in renewed}
         for number, batch in superseded:
             discard(self._spark, self._folder(number, batch))
         self._own -= superseded

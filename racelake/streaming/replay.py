@@ -75,7 +75,8 @@ def replay_in_time_order(laps: DataFrame, rows_per_delivery: int = ROWS_PER_DELI
     timed = laps.where(present("lap_timestamp")).withColumn("micros", F.unix_micros("lap_timestamp"))
     deliveries = max(FEWEST_DELIVERIES, math.ceil(timed.count() / rows_per_delivery))
     starts = timed.approxQuantile("micros", [number / deliveries for number in range(1, deliveries)], 0.05 / deliveries)
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(starts) or [0]), math.inf], inputCol="micros", outputCol=DELIVERY)
+    splits = [-math.inf, *sorted(set(starts) or [0]), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="micros", outputCol=DELIVERY)
     return _staged(ranges.transform(timed).drop("micros"), F.col(DELIVERY).cast("int"), "parquet")
 
 

@@ -231,7 +231,8 @@ def test_a_load_extends_closes_and_adds_team_versions_and_can_be_repeated(spark,
     def day(number):
         return date(2020, 1, number)
 
-    seats = [(1, 1, 7), (3, 1, 7), (5, 1, 8), (7, 1, 9), (7, 1, 7), (1, 2, 7), (5, 2, 8), (1, 3, 9), (3, 4, 9), (5, 4, None)]
+    seats = [(1, 1, 7), (3, 1, 7), (5, 1, 8), (7, 1, 9), (7, 1, 7)]
+    seats += [(1, 2, 7), (5, 2, 8), (1, 3, 9), (3, 4, 9), (5, 4, None)]
     silver = silver_of(
         spark,
         races=[{"race_id": number, "race_date": day(number)} for number in (1, 3, 5, 7)],

@@ -87,7 +87,8 @@ def test_deliveries_in_time_order_are_sized_by_rows(spark, tmp_path):
 def test_state_is_on_disk_with_a_partition_per_core(spark, tmp_path):
     with overriding(spark, {SHUFFLE_PARTITIONS: "2000"}):
         settings = stream_settings(spark, str(tmp_path))
-    assert settings.items() >= (STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}).items()
+    assert settings.items() > STATE_ON_DISK.items()
+    assert settings[SHUFFLE_PARTITIONS] == str(spark.sparkContext.defaultParallelism)
 
 
 def test_waiting_uploads_are_taken_one_file_per_trigger(spark, feed):
@@ -232,7 +233,11 @@ def test_a_change_log_reads_from_its_latest_snapshot(spark, tmp_path, monkeypatc
         log.write(frame(spark, "race_id int, value int", [(batch_id % 5, batch_id)]), batch_id)
     assert rows(log.current()) == [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
     assert rows(log.current(before=5)) == [(key, key) for key in range(5)]
-    assert opened(log.current(), tmp_path) == {"snapshots/batch_id=5/race_range=0", "changes/batch_id=6", "changes/batch_id=7"}
+    assert opened(log.current(), tmp_path) == {
+        "snapshots/batch_id=5/race_range=0",
+        "changes/batch_id=6",
+        "changes/batch_id=7",
+    }
 
 
 def opened(df, folder):
@@ -242,8 +247,8 @@ def opened(df, folder):
 def test_the_cost_of_a_trigger_stays_flat_over_a_long_feed(spark, tmp_path):
     def trigger(number):
         """A hundred cars of a new race, ten races to a range, and one car of a race that never ends."""
-        race = (number // 10 << RANGE_BITS) + number % 10
-        return spark.range(101, numPartitions=1).selectExpr(f"if(id = 100, -1L, {race}L) AS race_id", "id", f"{number} AS lap")
+        race = f"if(id = 100, -1L, {(number // 10 << RANGE_BITS) + number % 10}L) AS race_id"
+        return spark.range(101, numPartitions=1).selectExpr(race, "id", f"{number} AS lap")
 
     log = ChangeLog(str(tmp_path), trigger(0), ["race_id", "id"])
     for number in range(62):
