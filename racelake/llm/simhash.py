@@ -35,7 +35,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One unchanged row of each component of ``near_duplicates``: that with the smallest id, however often it occurs."""
+    """One unchanged row of each component of ``near_duplicates``: that with the smallest id, even if it repeats."""
     _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance, SUBTREE_SIZE)
     kept = groups.groupBy("component").agg(F.min("first")["key"].alias("key"))
     return one_row_each(docs, row_key("text"), kept.select("key"))

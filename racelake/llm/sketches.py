@@ -18,7 +18,7 @@ _RATIO = (1 + ACCURACY) / (1 - ACCURACY)
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``count`` in each ``bucket``. Null values are left out, and those near zero have no bucket number."""
+    """Per key, the ``count`` in each ``bucket``. Null values are left out, and the null bucket stands for zero."""
     bucket = F.when(F.col(value) >= SMALLEST_VALUE, F.ceil(F.log(value) / math.log(_RATIO)))
     return rows.where(F.col(value).isNotNull()).groupBy(*keys, bucket.alias("bucket")).count()
 

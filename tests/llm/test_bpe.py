@@ -37,6 +37,13 @@ def test_words_add_up_to_the_whole_text(path, batch):
     ]
 
 
+@pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE], ids=["word ends", "byte level"])
+@settings(deadline=None, max_examples=300)
+@given(word=st.from_regex(" ?[A-Za-zÀ-ÿ]{1,12}", fullmatch=True))
+def test_the_short_cut_for_plain_words_changes_no_id(path, word):
+    assert encoder_of(path).encode_texts(pa.array([word]), 7)[0].tolist() == [*token_ids(path, word), 7]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(words, "REMEMBERED_WORDS", 50)
     for _, text, _, _ in plain_rows(6):
@@ -61,8 +68,8 @@ def test_a_word_that_many_blocks_share_is_encoded_once():
     counting = SimpleNamespace(encode_words=lambda new: asked.extend(new) or [b"\0\0"] * len(new))
     batch = pa.record_batch({"doc_id": range(30), "text": [f"the word {number % 4}" for number in range(30)]})
     blocks = [block["words"][0].as_py() for block in bpe._cut_blocks(600, 3, [batch])]
-    requests = [part | {"block": key} for key, block in enumerate(blocks) for part in block]
-    list(bpe._join_word_table(SimpleNamespace(get=lambda: counting), [pa.Table.from_pylist(requests).sort_by("bucket")]))
+    requests = pa.Table.from_pylist([part | {"block": key} for key, block in enumerate(blocks) for part in block])
+    list(bpe._join_word_table(SimpleNamespace(get=lambda: counting), [requests.sort_by("bucket")]))
     assert len(blocks) > 10
     assert sorted(asked) == [b" 0", b" 1", b" 2", b" 3", b" word", b"the"]
 
@@ -75,7 +82,7 @@ def test_only_words_and_their_ids_are_shuffled(spark):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    encoded = spark.sql("SELECT * FROM VALUES (1, NULL), (2, array(999999, 64, NULL, 65)), (3, array(127)) AS t(key, ids)")
+    encoded = spark.sql("FROM VALUES (1, NULL), (2, array(999999, 64, NULL, 65)), (3, array(127)) AS t(key, ids)")
     assert rows(bpe.decode(encoded, BYTE_BPE)) == [(1, ""), (2, "ab"), (3, "�")]
 
 

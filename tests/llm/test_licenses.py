@@ -10,7 +10,7 @@ from tests.support import frame, rows
 UNSEEN = {
     "AGPL": ["Quuxd is offered under the GNU Affero General Public License v3."],
     "Apache": ["The code comes under the Apache License 2.0.", "// SPDX-License-Identifier: Apache-2.0 (see NOTICE)"],
-    "BSD": ["Made available under a BSD 3-Clause licence.", " * Redistribution and use in source and binary forms, with"],
+    "BSD": ["Available under a BSD 3-Clause licence.", " * Redistribution and use in source and binary forms, with"],
     "CC-BY": ["Photo by Someone, CC BY 4.0."],
     "CC-BY-NC": ["Figure reused under CC BY-NC-SA 2.5.", "Shared as Creative Commons Attribution-NonCommercial 3.0."],
     "CC-BY-ND": ["Republish this story under CC BY-ND 4.0."],
@@ -72,7 +72,8 @@ def test_odd_rows(spark, model):
 def test_own_examples_teach_a_new_family(spark):
     examples = [("house", f"Zorblat covenant number {number} binds this page") for number in range(40)]
     taught = train(spark, frame(spark, "family string, text string", [*examples, (None, None)]), max_labelled=30)
-    assert rows(scan(documents(spark, [(1, "The Zorblat covenant binds this page.")]), taught), "family") == [("house",)]
+    docs = documents(spark, [(1, "The Zorblat covenant binds this page.")])
+    assert rows(scan(docs, taught), "family") == [("house",)]
 
 
 def test_an_empty_table(spark, model):

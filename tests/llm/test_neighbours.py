@@ -59,7 +59,8 @@ def test_recall_on_vectors_without_any_structure(spark, monkeypatch):
 def test_the_stopping_test_spares_far_clusters(monkeypatch):
     generator, verified = np.random.default_rng(2), []
     points = np.repeat(generator.standard_normal((40, 32)) * 20, 100, axis=0) + generator.standard_normal((4000, 32))
-    piece = pa.table({"vec_id": range(4000), "vector": list(points), "point": list(neighbours.Projection(12, 0)(points))})
+    projected = neighbours.Projection(12, 0)(points)
+    piece = pa.table({"vec_id": range(4000), "vector": list(points), "point": list(projected)})
     query = piece[:1].rename_columns({"vec_id": "query_id"}).append_column("bound", [[math.inf]])
 
     def counting(vectors, chosen, vector, measure=neighbours.squared_distances):

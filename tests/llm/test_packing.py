@@ -46,7 +46,8 @@ def test_odd_rows_fill_sequences_without_gaps(spark):
     assert Counter((key, size, tuple(ids)) for key, size, ids in rebuilt) == Counter(
         (key, len(ids), ids) for key, ids in expected
     )
-    assembled = [unpacked(ids)[:size] for _, size, ids in rows(sequences(packed, 100, 9), "sequence_id", "n_tokens", "ids")]
+    padded = rows(sequences(packed, 100, pad_id=9), "sequence_id", "n_tokens", "ids")
+    assembled = [unpacked(ids)[:size] for _, size, ids in padded]
     assert assembled == [stream[start : start + 100] for start in range(0, len(stream), 100)]
 
 

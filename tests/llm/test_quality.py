@@ -45,7 +45,7 @@ def test_counts_of_odd_and_repetitive_texts(spark):
 def test_the_same_text_is_junk_in_one_source_and_normal_in_another(spark):
     tables = [(1000 + key, table_like(key), "aa", None) for key in range(55)]
     # Made-up junk: a table among prose, in a large and in a tiny source, and shouting in an unknown language.
-    junk = [(2000, table_like(0), "aa", "web"), (2001, table_like(0), "aa", "tiny"), (2002, prose(0).upper(), None, "x")]
+    junk = [(2000, table_like(0), "aa", "web"), (2001, table_like(0), "aa", "tiny"), (2002, prose(0).upper())]
     verdicts = judge(documents(spark, plain_rows(900) + tables + junk))
     assert rows(verdicts.where("NOT kept"), "doc_id", "base_failed", "failed_rules") == [
         (2000, False, ["symbol_share"]),

@@ -43,7 +43,8 @@ def test_each_rebalance_is_a_new_version_that_moves_little(spark, tmp_path):
         sizes = sizes_of(manifest)
         assert sorted(sizes) == list(range(shards)) and max(sizes.values()) < 1.01 * min(sizes.values())
         stored = ShardMap.load(spark, maps, version)
-        assert all((row.map_version, row.shard) == (version, stored.shard_of_slot[row.virtual_slot]) for row in manifest)
+        assert {row.map_version for row in manifest} == {version}
+        assert all(row.shard == stored.shard_of_slot[row.virtual_slot] for row in manifest)
     assert [row.virtual_slot for row in eight] == [row.virtual_slot for row in nine]
     assert sum(old.size for old, new in zip(eight, nine) if old.shard != new.shard) < sizes_of(nine).total() / 8
 

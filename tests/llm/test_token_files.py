@@ -14,7 +14,8 @@ from tests.llm.corpus import BYTE_BPE, ODD_ROWS, documents, plain_rows, token_id
 from tests.support import rows
 
 near_a_power_of_two = st.builds(lambda bits, less: max(2**bits - less, 0), st.integers(0, 32), st.integers(1, 2))
-runs = st.lists(st.tuples(near_a_power_of_two | st.integers(0, 2**32 - 1), st.sampled_from([1, 1, 2, 7, 61, 250, 2047])))
+run_lengths = st.sampled_from([1, 1, 2, 7, 61, 250, 2047])
+runs = st.lists(st.tuples(near_a_power_of_two | st.integers(0, 2**32 - 1), run_lengths))
 
 
 @settings(deadline=None)
