@@ -170,14 +170,20 @@ def _is_marked(element: Element) -> bool:
 
 
 def _furniture(elements: list[Element]) -> set[Element]:
-    """Marked elements and all within them. What holds the page's ``main`` or its headed article is a mere wrapper."""
+    """Marked elements and all within them.
+
+    What holds the page's ``main`` or an article with a headline is a mere wrapper, and so is that headline's header.
+    """
     article_of, wrappers, furniture = {}, set(), set()
     for element in elements:
-        article_of[element] = element if element.tag == "article" else article_of.get(element.parent)
+        parent = element.parent
+        article_of[element] = element if element.tag == "article" else article_of.get(parent)
         content = element if element.tag == "main" else article_of[element] if element.tag == "h1" else None
         while content and content not in wrappers:
             wrappers.add(content)
             content = content.parent
+        if element.tag == "h1" and article_of[element] and "header" in (parent.tag, *_name_words(parent)):
+            wrappers.add(parent)
     for element in elements:
         if element.parent in furniture or element not in wrappers and _is_marked(element):
             furniture.add(element)

@@ -61,6 +61,11 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     assert rows(identify(documents(spark, [(1, "a"), (2, "1")]), blank)) == [(1, "und", 0, False), (2, "und", 0, True)]
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
+    assert rows(identify(docs, fit(docs)), "lang_pred") == [("yy",), ("yy",)]
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="languages"):
         fit(documents(spark, [(key, "a", str(key)) for key in range(language.MAX_LANGUAGES + 1)]))

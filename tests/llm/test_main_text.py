@@ -46,10 +46,11 @@ def test_a_sibling_that_scores_well_is_kept_and_a_weak_one_is_not():
         ("<p>a&#" + "9" * 5000 + ";b", "a�b"),
         ("<article>first</article><div><article>other</article></div>", "first"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
+        ("<header><h1>Site</h1></header><article><header><h1>Hi</h1></header><p>A.</article>", "Hi A."),
         ("no markup", "no markup"),
         ("<p>cut off <a href='x", "cut off"),
     ],
-    ids="short inline references number tie furniture plain truncated".split(),
+    ids="short inline references number tie furniture headline plain truncated".split(),
 )
 def test_details(page, text):
     assert main_text(page) == text
