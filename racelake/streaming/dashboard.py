@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.analytics.stints import stop_laps, with_stint
@@ -75,7 +75,11 @@ def dashboard_job(
         )
 
     def updates() -> DataFrame:
-        return skew_join(board.changes.read(), gate.deliveries(events.sparkSession), BATCH).drop(BATCH, "lap_timestamp")
+        # The log also notes a corrected crossing time that changes nothing on the board.
+        shown = F.struct("lap", "race_position", "gap_to_leader_ms")
+        unchanged = shown.eqNullSafe(F.lag(shown).over(Window.partitionBy(*ENTRY).orderBy(BATCH)))
+        emitted = board.changes.read().withColumn("unchanged", unchanged).where("NOT unchanged")
+        return skew_join(emitted, gate.deliveries(events.sparkSession), BATCH).drop(BATCH, "lap_timestamp", "unchanged")
 
     writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
     return Dashboard(writer, lambda: board.current().drop("lap_timestamp"), updates)

@@ -14,6 +14,7 @@ from racelake.sources.schemas import LAP_EVENT_SCHEMA
 from racelake.streaming import change_log
 from racelake.streaming.audit import audit_job
 from racelake.streaming.change_log import RANGE_BITS, BatchTable, ChangeLog, Scope
+from racelake.streaming.dashboard import dashboard_job
 from racelake.streaming.feed import read_lap_events, read_lap_uploads
 from racelake.streaming.job import LiveJob, checkpointed, running, stream_settings
 from racelake.streaming.lateness import late_laps_job
@@ -213,6 +214,15 @@ def test_the_live_command_takes_a_backlog_in_bounded_triggers(spark, feed, tmp_p
     assert rows(spark.read.parquet(f"{feed.out}/board/changes"), "batch_id", "driver_id") == [(0, 1), (0, 2), (1, 1)]
 
 
+def test_an_earlier_crossing_updates_only_the_cars_whose_row_it_changes(spark, tmp_path):
+    first, second = [lap(1, 1, 90), lap(2, 1, 91)], [lap(1, 1, 89)]
+    laps = [event | {"slice_no": number} for number, events in ((4, first), (7, second)) for event in events]
+    with replay_as_received(frame(spark, LAP_EVENT_SCHEMA, laps)) as replay:
+        board = dashboard_job(replay.lap_events(), silver_of(spark)["pit_stops"], str(tmp_path))
+        replay.play_as_backlog(board)
+    assert rows(board.updates(), "delivery", "driver_id", "gap_to_leader_ms") == [(4, 1, 0), (4, 2, 1000), (7, 2, 2000)]
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_can_be_repeated(spark, tmp_path):
     schema, far = "race_id bigint, driver_id bigint, lap int", 9 << RANGE_BITS
     table = EntryTable(str(tmp_path), frame(spark, schema, []))
