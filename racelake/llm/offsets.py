@@ -11,19 +11,25 @@ from racelake.llm.tables import constant, shuffle_partitions
 RANGES_PER_TASK = 2
 
 
+def with_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``range``: which of some consecutive stretches of a numeric key, of about equal rows, holds the row.
+
+    Null keys are in the first. The bounds are fixed here, so a task that runs again deals its rows alike.
+    """
+    ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    quantiles = rows.approxQuantile(key, [number / ranges for number in range(1, ranges)], 0.1 / ranges)
+    return rows.withColumn("range", _bounds_up_to(F.col(key).cast("double"), sorted(set(quantiles))))
+
+
 def with_offsets(stored: DataFrame, key: str, ties: Sequence[str], weight: Column) -> DataFrame:
     """Add ``before``: the total weight of the rows that sort earlier by the numeric ``key``, nulls first, and ``ties``.
 
-    Quantiles of the key cut the order into ranges, whose number is added as ``range``. Only one total per range
-    reaches the driver. Rows leave grouped by range and in order. The table is read three times, twice for key and
-    weight alone, so it should be a stored one.
+    Each ``range`` of the key is summed up by itself, and only one total per range reaches the driver. The table is
+    read three times, twice for key and weight alone, so it should be a stored one.
     """
-    ranges = RANGES_PER_TASK * shuffle_partitions(stored.sparkSession)
-    quantiles = stored.approxQuantile(key, [number / ranges for number in range(1, ranges)], 0.1 / ranges)
-    bounds = sorted(set(quantiles))
-    ranged = stored.withColumn("range", _bounds_up_to(F.col(key).cast("double"), bounds))
+    ranged = with_ranges(stored, key)
     totals = dict(ranged.groupBy("range").agg(F.sum(weight)).collect())
-    earlier_ranges = list(accumulate((totals.get(number, 0) for number in range(len(bounds))), initial=0))
+    earlier_ranges = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     so_far = Window.partitionBy("range").orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, 0)
     base = constant(earlier_ranges, "array<long>")[F.col("range")]
     return ranged.withColumn("before", base + F.sum(weight).over(so_far) - weight)

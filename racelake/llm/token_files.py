@@ -4,15 +4,15 @@ Each range of ids is one file ``tokens-<n>.s8b``, and the files' names sort in t
 row of self-contained segments. All numbers are little-endian:
 
     seal      "S8B1" and the CRC-32 of the rest (u32)
-    counts    the ids before the segment, and the rows of the next four sections (5 x i64)
+    counts    the rows of the next four sections (4 x i64)
     per doc   its id, and the end of its ids in the segment (2 x i64)
     blocks    words and escapes before each block of 2048 ids, and in all (2 x i64)
     words     the coded ids (u64)
     escapes   the ids too wide for their slot (u32)
     per doc   1 if its id is null (u8)
 
-The Parquet table ``index`` beside the files lists the segments. Spark commits it last, so a corpus without one is
-unfinished. A task that runs again writes the same bytes under the same name.
+The Parquet table ``index`` beside the files lists the segments, each with the number of ids before it. Spark
+commits it last, so a corpus without one is unfinished. A task that runs again writes the same files.
 """
 
 import re
@@ -29,19 +29,19 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.offsets import with_offsets
+from racelake.llm.offsets import with_offsets, with_ranges
 from racelake.llm.simple8b import Coded, decode, encode
 from racelake.llm.tables import shuffle_partitions, store
 from racelake.llm.tasks import PerWorker, binary_array, binary_parts, runs, text_slices
-from racelake.llm.tokenizer import SLICE_BYTES, load_encoder
+from racelake.llm.tokenizer import SLICE_BYTES, WordEncoder, load_encoder
 from racelake.sources.storage import full_uri, list_names, make_folder
 
 SEGMENT_IDS = 1 << 21
 
 _MAGIC = b"S8B1"
 _SEAL = "<4sI"
-_COUNTS = "<5q"
-_INDEX = "file string, position long, size long, start long, n_documents long, n_tokens long"
+_COUNTS = "<4q"
+_SEGMENTS = "number long, file string, position long, size long, n_documents long, n_tokens long"
 
 
 def write_token_files(
@@ -50,21 +50,23 @@ def write_token_files(
     """Tokenise every whole text, append ``end_id``, write the files into an empty folder, and return their index.
 
     A null or empty text is its end id alone. A very long text makes a larger segment. Null ids come first, and rows
-    that share an id are all written, ordered by their tokens. An empty table gives an empty index and no files.
+    that share an id are all written, ordered by their texts. An empty table gives an empty index and no files.
     Executors reach the folder through Arrow, so it may be on HDFS, S3, GCS or a shared mount.
     """
     spark = docs.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     make_folder(spark, folder)
-    encoder, encoders = load_encoder(spark, tokenizer_file)
-    tokenised = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_tokenise, encoders, end_id), "doc_id long, n_tokens long, ids binary"
+    _, encoders = load_encoder(spark, tokenizer_file)
+    segments = (
+        with_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+        .repartition(shuffle_partitions(spark), "range")
+        .sortWithinPartitions("range", "doc_id", "text")
+        .mapInArrow(partial(_write_files, _arrow_uri(spark, folder), encoders, end_id, segment_ids), _SEGMENTS)
     )
-    ordered = with_offsets(store(tokenised), "doc_id", ["ids"], F.col("n_tokens"))
-    write = partial(_write_files, _arrow_uri(spark, folder), encoder.id_type, segment_ids)
-    ordered.sortWithinPartitions("range", "doc_id", "ids").mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
-    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
+    index = with_offsets(store(segments), "number", ["position"], F.col("n_tokens"))
+    index.drop("number", "range").withColumnRenamed("before", "start").write.parquet(f"{folder}/index")
+    return spark.read.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,31 +83,25 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", full_uri(spark, folder))
 
 
-def _tokenise(encoders: PerWorker, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, SLICE_BYTES):
-        ids, offsets = encoders.get().encode_texts(batch["text"], end_id)
-        columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": binary_array(ids, offsets)}
-        yield pa.record_batch(columns)
-
-
 def _write_files(
-    uri: str, id_type: np.dtype, segment_ids: int, batches: Iterable[pa.RecordBatch]
+    uri: str, encoders: PerWorker, end_id: int, segment_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write each range as one file, a segment at a time, and list the segments."""
     files, folder = FileSystem.from_uri(uri)
-    in_one_range = (batch[start:stop] for batch in batches for start, stop in runs(batch["range"].to_numpy()))
+    slices = text_slices(batches, SLICE_BYTES)
+    in_one_range = (batch[start:stop] for batch in slices for start, stop in runs(batch["range"].to_numpy()))
     for number, parts in groupby(in_one_range, lambda part: part["range"][0].as_py()):
         name, unfinished, index = f"tokens-{number:06d}.s8b", f"{folder}/_{uuid.uuid4().hex}", []
         with files.open_output_stream(unfinished) as stream:
-            for docs in _segments(parts, segment_ids):
+            for docs in _segments(_tokenised(parts, encoders.get(), end_id), segment_ids):
                 position = stream.tell()
-                stream.write(_segment_bytes(docs, id_type))
+                stream.write(_segment_bytes(docs, encoders.get().id_type))
                 index.append(
                     {
+                        "number": number,
                         "file": name,
                         "position": position,
                         "size": stream.tell() - position,
-                        "start": docs["before"][0].as_py(),
                         "n_documents": len(docs),
                         "n_tokens": docs["n_tokens"].sum().as_py(),
                     }
@@ -114,8 +110,18 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(index)
 
 
+def _tokenised(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, and how many come ``before`` it in these batches."""
+    done = 0
+    for batch in batches:
+        ids, offsets = encoder.encode_texts(batch["text"], end_id)
+        counts = {"before": done + offsets[:-1], "n_tokens": np.diff(offsets)}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "ids": binary_array(ids, offsets)})
+        done += len(ids)
+
+
 def _segments(batches: Iterable[pa.RecordBatch], segment_ids: int) -> Iterator[pa.RecordBatch]:
-    """Regroup documents by their place in the corpus, so that segments do not depend on how rows were batched."""
+    """Regroup documents by their place in the file, so that segments do not depend on how rows were batched."""
     parts = (batch[start:stop] for batch in batches for start, stop in runs(batch["before"].to_numpy() // segment_ids))
     for _, same_segment in groupby(parts, lambda part: part["before"][0].as_py() // segment_ids):
         yield pa.concat_batches(same_segment)
@@ -126,7 +132,7 @@ def _segment_bytes(docs: pa.RecordBatch, id_type: np.dtype) -> bytes:
     coded = encode(data.view(id_type))
     documents = np.column_stack([docs["doc_id"].fill_null(0).to_numpy(), offsets[1:] // id_type.itemsize])
     sections = [documents.astype("<i8"), coded.blocks, coded.words, coded.escapes]
-    counts = struct.pack(_COUNTS, docs["before"][0].as_py(), *map(len, sections))
+    counts = struct.pack(_COUNTS, *map(len, sections))
     without_id = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
     body = b"".join([counts, *(section.tobytes() for section in [*sections, without_id])])
     return struct.pack(_SEAL, _MAGIC, zlib.crc32(body)) + body
@@ -140,11 +146,11 @@ def _read_segments(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         body = sealed[struct.calcsize(_SEAL) :]
         if not sealed.startswith(struct.pack(_SEAL, _MAGIC, zlib.crc32(body))):
             raise ValueError(f"{segment['file']} is damaged in the segment at byte {segment['position']}.")
-        yield _documents_of(body)
+        yield _documents_of(body, segment["start"])
 
 
-def _documents_of(body: bytes) -> pa.RecordBatch:
-    start, documents, blocks, words, escapes = struct.unpack_from(_COUNTS, body)
+def _documents_of(body: bytes, start: int) -> pa.RecordBatch:
+    documents, blocks, words, escapes = struct.unpack_from(_COUNTS, body)
     layout = [
         ("documents", "<i8", (documents, 2)),
         ("blocks", "<i8", (blocks, 2)),

@@ -47,8 +47,8 @@ def test_the_layout_of_words(ids, words, escapes):
 def test_odd_rows_come_back_in_order(spark, tmp_path):
     source, folder = plain_rows(60) + ODD_ROWS, tmp_path / "my tokens"
     index = write_token_files(documents(spark, source), BYTE_BPE, str(folder), end_id=2, segment_ids=700)
+    source.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     expected = [(key, [*token_ids(BYTE_BPE, text), 2]) for key, text, _, _ in source]
-    expected.sort(key=lambda doc: (doc[0] is not None, doc[0], np.array(doc[1], "<u2").tobytes()))
     starts = accumulate((len(ids) for _, ids in expected), initial=0)
     found = rows(read_token_files(spark, str(folder)), "start", "doc_id", "n_tokens", "ids")
     assert [(*row[:3], unpacked(row[3])) for row in found] == [
