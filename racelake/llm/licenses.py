@@ -2,9 +2,10 @@
 
 A multinomial logistic regression over the words and word pairs of a paragraph names its licence family or
 ``unknown``. Its temperature and the weight of ``unknown`` are calibrated on examples that the fit has not seen.
-Scoring is a join of each paragraph's n-grams to the weights.
+The weights travel in the plan as a hash table, so paragraphs are scored where they are read and no text is shuffled.
 """
 
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import product
@@ -25,21 +26,17 @@ MIN_FRAGMENT_PAIRS = 6
 # English function words, which count only next to another word.
 FUNCTION_WORDS = "a an and any are as at be by for from in is it no not of on or so that the this to was with".split()
 
-_BIAS = ""
 _TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 _UNKNOWN_OFFSETS = (-3.0, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``weights`` has a ``gram`` and its weight for each of the ``families``, of which ``unknown`` is the first.
-
-    Every gram holds one of the ``words``.
-    """
+    """The ``intercepts`` and each n-gram's ``weights`` for the ``families``, of which ``unknown`` is the first."""
 
     families: list[str]
-    words: list[str]
-    weights: DataFrame
+    intercepts: list[float]
+    weights: dict[str, list[float]]
     temperature: float = 1.0
     unknown_offset: float = 0.0
 
@@ -71,20 +68,19 @@ def scan(docs: DataFrame, model: LicenseModel, separator: str = "\n", min_simila
     that sorts first. Repeated rows give their findings once, and a null id is an id like any other.
     """
     paragraphs = docs.select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph_no", "text"))
-    scored = _logits(paragraphs, model)
-    scored = scored.withColumn("odds", _odds(F.lit(model.temperature), F.lit(model.unknown_offset)))
+    scored = _once(_logits(paragraphs, model), "odds", _odds(F.lit(model.temperature), F.lit(model.unknown_offset)))
     predicted = scored.withColumns(
         {
             "family": constant(model.families, "array<string>")[F.array_position("odds", 1.0) - 1],
             "probability": F.round(1 / _total(F.col("odds")), 6),
         }
     ).where(F.col("odds")[0] < 1)
-    compared = predicted.withColumn("words", _words("text")).withColumn("pairs", _pairs("words"))
+    compared = _once(predicted, "pairs", _pairs("words"))
     compared = compared.join(F.broadcast(_templates_by_family(docs.sparkSession)), "family", "left")
     closest = F.array_max(F.transform("templates", _match))
     findings = compared.select("doc_id", "paragraph_no", "text", "family", "probability", closest.alias("closest"))
     confirmed = F.coalesce(F.col("closest.similarity") >= min_similarity, F.lit(False)).alias("confirmed")
-    return store(findings).select("*", "closest.template", "closest.similarity", confirmed).drop("closest")
+    return store(findings.select("*", "closest.template", "closest.similarity", confirmed).drop("closest").distinct())
 
 
 def document_licenses(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -141,31 +137,42 @@ def _fit(examples: DataFrame) -> LicenseModel:
     counts = examples.select(F.explode("grams").alias("gram")).groupBy("gram").count()
     telling = F.size(F.array_except(F.split("gram", " "), constant(FUNCTION_WORDS, "array<string>"))) > 0
     vocabulary = [row.gram for row in counts.where(telling).orderBy(F.desc("count"), "gram").take(MAX_FEATURES)]
-    words = sorted({word for gram in vocabulary for word in gram.split()} - set(FUNCTION_WORDS))
     families = [UNKNOWN, *sorted(set(examples.agg(F.collect_set("family")).first()[0]) - {UNKNOWN})]
 
     # One word alone is never a notice: "mit" is also German, and "Apache" also a people.
-    lone_words = [{"family": UNKNOWN, "grams": [word]} for word in words]
+    lone_words = [{"family": UNKNOWN, "grams": [word]} for word in _telling_words(vocabulary)]
     examples = examples.unionByName(constant_table(spark, lone_words, "family string, grams array<string>"))
     label = F.array_position(constant(families, "array<string>"), F.col("family")) - 1
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").transform(examples)
     regression = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=50)
     fitted = regression.fit(vectors.select(label.alias("label"), "features").coalesce(1))
 
-    by_gram = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T)) | {_BIAS: fitted.interceptVector.toArray()}
-    weights = [{"gram": gram, "weights": values.round(4).tolist()} for gram, values in by_gram.items()]
-    return LicenseModel(families, words, store(constant_table(spark, weights, "gram string, weights array<double>")))
+    weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist()))
+    return LicenseModel(families, fitted.interceptVector.toArray().round(4).tolist(), weights)
+
+
+def _telling_words(grams: Iterable[str]) -> list[str]:
+    """Every feature holds one of these words."""
+    return sorted({word for gram in grams for word in gram.split()} - set(FUNCTION_WORDS))
+
+
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator. Below a projection, every later filter would compute it again."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The distinct rows with their ``logits``. A text without any feature is unknown, and is left out at once."""
-    known = ", ".join(f"'{word}'" for word in model.words)
-    with_features = paragraphs.withColumn("words", _words("text")).where(f"exists(words, word -> word IN ({known}))")
-    matched = with_features.select(*paragraphs.columns, F.explode(F.array_append(_grams("words"), _BIAS)).alias("gram"))
-    # Every copy of a row meets the bias once.
-    copies = F.count_if(F.col("gram") == _BIAS)
-    logits = F.array(*(F.sum(F.col("weights")[number]) / copies for number in range(len(model.families))))
-    return matched.join(F.broadcast(model.weights), "gram").groupBy(*paragraphs.columns).agg(logits.alias("logits"))
+    """Add ``words`` and ``logits``. A text without any feature is unknown, and is left out at once."""
+    buckets = [{} for _ in model.weights]
+    for gram, weights in model.weights.items():
+        buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = weights
+    table = constant(buckets, "array<map<string,array<double>>>")
+    found = F.array_compact(F.transform(_grams("words"), lambda gram: table[F.crc32(gram) % len(buckets)][gram]))
+    intercepts = constant(model.intercepts, "array<double>")
+    logits = F.aggregate(found, intercepts, lambda sums, weights: F.zip_with(sums, weights, lambda a, b: a + b))
+    known = ", ".join(f"'{word}'" for word in _telling_words(model.weights))
+    with_features = _once(paragraphs, "words", _words("text")).where(f"exists(words, word -> word IN ({known}))")
+    return _once(with_features, "logits", logits)
 
 
 def _odds(temperature: Column, unknown_offset: Column) -> Column:
@@ -183,7 +190,7 @@ def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     grid = [{"temperature": one, "offset": two} for one, two in product(_TEMPERATURES, _UNKNOWN_OFFSETS)]
     settings = F.inline(constant(grid, "array<struct<temperature double, offset double>>"))
     trials = _logits(held_out.where(F.col("family").isin(model.families)), model).select("*", settings)
-    trials = trials.withColumn("odds", _odds(F.col("temperature"), F.col("offset")))
+    trials = _once(trials, "odds", _odds(F.col("temperature"), F.col("offset")))
     truth = F.col("odds")[F.array_position(constant(model.families, "array<string>"), F.col("family")) - 1]
     loss = F.avg(-F.log(F.greatest(truth / _total(F.col("odds")), F.lit(1e-12)))).alias("loss")
     best = min(trials.groupBy("temperature", "offset").agg(loss).collect(), key=lambda trial: (trial.loss, trial))
