@@ -49,7 +49,8 @@ def constant_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
 def row_key(*columns: str) -> Column:
     """Identifies a row by its ``doc_id`` and the given content, so that null and repeated ids stay apart."""
     content = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(*content).alias("content"))
+    # With the nullable type that a stored key has, a join needs no cast, which would cost it a shuffle.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<id: long, content: long>")
 
 
 def without_rows(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     name = _unused_name(docs)
     copy = f"{name}_copy"
     numbered = docs.withColumn(name, key).withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    return numbered.where(F.col(copy) == 1).join(wanted.toDF(name), name, "left_semi").drop(name, copy)
+    # A semi join may be moved below the window, and the texts shuffled once for each.
+    return numbered.where(F.col(copy) == 1).join(wanted.toDF(name).distinct(), name).drop(name, copy)
 
 
 def _unused_name(df: DataFrame) -> str:

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from racelake.llm import simhash, trie_join
 from racelake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from racelake.llm.trie_join import hamming_links
+from racelake.session import overriding
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 MASK = 2**64 - 1
 
@@ -94,6 +95,9 @@ def test_groups_of_odd_rows_and_their_one_survivor(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"\) Exchange\nInput.*text#.*\nArguments: hashpartitioning", physical_plan(kept))
+        assert len(shuffles) == 1
     assert Counter(key for (key,) in rows(kept, "doc_id")) == Counter(smallest.values())
 
 
