@@ -27,6 +27,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A trigger or a pass of a graph loop repeats more generated classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so all streams may share one class loader and what was compiled under it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
