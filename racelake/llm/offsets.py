@@ -1,6 +1,7 @@
 """Running totals over a whole table in sorted order, with one shuffle and no task that sees every row."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,24 +11,39 @@ from racelake.llm.tables import constant, shuffle_partitions
 
 RANGES_PER_TASK = 2
 
+# Quantiles are doubles. From this size on, one of them stands for several integers.
+_EXACT_BELOW = 2.0**53
 
-def with_ranges(rows: DataFrame, key: str) -> DataFrame:
+
+def with_ranges(rows: DataFrame, key: str, lot: Column | None = None) -> DataFrame:
     """Add ``range``: which of some consecutive stretches of a numeric key, of about equal rows, holds the row.
 
-    Null keys are in the first. The bounds are fixed here, so a task that runs again deals its rows alike.
+    Null keys come first. The bounds are fixed here, so a task that runs again deals its rows alike. Equal keys share a
+    range, unless each row has a ``lot`` from 0 up to 1. A key that is null or smaller in size than 2**53 then fills as
+    many ranges as its rows need, in the order of their lots.
     """
     ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    quantiles = rows.approxQuantile(key, [number / ranges for number in range(1, ranges)], 0.1 / ranges)
-    return rows.withColumn("range", _bounds_up_to(F.col(key).cast("double"), sorted(set(quantiles))))
+    value = F.coalesce(F.col(key).cast("double"), F.lit(-sys.float_info.max))
+    shares = [number / ranges for number in range(1, ranges)]
+    bounds = sorted(rows.select(value.alias("value")).approxQuantile("value", shares, 0.1 / ranges))
+    last = _count_leading(bounds, lambda bound: bound <= value)
+    if lot is None:
+        return rows.withColumn("range", last)
+    is_exact = F.col(key).isNull() | (F.abs(value) < _EXACT_BELOW)
+    filled = F.greatest(F.when(is_exact, last - _count_leading(bounds, lambda bound: bound < value)), F.lit(1))
+    return rows.withColumn("range", last + 1 - F.ceil((1 - lot) * filled).cast("int"))
 
 
-def with_offsets(stored: DataFrame, key: str, ties: Sequence[str], weight: Column) -> DataFrame:
+def with_offsets(
+    stored: DataFrame, key: str, ties: Sequence[str], weight: Column, lot: Column | None = None
+) -> DataFrame:
     """Add ``before``: the total weight of the rows that sort earlier by the numeric ``key``, nulls first, and ``ties``.
 
     Each ``range`` of the key is summed up by itself, and only one total per range reaches the driver. The table is
-    read three times, twice for key and weight alone, so it should be a stored one.
+    read three times, twice for key and weight alone, so it should be a stored one. Where a ``lot`` spreads a key, as in
+    ``with_ranges``, ``ties`` order its rows within each range only.
     """
-    ranged = with_ranges(stored, key)
+    ranged = with_ranges(stored, key, lot)
     totals = dict(ranged.groupBy("range").agg(F.sum(weight)).collect())
     earlier_ranges = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     so_far = Window.partitionBy("range").orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, 0)
@@ -35,12 +51,22 @@ def with_offsets(stored: DataFrame, key: str, ties: Sequence[str], weight: Colum
     return ranged.withColumn("before", base + F.sum(weight).over(so_far) - weight)
 
 
-def _bounds_up_to(value: Column, bounds: Sequence[float]) -> Column:
-    """How many of the sorted bounds are at most ``value``, by binary search."""
+def lot_by_text(text: str) -> Column:
+    """A lot that rises with the CRC-32 of a text column. Null counts as empty."""
+    return F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0)) / 2**32
+
+
+def lot_by_stored_place() -> Column:
+    """A lot from a row's place in its Parquet file, which parts even equal rows and is the same at every reading."""
+    return F.shiftrightunsigned(F.xxhash64("_metadata.row_index"), 32) / 2**32
+
+
+def _count_leading(bounds: Sequence[float], passes: Callable[[Column], Column]) -> Column:
+    """How many of the sorted bounds pass a test that only the first so many do, by binary search."""
     table = constant(bounds, "array<double>")
     steps = constant([1 << power for power in reversed(range(len(bounds).bit_length()))], "array<int>")
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step - 1) <= value, found + step).otherwise(found),
+        lambda found, step: F.when(passes(F.get(table, found + step - 1)), found + step).otherwise(found),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm.hilbert import hilbert_keys
-from racelake.llm.offsets import with_offsets
+from racelake.llm.offsets import lot_by_stored_place, with_offsets
 from racelake.llm.tables import store
 from racelake.llm.tasks import PerWorker, binary_array, binary_parts, offsets_of, runs, text_slices
 from racelake.llm.tokenizer import SLICE_BYTES, load_encoder
@@ -35,15 +35,16 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, seed: i
     A piece has its ``doc_id``, ``start`` in the document, ``length``, the document's ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Every id lies in
     exactly one piece. A null or empty text is its end id alone, and a very long text spans many sequences. Documents
-    at one place of the curve follow a hash of their ids. Repeated rows and rows with a null id are each packed. An
-    empty table gives no pieces.
+    at one place of the curve follow a hash of their ids, and come in any order if they share the id too. Repeated rows
+    and rows with a null id are each packed, by many tasks if they are many. An empty table gives no pieces.
     """
     encoder, encoders = load_encoder(docs.sparkSession, tokenizer_file)
     placed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_place_on_curve, encoders, end_id, seed), "doc_id long, place long, doc_tokens long, ids binary"
     )
     order = F.shiftleft("place", _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
-    lined_up = with_offsets(store(placed.withColumn("place", order)), "place", ["doc_id", "ids"], F.col("doc_tokens"))
+    stored = store(placed.withColumn("place", order))
+    lined_up = with_offsets(stored, "place", ["doc_id", "ids"], F.col("doc_tokens"), lot_by_stored_place())
     return lined_up.select("doc_id", "before", "ids").mapInArrow(partial(_cut, encoder.id_type, length), _PIECES)
 
 

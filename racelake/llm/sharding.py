@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.offsets import with_offsets
+from racelake.llm.offsets import lot_by_stored_place, with_offsets
 from racelake.llm.tables import constant, store
 from racelake.sources.storage import list_names, move, read_json, write_json
 
@@ -74,7 +74,7 @@ def shard_documents(docs: DataFrame, map_folder: str, shards: int, slots: int =
     routed = routed.withColumn("order", F.shiftleft(F.col("shard").cast("long"), _ORDER_BITS) + shuffled)
     rows = dict(routed.groupBy("shard").count().collect())
     firsts = list(accumulate((rows.get(shard, 0) for shard in range(shards)), initial=0))
-    return with_offsets(routed, "order", ["doc_id", "text_hash"], F.lit(1)).select(
+    return with_offsets(routed, "order", ["doc_id", "text_hash"], F.lit(1), lot_by_stored_place()).select(
         "doc_id",
         "size",
         "text_crc32",

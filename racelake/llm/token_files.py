@@ -29,7 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.offsets import with_offsets, with_ranges
+from racelake.llm.offsets import lot_by_text, with_offsets, with_ranges
 from racelake.llm.simple8b import Coded, decode, encode
 from racelake.llm.tables import shuffle_partitions, store
 from racelake.llm.tasks import PerWorker, binary_array, binary_parts, runs, text_slices
@@ -50,7 +50,8 @@ def write_token_files(
     """Tokenise every whole text, append ``end_id``, write the files into an empty folder, and return their index.
 
     A null or empty text is its end id alone. A very long text makes a larger segment. Null ids come first, and rows
-    that share an id are all written, ordered by their texts. An empty table gives an empty index and no files.
+    that share an id are all written, ordered by the CRC-32 of their texts and then by the texts, so that a frequent id
+    can fill several files. An empty table gives an empty index and no files.
     Executors reach the folder through Arrow, so it may be on HDFS, S3, GCS or a shared mount.
     """
     spark = docs.sparkSession
@@ -59,9 +60,9 @@ def write_token_files(
     make_folder(spark, folder)
     _, encoders = load_encoder(spark, tokenizer_file)
     segments = (
-        with_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+        with_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", lot_by_text("text"))
         .repartition(shuffle_partitions(spark), "range")
-        .sortWithinPartitions("range", "doc_id", "text")
+        .sortWithinPartitions("range", "doc_id", lot_by_text("text"), "text")
         .mapInArrow(partial(_write_files, _arrow_uri(spark, folder), encoders, end_id, segment_ids), _SEGMENTS)
     )
     index = with_offsets(store(segments), "number", ["position"], F.col("n_tokens"))

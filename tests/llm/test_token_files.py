@@ -1,5 +1,6 @@
 """Simple-8b and its files give back exactly what went in."""
 
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -47,7 +48,7 @@ def test_the_layout_of_words(ids, words, escapes):
 def test_odd_rows_come_back_in_order(spark, tmp_path):
     source, folder = plain_rows(60) + ODD_ROWS, tmp_path / "my tokens"
     index = write_token_files(documents(spark, source), BYTE_BPE, str(folder), end_id=2, segment_ids=700)
-    source.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    source.sort(key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode()), row[1] or ""))
     expected = [(key, [*token_ids(BYTE_BPE, text), 2]) for key, text, _, _ in source]
     starts = accumulate((len(ids) for _, ids in expected), initial=0)
     found = rows(read_token_files(spark, str(folder)), "start", "doc_id", "n_tokens", "ids")
@@ -61,6 +62,14 @@ def test_odd_rows_come_back_in_order(spark, tmp_path):
     assert sum(file.stat().st_size for file in files) == sum(size for *_, size in segments)
 
 
+def test_many_rows_without_an_id_fill_several_files(spark, tmp_path):
+    source = [(key if key % 2 else None, *rest) for key, *rest in plain_rows(400)]
+    index = write_token_files(documents(spark, source), BYTE_BPE, str(tmp_path), end_id=2)
+    assert max(count for _, count in rows(index.groupBy("file").sum("n_documents"))) < len(source) / 5
+    found = rows(read_token_files(spark, str(tmp_path)), "start", "doc_id")
+    assert [key for _, key in found] == [None] * 200 + list(range(1, 400, 2))
+
+
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path):
     docs = documents(spark, plain_rows(1))
     write_token_files(docs, BYTE_BPE, str(tmp_path), end_id=2)
