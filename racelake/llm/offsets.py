@@ -34,6 +34,11 @@ def with_ranges(rows: DataFrame, key: str, lot: Column | None = None) -> DataFra
     return rows.withColumn("range", last + 1 - F.ceil((1 - lot) * filled).cast("int"))
 
 
+def dealt_to_tasks(ranged: DataFrame) -> DataFrame:
+    """Shuffle the ranges to the tasks in turn. A hash would leave some tasks idle and give others a triple share."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range")
+
+
 def with_offsets(
     stored: DataFrame, key: str, ties: Sequence[str], weight: Column, lot: Column | None = None
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def with_offsets(
     earlier_ranges = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     so_far = Window.partitionBy("range").orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, 0)
     base = constant(earlier_ranges, "array<long>")[F.col("range")]
-    return ranged.withColumn("before", base + F.sum(weight).over(so_far) - weight)
+    return dealt_to_tasks(ranged).withColumn("before", base + F.sum(weight).over(so_far) - weight)
 
 
 def lot_by_text(text: str) -> Column:

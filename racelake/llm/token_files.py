@@ -29,7 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.offsets import lot_by_text, with_offsets, with_ranges
+from racelake.llm.offsets import dealt_to_tasks, lot_by_text, with_offsets, with_ranges
 from racelake.llm.simple8b import Coded, decode, encode
 from racelake.llm.tables import shuffle_partitions, store
 from racelake.llm.tasks import PerWorker, binary_array, binary_parts, runs, text_slices
@@ -60,8 +60,7 @@ def write_token_files(
     make_folder(spark, folder)
     _, encoders = load_encoder(spark, tokenizer_file)
     segments = (
-        with_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", lot_by_text("text"))
-        .repartition(shuffle_partitions(spark), "range")
+        dealt_to_tasks(with_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", lot_by_text("text")))
         .sortWithinPartitions("range", "doc_id", lot_by_text("text"), "text")
         .mapInArrow(partial(_write_files, _arrow_uri(spark, folder), encoders, end_id, segment_ids), _SEGMENTS)
     )

@@ -6,9 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from racelake.llm.offsets import lot_by_stored_place, lot_by_text, with_offsets, with_ranges
+from racelake.llm.offsets import RANGES_PER_TASK, lot_by_stored_place, lot_by_text, with_offsets, with_ranges
 from racelake.llm.tables import store
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 @pytest.mark.parametrize("hot", [None, 0, 500, 999])
@@ -23,6 +23,15 @@ def test_a_row_repeated_in_a_third_of_the_table_is_spread_and_summed_exactly(spa
     assert max(Counter(row.range for row in found).values()) < len(source) / 6
 
 
+def test_one_shuffle_gives_every_task_as_many_ranges(spark):
+    summed = with_offsets(store(spark.range(4000)), "id", [], F.lit(1))
+    assert physical_plan(summed).count("+- Exchange") == 1
+    found = summed.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.before == row.id for row in found)
+    held = Counter(task for task, _ in {(row.task, row.range) for row in found})
+    assert set(held.values()) == {RANGES_PER_TASK}
+
+
 def test_without_a_lot_equal_keys_follow_their_ties(spark):
     source = [(0, tie) for tie in range(200)] + [(1, 0)]
     summed = with_offsets(store(frame(spark, "key bigint, tie bigint", source[::-1])), "key", ["tie"], F.lit(1))
