@@ -13,13 +13,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from racelake.llm.tables import shuffle_partitions, store_bucketed
-from racelake.llm.tasks import PerWorker, binary_array, binary_parts, byte_strings, offsets_of, runs, text_slices
+from racelake.llm.tasks import (
+    PerWorker,
+    binary_parts,
+    byte_strings,
+    pack_numbers,
+    pack_values,
+    runs,
+    text_slices,
+    unpack_numbers,
+    unpack_values,
+)
 from racelake.llm.tokenizer import join_words, load_encoder, split_words
 
 BLOCK_BYTES = 16 << 20
@@ -87,15 +96,15 @@ def _cut_blocks(block_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch
         bucket_of = np.fromiter(map(xxhash.xxh32_intdigest, byte_strings(words.dictionary)), np.uint32) % buckets
         order = np.argsort(bucket_of, kind="stable")
         grouped = [
-            {"bucket": int(bucket_of[order[start]]), "words": _pack_values(words.dictionary.take(order[start:stop]))}
+            {"bucket": int(bucket_of[order[start]]), "words": pack_values(words.dictionary.take(order[start:stop]))}
             for start, stop in runs(bucket_of[order])
         ]
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "text_offsets": [_pack_numbers(text_offsets)],
-                "positions": [_pack_numbers(words.indices.to_numpy())],
-                "buckets": [_pack_numbers(bucket_of)],
+                "text_offsets": [pack_numbers(text_offsets)],
+                "positions": [pack_numbers(words.indices.to_numpy())],
+                "buckets": [pack_numbers(bucket_of)],
                 "words": pa.array([grouped], word_lists),
             }
         )
@@ -107,19 +116,19 @@ def _join_word_table(encoders: PerWorker, batches: Iterable[pa.RecordBatch]) ->
     for bucket, same_bucket in groupby(requests, itemgetter("bucket")):
         table: dict[bytes, bytes] = {}
         for request in same_bucket:
-            words = byte_strings(_unpack_values(request["words"]))
+            words = byte_strings(unpack_values(request["words"]))
             new = [word for word in words if word not in table]
             table.update(zip(new, encoders.get().encode_words(new)))
-            ids = _pack_values(pa.array([table[word] for word in words], pa.binary()))
+            ids = pack_values(pa.array([table[word] for word in words], pa.binary()))
             yield pa.record_batch({"block": [request["block"]], "bucket": pa.array([bucket], pa.int32()), "ids": [ids]})
 
 
 def _ids_by_position(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words at the positions where the words stood."""
     for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-        word_ids = pa.concat_arrays([pa.array([], pa.binary()), *map(_unpack_values, block["word_ids"] or [])])
-        answer_of_word = np.argsort(np.argsort(_unpack_numbers(block["buckets"]), kind="stable"))
-        positions, text_offsets = _unpack_numbers(block["positions"]), _unpack_numbers(block["text_offsets"])
+        word_ids = pa.concat_arrays([pa.array([], pa.binary()), *map(unpack_values, block["word_ids"] or [])])
+        answer_of_word = np.argsort(np.argsort(unpack_numbers(block["buckets"]), kind="stable"))
+        positions, text_offsets = unpack_numbers(block["positions"]), unpack_numbers(block["text_offsets"])
         for start, stop in runs(text_offsets[:-1] // WORDS_PER_BATCH):
             bounds = text_offsets[start : stop + 1]
             codes = answer_of_word[positions[bounds[0] : bounds[-1]]]
@@ -169,24 +178,3 @@ def _glue_pieces(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterato
             docs = docs[-1:]
     if docs:
         yield finished(docs)
-
-
-def _pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers byte plane by byte plane, which suits numbers that are mostly small."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view("<u4")
-
-
-def _pack_values(values: pa.Array) -> bytes:
-    data, offsets = binary_parts(values)
-    lengths = _pack_numbers(np.diff(offsets))
-    return len(lengths).to_bytes(4) + lengths + zstandard.compress(data.tobytes(), 1)
-
-
-def _unpack_values(packed: bytes) -> pa.Array:
-    middle = 4 + int.from_bytes(packed[:4])
-    data = np.frombuffer(zstandard.decompress(packed[middle:]), np.uint8)
-    return binary_array(data, offsets_of(_unpack_numbers(packed[4:middle])))

@@ -12,24 +12,37 @@ from racelake.sources.storage import session_folder
 
 MAX_BUCKETS = 100_000
 
+# Parquet otherwise buffers a hundred rows before it looks at their size, and a reader holds a whole row group.
+_FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a compressed table that survives lost executors and ends with the application."""
-    folder = session_folder(df.sparkSession, "corpus")
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a compressed table that survives lost executors.
+
+    Unless the caller gives it an empty ``folder``, the table ends with the application.
+    """
+    folder = folder or session_folder(df.sparkSession, "corpus")
     df.write.parquet(folder, "append", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def store_bucketed(df: DataFrame, key: str) -> DataFrame:
-    """Like ``store``, but laid out so that a join on ``key`` does not shuffle this table."""
+def store_blocks(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``store``, for rows of megabytes each."""
+    folder = folder or session_folder(df.sparkSession, "corpus")
+    df.write.options(**_FOR_LARGE_ROWS).parquet(folder, "append")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def store_bucketed(df: DataFrame, key: str, folder: str | None = None) -> DataFrame:
+    """Like ``store_blocks``, but laid out so that a join on ``key`` does not shuffle this table."""
     spark, name = df.sparkSession, f"racelake_{uuid.uuid4().hex}"
-    writer = df.write.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), key)
-    writer.saveAsTable(name, "parquet", path=session_folder(spark, "corpus"))
+    writer = df.write.options(**_FOR_LARGE_ROWS).bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=folder or session_folder(spark, "corpus"))
     stored = spark.table(name)
     # The plan now knows the layout, and the files outlive their catalog entry.
     spark.sql(f"DROP TABLE {name}")

@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,37 @@ def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *changes.tolist(), len(keys)] if len(keys) else [])
 
 
+def stretches(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index from a start up to its stop, after the number of the stretch that it lies in."""
+    lengths = np.maximum(stops - starts, 0)
+    stretch = np.repeat(np.arange(len(starts)), lengths)
+    return stretch, np.arange(len(stretch)) + (starts - offsets_of(lengths)[:-1])[stretch]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by a numeric ``key``, cut anew so that no key spans two batches. Each key's rows must be bounded."""
+    unfinished = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or unfinished and unfinished[0][key][0].as_py() != keys[0]:
+            yield pa.concat_batches([*unfinished, batch[:last_start]])
+            unfinished = []
+        unfinished.append(batch[last_start:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows one by one, without a copy of their large values."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def one_list(values: pa.Array | np.ndarray) -> pa.Array:
+    """A column of a single row that lists all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` exceeds ``max_bytes`` by one row at most."""
     for batch in batches:
@@ -75,3 +107,27 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def texts_of(values: pa.Array) -> Iterator[str]:
     """Each value as text. Null is empty, and bytes that are not UTF-8 become replacement characters."""
     return ((value.as_py() or b"").decode(errors="replace") for value in values.cast(pa.binary()))
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers byte plane by byte plane, which suits numbers that are mostly small."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack_numbers`` was given."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view("<u4")
+
+
+def pack_values(values: pa.Array) -> bytes:
+    """Compress texts or binary values into one. Null counts as empty."""
+    data, offsets = binary_parts(values)
+    lengths = pack_numbers(np.diff(offsets))
+    return len(lengths).to_bytes(4) + lengths + zstandard.compress(data.tobytes(), 1)
+
+
+def unpack_values(packed: bytes) -> pa.Array:
+    """The values that ``pack_values`` was given, as binary ones."""
+    middle = 4 + int.from_bytes(packed[:4])
+    data = np.frombuffer(zstandard.decompress(packed[middle:]), np.uint8)
+    return binary_array(data, offsets_of(unpack_numbers(packed[4:middle])))
