@@ -24,7 +24,10 @@ SYLLABLES = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "key _key before range ids row words score size shard fingerprint group count place cell".split()
+CLASHING_COLUMNS = """
+    key _key before range ids row words score size shard fingerprint group count place cell
+    block batch digest family query term rank vector window lot
+""".split()
 
 
 def prose(seed: int, words: int = 120, language: str = "aa") -> str:
