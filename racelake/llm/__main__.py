@@ -13,7 +13,10 @@ JOBS = {
         plans.quality_verdicts,
         plans.license_report,
         plans.near_duplicate_groups,
+        plans.similar_document_groups,
+        plans.benchmark_matches,
         plans.nearest_neighbours,
+        plans.training_triplets,
         plans.bpe_round_trip,
         plans.packed_pieces,
         plans.shard_manifest,
@@ -26,7 +29,7 @@ def main() -> None:
     """Parse the command line and run the job that it names."""
     parser = argparse.ArgumentParser(prog="racelake.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--data", required=True, help="the folder with documents, embeddings or pages as Parquet")
+    parser.add_argument("--data", required=True, help="the folder with the corpus tables as Parquet")
     parser.add_argument("--out", help="where shard_manifest keeps its maps, or token_file_manifest its files")
     parser.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")

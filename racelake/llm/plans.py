@@ -1,12 +1,26 @@
-"""Ready-made corpus jobs. Each takes a session and a folder with ``documents``, ``embeddings`` or ``pages`` as Parquet.
+"""Ready-made corpus jobs. Each takes a session and a folder of Parquet tables.
 
+The tables are ``documents``, ``embeddings``, ``pages`` and ``benchmark``; a job opens only those that it needs.
 Jobs whose real output is bulky return a manifest with checksums, by which two runs can be compared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm import bpe, language, licenses, main_text, neighbours, packing, quality, sharding, simhash
+from racelake.llm import (
+    bpe,
+    hard_negatives,
+    jaccard,
+    language,
+    lexical_search,
+    licenses,
+    main_text,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+)
 from racelake.llm.token_files import read_token_files, write_token_files
 from racelake.llm.tokenizer import tokenizer_path
 from racelake.sources.storage import session_folder
@@ -101,3 +115,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where documents link if they share 80 percent of their 5-grams."""
+    return jaccard.self_join(read_table(spark, data_dir, "documents"), shingle_words=5, percent=80).groups()
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, its five best positives with three hard negatives each."""
+    return triplets_of(read_table(spark, data_dir, "embeddings"))
+
+
+def triplets_of(vectors: DataFrame) -> DataFrame:
+    """The triplets of every fiftieth of these vectors, whose negatives score 50 to 95 percent of their positive."""
+    anchors = vectors.where(F.col("vec_id") % 50 == 0)
+    return hard_negatives.mine(vectors, anchors, positives=5, negatives=3, percent_range=(50, 95), scale=256)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, to see where a benchmark has leaked."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=10)
