@@ -25,7 +25,7 @@ class Signatures:
 
     @staticmethod
     def encode(documents: int, doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-        """The widths and the slices of documents, given each ``doc`` with the hash and the count of one of its terms."""
+        """The widths and the slices of documents, given each ``doc`` with the hash and count of one of its terms."""
         reached = [np.flatnonzero(counts >= least) for least in LEVELS]
         keys = np.concatenate([_keys(hashes[terms], level) for level, terms in enumerate(reached)])
         owner = doc[np.concatenate(reached)]
