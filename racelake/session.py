@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A table has a folder per season, and listing so few takes less time than scheduling a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # A trigger or a pass of a graph loop repeats more generated classes than the 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds classes of its own, so all streams may share one class loader and what was compiled under it.
@@ -61,3 +63,12 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame cached for the length of a block. Lost blocks are recomputed from its stored input."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

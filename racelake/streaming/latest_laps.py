@@ -1,43 +1,141 @@
-"""A plain Parquet table with every driver's latest lap, kept current by upserts."""
+"""A stored table of every driver's latest lap, kept current by upserts whose cost follows their changes."""
+
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.sources.parquet import read_like, replace_partitions
+from racelake.concurrency import together
+from racelake.operators.joins import skew_join
+from racelake.session import cached
+from racelake.sources.parquet import replace_partitions
 from racelake.sources.schemas import ENTRY
-from racelake.sources.storage import make_folder
-from racelake.streaming.change_log import RACE_RANGE, ChangeLog, Scope, race_range, ranges_of
+from racelake.sources.storage import discard, exists, make_folder, move, partition_numbers, read_json, write_json
+from racelake.streaming.change_log import BATCH, latest
 from racelake.streaming.job import LiveJob, checkpointed
 
+ARRIVAL = "arrival"
+
 
 def latest_laps(events: DataFrame) -> DataFrame:
     """Each car's highest lap and its ``rows_seen``. A lap that is sent again in a later slice replaces the earlier."""
-    latest = F.max(F.struct("lap", "slice_no", "lap_ms", "lap_position")).alias("latest")
-    return events.groupBy(*ENTRY).agg(latest, F.count("*").alias("rows_seen")).select(*ENTRY, "latest.*", "rows_seen")
+    last = F.max(F.struct("lap", "slice_no", "lap_ms", "lap_position")).alias("last")
+    return events.groupBy(*ENTRY).agg(last, F.count("*").alias("rows_seen")).select(*ENTRY, "last.*", "rows_seen")
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """The triggers whose files make up a partition, their rows, and how many entries those were when last counted."""
+
+    batches: list[int] = field(default_factory=list)
+    rows: int = 0
+    entries: int = 0
+
+    def patched(self, batch_id: int, rows: int) -> "_Contents":
+        return _Contents([*self.batches, batch_id], self.rows + rows, max(self.entries, rows))
+
+    def is_half_superseded(self) -> bool:
+        return self.rows >= 2 * self.entries
 
 
 class EntryTable:
-    """The table ``board`` in a folder: one row per race and driver, partitioned by ranges of races."""
+    """The table ``board`` in a folder, with one current row per race and driver.
+
+    Race ids say nothing about time, so a race belongs to the partition of the trigger that first saw it, and the table
+    ``races`` remembers which that was. Stragglers keep touching a few cars of many recent races. A trigger therefore
+    adds only its own rows to a partition, and rewrites it once half its rows are superseded. Each row that a rewrite
+    copies is paid for by one that it drops, so the table never writes more than twice the rows that have changed.
+    """
 
     def __init__(self, folder: str, shape: DataFrame):
-        self._path = f"{folder}/board"
-        self._shape = shape
-        self._log = ChangeLog(folder, shape, ENTRY)
-        make_folder(shape.sparkSession, self._path)
+        self._spark, self._shape = shape.sparkSession, shape
+        self._board, self._races = f"{folder}/board", f"{folder}/races"
+        self._own_folders: set[str] = set()
+        make_folder(self._spark, self._races)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Insert or replace a trigger's rows, rewriting only the partitions that they fall in.
+        """Insert or replace a trigger's rows, of which there is one per entry.
 
-        The rows are logged first and merged with the logged ones, not with the files that they replace. So
-        applying a trigger again leaves the same table, even after a failure halfway through the rewrite.
+        A partition's new files count only once their list of contents is in place. A trigger that runs again after a
+        failure completes the partitions that lack it, and leaves the others alone.
         """
-        self._log.write(changed, batch_id)
-        merged = self._log.current(batch_id + 1, Scope.of_ranges(ranges_of(self._log.changes.read([batch_id]))))
-        replace_partitions(merged.withColumn(RACE_RANGE, race_range()), self._path, [RACE_RANGE])
+        with cached(self._with_arrival(changed, batch_id)) as placed:
+            counts = dict(placed.groupBy(ARRIVAL).count().collect())
+            stored = {number: self._contents(number) for number in counts}
+            before = {number: it for number, it in stored.items() if max(it.batches, default=-1) < batch_id}
+            after = {number: contents.patched(batch_id, counts[number]) for number, contents in before.items()}
+
+            def due() -> dict[int, _Contents]:
+                return {number: before[number] for number, contents in after.items() if contents.is_half_superseded()}
+
+            if due():
+                # New entries supersede nothing, and only counting tells how many of the rows were new.
+                for number, entries in self._merged(due(), placed).groupBy(ARRIVAL).count().collect():
+                    after[number] = replace(after[number], entries=entries)
+            rewritten = due()
+            self._write(placed, before, rewritten, batch_id)
+        after |= {number: _Contents().patched(batch_id, after[number].entries) for number in rewritten}
+        for number, contents in after.items():
+            self._commit(number, before[number], contents)
 
     def read(self) -> DataFrame:
-        """The table as it is stored."""
-        return read_like(self._shape, self._path)
+        """The table as it is stored. Only partitions that were patched since their last rewrite need merging."""
+        partitions = {number: self._contents(number) for number in partition_numbers(self._spark, self._board)}
+        patched = {number: contents for number, contents in partitions.items() if len(contents.batches) > 1}
+        whole = self._versions({number: partitions[number] for number in partitions.keys() - patched.keys()})
+        return whole.unionByName(self._merged(patched)).select(self._shape.columns)
+
+    def _with_arrival(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        # In an array, a null race is a key like any other.
+        known = changed.sparkSession.read.schema(f"race_id bigint, {ARRIVAL} bigint").parquet(self._races)
+        known = known.where(F.col(ARRIVAL) < batch_id).select(F.array("race_id").alias("race"), ARRIVAL)
+        joined = skew_join(changed.withColumn("race", F.array("race_id")), known, "race", "left").drop("race")
+        this_batch = F.lit(batch_id).cast("long")
+        return joined.withColumns({ARRIVAL: F.coalesce(ARRIVAL, this_batch), BATCH: this_batch})
+
+    def _write(
+        self, placed: DataFrame, touched: Mapping[int, _Contents], rewritten: Mapping[int, _Contents], batch_id: int
+    ) -> None:
+        rows = placed.where(F.col(ARRIVAL).isin(list(touched.keys() - rewritten.keys())))
+        if rewritten:
+            rows = rows.unionByName(self._merged(rewritten, placed).withColumn(BATCH, F.lit(batch_id)))
+        writes = [lambda: replace_partitions(rows, self._board, [ARRIVAL, BATCH])] if touched else []
+        if batch_id in touched:
+            new_races = placed.where(F.col(ARRIVAL) == batch_id).select("race_id").distinct()
+            writes.append(lambda: new_races.write.parquet(f"{self._races}/{ARRIVAL}={batch_id}", "overwrite"))
+        together(placed.sparkSession, *writes)
+
+    def _commit(self, number: int, before: _Contents, after: _Contents) -> None:
+        folder = self._folder(number, after.batches[-1])
+        write_json(self._spark, f"{folder}/_unfinished.json", asdict(after))
+        move(self._spark, f"{folder}/_unfinished.json", f"{folder}/_contents.json")
+        superseded = {self._folder(number, batch) for batch in set(before.batches) - set(after.batches)}
+        for own_folder in superseded & self._own_folders:
+            discard(self._spark, own_folder)
+        self._own_folders = self._own_folders - superseded | {folder}
+
+    def _contents(self, number: int) -> _Contents:
+        for batch in reversed(partition_numbers(self._spark, f"{self._board}/{ARRIVAL}={number}")):
+            if exists(self._spark, listed := f"{self._folder(number, batch)}/_contents.json"):
+                return _Contents(**read_json(self._spark, listed))
+        return _Contents()
+
+    def _versions(self, partitions: Mapping[int, _Contents]) -> DataFrame:
+        folders = [self._folder(number, batch) for number, contents in partitions.items() for batch in contents.batches]
+        reader = self._spark.read.schema(f"{self._shape.schema.toDDL()}, {ARRIVAL} bigint, {BATCH} bigint")
+        return (reader.option("basePath", self._board) if folders else reader).parquet(*folders)
+
+    def _merged(self, partitions: Mapping[int, _Contents], placed: DataFrame | None = None) -> DataFrame:
+        """The latest version of each entry of these partitions, among their stored rows and any newly placed ones."""
+        versions = self._versions(partitions)
+        if placed is not None:
+            versions = placed.where(F.col(ARRIVAL).isin(list(partitions))).unionByName(versions)
+        values = (latest(column).alias(column) for column in versions.drop(ARRIVAL, *ENTRY).columns)
+        return versions.groupBy(ARRIVAL, *ENTRY).agg(*values)
+
+    def _folder(self, number: int, batch_id: int) -> str:
+        return f"{self._board}/{ARRIVAL}={number}/{BATCH}={batch_id}"
 
 
 def latest_laps_job(events: DataFrame, folder: str) -> LiveJob:

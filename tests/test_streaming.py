@@ -1,6 +1,7 @@
 """Live jobs trigger by trigger: what they emit, what comes late, and what survives a stop or a failure."""
 
 import os
+import random
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from racelake.cli import main
 from racelake.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, overriding
 from racelake.sources.archive import read_archived
 from racelake.sources.schemas import LAP_EVENT_SCHEMA
-from racelake.streaming import change_log
+from racelake.streaming import change_log, latest_laps
 from racelake.streaming.audit import audit_job
 from racelake.streaming.change_log import RANGE_BITS, BatchTable, ChangeLog, Scope
 from racelake.streaming.dashboard import dashboard_job
@@ -223,17 +224,66 @@ def test_an_earlier_crossing_updates_only_the_cars_whose_row_it_changes(spark, t
     assert rows(board.updates(), "delivery", "driver_id", "gap_to_leader_ms") == [(4, 1, 0), (4, 2, 1000), (7, 2, 2000)]
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_can_be_repeated(spark, tmp_path):
-    schema, far = "race_id bigint, driver_id bigint, lap int", 9 << RANGE_BITS
-    table = EntryTable(str(tmp_path), frame(spark, schema, []))
-    table.upsert(frame(spark, schema, [(1, 1, 5), (3, 1, 5), (far, 1, 5)]), 0)
-    other_files = set((tmp_path / "board" / "race_range=9").iterdir())
-    for _ in range(2):
-        table.upsert(frame(spark, schema, [(1, 1, None), (1, 2, 1)]), 1)
-        assert rows(table.read()) == [(1, 1, None), (1, 2, 1), (3, 1, 5), (far, 1, 5)]
-    table.upsert(frame(spark, schema, []), 2)
-    assert table.read().count() == 4
-    assert set((tmp_path / "board" / "race_range=9").iterdir()) == other_files
+BOARD = "race_id bigint, driver_id bigint, lap int"
+
+
+def files_in(folder):
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
+
+
+def test_an_upsert_touches_only_the_partitions_in_which_its_races_arrived(spark, tmp_path):
+    table = EntryTable(str(tmp_path), frame(spark, BOARD, []))
+    assert rows(table.read()) == []
+    table.upsert(frame(spark, BOARD, [(2, 1, 5), (9000, 1, 5)]), 0)
+    table.upsert(frame(spark, BOARD, [(1, 1, 5), (3, 1, 5), (None, 1, 5)]), 1)
+    other_files = files_in(tmp_path / "board" / "arrival=0")
+    table.upsert(frame(spark, BOARD, [(1, 1, None), (1, 2, 1), (None, 1, 6)]), 2)
+    table.upsert(frame(spark, BOARD, []), 3)
+    assert rows(table.read()) == [(None, 1, 6), (1, 1, None), (1, 2, 1), (2, 1, 5), (3, 1, 5), (9000, 1, 5)]
+    assert files_in(tmp_path / "board" / "arrival=0") == other_files
+    assert rows(spark.read.parquet(f"{tmp_path}/races")) == [(None, 1), (1, 1), (2, 0), (3, 1), (9000, 0)]
+
+
+def test_upserts_write_at_most_twice_their_changes_and_a_repeated_one_nothing(spark, tmp_path):
+    pick, table = random.Random(1), EntryTable(str(tmp_path), frame(spark, BOARD, []))
+    races, expected, changes, written = pick.sample(range(1, 100_000), 27), {}, 0, 0
+    for trigger in range(9):
+        # Three new races in no order of ids, stragglers of earlier ones, and a long race that keeps gaining cars.
+        cars = {(race, driver) for race in races[3 * trigger : 3 * trigger + 3] for driver in range(10)}
+        cars |= {*pick.sample(sorted(expected), len(expected) // 10), *((0, car) for car in range(40 + 5 * trigger))}
+        changed, earlier = frame(spark, BOARD, [(*car, trigger) for car in cars]), files_in(tmp_path / "board")
+        table.upsert(changed, trigger)
+        expected |= dict.fromkeys(cars, trigger)
+        stored = files_in(tmp_path / "board")
+        changes, written = changes + len(cars), written + rows_in(stored.keys() - earlier.keys())
+        assert written <= 2 * changes and rows_in(stored) < 2 * len(expected)
+    everything = files_in(tmp_path)
+    table.upsert(changed, trigger)
+    assert files_in(tmp_path) == everything and written > changes
+    assert rows(table.read()) == sorted((*car, trigger) for car, trigger in expected.items())
+
+
+def test_an_upsert_that_fails_between_two_partitions_is_completed_after_a_restart(spark, tmp_path, monkeypatch):
+    def restarted():
+        return EntryTable(str(tmp_path), frame(spark, BOARD, []))
+
+    def move_then_fail(*args, move=latest_laps.move):
+        move(*args)
+        raise OSError("made-up failure")
+
+    restarted().upsert(frame(spark, BOARD, [(7, 1, 1)]), 0)
+    first_run, changed = files_in(tmp_path / "board" / "arrival=0"), frame(spark, BOARD, [(7, 1, 2), (3, 1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(latest_laps, "move", move_then_fail)
+        restarted().upsert(changed, 1)
+    restarted().upsert(changed, 1)
+    restarted().upsert(frame(spark, BOARD, [(3, 1, 2)]), 2)
+    assert rows(restarted().read()) == [(3, 1, 2), (7, 1, 2)]
+    assert first_run.items() <= files_in(tmp_path).items()
 
 
 def test_a_change_log_reads_from_its_latest_snapshot(spark, tmp_path, monkeypatch):
