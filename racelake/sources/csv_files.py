@@ -4,6 +4,8 @@ Lines are split by expressions, not by Spark's CSV parser, which fails the job o
 text like ``7d`` for a number.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,37 +21,41 @@ _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _NOT_FINITE = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """The text of a line's first ``count`` fields, unquoted; null for an empty unquoted field and for ``\\N``."""
-    field = f"(?:{QUOTED_TEXT})?+[^,]*+"
-    wanted = F.regexp_extract(F.concat(F.lit(","), line), f"(?:,{field}){{1,{count}}}", 0)
+def with_field_texts(lines: DataFrame, line: str, count: int) -> DataFrame:
+    """Add ``text_0`` and so on: a line's first ``count`` fields, unquoted; null if empty and unquoted, or ``\\N``.
+
+    Each field has an expression of its own, because Spark generates no code for a function applied over an array.
+    """
+    field, text = f"(?:{QUOTED_TEXT})?+[^,]*+", F.col(line)
+    wanted = F.regexp_extract(F.concat(F.lit(","), text), f"(?:,{field}){{1,{count}}}", 0)
     minding_quotes = F.regexp_extract_all(wanted, F.lit(f",({field})"))
+    fields = F.when(text.contains('"'), minding_quotes).otherwise(F.split(text, ",", count + 1))
 
-    def value(raw: Column) -> Column:
-        is_quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
+    def unquoted(raw: Column) -> Column:
         inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return F.when(raw.isin("", NULL_MARK, f'"{NULL_MARK}"'), None).when(is_quoted, inside).otherwise(raw)
+        return F.when(raw.isin("", NULL_MARK, f'"{NULL_MARK}"'), None).when(raw.like('"%"'), inside).otherwise(raw)
 
-    return F.transform(F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ",", count + 1)), value)
+    texts = (unquoted(F.get("fields", at)).alias(f"text_{at}") for at in range(count))
+    return lines.select("*", fields.alias("fields")).select(*lines.columns, *texts)
 
 
-def typed_fields(fields: str, schema: str) -> dict[str, str]:
-    """SQL for each column of the schema, from an array of field texts. What is missing or does not parse is null."""
+def typed_fields(schema: str) -> dict[str, Column]:
+    """Each column of the schema, from the output of ``with_field_texts``. What is missing or does not parse is null."""
 
-    def typed(text: str, kind: str) -> str:
-        value = f"try_cast({text} AS {kind})"
-        is_number = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Inf') OR {text} IN {_NOT_FINITE}"
-        return f"if({is_number}, {value}, NULL)" if kind == "double" else value
+    def typed(text: Column, kind: str) -> Column:
+        value = text.try_cast(kind)
+        if kind != "double":
+            return value
+        return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf) | text.isin(*_NOT_FINITE), value)
 
-    return {name: typed(f"get({fields}, {at})", kind) for at, (name, kind) in enumerate(column_types(schema).items())}
+    return {name: typed(F.col(f"text_{at}"), kind) for at, (name, kind) in enumerate(column_types(schema).items())}
 
 
 def parse_column(lines: DataFrame, column: str, schema: str) -> DataFrame:
     """One typed row per stored or streamed line, whatever it holds. Fields bind by position; extra ones are ignored."""
-    fields = split_fields(F.col(column), len(column_types(schema)))
+    values = [value.alias(name) for name, value in typed_fields(schema).items()]
     # Filters cannot move below a generator. Below a projection, each would split the line again.
-    split = lines.select(F.explode(F.array(fields)).alias("fields"))
-    return split.selectExpr(*(f"{value} AS {name}" for name, value in typed_fields("fields", schema).items()))
+    return with_field_texts(lines, column, len(values)).select(F.inline(F.array(F.struct(*values))))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

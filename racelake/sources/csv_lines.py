@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.sources.csv_files import QUOTED_TEXT, parse_column, split_fields, typed_fields
+from racelake.sources.csv_files import QUOTED_TEXT, parse_column, typed_fields, with_field_texts
 from racelake.sources.schemas import LINE_FILE_SCHEMAS, column_types, header_line
 
 # Numbers that are sure to parse as each type. Any other number is left to the parser.
@@ -37,18 +37,12 @@ def _line_verdicts(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
     types = column_types(schema)
     text = F.col("line_text")
     # One pattern clears almost every line, so only the rest is split and parsed.
-    parsed = (
-        lines.where(F.col("file_name") == file_name)
-        .withColumn("suspect", F.when(~text.rlike(_sound_line_pattern(schema)), text))
-        .withColumns(
-            {
-                "fields": F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){QUOTED_TEXT}", ""), ",")),
-                "texts": split_fields(F.col("suspect"), len(types)),
-            }
-        )
-    )
-    typed = enumerate(typed_fields("texts", schema).values())
-    lost_in_parsing = (f"get(texts, {at}) <> '' AND {value} IS NULL" for at, value in typed)
+    suspect = F.when(~text.rlike(_sound_line_pattern(schema)), text)
+    suspects = lines.where(F.col("file_name") == file_name).withColumn("suspect", suspect)
+    fields = F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){QUOTED_TEXT}", ""), ","))
+    parsed = with_field_texts(suspects, "suspect", len(types)).withColumn("fields", fields)
+    typed = enumerate(typed_fields(schema).values())
+    lost_in_parsing = (f"text_{at} <> '' AND {value} IS NULL" for at, value in typed)
     verdict = (
         F.when(F.isnull("suspect"), "ok")
         .when(text == "", "empty")
