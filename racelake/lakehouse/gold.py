@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.concurrency import in_parallel
+from racelake.concurrency import in_parallel, together
 from racelake.functions.racing import era
 from racelake.lakehouse.layer import Layer, LazyLayer
 from racelake.lakehouse.silver import publish_by_season, with_race
@@ -68,20 +68,19 @@ def fact_race_result(silver: Layer) -> DataFrame:
 
     Nothing is deduplicated: a repeated qualifying or standings key gives one row per combination, and
     ``quality.repeated_keys`` lists such keys. Those joins come last, so the others never see the extra rows.
+    All that is known of a driver's race arrives in one join, and the team's standing in a second.
     """
     results, races = silver["results"], silver["races"]
     rows = with_race(results, races, "season", "race_round", "race_name", "race_date", "circuit_id")
     rows = skew_join(rows, silver["statuses"].select("status_id", "status_text"), "status_id", "left")
-    rows = skew_join(rows, pit_summary(silver["pit_stops"]), ENTRY, "left").fillna({"pit_stop_count": 0})
     sessions = ("qualifying_position", "q1_ms", "q2_ms", "q3_ms", "best_qualifying_ms")
-    repeatable = (
-        (silver["qualifying"].select("qualify_id", *ENTRY, *sessions), ENTRY, "qualify_id"),
-        (_championship(silver, "driver"), ENTRY, "standing_id"),
-        (_championship(silver, "constructor"), TEAM_ENTRY, "standing_id"),
+    qualifying = silver["qualifying"].selectExpr("qualify_id AS row_id", *ENTRY, *sessions)
+    of_driver, of_team = together(
+        results.sparkSession,
+        lambda: FanOut(ENTRY, qualifying, _championship(silver, "driver"), unique=[pit_summary(silver["pit_stops"])]),
+        lambda: FanOut(TEAM_ENTRY, _championship(silver, "constructor")),
     )
-    for detail in in_parallel(results.sparkSession, lambda side: FanOut(*side), repeatable).values():
-        rows = detail.left_join(rows)
-    return rows.selectExpr(FACT_COLUMNS)
+    return of_team.left_join(of_driver.left_join(rows)).fillna({"pit_stop_count": 0}).selectExpr(FACT_COLUMNS)
 
 
 def dim_driver(silver: Layer) -> DataFrame:
@@ -156,7 +155,7 @@ def publish_gold(silver: Layer, gold_dir: str) -> Layer:
 
 def _championship(silver: Layer, kind: str) -> DataFrame:
     return silver[f"{kind}_standings"].select(
-        "standing_id",
+        F.col("standing_id").alias("row_id"),
         "race_id",
         f"{kind}_id",
         F.col("points").alias(f"{kind}_championship_points"),

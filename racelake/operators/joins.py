@@ -4,8 +4,9 @@ Nothing here carries a broadcast hint. Races, drivers and constructors all grow
 broadcasts a side only after checking its size, and shuffles otherwise.
 """
 
+import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,30 +33,62 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
 
 
 class FanOut:
-    """The right side of a left join in which a key may repeat on both sides, and so multiply.
+    """The right sides of left joins on one key that may repeat on every side, and so multiply.
 
-    Adaptive execution sizes tasks by the bytes that go in, and never splits the right side of a left join. Here a
-    much repeated key's rows are dealt into pieces, and a left row is sent to each piece. Every row that goes in then
-    has a few matches only, so bytes do measure the work, and the pieces spread over all tasks. The column ``row_id``
-    tells otherwise equal rows apart.
+    The sides are bundled into a row per key, so the left table is joined, and shuffled, once for them all.
+
+    Adaptive execution sizes tasks by the bytes that go in, and never splits the right side of a left join. So a much
+    repeated key's rows are dealt into pieces, and a left row is sent to each combination of the sides' pieces. Every
+    row that goes in then has a few matches only, so bytes do measure the work, and the pieces spread over all tasks.
+    A side's column ``row_id``, if it has one, tells otherwise equal rows apart and is left out of the result.
     """
 
-    def __init__(self, right: DataFrame, keys: Sequence[str], row_id: str):
-        self._keys = list(keys)
-        counts = right.where(present(*keys)).groupBy(*keys).count().where(F.col("count") > MATCHES_PER_PIECE)
-        # Stored, the usually empty table is known to be small, and costs neither side a shuffle.
-        self._pieces = materialize(counts.select(*keys, F.ceil(F.col("count") / MATCHES_PER_PIECE).alias("_pieces")))
-        piece = F.pmod(F.xxhash64(*right.columns), F.coalesce("_pieces", F.lit(1)))
-        dealt = right.join(self._pieces, self._keys, "left").withColumns({"_piece": piece, "_matched": F.lit(True)})
-        self._right = dealt.drop("_pieces", row_id)
+    def __init__(self, keys: Sequence[str], *sides: DataFrame, unique: Sequence[DataFrame] = ()):
+        """Count the keys of the ``sides``. Further sides that are ``unique`` on the key need no counting."""
+        self._keys, self._repeatable = list(keys), range(len(sides))
+        self._sides = [side.where(present(*keys)) for side in (*sides, *unique)]
+        named = union_all(self._sides[n].select(*keys, F.lit(n).alias("side")) for n in self._repeatable)
+        counts = [F.count_if(F.col("side") == n) for n in self._repeatable]
+        matches = math.prod(F.greatest(count, F.lit(1.0)) for count in counts)
+        # The sides' matches multiply, so each gets its root of the bound.
+        per_side = MATCHES_PER_PIECE ** (1 / len(sides))
+        pieces = (F.when(it > per_side, F.ceil(it / per_side)).alias(f"_pieces_{n}") for n, it in enumerate(counts))
+        counted = named.groupBy(*keys).agg(matches.alias("matches"), *pieces)
+        repeated = counted.where(F.col("matches") > MATCHES_PER_PIECE).drop("matches")
+        # Stored, the table has a known size, and if that is small it costs no side a shuffle.
+        self._repeated = None if repeated.isEmpty() else materialize(repeated)
 
     def left_join(self, left: DataFrame) -> DataFrame:
-        """Every left row with each of its matches, or once with nulls. The right side's ``row_id`` is left out."""
-        each_piece = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        copies = skew_join(left, self._pieces, self._keys, "left").withColumn("_piece", each_piece)
-        # A broadcast would leave all of a left row's matches in the task that holds it.
-        joined = skew_join(copies, self._right.hint("merge"), [*self._keys, "_piece"], "left")
-        return joined.where("_matched OR _pieces IS NULL").drop("_pieces", "_piece", "_matched")
+        """Every left row with each combination of its matches. A side without a match gives nulls."""
+        dealt = self._repeatable if self._repeated is not None else ()
+        cell = [*self._keys, *(f"_piece_{n}" for n in dealt)]
+        lists = [f"_rows_{n}" for n in range(len(self._sides))]
+        parts = (
+            self._in_cells(side, n).select(*cell, F.struct(side.drop(*self._keys, "row_id").columns).alias(lists[n]))
+            for n, side in enumerate(self._sides)
+        )
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        bundles = stacked.groupBy(*cell).agg(*(F.collect_list(name).alias(name) for name in lists))
+        # A broadcast would leave all of a left row's pieces in the task that holds it.
+        joined = skew_join(self._in_cells(left), bundles.hint("merge") if dealt else bundles, cell, "left")
+        for n in dealt:
+            joined = joined.where(f"_pieces_{n} IS NULL OR array_size({lists[n]}) > 0")
+        joined = joined.selectExpr(*(f"`{name}`" for name in left.columns), *lists)
+        for name in lists:
+            joined = joined.selectExpr(f"* EXCEPT ({name})", f"inline_outer({name})")
+        return joined
+
+    def _in_cells(self, rows: DataFrame, own_side: int | None = None) -> DataFrame:
+        """Give each row one piece of its own side, and copy it for every piece of the others."""
+        if self._repeated is None:
+            return rows
+        lot = F.xxhash64(*rows.columns)
+        rows = skew_join(rows, self._repeated, self._keys, "left")
+        for n in self._repeatable:
+            pieces = F.coalesce(f"_pieces_{n}", F.lit(1))
+            piece = F.pmod(lot, pieces) if n == own_side else F.explode(F.sequence(F.lit(0), pieces - 1))
+            rows = rows.withColumn(f"_piece_{n}", piece)
+        return rows
 
 
 def having_key(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

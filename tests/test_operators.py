@@ -50,10 +50,22 @@ def test_skew_join_is_a_join(sides, how):
 def test_fan_out_is_a_left_join(sides, monkeypatch, matches_per_piece):
     monkeypatch.setattr(joins, "MATCHES_PER_PIECE", matches_per_piece)
     left, right = sides
-    fanned = FanOut(right.withColumn("id", F.col("tag")), ["a", "b"], "id").left_join(left)
+    fanned = FanOut(["a", "b"], right.withColumn("row_id", F.col("tag"))).left_join(left)
     assert rows(fanned) == rows(skew_join(left, right, ["a", "b"], "left"))
 
 
+@pytest.mark.parametrize("matches_per_piece", [1000, 8, 0.5])
+def test_a_fan_out_over_several_sides_is_a_chain_of_left_joins(series, monkeypatch, matches_per_piece):
+    monkeypatch.setattr(joins, "MATCHES_PER_PIECE", matches_per_piece)
+    left = series.where("step < 12").selectExpr("key + step % 2 AS key", "step")
+    first = series.where("step < 50 AND key <> 2").select("key", "value")
+    second = series.where("step < 30 AND key <> 3").selectExpr("step AS row_id", "block", "key")
+    totals = series.groupBy("key").count()
+    chained = left.join(first, "key", "left").join(second.drop("row_id"), "key", "left").join(totals, "key", "left")
+    fanned = FanOut(["key"], first, second, unique=[totals]).left_join(left)
+    assert fanned.columns == chained.columns and rows(fanned) == rows(chained)
+
+
 def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark):
     facts = hot(spark)
     smallest = facts.groupBy("key").agg(F.min("value").alias("smallest"))
@@ -63,10 +75,16 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark):
 
 
 def test_fan_out_splits_a_hot_key_on_the_right(spark):
-    keys, right = spark.range(120_000).toDF("key"), hot(spark).withColumn("id", F.col("value"))
+    keys, right = spark.range(120_000).toDF("key"), hot(spark).withColumn("row_id", F.col("value"))
     with overriding(spark, AS_IF_LARGE | {SHUFFLE_PARTITIONS: "16"}):
         assert largest_task_share(skew_join(keys, right, "key", "left")) > 0.33
-        assert largest_task_share(FanOut(right, ["key"], "id").left_join(keys)) < 0.1
+        assert largest_task_share(FanOut(["key"], right).left_join(keys)) < 0.1
+
+
+def test_fan_out_splits_a_hot_key_on_the_left_of_several_sides(spark):
+    first, second = (spark.range(120_000).selectExpr("id AS key", f"id AS {name}") for name in ("first", "second"))
+    with overriding(spark, AS_IF_LARGE):
+        assert largest_task_share(FanOut(["key"], first, second).left_join(hot(spark))) < 0.15
 
 
 @pytest.mark.parametrize("reach", [1, 4])

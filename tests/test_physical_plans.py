@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from racelake.analytics.laps import laps_from_lines
+from racelake.lakehouse.build import open_lakehouse
+from racelake.operators import joins
 from racelake.plans import analytics, features, graph, lakehouse
 from racelake.session import overriding
+from racelake.sources.archive import read_archived
 from tests.support import physical_plan
 from tests.test_plans_against_sql import REPORTS
 
@@ -43,6 +47,21 @@ def test_a_raw_line_is_parsed_once(spark, messy):
     assert physical_plan(analytics.fastest_laps_from_lines(spark, messy)).count("regexp_extract_all") == 1
 
 
+def test_a_raw_line_is_parsed_in_generated_code(spark, messy):
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(laps_from_lines(read_archived(spark, messy, "csv_lines")))
+    steps = plan.split("\n\n")[0].splitlines()[1:]
+    assert "lambda" not in plan and all("* " in step or "Scan" in step for step in steps)
+
+
+@pytest.mark.parametrize(("per_piece", "broadcast"), [(1000, "-1"), (1, "10m")], ids=["large", "much repeated keys"])
+def test_the_fact_is_shuffled_twice_for_qualifying_stops_and_standings(spark, messy, monkeypatch, per_piece, broadcast):
+    monkeypatch.setattr(joins, "MATCHES_PER_PIECE", per_piece)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        plan = physical_plan(open_lakehouse(spark, messy).gold["fact_race_result"])
+    assert len(re.findall(r"\) Exchange\nInput.*race_duration_ms.*status_text", plan)) == 2
+
+
 def test_a_season_of_the_stored_fact_reads_one_partition(spark, messy):
     plan = physical_plan(lakehouse.fact_race_result(spark, messy).where("season = 2014"))
     assert re.search(r"PartitionFilters: .*season#\d+ = 2014", plan)
