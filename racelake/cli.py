@@ -48,11 +48,16 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = ready_made_jobs()[args.job]
-    given = {"--out": ("out_dir", args.out), "--upcoming": ("upcoming", args.upcoming and RestOfSeason(*args.upcoming))}
-    for option, (name, value) in given.items():
-        if value and name not in inspect.signature(job).parameters:
+    options = {
+        "--out": ("out_dir", args.out),
+        "--upcoming": ("upcoming", args.upcoming and RestOfSeason(*args.upcoming)),
+        "--max-hops": ("max_hops", args.max_hops),
+    }
+    given = {option: (name, value) for option, (name, value) in options.items() if value is not None}
+    for option, (name, _) in given.items():
+        if name not in inspect.signature(job).parameters:
             raise SystemExit(f"{args.job} takes no {option}.")
-    return job(spark, args.data, **{name: value for name, value in given.values() if value})
+    return job(spark, args.data, **dict(given.values()))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
     run.add_argument("--out", help="where a job publishes its tables or models")
     run.add_argument("--upcoming", nargs=2, type=int, metavar=("SEASON", "ROUND"), help="the first round to forecast")
+    run.add_argument("--max-hops", type=int, help="the longest path between two teams to look for")
 
     sql = command("sql", _sql, "run SQL on the gold tables and the lap views")
     sql.add_argument("query")

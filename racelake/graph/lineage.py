@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from racelake.functions.racing import is_win
 from racelake.graph.components import connected_components
 from racelake.graph.model import Graph, simple_edges
-from racelake.graph.paths import chains, shortest_routes
+from racelake.graph.paths import chains, route_steps
 from racelake.lakehouse.silver import with_race
 from racelake.operators.joins import skew_join
 
@@ -76,14 +76,14 @@ def leading_pairs(lineage: Graph) -> DataFrame:
     return pairs.toDF("from_id", "to_id").dropna()
 
 
-def team_paths(lineage: Graph, pairs: DataFrame) -> DataFrame:
+def team_paths(lineage: Graph, pairs: DataFrame, max_hops: int | None = None) -> DataFrame:
     """The shortest chain of links, followed either way, between each ``from_id`` and ``to_id``, one row per team.
 
-    ``direction`` tells whether the step to a team follows a link or goes against it.
+    ``direction`` tells whether the step to a team follows a link or goes against it. A pair that no chain connects,
+    or none of at most ``max_hops`` links, has no rows.
     """
-    routes = shortest_routes(lineage, pairs, directed=False)
-    steps = routes.select("*", F.posexplode("route").alias("step_no", "dst"))
-    steps = steps.withColumn("src", F.get("route", F.col("step_no") - 1)).drop("route")
+    steps = route_steps(lineage, pairs, directed=False, max_hops=max_hops)
+    steps = steps.withColumnsRenamed({"previous_id": "src", "id": "dst"})
     steps = skew_join(steps, simple_edges(lineage.edges).withColumn("along", F.lit(True)), ["src", "dst"], "left")
     return skew_join(steps, lineage.vertices.selectExpr("id AS dst", "name"), "dst").select(
         "from_id",

@@ -1,19 +1,22 @@
 """Shortest paths and two-edge chains."""
 
+import math
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, both_ways, simple_edges
-from racelake.operators.joins import having_key, skew_join
+from racelake.operators.joins import having_key, skew_join, union_all
 from racelake.operators.pairs import tiled_join
 from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import session_folder
 
 MOST_HOPS_PER_STEP = 8
 
+_VISIT = ["to_id", "id"]
+_POINTERS = ("next_id", "waypoint")
+
 
 def all_shortest_paths(graph: Graph) -> DataFrame:
     """``src``, ``dst`` and the fewest ``hops`` between them, for every other vertex that ``src`` can reach.
@@ -22,7 +25,7 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
     just those by the known paths doubles n, so the passes grow with the logarithm of the longest path.
     Each pass stores only the pairs that are new.
     """
-    known = _GrowingTable(graph, "paths")
+    known = _GrowingTable(graph.edges.sparkSession, "paths")
     new, reach = known.add(simple_edges(graph.edges).withColumn("hops", F.lit(1))), 1
     while not (heads := new.where(F.col("hops") == reach).selectExpr("src", "dst AS via")).isEmpty():
         paths = known.read()
@@ -32,34 +35,48 @@ def all_shortest_paths(graph: Graph) -> DataFrame:
     return known.read()
 
 
-def distances_from(graph: Graph, sources: DataFrame, directed: bool = True) -> DataFrame:
+def distances_from(graph: Graph, sources: DataFrame, directed: bool = True, max_hops: int | None = None) -> DataFrame:
     """``id`` and ``hops`` of every vertex within reach of the ``id`` column of ``sources``, by breadth-first search.
 
-    ``hops`` counts from the nearest source, which is itself at 0. Without ``directed``, edges lead both ways.
+    ``hops`` counts from the nearest source, which is itself at 0. Without ``directed``, edges lead both ways. With
+    ``max_hops``, the search goes no further than that.
     """
-    return _breadth_first(graph, sources.select("id").distinct(), directed, lambda frontier, reached: frontier)
+    edges = graph.edges if directed else both_ways(graph.edges)
+    return _breadth_first(edges, sources.select("id").distinct(), max_hops, lambda frontier, reached: frontier).read()
+
 
+def route_steps(graph: Graph, pairs: DataFrame, directed: bool = True, max_hops: int | None = None) -> DataFrame:
+    """A row per vertex ``id`` on the shortest route of each distinct ``from_id`` and ``to_id`` that a path connects.
 
-def shortest_routes(graph: Graph, pairs: DataFrame, directed: bool = True) -> DataFrame:
-    """``hops`` and the ``route``, with both ends, for each distinct ``from_id`` and ``to_id`` that a path connects.
+    It has its ``step_no`` from 0, the ``previous_id`` and the route's ``hops``. Of equally short routes, the one with
+    the smaller id at the first difference is taken. With ``max_hops``, longer routes are not looked for.
 
-    Of equally short routes, the one with the smaller id at the first difference is taken. Pairs with the same start
-    share one search, which ends once it has reached all their ends.
+    The search runs backwards from each ``to_id`` until it has met all its ``from_id``. A vertex stores only its
+    smallest next hop, and the waypoint where that leads out of its step of the search. Routes are traced afterwards.
     """
-    pairs = materialize(pairs.select("from_id", F.col("to_id").alias("id")).dropna().distinct())
+    ends = materialize(pairs.select("to_id", F.col("from_id").alias("id")).dropna().distinct())
 
     def still_searching(frontier: DataFrame, reached: DataFrame) -> DataFrame:
-        return having_key(frontier, pairs.join(reached, ["from_id", "id"], "left_anti"), ["from_id"])
+        return having_key(frontier, ends.join(reached, _VISIT, "left_anti"), ["to_id"])
+
+    backwards = graph.edges.selectExpr("dst AS src", "src AS dst") if directed else both_ways(graph.edges)
+    starts = ends.selectExpr("to_id", *(f"to_id AS {column}" for column in ("id", *_POINTERS))).distinct()
+    visited = _breadth_first(backwards, starts, max_hops, still_searching)
+    return _between_waypoints(_waypoints(visited, ends), visited)
 
-    starts = pairs.selectExpr("from_id", "from_id AS id", "array(from_id) AS route").distinct()
-    found = _breadth_first(graph, starts, directed, still_searching).join(pairs, ["from_id", "id"], "left_semi")
-    return found.select("from_id", F.col("id").alias("to_id"), "hops", "route")
 
+def shortest_routes(graph: Graph, pairs: DataFrame, directed: bool = True, max_hops: int | None = None) -> DataFrame:
+    """``from_id``, ``to_id``, ``hops`` and the ``route`` with both ends: a row for each route of ``route_steps``."""
+    route = F.sort_array(F.collect_list(F.struct("step_no", "id")))["id"].alias("route")
+    return route_steps(graph, pairs, directed, max_hops).groupBy("from_id", "to_id", "hops").agg(route)
 
-def shortest_path(graph: Graph, src: object, dst: object, directed: bool = True) -> DataFrame:
-    """One row with the ``hops`` from the vertex ``src`` to the vertex ``dst``, or none if there is no path."""
+
+def shortest_path(
+    graph: Graph, src: object, dst: object, directed: bool = True, max_hops: int | None = None
+) -> DataFrame:
+    """One row with the ``hops`` from the vertex ``src`` to the vertex ``dst``, or none if there is no such path."""
     pair = graph.vertices.where(F.col("id") == src).select(F.col("id").alias("from_id"), F.lit(dst).alias("to_id"))
-    return shortest_routes(graph, pair, directed).select("hops")
+    return shortest_routes(graph, pair, directed, max_hops).select("hops")
 
 
 def chains(graph: Graph) -> DataFrame:
@@ -70,51 +87,87 @@ def chains(graph: Graph) -> DataFrame:
 
 
 class _GrowingTable:
-    """A table in the shared work area to which a loop adds a part per pass."""
+    """A table in the shared work area to which a loop adds one of its ``parts`` per pass."""
 
-    def __init__(self, graph: Graph, label: str):
-        self._spark = graph.edges.sparkSession
-        self._folder = session_folder(self._spark, label)
-        self._numbers = count()
+    def __init__(self, spark: SparkSession, label: str):
+        self.parts: list[DataFrame] = []
+        self._spark = spark
+        self._folder = session_folder(spark, label)
 
     def add(self, rows: DataFrame) -> DataFrame:
-        self._schema = rows.schema
-        return publish(rows, f"{self._folder}/part-{next(self._numbers)}")
+        self.parts.append(publish(rows, f"{self._folder}/part-{len(self.parts)}"))
+        return self.parts[-1]
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+        return self._spark.read.schema(self.parts[-1].schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _hops_in_step(number: int) -> int:
+    """A stored step advances two hops at first, and more as the search turns out to be long."""
+    return min(2**number, MOST_HOPS_PER_STEP)
 
 
 def _breadth_first(
-    graph: Graph, starts: DataFrame, directed: bool, going_on: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """The ``hops`` to every ``id`` that a search reaches. Columns besides ``id`` and ``route`` tell searches apart.
+    edges: DataFrame, starts: DataFrame, max_hops: int | None, going_on: Callable[[DataFrame, DataFrame], DataFrame]
+) -> _GrowingTable:
+    """The ``hops`` to every ``id`` that a search reaches. Columns besides ``id`` and the pointers tell searches apart.
 
-    A stored step advances two hops at first, and more as the search turns out to be long. ``going_on`` picks, given
-    all that is reached so far, the part of the frontier that is worth following.
+    ``going_on`` picks, given all that is reached so far, the part of the frontier that is worth following.
     """
-    links = simple_edges(graph.edges if directed else both_ways(graph.edges))
+    links, furthest = simple_edges(edges), math.inf if max_hops is None else max_hops
     stays = links.selectExpr("dst AS src", "dst", "0 AS cost").distinct()
     moves = materialize(links.withColumn("cost", F.lit(1)).unionByName(stays))
-    keys = [column for column in starts.columns if column != "route"]
-    visited = _GrowingTable(graph, "distances")
-    newest, hops, stride = visited.add(starts.withColumn("hops", F.lit(0))), 0, 2
-    while True:
+    keys, id_type = starts.drop(*_POINTERS).columns, edges.schema["dst"].dataType
+    starts = starts.select(*(F.col(column).cast(id_type) for column in starts.columns))
+    visited = _GrowingTable(edges.sparkSession, "distances")
+    newest, hops = visited.add(starts.withColumn("hops", F.lit(0))), 0
+    while hops < furthest:
         reached = visited.read()
         ahead = going_on(newest.where(F.col("hops") == hops), reached)
         if ahead.isEmpty():
-            return reached
-        for step in range(hops, hops + stride):
-            ahead = _hop(ahead, moves, keys, step)
-        newest = visited.add(ahead.join(reached, keys, "left_anti"))
-        hops, stride = hops + stride, min(2 * stride, MOST_HOPS_PER_STEP)
+            break
+        stride = min(_hops_in_step(len(visited.parts)), furthest - hops)
+        ahead = ahead.withColumn("hops", F.lit(0))
+        for done in range(stride):
+            ahead = _hop(ahead, moves, keys, done)
+        newest = visited.add(ahead.join(reached, keys, "left_anti").withColumn("hops", F.col("hops") + hops))
+        hops += stride
+    return visited
 
 
 def _hop(found: DataFrame, moves: DataFrame, keys: list[str], hops: int) -> DataFrame:
-    """Follow the edges of the vertices that are ``hops`` away. Free moves keep the others in the same join."""
+    """Follow the edges of the vertices that are ``hops`` from the frontier. Free moves keep the others in the join."""
     best = {"hops": F.col("hops") + F.col("cost")}
-    if "route" in found.columns:
-        best["route"] = F.expr("if(cost = 0, route, array_append(route, dst))")
+    if "next_id" in found.columns:
+        best["next_id"] = F.expr("if(cost = 0, next_id, src)")
+        best["waypoint"] = F.expr("if(hops = 0, src, waypoint)")
     moved = skew_join(moves, found.withColumnRenamed("id", "src"), "src").where(f"cost = 0 OR hops = {hops}")
     grouped = moved.withColumns({**best, "id": F.col("dst")}).groupBy(keys)
     return grouped.agg(F.min(F.struct(*best)).alias("best")).select(*keys, "best.*")
+
+
+def _waypoints(visited: _GrowingTable, ends: DataFrame) -> DataFrame:
+    """Where each route enters each step of the search, and the hops ``left`` from there. A step is joined once."""
+    found = visited.read().join(ends, _VISIT, "left_semi")
+    found = materialize(found.selectExpr("id AS from_id", "to_id", "id", "hops"))
+    traced = _GrowingTable(ends.sparkSession, "waypoints")
+    for step in reversed(visited.parts):
+        handed_on = [last.selectExpr("from_id", "to_id", "waypoint AS id", "hops") for last in traced.parts[-1:]]
+        traced.add(skew_join(union_all([found, *handed_on]), step.withColumnRenamed("hops", "left"), _VISIT))
+    return traced.read()
+
+
+def _between_waypoints(waypoints: DataFrame, visited: _GrowingTable) -> DataFrame:
+    """Follow the next hops from all waypoints at once, each as far as the one after it."""
+    legs = waypoints.withColumn("leg", F.expr("if(left = 0, array(id), array(id, next_id))"))
+    next_hops = visited.read().selectExpr("to_id", "id AS next_id", "next_id AS beyond")
+    for _ in range(_hops_in_step(len(visited.parts) - 1) - 1):
+        legs = skew_join(legs, next_hops, ["to_id", "next_id"]).selectExpr(
+            "* EXCEPT (leg, next_id, beyond)",
+            "if(next_id = waypoint, leg, array_append(leg, beyond)) AS leg",
+            "if(next_id = waypoint, next_id, beyond) AS next_id",
+        )
+    steps = legs.selectExpr("from_id", "to_id", "hops", "left", "leg", "posexplode(leg) AS (place, id)")
+    return steps.where("place > 0 OR left = hops").selectExpr(
+        "from_id", "to_id", "hops", "hops - left + place AS step_no", "id", "get(leg, place - 1) AS previous_id"
+    )

@@ -43,10 +43,12 @@ def lineage_winner_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances_from(graph, graph.vertices.where("total_wins > 0"), directed=False).toDF("constructor_id", "hops")
 
 
-def lineage_team_path(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+def lineage_team_path(
+    spark: SparkSession, data_dir: str, pairs: DataFrame | None = None, max_hops: int | None = None
+) -> DataFrame:
     """The shortest chain of links between pairs of teams: by default, the two most successful of each dynasty."""
     graph = _lineage(spark, data_dir)
-    return lineage.team_paths(graph, lineage.leading_pairs(graph) if pairs is None else pairs)
+    return lineage.team_paths(graph, lineage.leading_pairs(graph) if pairs is None else pairs, max_hops)
 
 
 def lineage_chains(spark: SparkSession, data_dir: str) -> DataFrame:
