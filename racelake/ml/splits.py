@@ -12,7 +12,7 @@ def is_holdout(seasons: tuple[int, int] = HOLDOUT_SEASONS) -> Column:
     return F.col("season").between(*seasons)
 
 
-def race_fold(folds: int = FOLDS) -> Column:
+def race_fold(folds: int | Column = FOLDS) -> Column:
     """A row's cross-validation fold. Rivals in one race decide each other's labels, so they share a fold."""
     return F.pmod(F.xxhash64("race_id"), F.lit(folds)).cast("int")
 

@@ -9,6 +9,7 @@ from racelake.ml import history
 from racelake.ml.encoding import fit_vocabulary, one_hot
 from racelake.ml.models import PODIUM, Q3
 from racelake.ml.stages import FillAndScale, Indicators
+from racelake.ml.statistics import Statistics
 from racelake.plans import features
 from tests.messy import messy_tables
 from tests.support import frame, records, rows, sample_archive, silver_of, write_archive
@@ -86,7 +87,8 @@ def test_filling_and_scaling_use_the_training_rows_alone(spark):
 def test_even_a_rare_category_has_its_indicator_and_an_unseen_one_has_none(spark):
     schema = "rate double, team bigint, track bigint"
     training = frame(spark, schema, [(0.0, team, None) for team in (5, 5, 5, 10, 10, 9, 9, 7)])
-    indicators = Indicators.learn(training, ["rate"], ["team", "track"])
+    statistics = Statistics.of(training.selectExpr("*", "team AS race_id", "0 AS label"), [], ["team", "track"])
+    indicators = Indicators.learn(statistics, ["rate"], ["team", "track"])
     encoded = indicators.transform(frame(spark, schema, [(0.1, team, 1) for team in (None, 5, 7, 9, 10, 99)]))
     ones = [{}, {1: 1}, {4: 1}, {2: 1}, {3: 1}, {}]
     assert [row.features for row in encoded.sort("team").collect()] == [SparseVector(5, {0: 0.1} | it) for it in ones]
