@@ -21,7 +21,7 @@ def career_graph(results: DataFrame, races: DataFrame, drivers: DataFrame, const
     members = {"driver": drivers, "constructor": constructors}
     vertices = union_all(
         table.select(
-            _vertex(kind).alias("id"), F.lit(kind).alias("type"), F.col(f"{kind}_name").alias("name"), "nationality"
+            vertex_id(kind).alias("id"), F.lit(kind).alias("type"), F.col(f"{kind}_name").alias("name"), "nationality"
         )
         for kind, table in members.items()
     )
@@ -32,7 +32,7 @@ def career_graph(results: DataFrame, races: DataFrame, drivers: DataFrame, const
     )
     for kind, table in members.items():
         seats = skew_join(seats, table, f"{kind}_id", "left_semi")
-    src, dst = _vertex("driver").alias("src"), _vertex("constructor").alias("dst")
+    src, dst = vertex_id("driver").alias("src"), vertex_id("constructor").alias("dst")
     return Graph(vertices, seats.select("driver_id", "constructor_id", "season", src, dst, "points", "wins"))
 
 
@@ -69,12 +69,17 @@ def shared_drivers(careers: Graph) -> DataFrame:
     return skew_join(pairs, ranks, "driver_count")
 
 
-def _vertex(kind: str) -> Column:
-    return F.concat(F.lit(_PREFIXES[kind]), F.col(f"{kind}_id").cast("string"))
+def vertex_id(kind: str, column: str | None = None) -> Column:
+    """The vertex of a ``driver`` or ``constructor``, whose own id is in ``column`` or else in ``<kind>_id``."""
+    return F.concat(F.lit(_PREFIXES[kind]), F.col(column or f"{kind}_id").cast("string"))
+
+
+def own_id(vertex: str) -> Column:
+    """The driver's or constructor's own id behind a vertex."""
+    return F.substring_index(vertex, ":", -1).cast("long")
 
 
 def _by_own_id(df: DataFrame) -> DataFrame:
     """Replace the vertex ``id`` by ``vertex_type`` and the driver's or constructor's own ``vertex_id``."""
     kind = F.when(F.col("id").startswith(_PREFIXES["driver"]), "driver").otherwise("constructor")
-    own_id = F.substring_index("id", ":", -1).cast("long")
-    return df.select(kind.alias("vertex_type"), own_id.alias("vertex_id"), "*").drop("id")
+    return df.select(kind.alias("vertex_type"), own_id("id").alias("vertex_id"), "*").drop("id")

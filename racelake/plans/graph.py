@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.graph import careers, lineage
+from racelake.graph import careers, heritage, lineage
 from racelake.graph.model import Graph
 from racelake.graph.pagerank import pagerank
 from racelake.graph.paths import all_shortest_paths, distances_from
 from racelake.lakehouse.build import silver_tables
 from racelake.sources.archive import read_archived
-from racelake.sources.storage import new_folder
+from racelake.sources.storage import new_folder, session_folder
 
 
 def lineage_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,6 +86,12 @@ def shared_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.shared_drivers(_careers(spark, data_dir))
 
 
+def graph_motif_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mergers, revivals, and the drivers who followed a team's succession or were left behind, by motif search."""
+    graph = heritage.heritage_graph(_lineage(spark, data_dir), _careers(spark, data_dir))
+    return heritage.find_stories(graph.publish(out_dir or session_folder(spark, "heritage")))
+
+
 def _lineage(spark: SparkSession, data_dir: str) -> Graph:
     constructors, results, races = silver_tables(spark, data_dir, "constructors", "results", "races")
     return lineage.lineage_graph(constructors, read_archived(spark, data_dir, "constructor_links"), results, races)

@@ -160,3 +160,20 @@ FROM seats a JOIN seats b USING (driver_id)
 WHERE a.constructor_id < b.constructor_id
 GROUP BY a.constructor_id, b.constructor_id
 """
+
+HERITAGE_STORIES = f"""
+WITH {_LINKS},
+seats AS (SELECT DISTINCT driver_id AS d, constructor_id AS team FROM ({CAREER_EDGES})),
+followers AS (
+    SELECT src, dst, x.d FROM links JOIN seats x ON x.team = src JOIN seats y ON y.team = dst AND y.d = x.d)
+SELECT 'merger' AS pattern_name, x.src AS a_id, y.src AS b_id, dst AS c_id, NULL::bigint AS d_id
+FROM links x JOIN links y USING (dst) WHERE x.src < y.src
+UNION ALL SELECT 'revival', x.src, x.dst, NULL, NULL
+FROM links x JOIN links y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst
+UNION ALL SELECT 'drove_for_both', src, dst, NULL, d FROM followers
+UNION ALL SELECT 'left_behind', src, dst, NULL, d
+FROM links SEMI JOIN (FROM constructor_links WHERE relationship = 'acquisition') USING (src, dst)
+JOIN seats ON team = src ANTI JOIN followers USING (src, dst, d)
+UNION ALL SELECT 'drove_for_three', x.src, x.dst, y.dst, x.d
+FROM followers x JOIN followers y ON x.dst = y.src AND x.d = y.d WHERE x.src <> y.dst
+"""
