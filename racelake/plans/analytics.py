@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.analytics import championships, circuits, laps, pit_strategy, stints, winners
+from racelake.analytics import championships, circuits, effects, laps, pit_strategy, questions, stints, winners
 from racelake.lakehouse.build import open_lakehouse, silver_tables
 from racelake.lakehouse.layer import register_views
 from racelake.lakehouse.silver import with_race
 from racelake.operators.ordered import first_rows
 from racelake.sources.archive import read_archived
+from racelake.sources.storage import new_folder
 
 FASTEST_LAP_OF_EACH_RACE = """
 SELECT * EXCEPT (place)
@@ -140,3 +141,14 @@ def reliability_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def era_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five engine eras by races, participants and the share of cars not classified."""
     return championships.era_summary(*silver_tables(spark, data_dir, "results", "races"))
+
+
+def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points per entry that each team adds to its drivers' own, and each driver to their teams'."""
+    return effects.driver_team_effects(*silver_tables(spark, data_dir, "results", "races", "drivers", "constructors"))
+
+
+def analyst_sql_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ask the management's eleven questions in SQL over views, publish each answer, and list all their values."""
+    register_views(questions.analyst_views(open_lakehouse(spark, data_dir)))
+    return questions.report(questions.publish_answers(spark, out_dir or new_folder(spark, "answers")))

@@ -1,5 +1,6 @@
 """What the jobs in ``analytics`` return, in DuckDB's SQL over an archive."""
 
+from racelake.analytics.questions import QUESTIONS
 from racelake.plans.shared_sql import DATED_RESULTS, DRIVER_NAME, PLACE, TIMED_LAPS, era, lap_ms, parsed_file
 
 RACE_WINNERS = f"""
@@ -224,3 +225,33 @@ SELECT race_id, driver_id, last_stop_lap, count(*) AS lap_count, max(lap) AS las
        CASE WHEN clean_laps > 1 THEN round(regr_slope(ms, lap) FILTER (clean), 6) END AS loss_per_lap_ms
 FROM marked GROUP BY race_id, driver_id, last_stop_lap
 """
+
+ANSWERS = {
+    "circuit_profitability": CIRCUIT_PROFITABILITY,
+    "grid_to_finish": GRID_TO_FINISH,
+    "grid_podium_rate": GRID_PODIUM_RATE,
+    "qualifying_vs_race_pace": QUALIFYING_VS_RACE_PACE,
+    "pit_strategy_by_decade": PIT_STRATEGY_BY_DECADE,
+    "undercut_pioneers": UNDERCUT_PIONEERS,
+    "constructor_dominance": CONSTRUCTOR_DOMINANCE,
+    "home_advantage": HOME_ADVANTAGE,
+    "wet_circuit_performance": WET_CIRCUIT_PERFORMANCE,
+    "fastest_lap_trends": FASTEST_LAP_TRENDS,
+    "reliability_titles": RELIABILITY_TITLES,
+}
+
+
+def _cells(question: str) -> str:
+    key = ", ".join(QUESTIONS[question])
+    value = f"COLUMNS(* EXCLUDE ({key}))"
+    return f"""
+SELECT '{question}' AS question, row_key, column_name,
+       if(cell.is_figure, try_cast(cell.text AS double), NULL) AS figure,
+       if(cell.is_figure, NULL, cell.text) AS exact_value
+FROM (UNPIVOT (SELECT concat_ws('/', {key}) AS row_key,
+                      {{is_figure: typeof({value}) = 'DOUBLE', text: {value}::varchar}}
+               FROM ({ANSWERS[question]}))
+      ON COLUMNS(* EXCLUDE row_key) INTO NAME column_name VALUE cell)"""
+
+
+ANALYST_REPORT = " UNION ALL ".join(map(_cells, ANSWERS))
