@@ -11,12 +11,14 @@ from racelake.sources.archive import read_archived
 from racelake.sources.storage import new_folder
 from racelake.streaming.audit import audit_job, audit_summary
 from racelake.streaming.dashboard import dashboard_job
-from racelake.streaming.feed import DELIVERY, read_lap_uploads
+from racelake.streaming.feed import DELIVERY, read_lap_uploads, read_pit_stops
 from racelake.streaming.job import LiveJob
 from racelake.streaming.lateness import late_laps_job
 from racelake.streaming.latest_laps import latest_laps_job
-from racelake.streaming.leaderboard import leaderboard_job, position_changes_job
-from racelake.streaming.replay import Replay, replay_as_received, replay_in_time_order, replay_upload
+from racelake.streaming.leaderboard import leaderboard_job
+from racelake.streaming.pit_rejoin import pit_rejoin_job
+from racelake.streaming.positions import position_changes_job
+from racelake.streaming.replay import Replay, replay_as_received, replay_in_time_order, replay_pit_stops, replay_upload
 from racelake.streaming.stints import pit_window_job, stints_job
 from racelake.streaming.totals import lap_windows_job, upload_totals_job
 
@@ -36,7 +38,7 @@ def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the live board while it works off a backlog of all slices, one per trigger."""
     (pit_stops,) = silver_tables(spark, data_dir, "pit_stops")
     with replay_as_received(read_archived(spark, data_dir, "lap_times")) as replay:
-        board = dashboard_job(replay.lap_events(), pit_stops, new_folder(spark, "backlog"))
+        board = dashboard_job(replay.deliveries(), pit_stops, new_folder(spark, "backlog"))
         replay.play_as_backlog(board)
     return board.updates().selectExpr(f"{DELIVERY} AS slice_no", f"* EXCEPT ({DELIVERY})")
 
@@ -81,6 +83,17 @@ def stream_pit_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, replay_as_received, partial(pit_window_job, pit_stops=pit_stops))
 
 
+def stream_pit_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each car rejoined after each stop and the places that it lost, from the two feeds side by side."""
+    with (
+        replay_as_received(read_archived(spark, data_dir, "lap_times")) as laps,
+        replay_pit_stops(read_archived(spark, data_dir, "pit_stops")) as stops,
+    ):
+        job = pit_rejoin_job(laps.lap_events(), read_pit_stops(spark, stops.inbox), new_folder(spark, "rejoins"))
+        laps.play(job, beside=[stops])
+    return job.result()
+
+
 def stream_board_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every driver's latest lap."""
     return _replayed(spark, data_dir, replay_as_received, latest_laps_job)

@@ -113,3 +113,11 @@ SELECT slice_no, race_id, count(*) AS event_count, count(DISTINCT driver_id) AS
 FROM lap_times
 GROUP BY ALL
 """
+
+PIT_REJOINS = """
+WITH places AS (SELECT race_id, driver_id, lap::bigint AS lap, min(lap_position) AS place FROM lap_times GROUP BY ALL)
+SELECT s.*, b.place AS place_before, a.place AS place_after, a.place - b.place AS places_lost
+FROM (SELECT race_id, driver_id, lap, min(stop_ms) AS stop_ms FROM pit_stops WHERE lap IS NOT NULL GROUP BY ALL) s
+LEFT JOIN places b ON b.race_id = s.race_id AND b.driver_id = s.driver_id AND b.lap + 1 = s.lap
+LEFT JOIN places a ON a.race_id = s.race_id AND a.driver_id = s.driver_id AND a.lap - 1 = s.lap
+"""

@@ -100,9 +100,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def touch(spark: SparkSession, location: str, epoch_millis: int) -> None:
-    """Set a file's modification time. A missing file is created empty."""
+    """Set a file's modification time."""
     files, path = _locate(spark, location)
-    files.createNewFile(path)
     files.setTimes(path, epoch_millis, -1)
 
 

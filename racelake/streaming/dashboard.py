@@ -13,6 +13,7 @@ from racelake.operators.joins import skew_join
 from racelake.operators.ordered import Ordering, rank, with_running
 from racelake.sources.schemas import ENTRY
 from racelake.streaming.change_log import BATCH, ChangeLog, Scope
+from racelake.streaming.feed import Deliveries
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
 from racelake.streaming.leaderboard import CROSSING, RACE_LAP, crossing_block, crossings_of, gap_to_leader
@@ -46,13 +47,16 @@ def race_board(crossings: DataFrame, leaders: DataFrame, stops: DataFrame) -> Da
 
 
 def dashboard_job(
-    events: DataFrame, pit_stops: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS
+    feed: DataFrame | Deliveries, pit_stops: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS
 ) -> Dashboard:
     """Keep ``race_board`` current from the laps that come in time, emitting the changed rows on each trigger.
 
+    The ``feed`` is a stream of lap events, or ``Deliveries`` to have a trigger for each of those.
     The job remembers one row per car and the leader's time per lap, never the laps themselves. Run
     ``audit_job`` on the same events to keep those, late ones included.
     """
+    by_delivery = isinstance(feed, Deliveries)
+    events = feed.leads() if by_delivery else crossings_of(feed)
     crossings = crossings_of(events)
     stops = stop_laps(pit_stops)
     gate = LatenessGate(f"{folder}/clock", allowance)
@@ -60,7 +64,7 @@ def dashboard_job(
     board = ChangeLog(folder, race_board(crossings, leaders.current(before=0), stops), ENTRY)
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, batch = batch.sparkSession, crossings_of(feed.whole(batch)) if by_delivery else batch
         accepted, these_races = together(spark, lambda: gate.admit(batch, batch_id), lambda: Scope.of_races(batch))
 
         def recompute(cars: DataFrame) -> DataFrame:
@@ -81,5 +85,5 @@ def dashboard_job(
         emitted = board.changes.read().withColumn("unchanged", unchanged).where("NOT unchanged")
         return skew_join(emitted, gate.deliveries(events.sparkSession), BATCH).drop(BATCH, "lap_timestamp", "unchanged")
 
-    writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
+    writer = checkpointed(events, folder).foreachBatch(on_trigger)
     return Dashboard(writer, lambda: board.current().drop("lap_timestamp"), updates)

@@ -1,9 +1,12 @@
 """The timing feed: an inbox folder in which each delivery appears as a subfolder ``delivery=<n>``, n rising.
 
 A sender writes a delivery elsewhere, in as many files as it likes, and then renames it into the inbox. Files are
-taken oldest first, so it finishes one delivery before it starts the next.
+taken oldest first, so it finishes one delivery before it starts the next. If it names exactly one non-empty file of
+every delivery ``lead.parquet``, a job can also take the feed by whole deliveries.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.sources.csv_files import parse_column
@@ -11,13 +14,45 @@ from racelake.sources.schemas import LAP_EVENT_SCHEMA, SOURCE_SCHEMAS
 
 DELIVERY = "delivery"
 FILES_PER_TRIGGER = 1_000
+LEAD_FILE = "lead.parquet"
+
+_DELIVERED_LAPS = f"{LAP_EVENT_SCHEMA}, {DELIVERY} int"
 
 
 def read_lap_events(spark: SparkSession, inbox: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Parquet lap events with the number of their ``delivery``. A backlog is worked off in triggers of bounded size."""
     # From a cached listing, a trigger may get fewer files than are waiting.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxCachedFiles=0)
-    return reader.schema(f"{LAP_EVENT_SCHEMA}, {DELIVERY} int").parquet(inbox)
+    return reader.schema(_DELIVERED_LAPS).parquet(inbox)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """The lap events of an inbox, by exactly one delivery per trigger, however many wait and however large each is.
+
+    Spark can bound a trigger only by files or bytes. So the stream and its checkpoint follow the lead files, one at a
+    time, and each brings the rest of its delivery along. A delivery without a lead file is never read.
+    """
+
+    spark: SparkSession
+    inbox: str
+
+    def leads(self) -> DataFrame:
+        """The stream of the lead files."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=1, pathGlobFilter=LEAD_FILE)
+        return reader.schema(_DELIVERED_LAPS).parquet(self.inbox)
+
+    def whole(self, lead: DataFrame) -> DataFrame:
+        """All lap events of the delivery that a trigger of ``leads`` stands for."""
+        folders = [f"{self.inbox}/{DELIVERY}={number}" for (number,) in lead.select(DELIVERY).take(1)]
+        reader = lead.sparkSession.read.schema(_DELIVERED_LAPS).option("basePath", self.inbox)
+        return reader.parquet(*folders) if folders else lead
+
+
+def read_pit_stops(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files of pit stops anywhere in an inbox of their own."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, recursiveFileLookup=True)
+    return reader.schema(SOURCE_SCHEMAS["pit_stops"]).parquet(inbox)
 
 
 def read_lap_uploads(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:

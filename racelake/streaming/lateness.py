@@ -17,6 +17,27 @@ from racelake.streaming.job import LiveJob, checkpointed
 
 ALLOWED_LATENESS = timedelta(seconds=10)
 
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def moved(timestamp: str, by: timedelta) -> Column:
+    """A later or earlier moment. Adding an interval would follow the session's time zone across daylight saving."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + by // _MICROSECOND)
+
+
+def interval(length: timedelta) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{length // _MICROSECOND} microseconds"
+
+
+def with_event_time(events: DataFrame, ahead: timedelta, allowance: timedelta) -> DataFrame:
+    """Add a watermarked ``event_time`` that runs ``ahead`` of ``lap_timestamp``, for Spark's stateful operators.
+
+    Spark's watermark starts at 1970, and would otherwise drop all earlier seasons unseen.
+    """
+    timed = events.withColumn("event_time", moved("lap_timestamp", ahead))
+    return timed.withWatermark("event_time", interval(allowance))
+
 
 class LatenessGate:
     """Tracks the newest ``lap_timestamp`` of a feed, over all races, in a folder that survives restarts.

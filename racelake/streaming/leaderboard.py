@@ -1,13 +1,12 @@
-"""The running order on every lap, and who gains or loses places.
+"""The running order on every lap.
 
-Each result is a plain function of lap events, and keeps the columns that it was computed from. Its job
-applies the same function to a trigger's events and the stored rows that they bear on.
+The order is a plain function of lap events, and keeps the columns that it was computed from. Its job applies the same
+function to a trigger's events and the stored rows that they bear on.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.concurrency import together
@@ -15,7 +14,7 @@ from racelake.functions.nulls import present
 from racelake.operators.joins import having_key
 from racelake.operators.ordered import Ordering, least_so_far, rank, with_running
 from racelake.sources.schemas import ENTRY
-from racelake.streaming.change_log import ChangeLog, Scope, Transform
+from racelake.streaming.change_log import ChangeLog, Scope
 from racelake.streaming.feed import DELIVERY
 from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
@@ -26,9 +25,9 @@ CROSSING = ("race_id", "lap", "driver_id", "lap_timestamp")
 _CROSSING_BLOCK_MS = 50
 
 
-def crossings_of(events: DataFrame, *columns: str) -> DataFrame:
+def crossings_of(events: DataFrame) -> DataFrame:
     """The few columns that a trigger reads again and again, of the events that say whose lap they are."""
-    return events.where(present(*ENTRY, "lap")).select(*CROSSING, *columns, DELIVERY)
+    return events.where(present(*ENTRY, "lap")).select(*CROSSING, DELIVERY)
 
 
 def crossing_block() -> Column:
@@ -50,36 +49,11 @@ def leaderboard(events: DataFrame) -> DataFrame:
     return order.select(*CROSSING, F.col("race_position").cast("int"), gap_to_leader())
 
 
-def position_changes(events: DataFrame) -> DataFrame:
-    """Each car's first reported position on each lap, and the ``places_gained`` since the lap before."""
-    reports = (
-        events.where(present("lap_timestamp", "lap_position"))
-        .groupBy(*ENTRY, "lap")
-        .agg(F.min(F.struct("lap_timestamp", "lap_position")).alias("first"))
-        .select(*ENTRY, "lap", "first.*")
-    )
-    # The window holds one row per lap of one car.
-    laps = Window.partitionBy(*ENTRY).orderBy("lap")
-    previous = F.when(F.lag("lap").over(laps) + 1 == F.col("lap"), F.lag("lap_position").over(laps))
-    return reports.withColumns({"previous_position": previous, "places_gained": previous - F.col("lap_position")})
-
-
 def leaderboard_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
-    """Keep ``leaderboard`` current. A trigger emits new crossings, and earlier ones that they move."""
-    return _revising_job(crossings_of(events), leaderboard, RACE_LAP, folder, allowance)
-
-
-def position_changes_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
-    """Keep ``position_changes`` current, also where a lap is reported after the one that follows it."""
-    return _revising_job(crossings_of(events, "lap_position"), position_changes, ENTRY, folder, allowance)
-
-
-def _revising_job(
-    events: DataFrame, compute: Transform, group: Sequence[str], folder: str, allowance: timedelta
-) -> LiveJob:
-    """Maintain a result with one row per car and lap, in which an event affects only the rows of its ``group``."""
+    """Keep ``leaderboard`` current. A trigger emits new crossings, and earlier ones of the same lap that they move."""
+    crossings = crossings_of(events)
     gate = LatenessGate(f"{folder}/clock", allowance)
-    log = ChangeLog(folder, compute(events), [*ENTRY, "lap"])
+    log = ChangeLog(folder, leaderboard(crossings), [*ENTRY, "lap"])
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
         accepted, these_races = together(
@@ -87,8 +61,9 @@ def _revising_job(
         )
         log.revise(
             batch_id,
-            scope=Scope(these_races.ranges, lambda stored: having_key(these_races.pick(stored), accepted, group)),
-            recompute=lambda stored: compute(accepted.unionByName(stored.select(accepted.columns))),
+            scope=Scope(these_races.ranges, lambda stored: having_key(these_races.pick(stored), accepted, RACE_LAP)),
+            recompute=lambda stored: leaderboard(accepted.unionByName(stored.select(accepted.columns))),
         )
 
-    return LiveJob(checkpointed(events, folder).foreachBatch(on_trigger), lambda: log.current().drop("lap_timestamp"))
+    writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
+    return LiveJob(writer, lambda: log.current().drop("lap_timestamp"))

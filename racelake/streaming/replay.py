@@ -3,7 +3,7 @@
 import math
 import time
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.ml.feature import Bucketizer
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
 from racelake.sources.storage import list_names, make_folder, move, partition_numbers, scratch_folder, touch
-from racelake.streaming.feed import DELIVERY, read_lap_events
+from racelake.streaming.feed import DELIVERY, LEAD_FILE, Deliveries, read_lap_events
 from racelake.streaming.job import LiveJob, running, stream_settings
 
 FEWEST_DELIVERIES = 3
@@ -35,26 +35,30 @@ class Replay:
         """The stream of the inbox, with triggers just large enough for the largest delivery."""
         return read_lap_events(self._spark, self.inbox, self._most_files)
 
-    def play(self, *jobs: LiveJob, through: float = math.inf) -> None:
-        """Start the jobs, hand them one delivery per trigger, and stop them after delivery ``through`` or the last."""
+    def deliveries(self) -> Deliveries:
+        """The inbox by whole deliveries, for ``play_as_backlog``."""
+        return Deliveries(self._spark, self.inbox)
+
+    def play(self, *jobs: LiveJob, through: float = math.inf, beside: Sequence["Replay"] = ()) -> None:
+        """Start the jobs, hand them one delivery per trigger, and stop them after delivery ``through`` or the last.
+
+        The replays of other feeds ``beside`` this one keep the same pace.
+        """
         with running(self._spark, jobs, stream_settings(self._spark, self.inbox)) as queries:
-            while self._waiting and self._waiting[0] <= through:
-                self._deliver(self._waiting.popleft())
+            while due := [replay for replay in (self, *beside) if replay._waiting and replay._waiting[0] <= through]:
+                for replay in due:
+                    replay._deliver(replay._waiting.popleft())
                 for query in queries:
                     query.processAllAvailable()
 
     def play_as_backlog(self, *jobs: LiveJob) -> None:
-        """Let all deliveries wait in the inbox, as after an outage, and only then start jobs that read ``lap_events``.
-
-        Spark bounds a trigger by a number of files, oldest first. So each delivery is dated in its order and filled up
-        with empty files to that number, which makes it exactly one trigger.
-        """
+        """Let all deliveries wait in the inbox, as after an outage, and only then start jobs on ``deliveries``."""
         now = int(time.time())
         while self._waiting:
             number = self._waiting.popleft()
-            folder, files = self._deliver(number), self._files[number]
-            for name in [*files, *(f"empty-{place}" for place in range(len(files), self._most_files))]:
-                touch(self._spark, f"{folder}/{name}", 1000 * (now - len(self._waiting)))
+            folder = self._deliver(number)
+            move(self._spark, f"{folder}/{self._files[number][0]}", f"{folder}/{LEAD_FILE}")
+            touch(self._spark, f"{folder}/{LEAD_FILE}", 1000 * (now - len(self._waiting)))
         with running(self._spark, jobs, stream_settings(self._spark, self.inbox)) as queries:
             for query in queries:
                 query.processAllAvailable()
@@ -88,6 +92,12 @@ def replay_upload(lines: DataFrame, file_name: str) -> AbstractContextManager[Re
     return _staged(ordered, F.spark_partition_id(), "text")
 
 
+def replay_pit_stops(stops: DataFrame, rows_per_file: int = ROWS_PER_DELIVERY) -> AbstractContextManager[Replay]:
+    """Replay pit stops as several files of bounded size. They carry no date, so they come in no particular order."""
+    files = max(FEWEST_DELIVERIES, math.ceil(stops.count() / rows_per_file))
+    return _staged(stops.repartition(files), F.spark_partition_id(), "parquet")
+
+
 @contextmanager
 def _staged(rows: DataFrame, delivery: Column, file_format: str) -> Iterator[Replay]:
     # Every task writes its own part of each delivery, so a large delivery needs no shuffle and no single task.

@@ -2,19 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.nulls import present
 from racelake.lakehouse.silver import time_laps
 from racelake.sources.schemas import ENTRY
 from racelake.streaming.job import LiveJob, updating_job
-from racelake.streaming.lateness import ALLOWED_LATENESS
+from racelake.streaming.lateness import ALLOWED_LATENESS, interval, moved, with_event_time
 
 ABOUT_ONE_LAP = timedelta(seconds=90)
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def upload_totals_job(uploads: DataFrame, folder: str) -> LiveJob:
     """Per race and driver in raw lap uploads: rows, timed rows, the highest lap and the best time."""
@@ -47,22 +45,19 @@ def lap_windows(
     """Each car's laps, best lap and latest reported position in tumbling event-time windows.
 
     A window's state is freed, and rows for it are dropped, once the watermark has passed its end.
-    Spark's watermark starts at 1970 and would drop all earlier seasons unseen, so event time runs a whole
-    number of windows ahead inside the query.
+    Inside the query, event time runs a whole number of windows ahead.
     """
     ahead = ((date(1970, 1, 1) - date.min) // length + 1) * length
     position_report = F.when(present("lap_position"), F.struct("lap_timestamp", "lap_position"))
     return (
-        events.where(present("lap_timestamp"))
-        .withColumn("event_time", _moved("lap_timestamp", ahead))
-        .withWatermark("event_time", _interval(allowance))
-        .groupBy(F.window("event_time", _interval(length)), *ENTRY)
+        with_event_time(events.where(present("lap_timestamp")), ahead, allowance)
+        .groupBy(F.window("event_time", interval(length)), *ENTRY)
         .agg(
             F.count("*").alias("lap_rows"),
             F.min("lap_ms").alias("best_lap_ms"),
             F.max(position_report)["lap_position"].alias("latest_position"),
         )
-        .select(*(_moved(f"window.{edge}", -ahead).alias(f"window_{edge}") for edge in ("start", "end")), "*")
+        .select(*(moved(f"window.{edge}", -ahead).alias(f"window_{edge}") for edge in ("start", "end")), "*")
         .drop("window")
     )
 
@@ -70,12 +65,3 @@ def lap_windows(
 def lap_windows_job(events: DataFrame, folder: str, length: timedelta = ABOUT_ONE_LAP) -> LiveJob:
     """Keep ``lap_windows`` up to date. Windows are emitted as they fill, so the last ones are not held back."""
     return updating_job(lap_windows(events, length), ["window_start", *ENTRY], folder)
-
-
-def _moved(timestamp: str, by: timedelta) -> Column:
-    # Adding an interval would follow the session's time zone across daylight saving changes.
-    return F.timestamp_micros(F.unix_micros(timestamp) + by // _MICROSECOND)
-
-
-def _interval(length: timedelta) -> str:
-    return f"{length // _MICROSECOND} microseconds"
