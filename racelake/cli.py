@@ -1,4 +1,4 @@
-"""The command line: build a lakehouse, run a ready-made job, ask in SQL, or follow a timing feed."""
+"""The command line: build or refresh a lakehouse, run a ready-made job, ask in SQL, or follow a timing feed."""
 
 import argparse
 import inspect
@@ -7,14 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.analytics.laps import lap_views
+from racelake.analytics.questions import analyst_views
+from racelake.lakehouse.bronze import read_raw
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse, silver_tables
 from racelake.lakehouse.layer import register_views
+from racelake.lakehouse.refresh import gold_totals, refresh_lakehouse
 from racelake.ml.forecast import RestOfSeason
 from racelake.plans import analytics, features, graph, lakehouse, models, streaming
 from racelake.session import get_session
 from racelake.streaming.audit import audit_job
 from racelake.streaming.dashboard import dashboard_job
-from racelake.streaming.feed import FILES_PER_TRIGGER, read_lap_events
+from racelake.streaming.feed import FILES_PER_TRIGGER, Deliveries, read_lap_events
 from racelake.streaming.job import running, stream_settings
 
 
@@ -46,6 +49,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_lakehouse(spark, args.raw, args.lakehouse)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    refresh_lakehouse(spark, args.lakehouse, read_raw(spark, args.delivery, complete=False), args.name)
+    return gold_totals(open_lakehouse(spark, args.lakehouse).gold)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = ready_made_jobs()[args.job]
     options = {
@@ -63,13 +71,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = open_lakehouse(spark, args.data)
     register_views({**tables.gold, **lap_views(tables.silver["lap_times"])}, camel_case=args.camel_case)
+    register_views(analyst_views(tables))
     return spark.sql(args.query)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     events = read_lap_events(spark, args.inbox, args.files_per_trigger)
     (pit_stops,) = silver_tables(spark, args.data, "pit_stops")
-    board = dashboard_job(events, pit_stops, f"{args.out}/board")
+    board = dashboard_job(Deliveries(spark, args.inbox) if args.by_delivery else events, pit_stops, f"{args.out}/board")
     jobs = [board, audit_job(events, f"{args.out}/audit")]
     for job in jobs:
         job.writer.trigger(**({"availableNow": True} if args.catch_up else {"processingTime": args.every}))
@@ -101,13 +110,18 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("raw", help="the folder with the 14 CSV files")
     build.add_argument("lakehouse", help="the folder whose layers are replaced")
 
+    refresh = command("refresh", _refresh, "add new and late rows to a lakehouse", reads_data=False)
+    refresh.add_argument("delivery", help="a folder with any of the 14 CSV files")
+    refresh.add_argument("lakehouse", help="the folder of a built lakehouse")
+    refresh.add_argument("--name", required=True, help="what to call the delivery; a name is applied only once")
+
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
     run.add_argument("--out", help="where a job publishes its tables or models")
     run.add_argument("--upcoming", nargs=2, type=int, metavar=("SEASON", "ROUND"), help="the first round to forecast")
     run.add_argument("--max-hops", type=int, help="the longest path between two teams to look for")
 
-    sql = command("sql", _sql, "run SQL on the gold tables and the lap views")
+    sql = command("sql", _sql, "run SQL on the gold tables, the lap views and the analyst's views")
     sql.add_argument("query")
     sql.add_argument("--camel-case", action="store_true", help="use column names like raceId and positionOrder")
 
@@ -116,5 +130,6 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("out", help="the folder for tables and checkpoints; give it again to resume")
     live.add_argument("--every", default="2 seconds", help="how often to look for deliveries")
     live.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER, help="the most files to take at once")
+    live.add_argument("--by-delivery", action="store_true", help="one trigger per delivery; each needs a lead.parquet")
     live.add_argument("--catch-up", action="store_true", help="stop once the waiting deliveries are done")
     return parser

@@ -27,25 +27,27 @@ def race_group(groups: int) -> Column:
     return F.pmod("race_id", F.lit(groups))
 
 
-def ingest(spark: SparkSession, raw_dir: str, bronze_dir: str, race_groups: int = DEFAULT_RACE_GROUPS) -> Layer:
-    """Load the 14 CSV files of ``raw_dir``, replacing the tables in ``bronze_dir``.
-
-    Races and seasons are partitioned by season, and the other tables with a race by ``race_group``.
-    """
-    files = open_raw_folder(spark, raw_dir)
+def read_raw(spark: SparkSession, raw_dir: str, *, complete: bool = True) -> Layer:
+    """The audited rows of a raw folder's CSV files: all 14, or unless it must be ``complete``, those that it has."""
+    files = open_raw_folder(spark, raw_dir, complete=complete)
     ingested_at = datetime.now(UTC)
+    return LazyLayer(files, lambda table: with_audit(files[table].read(spark), files[table].name, ingested_at))
+
 
-    def load(table: str) -> DataFrame:
-        rows = with_audit(files[table].read(spark), files[table].name, ingested_at)
-        path = f"{bronze_dir}/{table}"
-        if "season" in rows.columns:
-            return publish(rows, path, ["season"])
-        if "race_id" in rows.columns:
-            grouped = rows.withColumn(RACE_GROUP, race_group(race_groups))
-            return publish(grouped, path, [RACE_GROUP], rebalance=False).drop(RACE_GROUP)
-        return publish(rows, path)
-
-    return in_parallel(spark, load, SOURCE_SCHEMAS)
+def publish_bronze_table(rows: DataFrame, path: str, race_groups: int = DEFAULT_RACE_GROUPS) -> DataFrame:
+    """Replace a table. Races and seasons are partitioned by season, and other tables with a race by ``race_group``."""
+    if "season" in rows.columns:
+        return publish(rows, path, ["season"])
+    if "race_id" in rows.columns:
+        grouped = rows.withColumn(RACE_GROUP, race_group(race_groups))
+        return publish(grouped, path, [RACE_GROUP], rebalance=False).drop(RACE_GROUP)
+    return publish(rows, path)
+
+
+def ingest(spark: SparkSession, raw_dir: str, bronze_dir: str, race_groups: int = DEFAULT_RACE_GROUPS) -> Layer:
+    """Load the 14 CSV files of ``raw_dir``, replacing the tables in ``bronze_dir``."""
+    raw = read_raw(spark, raw_dir)
+    return in_parallel(spark, lambda table: publish_bronze_table(raw[table], f"{bronze_dir}/{table}", race_groups), raw)
 
 
 def from_archive(spark: SparkSession, archive_dir: str, *, disjoint: bool = False) -> Layer:

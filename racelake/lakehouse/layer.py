@@ -24,6 +24,9 @@ class LazyLayer(Mapping[str, DataFrame]):
             raise KeyError(name)
         return self._plan(name)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)
 

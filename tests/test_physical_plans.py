@@ -14,7 +14,7 @@ from tests.support import physical_plan
 from tests.test_plans_against_sql import REPORTS
 
 LAZY_JOBS = [
-    *REPORTS,
+    *(job for job in REPORTS if job is not analytics.analyst_sql_report),
     lakehouse.csv_file_check,
     lakehouse.integrity_report,
     lakehouse.missing_value_report,

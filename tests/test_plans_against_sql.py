@@ -60,6 +60,7 @@ REPORTS = {
     analytics.constructor_dominance: analytics_sql.CONSTRUCTOR_DOMINANCE,
     analytics.reliability_titles: analytics_sql.RELIABILITY_TITLES,
     analytics.era_summary: analytics_sql.ERA_SUMMARY,
+    analytics.analyst_sql_report: analytics_sql.ANALYST_REPORT,
 }
 FEATURES = {
     features.rolling_q3_rate: features_sql.ROLLING_Q3_RATE,
@@ -89,6 +90,7 @@ GRAPHS = {
     graph.career_pagerank: graph_sql.CAREER_PAGERANK,
     graph.career_triangles: graph_sql.CAREER_TRIANGLES,
     graph.shared_drivers: graph_sql.SHARED_DRIVERS,
+    graph.graph_motif_search: graph_sql.HERITAGE_STORIES,
 }
 STREAMS = {
     streaming.live_race_dashboard: streaming_sql.RACE_BOARD,
@@ -99,6 +101,7 @@ STREAMS = {
     streaming.stream_position_changes: streaming_sql.POSITION_CHANGES,
     streaming.stream_stints: streaming_sql.STINTS,
     streaming.stream_pit_window: streaming_sql.PIT_WINDOW_ALERTS,
+    streaming.stream_pit_rejoin: streaming_sql.PIT_REJOINS,
     streaming.stream_board_upsert: streaming_sql.LATEST_LAPS,
     streaming.stream_audit_log: streaming_sql.AUDIT_SUMMARY,
     streaming.stream_backlog_catchup: streaming_sql.BOARD_UPDATES,

@@ -3,24 +3,28 @@
 import os
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from racelake.cli import main
 from racelake.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, overriding
 from racelake.sources.archive import read_archived
-from racelake.sources.schemas import LAP_EVENT_SCHEMA
+from racelake.sources.schemas import LAP_EVENT_SCHEMA, SOURCE_SCHEMAS
 from racelake.streaming import change_log, latest_laps
 from racelake.streaming.audit import audit_job
 from racelake.streaming.change_log import RANGE_BITS, BatchTable, ChangeLog, Scope
 from racelake.streaming.dashboard import dashboard_job
-from racelake.streaming.feed import read_lap_events, read_lap_uploads
+from racelake.streaming.feed import LEAD_FILE, read_lap_events, read_lap_uploads, read_pit_stops
 from racelake.streaming.job import LiveJob, checkpointed, running, stream_settings
 from racelake.streaming.lateness import late_laps_job
 from racelake.streaming.latest_laps import EntryTable
-from racelake.streaming.leaderboard import leaderboard_job, position_changes_job
+from racelake.streaming.leaderboard import leaderboard_job
+from racelake.streaming.pit_rejoin import pit_rejoin_job
+from racelake.streaming.positions import position_changes_job
 from racelake.streaming.replay import replay_as_received, replay_in_time_order
 from racelake.streaming.stints import pit_window_job
 from racelake.streaming.totals import lap_windows_job, race_totals_job, upload_totals_job
@@ -42,12 +46,14 @@ class Feed:
         self.spark, self.inbox, self.out = spark, folder / "inbox", f"{folder}/job"
         self.inbox.mkdir()
 
-    def deliver(self, *laps):
+    def deliver(self, *laps, files=1):
         number = len(list(self.inbox.iterdir())) + 1
         delivery = self.inbox / f"delivery={number}"
         delivery.mkdir()
-        pq.write_table(arrow_table(LAP_EVENT_SCHEMA, laps), delivery / "laps.parquet")
-        os.utime(delivery / "laps.parquet", (0, START.timestamp() + number))
+        for place in range(files):
+            file = delivery / (f"laps-{place}.parquet" if place else LEAD_FILE)
+            pq.write_table(arrow_table(LAP_EVENT_SCHEMA, laps[place::files]), file)
+            os.utime(file, (0, START.timestamp() + number))
 
     def run(self, job_of, settings=None):
         """Start the job afresh, let it catch up, stop it and return its result."""
@@ -66,14 +72,24 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-@pytest.mark.parametrize("pace", ["play", "play_as_backlog"])
-def test_a_replay_hands_over_one_whole_slice_per_trigger(spark, messy, tmp_path, pace):
-    laps = read_archived(spark, messy, "lap_times")
-    triggers = []
+def test_a_replay_hands_over_one_whole_slice_per_trigger(spark, messy, tmp_path):
+    laps, triggers = read_archived(spark, messy, "lap_times"), []
     with replay_as_received(laps.repartition(5, "race_id")) as replay:
         writer = checkpointed(replay.lap_events(), str(tmp_path))
         writer.foreachBatch(lambda batch, _: triggers.append(rows(batch.groupBy("slice_no").count())))
-        getattr(replay, pace)(LiveJob(writer, lambda: laps))
+        replay.play(LiveJob(writer, lambda: laps))
+    assert triggers == [[one_slice] for one_slice in rows(laps.groupBy("slice_no").count())]
+
+
+def test_a_backlog_is_taken_by_one_whole_slice_per_trigger_without_filler_files(spark, messy, tmp_path):
+    laps, triggers = read_archived(spark, messy, "lap_times"), []
+    with replay_as_received(laps.repartition(5, F.expr("pmod(race_id, abs(slice_no) + 1)"))) as replay:
+        deliveries = replay.deliveries()
+        writer = checkpointed(deliveries.leads(), str(tmp_path))
+        writer.foreachBatch(lambda lead, _: triggers.append(rows(deliveries.whole(lead).groupBy("slice_no").count())))
+        replay.play_as_backlog(LiveJob(writer, lambda: laps))
+        files = [list(folder.glob("[!.]*")) for folder in Path(replay.inbox.removeprefix("file:")).iterdir()]
+        assert len(set(map(len, files))) > 1 and all(file.stat().st_size for some in files for file in some)
     assert triggers == [[one_slice] for one_slice in rows(laps.groupBy("slice_no").count())]
 
 
@@ -146,7 +162,41 @@ def test_a_lap_reported_after_the_next_one_completes_it(feed):
     feed.run(position_changes_job)
     feed.deliver(lap(1, 1, 175, position=5))
     assert rows(feed.run(position_changes_job), "lap", "places_gained") == [(1, None), (2, 2), (4, None)]
-    assert feed.emitted(1, "lap") == [(1,), (2,)]
+    # Trigger 1 had no data, and only moved the watermark.
+    assert feed.emitted(2, "lap", "places_gained") == [(1, None), (2, 2)]
+
+
+def test_a_finished_race_frees_its_state_and_a_car_that_returns_loses_nothing(feed):
+    day = 86_400
+    feed.deliver(*(lap(driver, number, 90 * number, position=driver) for driver in (1, 2) for number in (1, 3)))
+    feed.run(position_changes_job)
+    assert feed.progress.stateOperators[0].numRowsTotal == 2
+    feed.deliver(lap(9, 1, day, position=9) | {"race_id": 2})
+    feed.run(position_changes_job)
+    assert feed.progress.stateOperators[0].numRowsTotal == 1
+    in_time, too_late, resent = lap(1, 2, day - 10, position=5), lap(2, 2, day - 11, position=7), lap(1, 3, day, 8)
+    feed.deliver(in_time, too_late, resent)
+    assert rows(feed.run(position_changes_job).where("race_id = 1").drop("race_id", "previous_position")) == [
+        *[(1, 1, 1, None), (1, 2, 5, -4), (1, 3, 1, 4)],
+        *[(2, 1, 2, None), (2, 3, 2, None)],
+    ]
+
+
+def test_a_stop_is_matched_whether_it_comes_before_between_or_after_its_laps(spark, feed, tmp_path):
+    (pit_lane := tmp_path / "stops").mkdir()
+
+    def rejoins(*stops):
+        sent = [{"race_id": 1, "driver_id": driver, "lap": number, "stop_ms": ms} for driver, number, ms in stops]
+        pq.write_table(arrow_table(SOURCE_SCHEMAS["pit_stops"], sent), pit_lane / f"{stops[0][0]}.parquet")
+        return feed.run(lambda laps, folder: pit_rejoin_job(laps, read_pit_stops(spark, str(pit_lane)), folder))
+
+    feed.deliver(lap(2, 4, None, position=2), lap(3, 4, None, position=3), lap(3, 6, None, position=1))
+    rejoins((1, 5, 21_000), (2, 5, None), (4, 5, 9), (4, None, 1))
+    feed.deliver(*(lap(driver, number, None, place) for driver, number, place in ((1, 4, 1), (1, 6, 9), (2, 6, 4))))
+    result = rejoins((3, 5, 23_000), (3, 5, 22_000))
+    assert feed.emitted(0, "driver_id", "places_lost") == [(1, None), (2, None), (4, None)]
+    assert feed.emitted(1, "driver_id", "places_lost") == [(1, 8), (2, 2), (3, -2)]
+    assert rows(result, "driver_id", "stop_ms") == [(1, 21_000), (2, None), (3, 22_000), (4, 9)]
 
 
 def test_a_stint_alerts_again_only_when_its_laps_change(spark, feed):
@@ -215,11 +265,22 @@ def test_the_live_command_takes_a_backlog_in_bounded_triggers(spark, feed, tmp_p
     assert rows(spark.read.parquet(f"{feed.out}/board/changes"), "batch_id", "driver_id") == [(0, 1), (0, 2), (1, 1)]
 
 
+def test_the_live_command_takes_one_delivery_per_trigger_across_a_restart(spark, feed, tmp_path):
+    command = ["live", str(feed.inbox), feed.out, "--data", write_archive(tmp_path / "data"), "--catch-up"]
+    feed.deliver(lap(1, 1, 90), lap(2, 1, 91), lap(3, 1, 92), files=3)
+    feed.deliver(lap(4, 1, 93))
+    main([*command, "--by-delivery"])
+    feed.deliver(lap(5, 1, 94), lap(6, 1, 95), files=2)
+    main([*command, "--by-delivery"])
+    emitted = rows(spark.read.parquet(f"{feed.out}/board/changes"), "batch_id", "driver_id")
+    assert emitted == [(0, 1), (0, 2), (0, 3), (1, 4), (2, 5), (2, 6)]
+
+
 def test_an_earlier_crossing_updates_only_the_cars_whose_row_it_changes(spark, tmp_path):
     first, second = [lap(1, 1, 90), lap(2, 1, 91)], [lap(1, 1, 89)]
     laps = [event | {"slice_no": number} for number, events in ((4, first), (7, second)) for event in events]
     with replay_as_received(frame(spark, LAP_EVENT_SCHEMA, laps)) as replay:
-        board = dashboard_job(replay.lap_events(), silver_of(spark)["pit_stops"], str(tmp_path))
+        board = dashboard_job(replay.deliveries(), silver_of(spark)["pit_stops"], str(tmp_path))
         replay.play_as_backlog(board)
     assert rows(board.updates(), "delivery", "driver_id", "gap_to_leader_ms") == [(4, 1, 0), (4, 2, 1000), (7, 2, 2000)]
 
