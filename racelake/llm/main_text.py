@@ -1,13 +1,16 @@
 """The main text of web pages, by scoring their element trees.
 
-Page furniture is set aside first. Each remaining paragraph then passes points for its length and commas to its
-ancestors, fewer with each level, and an element's points are discounted by the share of its text that is links. The
-best container is kept, with those of its siblings that score well or read like prose.
+Each paragraph passes points for its length and commas to its ancestors, fewer with each level, and an element's points
+are discounted by the share of its text that is links. A class name or id that suggests page furniture lowers the points
+within it, but removes nothing, so a misnamed wrapper cannot cost a page its article. The best container is kept, with
+those of its siblings that score well or read like prose, and without the furniture inside them.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,36 +19,53 @@ from pyspark.sql import functions as F
 from racelake.llm.html_tree import HEADINGS, PARAGRAPHS, Element, parse
 from racelake.llm.tasks import texts_of
 
-# Elements, ARIA roles, and words in class names and ids, that mark what is not the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
+# Elements and ARIA roles by which a page itself declares what is not the article.
+FURNITURE_TAGS = frozenset("aside button dialog footer header label menu nav select svg template".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
+# Words in class names and ids: for parts of a layout, for text by others than the author, and for the article.
+LAYOUT_WORDS = frozenset("footer header masthead menu modal nav navbar navigation sidebar widget".split())
+FOREIGN_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "consent cookie cookies discussion disqus gdpr newsletter notice pager pagination popup promo related replies "
+    "responses share sharing social sponsor sponsored subscribe".split()
 )
-# Words in tags, class names and ids that mark the article.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Words that may end a name without changing what it names, as in "comment-list".
+FILLER_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block bottom box buttons container form icons inner item items left links list outer panel "
+    "posts right section signup slot stories thread top unit wrap wrapper".split()
+)
 
-# The share of a paragraph's points that each of its ancestors gets, from the nearest on.
+# The share of a paragraph's points that each of its ancestors gets, from the nearest on. Its article gets all.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
+# A part of the layout that holds this share of the points of its article, or of the page, is a mere wrapper.
+WRAPPER_SHARE = 0.8
 
 _PARTS_OF_A_TEXT = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_CONTENTS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*|[-_](?:and|has|no|with)[-_]\S*")
 
 
+class Mark(float, Enum):
+    """What an element's markup says against it, as the factor by which the points within it count."""
+
+    NONE = 1.0
+    HINTED = 0.5
+    LAYOUT = 0.2
+    FOREIGN = 0.02
+    DECLARED = 0.0
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``, for every row. No shuffle.
 
-    Null or empty HTML, and a page of nothing but furniture, give an empty text. Broken markup is read as far as it
-    goes, at any length and depth. Of equally good containers the first counts. Null ids and urls pass through,
+    Null or empty HTML, and a page of nothing but declared furniture, give an empty text. Broken markup is read as far
+    as it goes, at any length and depth. Of equally good containers the first counts. Null ids and urls pass through,
     repeated rows each get their row, and an empty table gives none.
     """
 
@@ -59,17 +79,14 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, with character references decoded and all white space as single spaces."""
-    elements, raw_blocks = parse(page)
-    furniture = _furniture(elements)
-    blocks = [block for runs in raw_blocks if (block := _Block.of([run for run in runs if run[0] not in furniture]))]
-    if not blocks:
+    tree = ScoredTree(page)
+    if not tree.blocks:
         return ""
-    tree = _ScoredTree(elements, blocks)
     kept = tree.with_siblings(tree.best_container())
-    for element in elements:
-        if element.parent in kept and not tree.is_link_list(element):
+    for element in tree.elements:
+        if element.parent in kept and not tree.is_furniture(element):
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.owner in kept)
+    return " ".join(block.text for block in tree.blocks if block.owner in kept)
 
 
 @dataclass
@@ -77,6 +94,7 @@ class _Block:
     owner: Element
     text: str
     link_chars: int
+    points: float
 
     @classmethod
     def of(cls, runs: list[tuple[Element, str]]) -> "_Block | None":
@@ -84,107 +102,187 @@ class _Block:
         if not text:
             return None
         link_chars = sum(len(" ".join(text.split())) for element, text in runs if element.in_link)
-        return cls(runs[0][0].block or runs[0][0], text, link_chars)
-
-    def points(self) -> float:
-        commas = sum(map(self.text.count, ",،、，"))
-        return min(len(self.text) / 25, 1) * (1 + commas + min(len(self.text) / 100, 3))
-
-
-class _ScoredTree:
-    """The characters, link characters and points in or under each element."""
-
-    def __init__(self, elements: list[Element], blocks: list[_Block]):
-        self.elements = elements
-        self.chars, self.link_chars, self.points = Counter(), Counter(), Counter()
-        for block in blocks:
-            self.chars[block.owner] += len(block.text)
-            self.link_chars[block.owner] += block.link_chars
-            container, points = _above(block.owner) if block.owner.tag in PARAGRAPHS else block.owner, block.points()
-            for share in ANCESTOR_SHARES:
-                if container:
-                    self.points[container] += share * points
-                    container = _above(container)
-        for element in reversed(elements[1:]):
-            self.chars[element.parent] += self.chars[element]
-            self.link_chars[element.parent] += self.link_chars[element]
+        points = min(len(text) / 25, 1) * (1 + sum(map(text.count, ",،、，")) + min(len(text) / 100, 3))
+        return cls(runs[0][0].block or runs[0][0], text, link_chars, points)
+
+    def prose_points(self) -> float:
+        return self.points * (1 - self.link_chars / len(self.text))
+
+
+class ScoredTree:
+    """A page's elements and blocks, with the characters, link characters and points in or under each element."""
+
+    def __init__(self, page: str):
+        self.elements, all_runs = parse(page)
+        self._article_of: dict[Element | None, Element | None] = {None: None}
+        self._marks, unread = {}, set()
+        for element in self.elements:
+            around = self._article_of[element.parent]
+            self._article_of[element] = element if element.tag == "article" else around
+            self._marks[element] = _mark(element, in_article=around is not None)
+            if element.block and (element.parent in unread or self._marks[element] < Mark.HINTED):
+                unread.add(element)
+        self.blocks = [block for runs in all_runs if (block := _Block.of([it for it in runs if it[0] not in unread]))]
+        self._clear_landmarks()
+        self._clear_wrappers()
+
+        self._weights = self._weights_under(self._marks)
+        self.blocks = [block for block in self.blocks if self._weights[block.owner]]
+        self.chars = self._totals(lambda block: len(block.text))
+        self.link_chars = self._totals(lambda block: block.link_chars)
+        self.points = Counter()
+        for block in self.blocks:
+            for container, share in self._shares_above(block.owner).items():
+                self.points[container] += share * block.points * self._weights[block.owner]
 
     def link_density(self, element: Element) -> float:
+        """The share of an element's characters that are in links."""
         return self.link_chars[element] / max(self.chars[element], 1)
 
-    def is_link_list(self, element: Element) -> bool:
-        return element.tag in ("div", "dl", "ol", "section", "table", "ul") and self.link_density(element) > 0.6
-
     def score(self, element: Element) -> float:
-        announced = element.tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(_name_words(element))
-        return (self.points[element] + ARTICLE_BONUS * announced) * (1 - self.link_density(element))
+        """An element's points, with a bonus if it calls itself the article, less its share of links."""
+        bonus = ARTICLE_BONUS * _is_announced(element) * self._weights[element]
+        return (self.points[element] + bonus) * (1 - self.link_density(element))
+
+    def is_furniture(self, element: Element) -> bool:
+        """Whether an element in or beside the best container is left out. A hint alone does not outweigh prose."""
+        mark, links = self._marks[element], self.link_density(element)
+        if mark is Mark.HINTED and not element.block:
+            return links > 0.25 or element.tag != "section" and self.chars[element] < 200
+        return mark < Mark.HINTED or element.tag in ("div", "dl", "ol", "section", "table", "ul") and links > 0.6
 
     def best_container(self) -> Element:
-        """The best element, widened to its whole article and over any wrappers that hold nothing else."""
+        """The best element, widened over any wrappers that hold nothing else."""
         best = max((element for element in self.elements if element in self.points), key=self.score)
-        article = best
-        while article and article.tag != "article":
-            article = article.parent
-        if article:
-            return article
         while best.parent and (best.tag in _PARTS_OF_A_TEXT or self.chars[best.parent] == self.chars[best]):
             best = best.parent
+        # Whatever holds all of the container's text is not furniture within it.
+        inside = {best}
+        for element in self.elements:
+            if element.parent in inside and self.chars[element] == self.chars[best]:
+                inside.add(element)
+                self._marks[element] = Mark.NONE
         return best
 
     def with_siblings(self, best: Element) -> set[Element]:
-        needed = max(SIBLING_POINTS, SIBLING_SHARE * self.score(best))
+        """The container, and the siblings that score well, are of its kind, or are headings and paragraphs."""
+        needed = max(SIBLING_POINTS * self._weights[best.parent], SIBLING_SHARE * self.score(best))
 
         def belongs(sibling: Element) -> bool:
-            kind = sibling.tag, sibling.attributes.get("class")
-            twin = kind == (best.tag, best.attributes.get("class")) and (kind[1] or kind[0] == "section")
+            twin = _kind(sibling) == _kind(best) and (sibling.attributes.get("class") or sibling.tag == "section")
+            if self._marks[sibling] < _mark(best, in_article=False) and self.is_furniture(sibling):
+                return False
             prose = sibling.tag in HEADINGS or sibling.tag == "p" and best.tag not in ("article", "main")
             return self.score(sibling) >= needed or bool(twin or prose) and self.link_density(sibling) < 0.25
 
         siblings = (element for element in self.elements if element.parent is best.parent and self.chars[element])
         return {best, *filter(belongs, siblings)}
 
+    def _clear_landmarks(self) -> None:
+        """Nothing speaks against what holds the page's ``main`` or an article with a headline, or that headline."""
+        cleared = set()
+        for element in self.elements:
+            is_headline = element.tag == "h1" and self._article_of[element]
+            content = element if element.tag == "main" else is_headline or None
+            while content and content not in cleared:
+                cleared.add(content)
+                content = content.parent
+            if is_headline and "header" in (element.parent.tag, *sum(_names(element.parent), ())):
+                cleared.add(element.parent)
+        # One chapter among others that are named after their headings, such as the discussion of a paper.
+        chapters = defaultdict(list)
+        for section, heading in zip(self.elements, self.elements[1:]):
+            if section.tag == "section" and "id" in section.attributes and heading.tag in HEADINGS:
+                chapters[section.parent].append(section)
+        cleared.update(it for book in chapters.values() for it in book[:-1] if self._marks[book[-1]] is Mark.NONE)
+        self._marks |= dict.fromkeys(cleared, Mark.NONE)
+
+    def _clear_wrappers(self) -> None:
+        """Clear the parts of the layout that carry the text: those of one kind in an article, or one around a page."""
+        parts = [element for element, mark in self._marks.items() if mark in (Mark.HINTED, Mark.LAYOUT)]
+        if not parts:
+            return
+        weights = self._weights_under(self._marks | dict.fromkeys(parts, Mark.NONE))
+        points = self._totals(lambda block: block.prose_points() * weights[block.owner])
+        in_articles = self._totals(lambda block: bool(self._article_of[block.owner]) * (weights[block.owner] == 1))
+        penalties = self._weights_under(self._marks)
+        penalised = self._totals(lambda block: block.prose_points() * penalties[block.owner])
+        of_kind, root = Counter(), self.elements[0]
+        for part in parts:
+            of_kind[self._article_of[part.parent], _kind(part)] += points[part]
+        for part in parts:
+            if article := self._article_of[part.parent]:
+                wraps = part.tag != "article" and of_kind[article, _kind(part)] >= WRAPPER_SHARE * points[article]
+            else:
+                own, rest = points[part] * penalties[part.parent], penalised[root] - penalised[part]
+                wraps = own >= WRAPPER_SHARE * (own + rest) and in_articles[part] == in_articles[root]
+            if wraps:
+                self._marks[part] = Mark.NONE
+
+    def _weights_under(self, marks: dict[Element, Mark]) -> dict[Element | None, float]:
+        weights = {None: 1.0}
+        for element in self.elements:
+            weights[element] = weights[element.parent] * marks[element]
+        return weights
+
+    def _totals(self, measure: Callable[[_Block], float]) -> Counter:
+        totals = Counter()
+        for block in self.blocks:
+            totals[block.owner] += measure(block)
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def _shares_above(self, owner: Element) -> dict[Element, float]:
+        shares, container = {}, _above(owner) if owner.tag in PARAGRAPHS else owner
+        for share in ANCESTOR_SHARES:
+            if container:
+                shares[container], container = share, _above(container)
+        return shares | ({self._article_of[owner]: 1} if self._article_of[owner] else {})
+
 
 def _above(element: Element) -> Element | None:
     """The nearest block around a block."""
     return element.parent and (element.parent.block or element.parent)
 
 
-def _name_words(element: Element) -> list[str]:
-    """The words of an element's class names and id, without such as ``has-sidebar`` that describe what it holds."""
+def _kind(element: Element) -> tuple[str, str]:
+    """The tag and the first class name. Further names often tell instances apart."""
+    return element.tag, element.attributes.get("class", "").strip().partition(" ")[0]
+
+
+def _names(element: Element) -> list[tuple[str, ...]]:
+    """The words of each class name and of the id, without such as ``has-sidebar`` that describe what it holds."""
     if not element.attributes:
         return []
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return [word.lower() for word in _NAME_WORD.findall(_DESCRIBES_CONTENTS.sub("", names))]
+    names = _DESCRIBES_CONTENTS.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
+    return [tuple(word.lower() for word in _NAME_WORD.findall(name)) for name in names.split()]
+
 
+def _is_announced(element: Element) -> bool:
+    return element.tag in ARTICLE_WORDS or any(not ARTICLE_WORDS.isdisjoint(name) for name in _names(element))
 
-def _is_marked(element: Element) -> bool:
+
+def _mark(element: Element, in_article: bool) -> Mark:
     attributes = element.attributes
-    return (
+    if (
         element.tag in FURNITURE_TAGS
         or attributes.get("role") in FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or "display:none" in attributes.get("style", "").replace(" ", "")
-        or not FURNITURE_WORDS.isdisjoint(_name_words(element))
-    )
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """Marked elements and all within them.
-
-    What holds the page's ``main`` or an article with a headline is a mere wrapper, and so is that headline's header.
-    """
-    article_of, wrappers, furniture = {}, set(), set()
-    for element in elements:
-        parent = element.parent
-        article_of[element] = element if element.tag == "article" else article_of.get(parent)
-        content = element if element.tag == "main" else article_of[element] if element.tag == "h1" else None
-        while content and content not in wrappers:
-            wrappers.add(content)
-            content = content.parent
-        if element.tag == "h1" and article_of[element] and "header" in (parent.tag, *_name_words(parent)):
-            wrappers.add(parent)
-    for element in elements:
-        if element.parent in furniture or element not in wrappers and _is_marked(element):
-            furniture.add(element)
-    return furniture
+    ):
+        return Mark.DECLARED
+    # Within code, names are those of a syntax highlighter.
+    if element.block and (element.block.tag == "pre" or element.parent.tag == "code"):
+        return Mark.NONE
+    by_tag = Mark.LAYOUT if element.tag == "form" or element.tag == "article" and in_article else Mark.NONE
+    return min([by_tag, *map(_mark_of_name, _names(element))])
+
+
+def _mark_of_name(words: tuple[str, ...]) -> Mark:
+    """A name's last telling word says what it names: ``social-share`` is furniture, ``social-impact`` may be not."""
+    head = next((word for word in reversed(words) if word not in FILLER_WORDS), "")
+    if head in FOREIGN_WORDS or head in LAYOUT_WORDS:
+        return Mark.LAYOUT if FOREIGN_WORDS.isdisjoint(words) else Mark.FOREIGN
+    return Mark.NONE if FOREIGN_WORDS.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words) else Mark.HINTED

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from racelake.llm.main_text import extract, main_text
+from racelake.llm.main_text import ANCESTOR_SHARES, ScoredTree, extract, main_text
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, physical_plan, rows
 
@@ -32,6 +32,61 @@ def test_layouts(page):
     assert main_text(page) == f"{ONE} {TWO} {THREE}"
 
 
+AROUND = f"<div><ul>{LINKS}</ul></div>{{}}<div class=sidebar><p>{OTHER}</div><div>Imprint, privacy and contact</div>"
+COMMENTS = f"<div><b>A reader</b><p>{OTHER}</p></div>" * 12
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=aspnetForm>{AROUND.format(f'<div><h2>Hi</h2>{ARTICLE}</div>')}</form>",
+        f"<div class=content-sidebar-wrap>{AROUND.format(f'<div><h2>Hi</h2>{ARTICLE}</div>')}</div>",
+        AROUND.format(f"<div class='site right-sidebar'><article><h2>Hi</h2>{ARTICLE}</article></div>"),
+        AROUND.format(f"<article class='post comments-open'><h2>Hi</h2>{ARTICLE}</article>"),
+        AROUND.format(f"<div class='widget Blog'><h3>Hi</h3><div>{ARTICLE}</div></div>"),
+        AROUND.format(f"<article><h1>Hi</h1><div class=elementor-widget-container>{ARTICLE}</div></article>"),
+        f"<article><h1>Hi</h1>{ARTICLE.replace('<p>', '<div class=text-widget><p>').replace('</p>', '</div>')}",
+        f"<article><h1>Hi</h1><p>{ONE}<section id=related-work><p>{TWO}</section><section id=social-impact>{THREE}",
+        f"<article><h1>Hi</h1><p>{ONE}<pre><code><span class='token comment'>{TWO}</span></code></pre><p>{THREE}",
+        f"<article><h1>Hi</h1>{ARTICLE}<section id=discussion><h2>Discussion</h2>{COMMENTS}</section></article>",
+        f"<article><section id=discussion><h2>Hi</h2><p>{ONE}</section><section id=end><h2>{TWO}</h2><p>{THREE}",
+        f"<article><h1>Hi</h1>{ARTICLE}{COMMENTS.replace('div>', 'article>')}</article>",
+        f"<div class=sponsored><div class=promo><h2>Hi</h2>{ARTICLE}<div class=ad-leaderboard>Buy now</div>",
+    ],
+    ids="form wrap site open blog builder widgets sections code discussion chapter nested sponsored".split(),
+)
+def test_a_misleading_name_costs_no_part_of_the_article(page):
+    assert main_text(page) == f"Hi {ONE} {TWO} {THREE}"
+
+
+@settings(deadline=None)
+@given(st.recursive(st.tuples(st.integers(1, 60), st.booleans()), lambda it: st.lists(it, min_size=1, max_size=3)))
+def test_scores_equal_a_walk_down_from_each_container(tree):
+    """A list is a div, and a pair is a paragraph of so many words that may be a link."""
+
+    def text_of(words):
+        return " ".join(prose(words, words).split())
+
+    def markup(node):
+        if isinstance(node, list):
+            return f"<div>{''.join(map(markup, node))}</div>"
+        return f"<p><a href=x>{text_of(node[0])}</a></p>" if node[1] else f"<p>{text_of(node[0])}</p>"
+
+    def below(node, depth=0):
+        for child in node:
+            yield from below(child, depth + 1) if isinstance(child, list) else [(depth, text_of(child[0]), child[1])]
+
+    def scores(node):
+        near = [(ANCESTOR_SHARES[depth], len(text), text.count(",")) for depth, text, _ in below(node) if depth < 5]
+        points = sum(share * min(size / 25, 1) * (1 + commas + min(size / 100, 3)) for share, size, commas in near)
+        plain = sum(len(text) for _, text, is_link in below(node) if not is_link)
+        yield points * plain / sum(len(text) for _, text, _ in below(node))
+        yield from (score for child in node if isinstance(child, list) for score in scores(child))
+
+    scored = ScoredTree(markup([tree]))
+    assert [scored.score(it) for it in scored.elements if it.tag == "div"] == pytest.approx(list(scores([tree])))
+
+
 def test_a_sibling_that_scores_well_is_kept_and_a_weak_one_is_not():
     page = f"<div>{ARTICLE}</div><div><ul>{LINKS}</ul></div><div>{ARTICLE * 2}</div><div><p>We use biscuits.</div>"
     assert main_text(page) == " ".join([ONE, TWO, THREE] * 3)
