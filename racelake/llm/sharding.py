@@ -2,7 +2,7 @@
 
 A record's text hashes to one of thousands of slots, and a small versioned map gives every slot its shard. A
 rebalance edits the map, so only the records of the edited slots move. Equal texts share a slot and hence a shard.
-The exception is a slot that outweighs a whole shard: the map marks it as spread, and its records hash by id too.
+The one exception is a text whose copies alone outweigh a shard. The map names it, and its records hash by id too.
 """
 
 from collections.abc import Sequence
@@ -24,17 +24,21 @@ _ORDER_BITS = 36
 
 @dataclass(frozen=True)
 class ShardMap:
-    """One version of the slot-to-shard map. The number of slots never changes."""
+    """One version of the slot-to-shard map. The number of slots never changes.
+
+    ``spread_texts`` and ``spread_records`` are the hashes of texts, and of ids with their text, that outweigh a shard.
+    """
 
     version: int
     shards: int
     shard_of_slot: list[int]
-    spread_slots: list[int]
+    spread_texts: list[int]
+    spread_records: list[int]
 
     @classmethod
     def initial(cls, shards: int, slots: int = VIRTUAL_SLOTS) -> "ShardMap":
         """Version 0, which deals the slots out in turn."""
-        return cls(0, shards, [slot % shards for slot in range(slots)], [])
+        return cls(0, shards, [slot % shards for slot in range(slots)], [], [])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "ShardMap | None":
@@ -49,10 +53,13 @@ class ShardMap:
         move(spark, f"{folder}/_{name}", f"{folder}/{name}")
 
     def route(self, records: DataFrame) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to rows with a ``doc_id`` and a ``text_hash``, without a shuffle."""
-        slots = len(self.shard_of_slot)
-        by_text, by_record = F.pmod("text_hash", slots), F.pmod(F.xxhash64("text_hash", "doc_id"), slots)
-        slot = F.when(by_text.isin(self.spread_slots), by_record).otherwise(by_text).cast("int")
+        """Add ``virtual_slot`` and ``shard`` to rows of ``text_hash``, ``record_hash`` and ``row``. No shuffle."""
+        lot = (
+            F.when(F.col("record_hash").isin(self.spread_records), F.col("row"))
+            .when(F.col("text_hash").isin(self.spread_texts), F.col("record_hash"))
+            .otherwise(F.col("text_hash"))
+        )
+        slot = F.pmod(lot, len(self.shard_of_slot)).cast("int")
         return records.withColumns({"virtual_slot": slot, "shard": constant(self.shard_of_slot, "array<int>")[slot]})
 
 
@@ -61,9 +68,9 @@ def shard_documents(docs: DataFrame, map_folder: str, shards: int, slots: int =
 
     The manifest has a row per document: ``doc_id``, ``size`` (UTF-8 bytes plus one), ``text_crc32``, ``virtual_slot``,
     ``shard``, ``position`` (in the shard, gapless from 0, in a shuffled but repeatable order) and ``map_version``.
-    A null text counts as empty, and a null id hashes like any other. Repeated rows each get a position. A text
-    longer than a fair share overfills its shard. An empty table gives an empty manifest and moves no slot.
-    ``slots`` applies to a new folder only.
+    A null text counts as empty, and a null id hashes like any other. Repeated rows each get a position, and if they
+    alone outweigh a shard they are dealt over the slots by their place in the table. A text longer than a fair share
+    overfills its shard. An empty table gives an empty manifest and moves no slot. ``slots`` is for a new folder only.
     """
     spark = docs.sparkSession
     records = store(_measured(docs).drop("text"))
@@ -87,37 +94,51 @@ def shard_documents(docs: DataFrame, map_folder: str, shards: int, slots: int =
 
 def write_shards(docs: DataFrame, shard_map: ShardMap, folder: str) -> None:
     """Write ``doc_id`` and ``text`` to a new folder with one partition per shard. Many tasks share a large shard."""
-    routed = shard_map.route(_measured(docs)).select("doc_id", "text", "shard")
+    # Where rows go by their place in the table, that must not change when a task runs again.
+    records = store(_measured(docs)) if shard_map.spread_records else _measured(docs)
+    routed = shard_map.route(records).select("doc_id", "text", "shard")
     routed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
 def rebalance(current: ShardMap, records: DataFrame, shards: int, tolerance: float = TOLERANCE) -> ShardMap:
-    """The next version of a map, for this many shards and these records of ``doc_id``, ``text_hash`` and ``size``.
+    """The next version of a map, for this many shards and these stored records with their hashes and ``size``.
 
     Slots move until the shards differ by at most ``tolerance`` of a fair share, or no move helps.
     """
-    if not 0 < shards <= len(current.shard_of_slot):
-        raise ValueError(f"{len(current.shard_of_slot)} slots cannot fill {shards} shards.")
+    slots = len(current.shard_of_slot)
+    if not 0 < shards <= slots:
+        raise ValueError(f"{slots} slots cannot fill {shards} shards.")
+    current = replace(current, spread_texts=[], spread_records=[])
     loads = _bytes_per_slot(records, current)
     fair_share = loads.sum() / shards
-    if hot := set(np.flatnonzero(loads > fair_share).tolist()) - set(current.spread_slots):
-        current = replace(current, spread_slots=sorted(hot.union(current.spread_slots)))
+    if heavy_slots := np.flatnonzero(loads > fair_share).tolist():
+        suspects = records.where(F.pmod("text_hash", slots).isin(heavy_slots))
+        texts, repeated = (_outweighing(suspects, key, fair_share) for key in ("text_hash", "record_hash"))
+        current = replace(current, spread_texts=texts, spread_records=repeated)
         loads = _bytes_per_slot(records, current)
     owners = _move_slots(current.shard_of_slot, loads, shards, tolerance * fair_share)
     return replace(current, version=current.version + 1, shards=shards, shard_of_slot=owners)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    content = F.coalesce("text", F.lit("")).cast("binary")
+    content, doc_id = F.coalesce("text", F.lit("")).cast("binary"), F.col("doc_id").cast("long")
     return docs.select(
-        F.col("doc_id").cast("long"),
+        doc_id,
         "text",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
+        F.xxhash64(F.xxhash64(content), doc_id).alias("record_hash"),
+        F.xxhash64(F.monotonically_increasing_id()).alias("row"),
     )
 
 
+def _outweighing(records: DataFrame, key: str, fair_share: float) -> list[int]:
+    """The repeated keys whose rows are more than a fair share. There are fewer of them than shards."""
+    groups = records.groupBy(key).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    return sorted(row[key] for row in groups.where((F.col("bytes") > fair_share) & (F.col("rows") > 1)).collect())
+
+
 def _bytes_per_slot(records: DataFrame, shard_map: ShardMap) -> np.ndarray:
     loads = np.zeros(len(shard_map.shard_of_slot), np.int64)
     for slot, size in shard_map.route(records).groupBy("virtual_slot").agg(F.sum("size")).collect():

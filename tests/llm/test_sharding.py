@@ -2,10 +2,12 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+import xxhash
 
-from racelake.llm.sharding import ShardMap, shard_documents, write_shards
+from racelake.llm.sharding import VIRTUAL_SLOTS, ShardMap, shard_documents, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
 from tests.support import rows
 
@@ -19,16 +21,23 @@ def sizes_of(manifest):
     return sizes
 
 
+def slot_of(text):
+    return xxhash.xxh64_intdigest(text or "", seed=42) % VIRTUAL_SLOTS
+
+
 def test_odd_rows_are_all_placed(spark, tmp_path):
     source = plain_rows(30) + ODD_ROWS
     manifest = shard_documents(documents(spark, source), str(tmp_path), shards=4).collect()
     contents = [(key, (text or "").encode()) for key, text, _, _ in source]
     assert Counter(row[:3] for row in manifest) == Counter((key, len(it) + 1, zlib.crc32(it)) for key, it in contents)
+    slots = Counter((key, slot_of(text)) for key, text, _, _ in source)
+    assert Counter((row.doc_id, row.virtual_slot) for row in manifest) == slots
     assert sorted(sizes_of(manifest)) == [0, 1, 2, 3]
 
 
 def test_copies_share_a_shard_unless_they_outweigh_one(spark, tmp_path):
-    few, many = [(key, prose(-1)) for key in range(5000, 5010)], [(key, prose(-2)) for key in range(6000, 6600)]
+    bystander = next(text for text in map(str, count()) if slot_of(text) == slot_of(prose(-2)))
+    few, many = [(key, bystander) for key in range(5000, 5010)], [(key, prose(-2)) for key in range(6000, 6600)]
     manifest = shard_documents(documents(spark, plain_rows(1200) + few + many), str(tmp_path), shards=16).collect()
     sizes = sizes_of(manifest)
     assert len(sizes) == 16 and max(sizes.values()) < 1.02 * min(sizes.values())
@@ -36,6 +45,15 @@ def test_copies_share_a_shard_unless_they_outweigh_one(spark, tmp_path):
     assert len({row.shard for row in manifest if row.doc_id >= 6000}) == 16
 
 
+def test_a_row_repeated_to_a_third_of_the_table_is_dealt_over_all_shards(spark, tmp_path):
+    docs = documents(spark, plain_rows(1200) + [(7, prose(-2))] * 600)
+    manifest = shard_documents(docs, f"{tmp_path}/maps", shards=16)
+    sizes = sizes_of(manifest.collect())
+    assert len(sizes) == 16 and max(sizes.values()) < 1.02 * min(sizes.values())
+    write_shards(docs, ShardMap.load(spark, f"{tmp_path}/maps"), f"{tmp_path}/shards")
+    assert rows(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "shard") == rows(manifest, "doc_id", "shard")
+
+
 def test_each_rebalance_is_a_new_version_that_moves_little(spark, tmp_path):
     docs, maps = documents(spark, plain_rows(1500)), f"{tmp_path}/maps"
     eight, nine, six = (sorted(shard_documents(docs, maps, shards).collect()) for shards in (8, 9, 6))
