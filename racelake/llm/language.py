@@ -6,68 +6,79 @@ centroid with the highest cosine. It is rejected if it lies much further from th
 labelled texts of similar length do.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelake.llm.tables import constant, row_key, store, without_rows
+from racelake.llm.tables import store, store_blocks
 from racelake.llm.tasks import texts_of
+from racelake.operators.joins import skew_join
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 LONGEST_NGRAM = 3
-MAX_LANGUAGES = 256
+# A centroid takes 128 KB, so tasks receive the model in blocks of about 64 MB.
+CENTROIDS_PER_BLOCK = 512
 
 # Texts are compared with those that have the same number of binary digits in their count of letters.
 LENGTH_CLASSES = 32
-# A radius needs this many texts behind it. Otherwise that of the next shorter class applies, which is wider.
-MIN_TEXTS_PER_RADIUS = 10
+# A class's radius counts as if it also had this many texts at the radius of the next shorter class, which is wider.
+PRIOR_TEXTS = 10
 # No text is rejected while its cosine is at least this share of what is usual for its class.
 SAFE_SHARE = 0.5
 WIDEST_RADIUS = 0.98
 
 _FEATURES = 1 << FEATURE_BITS
 _CHARACTERS_AT_ONCE = 1 << 20
+# The least of several verdicts is that of the nearest centroid.
+_VERDICT = "distance double, lang_pred string, length_class long, rejected boolean"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """IDF weights, a column of ``centroids`` per entry of ``languages``, and each language's radius by length class."""
+    """IDF weights, and a stored row per ``lang`` with its ``centroids`` and the ``spreads`` of its length classes."""
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-    radii: dict[str, list[float]]
+    languages: DataFrame
+    blocks: int
+
+    def block(self, number: int) -> tuple[np.ndarray, list[str], list[list[float]]]:
+        """A share of the centroids as the columns of a matrix, with each one's language and radius by length class."""
+        found = self.languages.where(F.pmod(F.xxhash64("lang"), self.blocks) == number).orderBy("lang").collect()
+        each = [(centroid, row.lang, _radii(row.spreads or {})) for row in found for centroid in row.centroids]
+        centroids, languages, radii = map(list, zip(*each)) if each else ([], [], [])
+        return np.frombuffer(b"".join(centroids), np.float32).reshape(-1, _FEATURES).T.copy(), languages, radii
 
 
 def fit(
     labelled: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000, deviations: float = 3.0
 ) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a letter in their ``text``.
+    """Learn from the rows that have a ``lang`` and a letter in their ``text``, however many labels there are.
 
-    Centroids are clustered on at most ``sample_per_language`` texts of each language, drawn by a hash. IDF weights
-    and radii come from all rows. A radius is the mean cosine distance plus ``deviations`` standard deviations.
-    More than ``MAX_LANGUAGES`` labels raise ``ValueError``, which bounds the model that tasks receive.
+    Centroids are clustered on the ``sample_per_language`` distinct texts of each language with the smallest hashes.
+    IDF weights and radii come from all rows, repeated ones included. A class's own radius is its mean cosine distance
+    plus ``deviations`` standard deviations.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} languages are labelled.")
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    samples = _sample(labelled, sizes, sample_per_language, idf).groupBy("lang")
-    clustered = samples.applyInArrow(
-        lambda sample: _cluster(sample, centroids_per_language), "lang string, centroid binary"
-    )
-    found = sorted(clustered.collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32).reshape(-1, _FEATURES)
-    model = LanguageModel(idf, np.ascontiguousarray(centroids.T), [row.lang for row in found], {})
-    return replace(model, radii=_radii(labelled, model, deviations))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    idf = _inverse_frequencies(labelled)
+    samples = _sample(labelled, sample_per_language, idf).groupBy("lang")
+    schema = "lang string, centroids array<binary>"
+    clustered = store_blocks(samples.applyInArrow(lambda sample: _cluster(sample, centroids_per_language), schema))
+    blocks = max(math.ceil(clustered.count() * centroids_per_language / CENTROIDS_PER_BLOCK), 1)
+    model = LanguageModel(idf, clustered.withColumn("spreads", F.lit(None)), blocks)
+
+    own = _with_verdicts(labelled, "text", model).select("lang", "verdict.*").where("lang = lang_pred")
+    usual = F.avg("distance")
+    radius = F.greatest(usual + deviations * F.stddev_pop("distance"), 1 - SAFE_SHARE * (1 - usual))
+    per_class = own.groupBy("lang", "length_class").agg(F.struct(F.round(radius, 6), F.count("*")).alias("spread"))
+    spreads = F.map_from_entries(F.collect_list(F.struct("length_class", "spread"))).alias("spreads")
+    return replace(model, languages=clustered.join(store(per_class.groupBy("lang").agg(spreads)), "lang", "left"))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -77,13 +88,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rejected. A model that learned no language calls every text ``und`` and rejects only those. A tie goes to the
     language that sorts first. Repeated rows and null ids each get their row, and an empty table gives none.
     """
-    return _judged(docs.select("doc_id", "text"), model)
+    judged = _with_verdicts(docs.select("doc_id", "text"), "text", model).select("doc_id", "verdict.*")
+    return judged.select("doc_id", "lang_pred", F.expr("greatest(1 - distance, 0) AS score"), "rejected")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, unchanged, that ``identify`` does not reject."""
-    judged = _judged(docs.select(row_key("text").alias("key"), "text"), model)
-    return without_rows(docs, row_key("text"), store(judged.where("rejected").select("key")))
+    """The rows, unchanged, that ``identify`` does not reject. They are judged where they are read."""
+    judged = _with_verdicts(docs.select(F.struct("*").alias("row")), "row.text", model)
+    return judged.where("NOT verdict.rejected").select("row.*")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
@@ -120,22 +132,25 @@ def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, in
     return features, weights / np.sqrt(weights @ weights), letters
 
 
-def _inverse_frequencies(labelled: DataFrame, texts: int) -> np.ndarray:
+def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    """One more feature, which every text has, counts the texts."""
+
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_FEATURES, np.int64)
+        counts = np.zeros(_FEATURES + 1, np.int64)
         for text in (text for batch in batches for text in texts_of(batch["text"])):
             counts[ngram_counts(text)[0]] += 1
+            counts[-1] += 1
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     counted = labelled.select("text").mapInArrow(count_in_task, "feature long, texts long")
-    frequencies = np.zeros(_FEATURES)
+    frequencies = np.zeros(_FEATURES + 1)
     for feature, count in counted.groupBy("feature").agg(F.sum("texts")).collect():
         frequencies[feature] = count
-    return (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
+    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int, idf: np.ndarray) -> DataFrame:
-    """The sparse vectors of up to ``limit`` texts per language. A hash thins each language before the shuffle."""
+def _sample(labelled: DataFrame, limit: int, idf: np.ndarray) -> DataFrame:
+    """The sparse vectors of up to ``limit`` distinct texts per language. They are chosen before any text moves."""
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,12 +158,12 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int, idf: np.ndar
             features, weights = (pa.array([found[part].tobytes() for found in vectors], pa.binary()) for part in (0, 1))
             yield batch.drop_columns("text").append_column("features", features).append_column("weights", weights)
 
-    lot = F.xxhash64("doc_id", "text")
-    drawn = labelled.where(F.pmod(lot, constant(sizes, "map<string,long>")[F.col("lang")]) < 1.25 * limit)
-    drawn = drawn.select("lang", lot.alias("lot"), "text")
-    vectors = drawn.mapInArrow(vectorise, "lang string, lot long, features binary, weights binary")
+    with_lots = labelled.withColumn("lot", F.xxhash64("text"))
+    # Each task passes on only its own smallest lots of a language.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    return vectors.withColumn("place", place).where(F.col("place") <= limit)
+    lots = store(with_lots.select("lang", "lot").distinct().withColumn("place", place).where(F.col("place") <= limit))
+    drawn = skew_join(with_lots, lots, ["lang", "lot"]).drop("lot").dropDuplicates(["lang", "place"])
+    return drawn.mapInArrow(vectorise, "lang string, place int, features binary, weights binary")
 
 
 def _cluster(sample: pa.Table, clusters: int, passes: int = 20) -> pa.Table:
@@ -168,45 +183,43 @@ def _cluster(sample: pa.Table, clusters: int, passes: int = 20) -> pa.Table:
             break
     centroids = np.zeros((len(centres), _FEATURES), np.float32)
     centroids[:, used] = centres
-    return pa.table({"lang": sample["lang"].take([0] * len(centres)), "centroid": [row.tobytes() for row in centroids]})
+    return pa.table({"lang": sample["lang"][:1], "centroids": [[row.tobytes() for row in centroids]]})
+
+
+def _radii(spreads: Mapping[int, tuple[float, int]]) -> list[float]:
+    """Each length class's radius: its own, blended by its number of texts with that of the next shorter class."""
+    radii = [WIDEST_RADIUS]
+    for length_class in range(1, LENGTH_CLASSES):
+        own, texts = spreads.get(length_class, (0, 0))
+        radii.append((texts * min(own, WIDEST_RADIUS) + PRIOR_TEXTS * radii[-1]) / (texts + PRIOR_TEXTS))
+    return radii
 
 
-def _nearest_centroids(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text`` by ``lang_pred``, ``score`` and ``length_class``."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.idf, model.centroids, model.languages))
-    schema = f"{rows.drop('text').schema.toDDL()}, lang_pred string, score double, length_class long"
-    return rows.mapInArrow(partial(_score_texts, shared), schema)
+def _with_verdicts(rows: DataFrame, text: str, model: LanguageModel) -> DataFrame:
+    """Add the ``verdict`` of the nearest centroid. Rows are stored between blocks, so only one block is ever held."""
+    for number in range(model.blocks):
+        shared = rows.sparkSession.sparkContext.broadcast((model.idf, *model.block(number)))
+        verdict = _verdict_of(text, shared)
+        rows = rows.withColumn("verdict", F.least("verdict", verdict) if number else verdict)
+        if number + 1 < model.blocks:
+            rows = store(rows)
+            shared.destroy()
+    return rows
 
 
-def _score_texts(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def nearest(text: str) -> tuple[str, float, int]:
-        idf, centroids, languages = shared.value
+def _verdict_of(column: str, shared: Broadcast) -> Column:
+    def verdict(text: str) -> tuple[float, str, int, bool]:
+        idf, centroids, languages, radii = shared.value
         features, weights, letters = _unit_vector(text, idf)
         if not (letters and languages):
-            return UNDETERMINED, 0.0, letters.bit_length()
-        cosines = weights @ centroids.take(features, axis=0)
-        return languages[cosines.argmax()], min(float(cosines.max()), 1.0), letters.bit_length()
-
-    for batch in filter(len, batches):
-        scored = batch.drop_columns("text")
-        for name, values in zip(("lang_pred", "score", "length_class"), zip(*map(nearest, texts_of(batch["text"])))):
-            scored = scored.append_column(name, pa.array(values))
-        yield scored
-
-
-def _radii(labelled: DataFrame, model: LanguageModel, deviations: float) -> dict[str, list[float]]:
-    scored = _nearest_centroids(labelled.select("lang", "text"), model).where("lang = lang_pred")
-    least_cosine = F.least(F.avg("score") - deviations * F.stddev_pop("score"), SAFE_SHARE * F.avg("score"))
-    measured = scored.groupBy("lang", "length_class").agg(F.round(1 - least_cosine, 6), F.count("*"))
-    radii = {language: [WIDEST_RADIUS] * LENGTH_CLASSES for language in model.languages}
-    for language, length_class, radius, texts in sorted(measured.collect()):
-        if texts >= MIN_TEXTS_PER_RADIUS:
-            radii[language][length_class:] = [min(radius, WIDEST_RADIUS)] * (LENGTH_CLASSES - length_class)
-    return radii
+            return math.inf, UNDETERMINED, 0, not letters
+        distances = np.maximum(1 - weights @ centroids.take(features, axis=0), 0).astype(float).round(6)
+        nearest, length_class = distances.argmin(), letters.bit_length()
+        return distances[nearest], languages[nearest], length_class, distances[nearest] > radii[nearest][length_class]
 
+    @F.arrow_udf(_VERDICT)
+    def verdicts(texts: pa.Array) -> pa.Array:
+        kinds = {"distance": pa.float64(), "lang_pred": pa.string(), "length_class": pa.int64(), "rejected": pa.bool_()}
+        return pa.array(list(map(verdict, texts_of(texts))), pa.struct(kinds))
 
-def _judged(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    radii = constant(model.radii, "map<string,array<double>>")[F.col("lang_pred")]
-    too_far = F.coalesce(1 - F.col("score") > radii[F.col("length_class")], F.lit(False))
-    rejected = too_far | (F.col("length_class") == 0)
-    return _nearest_centroids(rows, model).withColumn("rejected", rejected).drop("length_class")
+    return verdicts(column)

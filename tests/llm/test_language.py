@@ -1,5 +1,7 @@
 """Language identification on texts that the model has not seen."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
 
@@ -28,8 +30,34 @@ def test_a_text_read_in_parts_has_the_same_ngrams(monkeypatch):
 
 
 def test_each_language_has_several_unit_centroids(model):
-    assert sorted(set(model.languages)) == LEARNED and all(model.languages.count(name) > 1 for name in LEARNED)
-    assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-4)
+    centroids, languages, _ = model.block(0)
+    assert sorted(set(languages)) == LEARNED and all(languages.count(name) > 1 for name in LEARNED)
+    assert np.linalg.norm(centroids, axis=0) == pytest.approx(1, abs=1e-4)
+
+
+def test_predictions_equal_the_nearest_centroid_by_brute_force(spark, model):
+    def counts_of(text):
+        letters = f" {' '.join(''.join(it if it.isalpha() else ' ' for it in text.lower()).split())} "
+        grams = [letters[start : start + n] for n in (1, 2, 3) for start in range(n == 1, len(letters) - n + 1)]
+        hashes = [reduce(lambda so_far, it: (so_far + ord(it) * (it != " ")) * 0x9E3779B1, gram, 1) for gram in grams]
+        return np.bincount([(it % 2**32) >> 17 for it in hashes], minlength=2**15)
+
+    holders = sum(counts_of(text) > 0 for _, text, _, _ in plain_rows(30))
+    small = fit(documents(spark, plain_rows(30)))
+    assert small.idf == pytest.approx(1 + np.log(31 / (1 + holders)), rel=1e-5)
+    texts = [f"{prose(key, 9, 'aa')} {prose(key, 1 + key, 'bcd'[key % 3] * 2)}" for key in range(24)]
+    centroids, languages, _ = model.block(0)
+    for key, name, score, _ in rows(identify(documents(spark, enumerate(texts)), model)):
+        counts = counts_of(texts[key])
+        vector = np.where(counts, 1 + np.log(np.maximum(counts, 1)), 0) * model.idf
+        cosines = vector @ centroids / np.linalg.norm(vector)
+        assert (name, score) == (languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-5))
+
+
+def test_a_radius_moves_a_little_with_each_further_text():
+    radii = [language._radii({5: (0.5, texts)})[5] for texts in range(200)]
+    assert radii[0] == pytest.approx(language.WIDEST_RADIUS) and radii[-1] < 0.53
+    assert all(0 < step < 0.05 for step in -np.diff(radii))
 
 
 def test_unseen_texts_are_identified_despite_wrong_labels(spark, model):
@@ -66,6 +94,15 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     assert rows(identify(docs, fit(docs)), "lang_pred") == [("yy",), ("yy",)]
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="languages"):
-        fit(documents(spark, [(key, "a", str(key)) for key in range(language.MAX_LANGUAGES + 1)]))
+def test_three_hundred_labels_are_learned_and_told_apart_in_blocks(spark):
+    docs = documents(spark, [*((key, prose(key, 30), f"l{key}") for key in range(300)), (300, None, "l0")])
+    many = fit(docs)
+    assert many.blocks > 1
+    assert rows(identify(docs, many), "doc_id", "lang_pred") == [*((it, f"l{it}") for it in range(300)), (300, "und")]
+    assert rows(drop_rejected(docs, many)) == rows(docs.where("text IS NOT NULL"))
+
+
+def test_a_language_of_one_much_repeated_row_is_learned(spark):
+    four = documents(spark, [(1, prose(1, 60, name), name) for name in [*LEARNED, "dd"]])
+    repeated = fit(four.selectExpr("*", "explode(sequence(1, 3000))"), sample_per_language=10)
+    assert rows(identify(four, repeated), "lang_pred", "rejected") == [(name, False) for name in [*LEARNED, "dd"]]
