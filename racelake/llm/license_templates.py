@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import product
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The names under which each family is cited, SPDX identifiers included.
 NAMES = {
@@ -57,7 +58,7 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "If a copy of the MPL was not distributed with this file, You can obtain one.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
@@ -81,6 +82,12 @@ CITATIONS = (
     "Use of this source code is governed by the {}, which can be found in the LICENSE file.",
     "Copyright (c) 2019 The Authors. All rights reserved. Published under the {}.",
     "SPDX-License-Identifier: {}",
+    "You may copy and share this page as set out in the {}.",
+    "Except where otherwise noted, content on this site is provided under {}.",
+    "Image credit: the photographer ({}).",
+    "The project has used the {} since its first release.",
+    "You should have received a copy of the {} along with this program.",
+    "Contributions are accepted on the terms of the {}.",
 )
 SURROUNDINGS = ("{}", "Copyright (c) 2021 The Authors. {}", "{} See the terms of use.", "2020 The Company Ltd. {}")
 
@@ -100,7 +107,22 @@ NEAR_MISSES = (
     "The source of the river is subject to the following conditions.",
     "The domain was not in the list, so the code returned zero.",
     "The foundation published a notice about the program in writing.",
-    "Attribution of the painting is confidential and may not be reproduced.",
+    "The restaurant lost its license and was placed under new management.",
+    "The prisoners were released under the terms of the treaty.",
+    "Food was distributed free of charge to any person in need.",
+    "Human rights are reserved for no one and granted to all.",
+    "The general published a second version of the memoir in 2019.",
+    "Mozilla released version 3.0 of its browser to the public.",
+    "Redistribution of wealth takes many forms, with or without a tax.",
+    "Unauthorized parking is strictly prohibited on the commons.",
+    "Twins share much and look alike.",
+    "Creative work needs dedication and a public.",
+    "Derivatives are traded in binary forms on the exchange.",
+    "An expat needs a work permit and a copy of the contract.",
+    "The company keeps its proprietary blend of spices in the cellar.",
+    "No part of the city may be entered without a written notice.",
+    "The authors thank the library for the documentation and the files.",
+    "A licensed electrician must check that the conditions are met.",
 )
 
 _LINE_WORDS = 10
@@ -112,15 +134,20 @@ def templates() -> Iterator[tuple[str, str]]:
         yield from ((family, text) for family, texts in table.items() for text in texts)
 
 
-def examples() -> Iterator[tuple[str, str]]:
-    """The family and text of several hundred paragraphs: citations, notices, lines of notices, and near misses."""
+def examples() -> Iterator[tuple[str, str, bool]]:
+    """The family and text of about a thousand paragraphs: citations, notices, lines of notices, and near misses.
+
+    The third value tells whether the paragraph is kept for calibration. That goes for every third citation and near
+    miss with all its variants, so calibration meets only wordings that the fit has never seen.
+    """
     for family, names in {**NAMES, UNKNOWN: OTHER_TERMS}.items():
         for citation, name in product(CITATIONS, names):
             reserves_rights = family == UNKNOWN and "All rights reserved" in citation
-            yield "proprietary" if reserves_rights else family, citation.format(name)
+            yield PROPRIETARY if reserves_rights else family, citation.format(name), citation in CITATIONS[2::3]
     for family, notices in {**NOTICES, UNKNOWN: NEAR_MISSES}.items():
-        yield from ((family, around.format(notice)) for around, notice in product(SURROUNDINGS, notices))
         rivals = " ".join(text for other, texts in NOTICES.items() if other != family for text in texts)
-        for words in map(str.split, notices):
+        for notice in notices:
+            words = notice.split()
             lines = (" ".join(words[start : start + _LINE_WORDS]) for start in range(0, len(words) - _LINE_WORDS, 3))
-            yield from ((family, line) for line in lines if line not in rivals)
+            variants = [*(around.format(notice) for around in SURROUNDINGS), *(it for it in lines if it not in rivals)]
+            yield from ((family, text, notice in NEAR_MISSES[2::3]) for text in variants)

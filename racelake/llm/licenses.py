@@ -1,7 +1,7 @@
 """Licence notices, found by a trained paragraph classifier and confirmed against templates. All of it runs in the JVM.
 
 A multinomial logistic regression over the words and word pairs of a paragraph names its licence family or
-``unknown``. Its temperature and the weight of ``unknown`` are calibrated on examples that the fit has not seen.
+``unknown``. Its temperature and the weight of ``unknown`` are calibrated on wordings that the fit has not seen.
 The weights travel in the plan as a hash table, so paragraphs are scored where they are read and no text is shuffled.
 """
 
@@ -16,16 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm import license_templates
-from racelake.llm.license_templates import UNKNOWN
-from racelake.llm.tables import constant, constant_table, store
+from racelake.llm.license_templates import PROPRIETARY, UNKNOWN
+from racelake.llm.tables import constant, constant_table, row_key, store
 
-MAX_FEATURES = 50_000
+# Notices are hard-wrapped. A line ends a paragraph if it ends a sentence, or if the next has no word or opens a field.
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}]*\n|(?<=[.!?。][\"')\]]{0,2}[ \t\r]{0,3}\n)|(?=[^\p{L}\p{N}\n]*+\p{Lu}[\p{L}-]*+:))"
 # A paragraph of at least this many word pairs may be confirmed as a piece of a template.
 MIN_FRAGMENT_PAIRS = 6
 
 # English function words, which count only next to another word.
 FUNCTION_WORDS = "a an and any are as at be by for from in is it no not of on or so that the this to was with".split()
 
+# A denial reaches to the end of its clause.
+_DENIAL = (
+    r"(?i)(?:\b(?:not|never|no\s+longer)|n['’]t)\s+(?:(?:be|been)\s+)?(?:\w+ly\s+)?"
+    r"(?:(?:released|licen[cs]ed|distributed|published|available|offered|covered|governed|subject|placed|dedicated)"
+    r"\s+)?(?:under|by|to|in|into|the)\b(?:(?!\b(?:but|rather|instead)\b)[^,;:.!?]|\.(?=\d))*+"
+)
+_CLAUSE_END = r"(?i)\b(?:or|and)\b|[;/]|\.\s"
+
 _TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 _UNKNOWN_OFFSETS = (-3.0, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
@@ -41,74 +50,83 @@ class LicenseModel:
     unknown_offset: float = 0.0
 
 
-def train(spark: SparkSession, labelled: DataFrame | None = None, max_labelled: int = 20_000) -> LicenseModel:
-    """Fit and calibrate the classifier on the built-in examples.
+def train(
+    spark: SparkSession, labelled: DataFrame | None = None, max_labelled: int = 20_000, max_features: int | None = None
+) -> LicenseModel:
+    """Fit the classifier on the built-in examples, and calibrate it on those of their wordings that it has not seen.
 
-    ``labelled`` may add rows of ``family`` and ``text``, of which at most ``max_labelled`` are drawn by a hash. A fifth
-    of the examples, never a template, is kept from the fit for calibration. The model has the ``MAX_FEATURES`` most
-    frequent n-grams at most.
+    ``labelled`` may add rows of ``family`` and ``text``, of which at most ``max_labelled`` are drawn by a hash, and a
+    fifth of those kept for calibration. Every n-gram is a feature, unless ``max_features`` asks for the most frequent.
     """
-    examples = _labelled_table(spark, set(license_templates.examples()) - set(license_templates.templates()))
+    examples = list(license_templates.examples())
+    seen = _labelled_table(spark, [*license_templates.templates(), *(it[:2] for it in examples if not it[2])])
+    unseen = _labelled_table(spark, (example[:2] for example in examples if example[2]))
     if labelled is not None:
         drawn = labelled.select("family", "text").dropna().orderBy(F.xxhash64("text"), "family").limit(max_labelled)
-        examples = store(examples.unionByName(drawn))
-    held_out = F.pmod(F.xxhash64("text"), 5) == 0
-    fitted_on = examples.where(~held_out).unionByName(_labelled_table(spark, license_templates.templates()))
-    return _calibrate(_fit(fitted_on.coalesce(1)), examples.where(held_out).coalesce(1))
+        drawn, held_out = store(drawn), F.pmod(F.xxhash64("text"), 5) == 0
+        seen, unseen = seen.unionByName(drawn.where(~held_out)), unseen.unionByName(drawn.where(held_out))
+    return _calibrate(_fit(seen.coalesce(1), max_features), unseen.coalesce(1))
 
 
-def scan(docs: DataFrame, model: LicenseModel, separator: str = "\n", min_similarity: float = 0.8) -> DataFrame:
-    """The paragraphs that the model gives a licence family. ``separator`` is the pattern between paragraphs.
+def scan(
+    docs: DataFrame, model: LicenseModel, separator: str = PARAGRAPH_END, min_similarity: float = 0.8
+) -> DataFrame:
+    """The licence families that the model finds in each paragraph. ``separator`` is the pattern between paragraphs.
 
-    Returns ``doc_id``, ``paragraph_no`` (from 0), ``text``, ``family``, its calibrated ``probability``, the family's
-    closest ``template``, their ``similarity``, and whether that is enough for the finding to be ``confirmed``. The
-    similarity is the share of word pairs that the shorter of the two has in common with the longer.
+    Returns the row's ``key``, ``doc_id``, ``paragraph_no`` (from 0), ``family``, its calibrated ``probability``, the
+    ``text``, the family's closest ``template``, their ``similarity``, and whether the finding is ``confirmed`` by that.
+    The similarity is the share of the template's word pairs that the text has, or of those of a long enough piece.
 
-    Null and empty texts have no findings, and long ones are read whole. A tie goes to ``unknown``, then to the family
-    that sorts first. Repeated rows give their findings once, and a null id is an id like any other.
+    A paragraph is classified whole, without what it denies, as in "not released under". If it holds a notice, each of
+    its clauses is classified too, so that it may name further licences. Null and empty texts have no findings, and long
+    ones are read whole. A tie goes to ``unknown``, then to the family that sorts first. Repeated rows give their
+    findings once.
     """
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph_no", "text"))
-    scored = _once(_logits(paragraphs, model), "odds", _odds(F.lit(model.temperature), F.lit(model.unknown_offset)))
-    predicted = scored.withColumns(
-        {
-            "family": constant(model.families, "array<string>")[F.array_position("odds", 1.0) - 1],
-            "probability": F.round(1 / _total(F.col("odds")), 6),
-        }
-    ).where(F.col("odds")[0] < 1)
+    spark, place = docs.sparkSession, ("key", "paragraph_no")
+    paragraphs = docs.select(row_key("text").alias("key"), "text").select(
+        "key", F.posexplode(F.split("text", separator)).alias("paragraph_no", "text")
+    )
+    # Few paragraphs look like a notice, and only those are read again.
+    affirmed = _predicted(paragraphs, model).select(*place, F.regexp_replace("text", _DENIAL, " ").alias("text"))
+    readings = F.posexplode(F.array_distinct(F.array_prepend(F.split("text", _CLAUSE_END), F.col("text"))))
+    predicted = _predicted(affirmed.select(*place, readings.alias("clause_no", "text")), model)
     compared = _once(predicted, "pairs", _pairs("words"))
-    compared = compared.join(F.broadcast(_templates_by_family(docs.sparkSession)), "family", "left")
-    closest = F.array_max(F.transform("templates", _match))
-    findings = compared.select("doc_id", "paragraph_no", "text", "family", "probability", closest.alias("closest"))
-    confirmed = F.coalesce(F.col("closest.similarity") >= min_similarity, F.lit(False)).alias("confirmed")
-    return store(findings.select("*", "closest.template", "closest.similarity", confirmed).drop("closest").distinct())
+    compared = compared.join(F.broadcast(_templates_by_family(spark)), "family", "left")
+    # Families share the clauses of their long notices, so a clause counts only if it names its licence.
+    fitting = F.filter("templates", lambda template: template["is_name"] | (F.col("clause_no") == 0))
+    closest = F.array_max(F.transform(fitting, _match))
+    findings = _once(compared, "closest", closest).select("*", "closest.template", "closest.similarity")
+    findings = findings.withColumn("confirmed", F.coalesce(F.col("similarity") >= min_similarity, F.lit(False)))
+    best = F.max(F.struct("confirmed", "probability", "similarity", "template", "text")).alias("best")
+    per_family = findings.where("confirmed OR clause_no = 0").groupBy(*place, "family").agg(best)
+    return store(per_family.select("key", F.col("key.id").alias("doc_id"), "paragraph_no", "family", "best.*"))
 
 
 def document_licenses(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """For every row of ``docs``, what its confirmed findings say.
+    """For every row of ``docs``, what its own confirmed findings say, also where its id is null or repeated.
 
     Returns ``doc_id``, the most probable ``license`` with its ``probability``, ``similarity`` and ``paragraph_no``,
-    all ``licenses`` in order, and ``n_notices``. Without a confirmed finding the licence is ``unknown`` and its
-    details are null. Of equally probable findings the earliest counts. Rows that share an id share their findings.
-    An empty table gives an empty result.
+    all ``licenses`` in order, and ``n_notices``. "All rights reserved" opens many open notices, and counts only in a
+    text without any other. Without a confirmed finding the licence is ``unknown`` and its details are null. Of equally
+    probable findings the earliest counts. An empty table gives an empty result.
     """
     details = F.struct((-F.col("probability")).alias("doubt"), "paragraph_no", "family", "probability", "similarity")
+    is_formula = (F.col("template") == license_templates.NOTICES[PROPRIETARY][0]).alias("is_formula")
     summary = (
         findings.where("confirmed")
-        .groupBy(F.col("doc_id").alias("found_in"))
+        .groupBy("key", is_formula)
         .agg(F.min(details).alias("best"), F.collect_set("family").alias("families"), F.count("*").alias("notices"))
+        .groupBy("key")
+        .agg(F.min_by(F.struct("best", "families", "notices"), "is_formula").alias("found"))
     )
-    return (
-        docs.select("doc_id")
-        .join(summary, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-        .select(
-            "doc_id",
-            F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),
-            "best.probability",
-            "best.similarity",
-            "best.paragraph_no",
-            F.coalesce(F.sort_array("families"), F.array()).alias("licenses"),
-            F.coalesce("notices", F.lit(0)).alias("n_notices"),
-        )
+    # Stored, the summary is broadcast if it is small, and a hot key can be split if not.
+    joined = docs.select("doc_id", row_key("text").alias("key")).join(store(summary), "key", "left")
+    return joined.select(
+        "doc_id",
+        F.coalesce("found.best.family", F.lit(UNKNOWN)).alias("license"),
+        *(f"found.best.{detail}" for detail in ("probability", "similarity", "paragraph_no")),
+        F.coalesce(F.sort_array("found.families"), F.array()).alias("licenses"),
+        F.coalesce("found.notices", F.lit(0)).alias("n_notices"),
     )
 
 
@@ -131,12 +149,12 @@ def _grams(words: str) -> Column:
     return F.array_union(words, _pairs(words))
 
 
-def _fit(examples: DataFrame) -> LicenseModel:
+def _fit(examples: DataFrame, max_features: int | None) -> LicenseModel:
     spark = examples.sparkSession
     examples = examples.withColumn("words", _words("text")).select("family", _grams("words").alias("grams"))
     counts = examples.select(F.explode("grams").alias("gram")).groupBy("gram").count()
     telling = F.size(F.array_except(F.split("gram", " "), constant(FUNCTION_WORDS, "array<string>"))) > 0
-    vocabulary = [row.gram for row in counts.where(telling).orderBy(F.desc("count"), "gram").take(MAX_FEATURES)]
+    vocabulary = [row.gram for row in counts.where(telling).orderBy(F.desc("count"), "gram").collect()][:max_features]
     families = [UNKNOWN, *sorted(set(examples.agg(F.collect_set("family")).first()[0]) - {UNKNOWN})]
 
     # One word alone is never a notice: "mit" is also German, and "Apache" also a people.
@@ -175,6 +193,14 @@ def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     return _once(with_features, "logits", logits)
 
 
+def _predicted(texts: DataFrame, model: LicenseModel) -> DataFrame:
+    """The rows whose ``text`` is not unknown, with its ``words``, its ``family`` and the ``probability`` of that."""
+    scored = _once(_logits(texts, model), "odds", _odds(F.lit(model.temperature), F.lit(model.unknown_offset)))
+    family = constant(model.families, "array<string>")[F.array_position("odds", 1.0) - 1]
+    probability = F.round(1 / _total(F.col("odds")), 6)
+    return scored.withColumns({"family": family, "probability": probability}).where(F.col("odds")[0] < 1)
+
+
 def _odds(temperature: Column, unknown_offset: Column) -> Column:
     """Each family's calibrated probability, relative to that of the most probable."""
     scaled = F.transform("logits", lambda logit, at: logit / temperature + F.when(at == 0, unknown_offset).otherwise(0))
@@ -199,12 +225,15 @@ def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
 
 def _templates_by_family(spark: SparkSession) -> DataFrame:
     templates = _labelled_table(spark, license_templates.templates()).withColumn("words", _words("text"))
-    with_pairs = F.struct("text", _pairs("words").alias("pairs"))
+    is_name = F.col("text").isin(*sum(license_templates.NAMES.values(), ())).alias("is_name")
+    with_pairs = F.struct("text", _pairs("words").alias("pairs"), is_name)
     return templates.groupBy("family").agg(F.collect_list(with_pairs).alias("templates"))
 
 
 def _match(template: Column) -> Column:
     """How far a template agrees with the row's ``pairs``. Of two that agree equally, the longer match is better."""
-    shared = F.size(F.array_intersect("pairs", template["pairs"]))
-    shorter = F.least(F.size(template["pairs"]), F.greatest(F.size("pairs"), F.lit(MIN_FRAGMENT_PAIRS)))
-    return F.struct((shared / shorter).alias("similarity"), shared.alias("shared"), template["text"].alias("template"))
+    common = F.array_intersect("pairs", template["pairs"])
+    first, last = (F.array_position("pairs", F.try_element_at(common, F.lit(end))) for end in (1, -1))
+    shared, piece = F.size(common), F.greatest(last - first + 1, F.lit(MIN_FRAGMENT_PAIRS))
+    similarity = shared / F.least(F.size(template["pairs"]), piece)
+    return F.struct(similarity.alias("similarity"), shared.alias("shared"), template["text"].alias("template"))

@@ -1,5 +1,10 @@
 """The licence scanner on wordings that it was not trained on. Holders and projects are made up."""
 
+import re
+import textwrap
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
 from racelake.llm import license_templates
@@ -37,15 +42,58 @@ def model(spark):
 
 def test_unseen_notices_inside_documents(spark, model):
     cases = [(family, text) for family, texts in UNSEEN.items() for text in texts]
-    assert not set(cases) & set(license_templates.examples())
+    assert not set(cases) & {example[:2] for example in license_templates.examples()}
     docs = documents(spark, [(key, f"{prose(key)}\n{text}\n{prose(-key)}") for key, (_, text) in enumerate(cases)])
     report = document_licenses(docs, scan(docs, model)).orderBy("doc_id").collect()
     assert [(row.license, text) for row, (_, text) in zip(report, cases)] == cases
     for row in report[: -len(UNSEEN["unknown"])]:
-        assert row.paragraph_no == prose(row.doc_id).count("\n") + 1
+        up_to_notice = f"{prose(row.doc_id)}\n{cases[row.doc_id][1]}"
+        assert row.paragraph_no == len(re.findall(r"\. ?\n+|\n(?=// SPDX)", up_to_notice))
         assert 0.3 < row.probability <= 1 and row.similarity >= 0.8
 
 
+def as_comment(*paragraphs):
+    return "\n *\n".join(textwrap.fill(text, 60, initial_indent=" * ", subsequent_indent=" * ") for text in paragraphs)
+
+
+def test_wrapped_dual_and_denied_notices(spark, model):
+    notices = license_templates.NOTICES
+    cases = {
+        "Creative Commons Attribution-\nNonCommercial 4.0": ["CC-BY-NC"],
+        as_comment(*notices["AGPL"]): ["AGPL"],
+        as_comment(*notices["LGPL"]).replace("\n", "\r\n"): ["LGPL"],
+        as_comment(*notices["Apache"]): ["Apache"],
+        as_comment(*notices["MPL"]): ["MPL"],
+        as_comment("Copyright (c) 2031 Example Corp.", "All rights reserved.", *notices["BSD"]): ["BSD"],
+        "MIT License or the GNU General Public License": ["GPL", "MIT"],
+        "SPDX-License-Identifier: MPL-2.0\nSPDX-License-Identifier: Apache-2.0": ["Apache", "MPL"],
+        "This file is not released under the MIT License": [],
+        "It is no longer under the Apache License 2.0 but under the GNU GPL.": ["GPL"],
+        "These photographs aren't in the public domain.": [],
+    }
+    docs = documents(spark, enumerate(cases))
+    found = rows(document_licenses(docs, scan(docs, model)), "doc_id", "licenses")
+    assert dict(zip(cases, (licenses for _, licenses in found))) == cases
+
+
+def test_probabilities_equal_a_softmax_over_the_weights_and_are_calibrated_on_unseen_wordings(spark, model):
+    def predicted(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        logits = sum((np.array(model.weights[gram]) for gram in grams), np.array(model.intercepts)) / model.temperature
+        odds = np.exp(logits + model.unknown_offset * (np.arange(len(logits)) == 0))
+        return model.families[odds.argmax()], odds.max() / odds.sum()
+
+    texts = [text for texts in UNSEEN.values() for text in texts if not re.search(r"\b(or|and)\b|[;/]|\. ", text)]
+    expected = [(key, *predicted(text)) for key, text in enumerate(texts)]
+    found = rows(scan(documents(spark, enumerate(texts)), model), "doc_id", "family", "probability")
+    assert found == [(key, name, pytest.approx(share, abs=1e-5)) for key, name, share in expected if name != "unknown"]
+
+    unseen = [(family, *predicted(text)) for family, text, held_out in license_templates.examples() if held_out]
+    assert "photographer" not in model.weights
+    assert np.mean([(family == name) - share for family, name, share in unseen]) == pytest.approx(0, abs=0.05)
+
+
 def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model):
     # The words of a notice, jumbled for the test.
     docs = documents(spark, [(1, "hereby granted: obtaining any person, documentation files free of restriction")])
@@ -55,14 +103,14 @@ def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model)
 
 
 def test_odd_rows(spark, model):
-    both = "Released under the MIT License.\nAll rights reserved.\nReleased under the MIT License."
+    both = "Released under the MIT License.\nProprietary and confidential.\nReleased under the MIT License."
     at_the_end = prose(1, 50_000).replace("\n", " ") + " Licensed under the GNU GPL."
     source = plain_rows(20) + ODD_ROWS + [(50, both), (51, both), (51, both), (52, at_the_end), (None, "MIT License")]
     docs = documents(spark, source)
     report = document_licenses(docs, scan(docs, model))
     assert report.count() == len(source)
     assert rows(report.where("license <> 'unknown'"), "doc_id", "licenses", "n_notices") == [
-        *[(None, ["MIT"], 1)] * 3,
+        (None, ["MIT"], 1),
         *[(key, ["MIT", "proprietary"], 3) for key in (50, 51, 51)],
         (52, ["GPL"], 1),
     ]
