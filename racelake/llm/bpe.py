@@ -5,14 +5,15 @@ documents are first cut into blocks of bounded size. A block keeps its text as p
 distinct words, and only that list takes part in the join with the word table.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
@@ -22,12 +23,12 @@ from racelake.llm.tasks import (
     PerWorker,
     binary_parts,
     byte_strings,
+    each_row,
+    one_list,
     pack_numbers,
-    pack_values,
     runs,
     text_slices,
     unpack_numbers,
-    unpack_values,
 )
 from racelake.llm.tokenizer import join_words, load_encoder, split_words
 
@@ -35,6 +36,7 @@ BLOCK_BYTES = 16 << 20
 MAX_WORD_BUCKETS = 16_384
 WORDS_PER_BATCH = 1 << 18
 
+_WORTH_COMPRESSING = 2048
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -90,43 +92,42 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _cut_blocks(block_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block, with its distinct words grouped by their bucket of the word table."""
-    word_lists = pa.list_(pa.struct({"bucket": pa.int32(), "words": pa.binary()}))
     for batch in text_slices(batches, block_bytes):
         words, text_offsets = split_words(batch["text"])
         bucket_of = np.fromiter(map(xxhash.xxh32_intdigest, byte_strings(words.dictionary)), np.uint32) % buckets
         order = np.argsort(bucket_of, kind="stable")
-        grouped = [
-            {"bucket": int(bucket_of[order[start]]), "words": pack_values(words.dictionary.take(order[start:stop]))}
-            for start, stop in runs(bucket_of[order])
-        ]
+        in_order = byte_strings(words.dictionary.take(order))
+        lists = pa.array([_pack_list(in_order[start:stop]) for start, stop in runs(bucket_of[order])], pa.binary())
+        grouped = pa.StructArray.from_arrays([np.unique(bucket_of).astype(np.int32), lists], ["bucket", "words"])
         yield pa.record_batch(
             {
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "doc_ids": one_list(batch["doc_id"]),
                 "text_offsets": [pack_numbers(text_offsets)],
                 "positions": [pack_numbers(words.indices.to_numpy())],
                 "buckets": [pack_numbers(bucket_of)],
-                "words": pa.array([grouped], word_lists),
+                "words": one_list(grouped),
             }
         )
 
 
 def _join_word_table(encoders: PerWorker, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash join whose table, one bucket at a time, is built as the blocks' words stream past."""
-    requests = (request for batch in batches for request in batch.to_pylist())
-    for bucket, same_bucket in groupby(requests, itemgetter("bucket")):
-        table: dict[bytes, bytes] = {}
-        for request in same_bucket:
-            words = byte_strings(unpack_values(request["words"]))
-            new = [word for word in words if word not in table]
-            table.update(zip(new, encoders.get().encode_words(new)))
-            ids = pack_values(pa.array([table[word] for word in words], pa.binary()))
-            yield pa.record_batch({"block": [request["block"]], "bucket": pa.array([bucket], pa.int32()), "ids": [ids]})
+    bucket, table = None, {}
+    for batch in batches:
+        buckets, requests, answers = batch["bucket"].to_numpy(), byte_strings(batch["words"]), []
+        for number, words in zip(buckets.tolist(), map(_unpack_list, requests)):
+            if number != bucket:
+                bucket, table = number, {}
+            if new := [word for word in words if word not in table]:
+                table.update(zip(new, encoders.get().encode_words(new)))
+            answers.append(_pack_list([table[word] for word in words]))
+        yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
 
 def _ids_by_position(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words at the positions where the words stood."""
-    for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-        word_ids = pa.concat_arrays([pa.array([], pa.binary()), *map(unpack_values, block["word_ids"] or [])])
+    for block in (row.as_py() for row in each_row(batches)):
+        word_ids = pa.array(list(chain.from_iterable(map(_unpack_list, block["word_ids"] or []))), pa.binary())
         answer_of_word = np.argsort(np.argsort(unpack_numbers(block["buckets"]), kind="stable"))
         positions, text_offsets = unpack_numbers(block["positions"]), unpack_numbers(block["text_offsets"])
         for start, stop in runs(text_offsets[:-1] // WORDS_PER_BATCH):
@@ -178,3 +179,13 @@ def _glue_pieces(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterato
             docs = docs[-1:]
     if docs:
         yield finished(docs)
+
+
+def _pack_list(values: list[bytes]) -> bytes:
+    """On a large cluster a block has thousands of short lists, so one must cost little more than its values do."""
+    packed = pickle.dumps(values)
+    return zstandard.compress(packed, 1) if len(packed) >= _WORTH_COMPRESSING else packed
+
+
+def _unpack_list(packed: bytes) -> list[bytes]:
+    return pickle.loads(packed if packed.startswith(pickle.PROTO) else zstandard.decompress(packed))
