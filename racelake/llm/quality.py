@@ -1,7 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source. Everything here runs in the JVM.
 
 Each signal of each group is summarised in a quantile sketch. A document fails a rule if its signal lies far outside
-the middle half of its group. Fences, unlike a cut at some percentile, take nothing from a group that is clean.
+the middle half of its group. Every fence comes from a sketch, and no rule has a cutoff of its own. Fences, unlike a cut
+at some percentile, take nothing from a group that is clean.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm import sketches
-from racelake.llm.tables import constant, row_key, store, without_rows
+from racelake.llm.tables import store
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -23,14 +24,11 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class Rule:
-    """A signal, as SQL over the counts of ``measure``, that marks junk when far too high and perhaps when far too low.
-
-    ``least_margin`` keeps a fence off a group whose middle half hardly varies, such as prose without any symbol.
-    """
+    """One count of ``measure`` per another, which marks junk when far too high and perhaps when far too low."""
 
     name: str
-    signal: str
-    least_margin: float
+    count: str
+    per: str
     two_sided: bool = False
 
 
@@ -38,19 +36,21 @@ class Rule:
 class Policy:
     """Fences lie ``spreads`` times the distance between a group's quartiles beyond them.
 
-    A group of fewer than ``min_group`` documents takes the quartiles of its language's merged sketches, or if those
-    are too few as well, of the whole corpus.
+    A count must pass a fence by ``deviations`` times its square root, so that chance alone fails no short text. Every
+    group counts as if it also had ``prior_documents`` typical of its language, and every language as many typical of
+    the corpus. A small group thus leans on its language, and a large one stands on its own.
     """
 
     rules: Sequence[Rule] = (
-        Rule("mean_word_length", "try_divide(word_chars, n_words)", 3.0, two_sided=True),
-        Rule("symbol_share", "try_divide(n_symbols, word_chars)", 0.05),
-        Rule("non_letter_share", "try_divide(n_non_letters, word_chars)", 0.25),
-        Rule("capital_share", "try_divide(n_capitals, word_chars)", 0.25),
-        Rule("duplicate_line_share", "try_divide(n_dup_lines, n_lines)", 0.4),
+        Rule("mean_word_length", "word_chars", "n_words", two_sided=True),
+        Rule("symbol_share", "n_symbols", "word_chars"),
+        Rule("non_letter_share", "n_non_letters", "word_chars"),
+        Rule("capital_share", "n_capitals", "word_chars"),
+        Rule("duplicate_line_rate", "n_dup_lines", "n_words"),
     )
-    spreads: float = 3.0
-    min_group: int = 50
+    spreads: float = 5.0
+    deviations: float = 3.0
+    prior_documents: int = 50
 
 
 PROSE = Policy()
@@ -65,24 +65,24 @@ def judge(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
     Texts of any length are measured whole, and a signal exactly on a fence passes. Repeated rows and rows with a null
     id each count and get a verdict. An empty table gives an empty result.
     """
-    verdicts = _verdicts(docs, policy)
-    return verdicts.select(F.col("key.id").alias("doc_id"), *_COUNTS, "base_failed", "kept", "failed_rules")
+    return _verdicts(measure(docs), policy).select("doc_id", *_COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def drop_rejected(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """The rows, unchanged, that ``judge`` keeps."""
-    return without_rows(docs, _key(), _verdicts(docs, policy).where(~F.col("kept")).select("key"))
+    """The rows, unchanged, that ``judge`` keeps. Each is stored with its counts, so only the fences are joined."""
+    return _verdicts(measure(docs, F.struct("*").alias("row")), policy).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """A stored table of each row's ``key``, ``lang``, ``source`` and counts. Words are split at ASCII white space.
+def measure(docs: DataFrame, carried: Column | str = "doc_id") -> DataFrame:
+    """A stored table of each row's ``carried`` column, ``lang``, ``source`` and counts.
 
-    ``word_chars`` are the code points in words, ``n_symbols`` those of ``#*$%&|<>``, and ``n_dup_lines`` the lines
-    with a word that equal an earlier one. ``n_repeat_words`` lie in a run of eight words that the text has twice.
+    Words are split at ASCII white space. ``word_chars`` are the code points in words, ``n_symbols`` those of
+    ``#*$%&|<>``, and ``n_dup_lines`` the lines with a word that equal an earlier one. ``n_repeat_words`` lie in a run
+    of eight words that the text has twice.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
-        _key().alias("key"),
+        carried,
         "lang",
         "source",
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
@@ -102,31 +102,28 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """A sketch per ``lang``, ``source`` and ``rule``. ``sketches.merge`` joins those of separate batches."""
-    signals = F.create_map(*(part for rule in policy.rules for part in (F.lit(rule.name), F.expr(rule.signal))))
-    values = measured.select("lang", "source", F.explode(signals).alias("rule", "value"))
+    """A sketch per ``lang``, ``source`` and ``rule``. ``sketches.merge`` joins those of separate batches.
+
+    Each count is taken as one more than it is. Prose without any symbol then still has a spread, that of one symbol.
+    """
+    signals = ((F.lit(rule.name), F.try_divide(F.col(rule.count) + 1, rule.per)) for rule in policy.rules)
+    values = measured.select("lang", "source", F.explode(F.create_map(*sum(signals, ()))).alias("rule", "value"))
     return sketches.sketch(values, ["lang", "source", "rule"], "value")
 
 
 def thresholds(sketched: DataFrame, policy: Policy = PROSE) -> DataFrame:
     """The fences ``low`` and ``high`` per ``lang``, ``source`` and ``rule``."""
-
-    def quartiles(level: DataFrame, keys: Sequence[str], name: str, least: int) -> DataFrame:
-        found = sketches.quantiles(level, keys, {"lower": 0.25, "upper": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= least, F.struct("lower", "upper")).alias(name))
-
-    own = quartiles(sketched, ["lang", "source", "rule"], "own", policy.min_group)
-    language = quartiles(sketches.merge(sketched, ["lang", "rule"]), ["lang", "rule"], "language", policy.min_group)
-    one_per_rule = quartiles(sketches.merge(sketched, ["rule"]), ["rule"], "corpus", 0)
-    levels = _join_groups(own, language, ["lang", "rule"]).join(F.broadcast(one_per_rule), "rule")
-    lower, upper = (F.coalesce("own", "language", "corpus")[name] for name in ("lower", "upper"))
-    least_margins = constant({rule.name: rule.least_margin for rule in policy.rules}, "map<string,double>")
-    margin = F.greatest(policy.spreads * (upper - lower), least_margins[F.col("rule")])
-    return levels.select("lang", "source", "rule", (lower - margin).alias("low"), (upper + margin).alias("high"))
-
-
-def _key() -> Column:
-    return row_key("text", "lang", "source")
+    keys = ["rule"]
+    blended = sketches.merge(sketched, keys)
+    for finer in ("lang", "source"):
+        prior = sketches.thinned(blended, keys, policy.prior_documents)
+        borrowed = _join_groups(sketched.select(*keys, finer).distinct(), prior, keys)
+        keys = [*keys, finer]
+        blended = sketches.merge(sketched.select(borrowed.columns).union(borrowed), keys)
+    margin = policy.spreads * (F.col("upper") - F.col("lower"))
+    return sketches.quantiles(blended, keys, {"lower": 0.25, "upper": 0.75}).select(
+        "lang", "source", "rule", (F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high")
+    )
 
 
 def _count_characters(text: Column, character_class: str) -> Column:
@@ -164,12 +161,13 @@ def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(groups.drop(*keys), "group", "left").drop("group")
 
 
-def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
+def _verdicts(measured: DataFrame, policy: Policy) -> DataFrame:
     def broken(rule: Rule) -> Column:
-        signal, fence = F.expr(rule.signal), F.col("fences")[rule.name]
-        return F.when((signal > fence["high"]) | (signal < fence["low"]) & rule.two_sided, rule.name)
+        count, per, fence = F.col(rule.count), F.col(rule.per), F.col("fences")[rule.name]
+        chance = policy.deviations * F.sqrt(count)
+        too_high, too_low = count - chance > fence["high"] * per, count + chance < fence["low"] * per
+        return F.when(too_high | too_low & rule.two_sided, rule.name)
 
-    measured = measure(docs)
     per_rule = thresholds(store(sketch_signals(measured, policy)), policy)
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
     fences = store(per_rule.groupBy("lang", "source").agg(by_rule.alias("fences")))

@@ -28,11 +28,23 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def thinned(sketches: DataFrame, keys: Sequence[str], values: int) -> DataFrame:
+    """Per key, a sketch of so many values at evenly spaced quantiles, to be merged into another with that weight."""
+    reached, before = (F.round(values * F.col(share)) for share in ("reached", "before"))
+    kept = _with_shares(sketches, keys).select(*keys, "bucket", (reached - before).cast("long").alias("count"))
+    return kept.where(F.col("count") > 0)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
-    """Per key, the ``count`` of values and the named quantiles. Values up to a billion fill under 2,000 buckets."""
-    in_order = Window.partitionBy(*keys).orderBy("bucket")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = sketches.withColumn("reached", F.sum("count").over(in_order) / F.sum("count").over(whole))
+    """Per key, the ``count`` of values and the named quantiles."""
     middle = F.coalesce(2 * F.pow(F.lit(_RATIO), "bucket") / (1 + _RATIO), F.lit(0.0))
     estimates = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in wanted.items()]
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *estimates)
+    return _with_shares(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("count"), *estimates)
+
+
+def _with_shares(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the share of values ``before`` each bucket and ``reached`` with it. Up to a billion fill 2,000 buckets."""
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far = F.sum("count").over(in_order)
+    return sketches.withColumns({"before": (so_far - F.col("count")) / total, "reached": so_far / total})

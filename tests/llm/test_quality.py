@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from racelake.llm import quality, sketches
-from racelake.llm.quality import drop_rejected, judge
+from racelake.llm.quality import PROSE, Policy, drop_rejected, judge
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
 from tests.support import frame, physical_plan, rows
 
@@ -48,12 +48,50 @@ def test_the_same_text_is_junk_in_one_source_and_normal_in_another(spark):
     junk = [(2000, table_like(0), "aa", "web"), (2001, table_like(0), "aa", "tiny"), (2002, prose(0).upper())]
     verdicts = judge(documents(spark, plain_rows(900) + tables + junk))
     assert rows(verdicts.where("NOT kept"), "doc_id", "base_failed", "failed_rules") == [
-        (2000, False, ["symbol_share"]),
-        (2001, False, ["symbol_share"]),
+        (2000, False, ["symbol_share", "non_letter_share"]),
+        (2001, False, ["symbol_share", "non_letter_share"]),
         (2002, False, ["capital_share"]),
     ]
 
 
+def sprinkled(seed, symbols):
+    """Four hundred words, of which so many end in a symbol."""
+    return prose(seed, 400).replace(" ", "# ", symbols)
+
+
+def test_no_single_cutoff_gives_the_verdicts_of_two_moderately_different_sources(spark):
+    forum = [(key, sprinkled(key, 50 + key % 21), "aa", "forum") for key in range(300)]
+    news = [(key, sprinkled(key, 10 + key % 5), "aa", "news") for key in range(300, 600)]
+    odd = [(1000, sprinkled(0, 60), "aa", "news"), (1001, sprinkled(0, 250), "aa", "forum")]
+    docs = documents(spark, forum + news + odd)
+    failed = judge(docs).where("NOT kept")
+    assert rows(failed.selectExpr("doc_id", "failed_rules[0]")) == [(1000, "symbol_share"), (1001, "symbol_share")]
+    assert not re.search(r"\) Exchange", physical_plan(drop_rejected(docs)))
+
+
+def test_fences_and_verdicts_equal_those_of_exact_quantiles(spark):
+    def quantiles(values, shares):
+        return np.quantile(values, shares, method="inverted_cdf").tolist()
+
+    pick = random.Random(2)
+    groups = [("aa", "web")] * 201 + [("aa", None)] * 49 + [("aa", "new")] * 51 + [("bb", "web")] * 31 + [(None, "x")]
+    source = [(key, sprinkled(key, int(pick.lognormvariate(2, 1.5))), *group) for key, group in enumerate(groups)]
+    counts = {key: (text.count("#"), len("".join(text.split()))) for key, text, *_ in source}
+    signals = {key: (symbols + 1) / size for key, (symbols, size) in counts.items()}
+    typical = (np.arange(50) + 0.5) / 50
+    docs, policy = documents(spark, source), Policy(rules=[PROSE.rules[1]])
+    fences = rows(quality.thresholds(quality.sketch_signals(quality.measure(docs), policy), policy))
+    expected = {}
+    for lang, name, _, _, found in fences:
+        language = [signals[row[0]] for row in source if row[2] == lang] + quantiles(list(signals.values()), typical)
+        members = [row[0] for row in source if row[2:] == (lang, name)]
+        lower, upper = quantiles([signals[key] for key in members] + quantiles(language, typical), [0.25, 0.75])
+        high = upper + 5 * (upper - lower)
+        assert found == pytest.approx(high, rel=2 * sketches.ACCURACY)
+        expected |= {key: counts[key][0] - 3 * counts[key][0] ** 0.5 <= high * counts[key][1] for key in members}
+    assert rows(judge(docs, policy), "doc_id", "kept") == sorted(expected.items()) and not all(expected.values())
+
+
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 1700).tolist()
     table = frame(spark, "key int, part int, value double", [(1, at % 7, it) for at, it in enumerate([*values, None])])
