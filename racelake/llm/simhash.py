@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from racelake.graph.components import connected_components
 from racelake.graph.model import Graph
-from racelake.llm.tables import one_row_each, row_key, store
+from racelake.llm.tables import one_row_each, row_key, store, without_rows
 from racelake.llm.trie_join import SUBTREE_SIZE, hamming_links
 from racelake.operators.joins import skew_join
 
@@ -36,9 +36,13 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id, even if it repeats."""
-    _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance, SUBTREE_SIZE)
-    kept = groups.groupBy("component").agg(F.min("first")["key"].alias("key"))
-    return one_row_each(docs, row_key("text"), kept.select("key"))
+    prints, groups = _fingerprints_and_groups(docs, shingle_words, max_distance, SUBTREE_SIZE)
+    kept = groups.groupBy("component").agg(F.min("first")["key"].alias("key"), F.lit(True).alias("kept"))
+    # Most rows are the only one of their key and stay. Only the keys of the others are joined to the texts.
+    counted = prints.groupBy("key").count().join(kept, "key", "left")
+    others = store(counted.where("kept IS NULL OR count > 1").select("key", "kept"))
+    alone, repeated = without_rows(docs, row_key("text"), others.select("key")), others.where("kept").select("key")
+    return alone if repeated.isEmpty() else alone.union(one_row_each(docs, row_key("text"), repeated))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

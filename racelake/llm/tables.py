@@ -2,18 +2,21 @@
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelake.session import SHUFFLE_PARTITIONS
-from racelake.sources.storage import session_folder
+from racelake.sources.storage import scratch_folder, session_folder
 
 MAX_BUCKETS = 100_000
 
 # Parquet otherwise buffers a hundred rows before it looks at their size, and a reader holds a whole row group.
 _FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
+_WORK_AREA: ContextVar[str] = ContextVar("work_area")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,19 +24,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the work tables that operators store within it."""
+    with scratch_folder(spark, "corpus") as folder:
+        outer = _WORK_AREA.set(folder)
+        try:
+            yield
+        finally:
+            _WORK_AREA.reset(outer)
+
+
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a compressed table that survives lost executors.
 
-    Unless the caller gives it an empty ``folder``, the table ends with the application.
+    Unless the caller gives it an empty ``folder``, the table ends with the ``work_area`` or the application.
     """
-    folder = folder or session_folder(df.sparkSession, "corpus")
+    folder = folder or _new_folder(df.sparkSession)
     df.write.parquet(folder, "append", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def store_blocks(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``store``, for rows of megabytes each."""
-    folder = folder or session_folder(df.sparkSession, "corpus")
+    folder = folder or _new_folder(df.sparkSession)
     df.write.options(**_FOR_LARGE_ROWS).parquet(folder, "append")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -42,7 +56,7 @@ def store_bucketed(df: DataFrame, key: str, folder: str | None = None) -> DataFr
     """Like ``store_blocks``, but laid out so that a join on ``key`` does not shuffle this table."""
     spark, name = df.sparkSession, f"racelake_{uuid.uuid4().hex}"
     writer = df.write.options(**_FOR_LARGE_ROWS).bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), key)
-    writer.saveAsTable(name, "parquet", path=folder or session_folder(spark, "corpus"))
+    writer.saveAsTable(name, "parquet", path=folder or _new_folder(spark))
     stored = spark.table(name)
     # The plan now knows the layout, and the files outlive their catalog entry.
     spark.sql(f"DROP TABLE {name}")
@@ -67,18 +81,27 @@ def row_key(*columns: str) -> Column:
 
 
 def without_rows(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
-    """The documents, unchanged, whose key is not in the one column of ``rejected``."""
+    """The documents, unchanged, whose key is not in the one column of ``rejected``.
+
+    That should be a stored table. Spark then broadcasts it if it is small, and can split a hot key if not.
+    """
     name = _unused_name(docs)
-    return docs.withColumn(name, key).join(rejected.toDF(name).distinct(), name, "left_anti").drop(name)
+    return docs.withColumn(name, key).join(rejected.toDF(name), name, "left_anti").drop(name)
 
 
 def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One document, unchanged, for each key in the one column of ``wanted``."""
+    """One document, unchanged, for each of the distinct keys in the one column of the stored table ``wanted``."""
     name = _unused_name(docs)
     copy = f"{name}_copy"
-    numbered = docs.withColumn(name, key).withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    # A semi join may be moved below the window, and the texts shuffled once for each.
-    return numbered.where(F.col(copy) == 1).join(wanted.toDF(name).distinct(), name).drop(name, copy)
+    # A window over a wrapped key gets a shuffle of its own, ahead of which each task keeps one row per key.
+    number = F.row_number().over(Window.partitionBy(F.array(name)).orderBy(name))
+    picked = docs.withColumn(name, key).join(wanted.toDF(name), name)
+    return picked.withColumn(copy, number).where(F.col(copy) == 1).drop(name, copy)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    area = _WORK_AREA.get(None)
+    return f"{area}/{uuid.uuid4().hex}" if area else session_folder(spark, "corpus")
 
 
 def _unused_name(df: DataFrame) -> str:
