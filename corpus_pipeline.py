@@ -9,26 +9,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racelake.llm import language, quality, simhash
 from racelake.llm.plans import packing_manifest, read_table
-from racelake.llm.tables import store
+from racelake.llm.tables import store, work_area
+from racelake.sources.storage import discard, session_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that are null, have no letter, or lie far from all of them."""
+    """Learn the labelled languages, and drop texts that are null, empty, have no letter, or lie far from all of them.
+
+    Very long texts are judged whole. Repeated rows stay or go together, and a tie of two languages drops nothing.
+    """
     return language.drop_rejected(docs, language.fit(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short or repetitive, or outliers in their language and source."""
+    """Drop texts that are null, empty, too short or repetitive, or outliers in their language and source.
+
+    Very long texts are measured whole. Repeated rows stay or go together, and a text exactly on a fence stays.
+    """
     return quality.drop_rejected(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one."""
+    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one.
+
+    Null, empty and blank texts are one group. Very long texts are hashed whole. A null id loses against any other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every document into sequences of 2048 tokens, and list the pieces. A null text counts as empty."""
+    """Pack every document into sequences of 2048 tokens, and list the pieces.
+
+    A null or empty text is its end token alone, and a very long one spans many sequences. Repeated rows are each
+    packed, and documents that tie on the curve follow a hash of their ids.
+    """
     return packing_manifest(docs)
 
 
@@ -41,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, and return the last one's table."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Take the folder's ``documents`` through all stages, and return the last one's table.
+
+    Once a stage is stored, its work tables and the table of the stage before are removed.
+    """
+    docs, finished = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = session_folder(spark, name)
+        with work_area(spark):
+            docs = store(stage(spark, docs, sf_dir), folder)
+        if finished:
+            discard(spark, finished)
+        finished = folder
     return docs
