@@ -5,6 +5,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,19 @@ def test_neighbours_are_alike_and_the_order_ignores_partitioning(spark):
     assert sum(one[2] % 3 == other[2] % 3 for one, other in pairwise(first)) > 0.75 * len(first)
 
 
+def test_the_order_equals_a_plain_sort_by_curve_key_and_hash_of_the_id(spark):
+    def place(key, text):
+        ids = [*token_ids(WORD_BPE, text), 1]
+        shares = np.bincount([token * 0x9E3779B1 % 2**32 >> 23 for token in ids], minlength=512) / len(ids)
+        point = np.sqrt(shares) @ np.random.default_rng(0).standard_normal((512, 4))
+        cell = np.round((np.tanh(point / 2) + 1) / 2 * 511)
+        return hilbert_keys(cell[None], 9)[0], xxhash.xxh64_intdigest(key.to_bytes(8, "little"), seed=42)
+
+    source = [row[:2] for row in plain_rows(80)] + [(key, prose(0)) for key in range(100, 110)]
+    found = rows(pack(documents(spark, source), WORD_BPE, 256, 1).where("start = 0"), "sequence_id", "offset", "doc_id")
+    assert [key for _, _, key in found] == [key for key, _ in sorted(source, key=lambda row: place(*row))]
+
+
 def test_a_large_group_of_copies_is_spread_over_tasks(spark):
     copies = documents(spark, [(key, prose(0, words=5)) for key in range(4000)])
     with overriding(spark, AS_IF_LARGE):

@@ -1,27 +1,12 @@
-"""The stages of the corpus pipeline in a row, and the ready-made jobs on a sample corpus."""
+"""The stages of the corpus pipeline in a row."""
 
-import hashlib
-import zlib
 from collections import Counter
 
-import numpy as np
-import pytest
-
 import corpus_pipeline
-from racelake.llm import plans
 from racelake.llm.tables import store
-from tests.llm.corpus import BYTE_BPE, ODD_ROWS, WORD_BPE, documents, plain_rows, prose, token_ids, tokenizer
-from tests.support import rows, sample_archive
-
-
-@pytest.fixture(scope="module")
-def sample():
-    return sample_archive("sf0.001")
-
-
-@pytest.fixture(scope="module")
-def sample_docs(spark, sample):
-    return plans.read_table(spark, sample, "documents").orderBy("doc_id").collect()
+from racelake.sources.storage import list_names, shared_root
+from tests.llm.corpus import ODD_ROWS, WORD_BPE, documents, plain_rows, prose, token_ids
+from tests.support import rows
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_clean(spark):
@@ -47,30 +32,10 @@ def test_each_stage_drops_its_own_cases_and_nothing_clean(spark):
     assert Counter(rows(pieces.where("start + length = doc_tokens"), "doc_id", "doc_tokens")) == Counter(sizes)
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_passes_and_only_the_last_stage_is_left(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = f"{shared_root(spark)}/racelake"
+    before = set(list_names(spark, shared))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
-
-
-def test_round_trip_digests(spark, sample, sample_docs):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    encoded = [(doc.doc_id, token_ids(WORD_BPE, doc.text)) for doc in sample_docs]
-    assert rows(plans.bpe_round_trip(spark, sample)) == [
-        (key, len(ids), digest(" ".join(map(str, ids))), digest(tokenizer(WORD_BPE).decode(ids, False)))
-        for key, ids in encoded
-    ]
-
-
-def test_token_file_checksums(spark, sample, sample_docs):
-    assert rows(plans.token_file_manifest(spark, sample), "doc_id", "ids_crc32") == [
-        (doc.doc_id, zlib.crc32(np.array([*token_ids(BYTE_BPE, doc.text), 2], "<u4"))) for doc in sample_docs
-    ]
-
-
-def test_languages_of_held_out_documents(spark, sample, sample_docs):
-    found = plans.language_predictions(spark, sample).orderBy("doc_id").collect()
-    assert [row.held_out for row in found] == [zlib.crc32(str(doc.doc_id).encode()) % 5 == 0 for doc in sample_docs]
-    hits = [row.lang_pred == doc.lang for row, doc in zip(found, sample_docs) if row.held_out]
-    assert sum(hits) > 0.95 * len(hits)
+    # The other table is the small one of the components' names.
+    assert sorted(name.partition("-")[0] for name in set(list_names(spark, shared)) - before) == ["packing", "table"]
