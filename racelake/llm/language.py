@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.llm.tables import store, store_blocks
-from racelake.llm.tasks import texts_of
+from racelake.llm.tasks import release_memory, texts_of
 from racelake.operators.joins import skew_join
 
 UNDETERMINED = "und"
@@ -61,7 +61,7 @@ def fit(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``, however many labels there are.
 
-    Centroids are clustered on the ``sample_per_language`` distinct texts of each language with the smallest hashes.
+    Centroids are clustered on at most ``sample_per_language`` distinct texts of each language, drawn by a hash.
     IDF weights and radii come from all rows, repeated ones included. A class's own radius is its mean cosine distance
     plus ``deviations`` standard deviations.
     """
@@ -159,9 +159,12 @@ def _sample(labelled: DataFrame, limit: int, idf: np.ndarray) -> DataFrame:
             yield batch.drop_columns("text").append_column("features", features).append_column("weights", weights)
 
     with_lots = labelled.withColumn("lot", F.xxhash64("text"))
-    # Each task passes on only its own smallest lots of a language.
+    distinct = store(with_lots.select("lang", "lot").distinct())
+    # A hash thins each language to a little more than the limit, so that no window holds a whole one.
+    sized = skew_join(distinct, distinct.groupBy("lang").count(), "lang")
+    thinned = sized.where(F.pmod("lot", "count") < 1.25 * limit + 30).drop("count")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = store(with_lots.select("lang", "lot").distinct().withColumn("place", place).where(F.col("place") <= limit))
+    lots = store(thinned.withColumn("place", place).where(F.col("place") <= limit))
     drawn = skew_join(with_lots, lots, ["lang", "lot"]).drop("lot").dropDuplicates(["lang", "place"])
     return drawn.mapInArrow(vectorise, "lang string, place int, features binary, weights binary")
 
@@ -219,6 +222,7 @@ def _verdict_of(column: str, shared: Broadcast) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def verdicts(texts: pa.Array) -> pa.Array:
+        release_memory()
         kinds = {"distance": pa.float64(), "lang_pred": pa.string(), "length_class": pa.int64(), "rejected": pa.bool_()}
         return pa.array(list(map(verdict, texts_of(texts))), pa.struct(kinds))
 

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from racelake.llm.hilbert import hilbert_keys
 from racelake.llm.offsets import lot_by_stored_place, with_offsets
 from racelake.llm.tables import store
-from racelake.llm.tasks import PerWorker, binary_array, binary_parts, offsets_of, runs, text_slices
-from racelake.llm.tokenizer import SLICE_BYTES, load_encoder
+from racelake.llm.tasks import PerWorker, binary_array, binary_parts, offsets_of, release_memory, runs, text_slices
+from racelake.llm.tokenizer import load_encoder
 
 FEATURE_BITS = 9
 DIMENSIONS = 4
 BITS_PER_DIMENSION = 9
 IDS_PER_BATCH = 1 << 21
+# Tokenising takes over ten times a slice's size, in workers that earlier stages of a pipeline have already grown.
+SLICE_BYTES = 3 << 20
 
 # Hash bits of the id that follow the curve's key, so that a large group of copies spreads over many ranges.
 _TIE_BITS = 17
@@ -70,6 +72,7 @@ def _place_on_curve(
 ) -> Iterator[pa.RecordBatch]:
     projection = np.random.default_rng(seed).standard_normal((1 << FEATURE_BITS, DIMENSIONS))
     for batch in text_slices(batches, SLICE_BYTES):
+        release_memory()
         ids, offsets = encoders.get().encode_texts(batch["text"], end_id)
         features = (ids * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
         # Square roots of token shares have unit length, so every projected coordinate is of the order of 1.

@@ -1,6 +1,8 @@
 """Helpers for the Arrow batches that Python tasks work on."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -78,6 +80,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
     pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy each keep their own, which the other cannot reuse."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the offsets from 0 that bound each. Null counts as empty."""
     values = values.cast(pa.binary()).fill_null(b"")
