@@ -38,9 +38,13 @@ _DATED_BY_RACE = [table for table in SOURCE_SCHEMAS.keys() - {"races"} if "race_
 
 @dataclass(frozen=True)
 class Refresh:
-    """The silver ``tables`` that a delivery changes, and the ``seasons`` of the fact; ``None`` is the unknown one."""
+    """The silver ``tables`` that a delivery changes, and the ``seasons`` of the fact; ``None`` is the unknown one.
+
+    In the ``redated`` tables, stored rows find their season.
+    """
 
     tables: list[str]
+    redated: list[str]
     seasons: list[int | None]
 
 
@@ -101,7 +105,7 @@ def _stage(spark: SparkSession, folder: str, delivery: Layer, staging: str, race
     seasons = {season for (season,) in union_all(reached).distinct().collect()} if reached else set()
     if dated.keys() & GOLD_SOURCES[_FACT]:
         seasons.add(None)
-    return Refresh(list(staged), sorted(seasons, key=lambda season: (season is not None, season)))
+    return Refresh(list(staged), sorted(dated), sorted(seasons, key=lambda season: (season is not None, season)))
 
 
 def _finish(spark: SparkSession, folder: str, staging: str) -> None:
@@ -111,7 +115,8 @@ def _finish(spark: SparkSession, folder: str, staging: str) -> None:
 
     def extend(table: str) -> None:
         # The overwrite comes first and only once, since staged rows may move into the same partition.
-        if exists(spark, remaining := f"{staging}/undated/{table}") and not exists(spark, f"{remaining}/_in_place"):
+        remaining = f"{staging}/undated/{table}"
+        if table in refresh.redated and not exists(spark, f"{remaining}/_in_place"):
             publish(spark.read.parquet(remaining), f"{folder}/silver/{table}/{_NO_SEASON}")
             make_folder(spark, f"{remaining}/_in_place")
         for layer in ("bronze", "silver"):

@@ -58,7 +58,7 @@ def assert_as_if_built_at_once(spark, folder):
 def test_only_affected_seasons_are_rewritten_and_a_repeat_changes_nothing(spark, folder):
     untouched = files_in(f"{folder}/gold/fact_race_result/season=2001") | files_in(f"{folder}/gold/dim_circuit")
     done = refresh_lakehouse(spark, folder, delivery_of(spark, **DELIVERED), "monday")
-    assert done == Refresh(sorted(DELIVERED), [None, 1999, 2002, 2003, 2005])
+    assert done == Refresh(sorted(DELIVERED), ["pit_stops", "results"], [None, 1999, 2002, 2003, 2005])
     assert_as_if_built_at_once(spark, folder)
     refreshed = files_in(folder)
     assert untouched and untouched.items() <= refreshed.items()
@@ -79,7 +79,7 @@ def test_a_delivery_counts_once_although_run_after_run_fails(spark, folder, monk
         for failure in failures:
             with pytest.raises(OSError, match="made-up"):
                 refresh_lakehouse(spark, folder, delivery_of(spark, **DELIVERED), "monday")
-    assert refresh_lakehouse(spark, folder, {}, "tuesday") == Refresh([], [])
+    assert refresh_lakehouse(spark, folder, {}, "tuesday") == Refresh([], [], [])
     assert_as_if_built_at_once(spark, folder)
 
 
