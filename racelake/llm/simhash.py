@@ -38,11 +38,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id, even if it repeats."""
     prints, groups = _fingerprints_and_groups(docs, shingle_words, max_distance, SUBTREE_SIZE)
     kept = groups.groupBy("component").agg(F.min("first")["key"].alias("key"), F.lit(True).alias("kept"))
-    # Most rows are the only one of their key and stay. Only the keys of the others are joined to the texts.
     counted = prints.groupBy("key").count().join(kept, "key", "left")
     others = store(counted.where("kept IS NULL OR count > 1").select("key", "kept"))
-    alone, repeated = without_rows(docs, row_key("text"), others.select("key")), others.where("kept").select("key")
-    return alone if repeated.isEmpty() else alone.union(one_row_each(docs, row_key("text"), repeated))
+    # Only a surviving row that is repeated needs a window, and with it a shuffle of the texts.
+    if others.where("kept").isEmpty():
+        return without_rows(docs, row_key("text"), others.select("key"))
+    return one_row_each(docs, row_key("text"), kept.select("key"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from racelake.llm.tables import store
-from racelake.sources.storage import list_names, shared_root
+from racelake.sources import storage
 from tests.llm.corpus import ODD_ROWS, WORD_BPE, documents, plain_rows, prose, token_ids
 from tests.support import rows
 
@@ -32,10 +32,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_clean(spark):
     assert Counter(rows(pieces.where("start + length = doc_tokens"), "doc_id", "doc_tokens")) == Counter(sizes)
 
 
-def test_an_empty_corpus_passes_and_only_the_last_stage_is_left(spark, tmp_path):
+def test_an_empty_corpus_passes_and_only_the_last_stage_is_left(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    shared = f"{shared_root(spark)}/racelake"
-    before = set(list_names(spark, shared))
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
     # The other table is the small one of the components' names.
-    assert sorted(name.partition("-")[0] for name in set(list_names(spark, shared)) - before) == ["packing", "table"]
+    assert sorted(left.name.partition("-")[0] for left in (tmp_path / "racelake").iterdir()) == ["packing", "table"]
