@@ -226,4 +226,5 @@ def _verdict_of(column: str, shared: Broadcast) -> Column:
         kinds = {"distance": pa.float64(), "lang_pred": pa.string(), "length_class": pa.int64(), "rejected": pa.bool_()}
         return pa.array(list(map(verdict, texts_of(texts))), pa.struct(kinds))
 
-    return verdicts(column)
+    # Spark would otherwise copy the function into every filter on its result, and judge each text twice.
+    return verdicts.asNondeterministic()(column)

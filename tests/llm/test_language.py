@@ -8,7 +8,7 @@ import pytest
 from racelake.llm import language
 from racelake.llm.language import drop_rejected, fit, identify, ngram_counts
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 LEARNED = ["aa", "bb", "cc"]
 
@@ -73,6 +73,12 @@ def test_far_texts_are_rejected_but_still_named(spark, model):
     assert all(row.rejected and row.lang_pred in LEARNED for row in identify(documents(spark, far), model).collect())
 
 
+def test_a_text_is_judged_once_and_where_it_is_read(spark, model):
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    for result in (identify(docs, model).where("score > 0.5"), drop_rejected(docs, model)):
+        assert physical_plan(result).count(") ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*ODD_ROWS, (908, "12 + 3 = 15 😀")])
     found = rows(identify(docs, model))
