@@ -4,9 +4,7 @@ Lines are split by expressions, not by Spark's CSV parser, which fails the job o
 text like ``7d`` for a number.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,37 +23,39 @@ def with_field_texts(lines: DataFrame, line: str, count: int) -> DataFrame:
     """Add ``text_0`` and so on: a line's first ``count`` fields, unquoted; null if empty and unquoted, or ``\\N``.
 
     Each field has an expression of its own, because Spark generates no code for a function applied over an array.
+    They are SQL text, which reaches the JVM in one call where column objects take dozens per field.
     """
-    field, text = f"(?:{QUOTED_TEXT})?+[^,]*+", F.col(line)
-    wanted = F.regexp_extract(F.concat(F.lit(","), text), f"(?:,{field}){{1,{count}}}", 0)
-    minding_quotes = F.regexp_extract_all(wanted, F.lit(f",({field})"))
-    fields = F.when(text.contains('"'), minding_quotes).otherwise(F.split(text, ",", count + 1))
+    field = f"(?:{QUOTED_TEXT})?+[^,]*+"
+    wanted = f"regexp_extract(',' || `{line}`, r'(?:,{field}){{1,{count}}}', 0)"
+    minding_quotes = f"regexp_extract_all({wanted}, r',({field})')"
+    fields = f"""if(contains(`{line}`, '"'), {minding_quotes}, split(`{line}`, ',', {count + 1})) AS _fields"""
 
-    def unquoted(raw: Column) -> Column:
-        inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return F.when(raw.isin("", NULL_MARK, f'"{NULL_MARK}"'), None).when(raw.like('"%"'), inside).otherwise(raw)
+    def unquoted(raw: str) -> str:
+        return f"""CASE WHEN {raw} IN ('', r'{NULL_MARK}', r'"{NULL_MARK}"') THEN NULL
+            WHEN {raw} LIKE '"%"' THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"') ELSE {raw} END"""
 
-    texts = (unquoted(F.get("fields", at)).alias(f"text_{at}") for at in range(count))
-    return lines.select("*", fields.alias("fields")).select(*lines.columns, *texts)
+    texts = (f"{unquoted(f'get(_fields, {at})')} AS text_{at}" for at in range(count))
+    return lines.selectExpr("*", fields).selectExpr("* EXCEPT (_fields)", *texts)
 
 
-def typed_fields(schema: str) -> dict[str, Column]:
-    """Each column of the schema, from the output of ``with_field_texts``. What is missing or does not parse is null."""
+def typed_fields(schema: str) -> dict[str, str]:
+    """SQL for each column of the schema, over ``with_field_texts``. What is missing or does not parse is null."""
 
-    def typed(text: Column, kind: str) -> Column:
-        value = text.try_cast(kind)
+    def typed(text: str, kind: str) -> str:
+        value = f"try_cast({text} AS {kind})"
         if kind != "double":
             return value
-        return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf) | text.isin(*_NOT_FINITE), value)
+        finite = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Infinity')"
+        return f"CASE WHEN {finite} OR {text} IN {_NOT_FINITE} THEN {value} END"
 
-    return {name: typed(F.col(f"text_{at}"), kind) for at, (name, kind) in enumerate(column_types(schema).items())}
+    return {name: typed(f"text_{at}", kind) for at, (name, kind) in enumerate(column_types(schema).items())}
 
 
 def parse_column(lines: DataFrame, column: str, schema: str) -> DataFrame:
     """One typed row per stored or streamed line, whatever it holds. Fields bind by position; extra ones are ignored."""
-    values = [value.alias(name) for name, value in typed_fields(schema).items()]
+    values = [f"{value} AS `{name}`" for name, value in typed_fields(schema).items()]
     # Filters cannot move below a generator. Below a projection, each would split the line again.
-    return with_field_texts(lines, column, len(values)).select(F.inline(F.array(F.struct(*values))))
+    return with_field_texts(lines, column, len(values)).selectExpr(f"inline(array(struct({', '.join(values)})))")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

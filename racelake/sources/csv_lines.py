@@ -1,7 +1,6 @@
 """CSV text that is already in a table: one row per line, with ``line_id``, ``file_name`` and ``line_text``."""
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +42,14 @@ def _line_verdicts(lines: DataFrame, file_name: str, schema: str) -> DataFrame:
     fields = F.size(F.split(F.regexp_replace("suspect", f"(?<![^,]){QUOTED_TEXT}", ""), ","))
     parsed = with_field_texts(suspects, "suspect", len(types)).withColumn("fields", fields)
     typed = enumerate(typed_fields(schema).values())
-    lost_in_parsing = ((F.col(f"text_{at}") != "") & value.isNull() for at, value in typed)
+    lost_in_parsing = " OR ".join(f"text_{at} <> '' AND {value} IS NULL" for at, value in typed)
     verdict = (
         F.when(F.isnull("suspect"), "ok")
         .when(text == "", "empty")
         .when(text == header_line(schema), "header")
         .when(F.col("fields") < len(types), "too_few_fields")
         .when(F.col("fields") > len(types), "too_many_fields")
-        .when(reduce(or_, lost_in_parsing), "bad_number")
+        .when(F.expr(lost_in_parsing), "bad_number")
         .otherwise("ok")
     )
     return parsed.select("file_name", "line_id", verdict.alias("verdict"))
