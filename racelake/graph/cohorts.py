@@ -1,7 +1,8 @@
 """A compact form of large cliques that does not list their links.
 
-Vertices in exactly the same cliques form a *cohort*, and one row with a size stands for them all. Cohorts
-that share a clique *touch*, as each does with itself, and their members are *mates*.
+Vertices in exactly the same set of cliques form a *cohort*, and one row with a size stands for them all. Sets that
+share a clique *touch*, as each does with itself, and the members of touching cohorts are *mates*. The *reach* of a set
+is the number of vertices in any of its cliques.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,26 +20,41 @@ BIT_WORDS = 2
 def find_cohorts(memberships: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """Reduce rows of ``clique`` and ``id`` to two tables in the folder ``work``.
 
-    The first has each member's ``id``, ``cohort`` and set of ``cliques``. The second has each ``cohort`` with
-    every ``other`` that it touches, that one's ``other_cliques`` and ``size``, and the largest clique that the two
-    share, their ``meeting``.
+    The second has each ``cohort`` with its set of ``cliques``, ``size`` and ``reach``. The first has each member's
+    ``id`` with the columns of its cohort.
     """
     sizes, largest_first = sampled_ordering(memberships.groupBy("clique").count(), [], [-F.col("count"), "clique"])
     numbered = skew_join(memberships, with_running(sizes, largest_first, rank=rank()), "clique")
-    lists = publish(numbered.groupBy("id").agg(F.expr("sort_array(collect_list(rank - 1)) AS list")), f"{work}/lists")
-    cohorts = lists.groupBy("list").agg(F.count("*").alias("size"))
-    cohorts = cohorts.withColumns({"cohort": F.monotonically_increasing_id(), "cliques": _as_set("list")})
-    cohorts = publish(cohorts, f"{work}/cohorts")
-    members = skew_join(lists, cohorts, "list").select("id", "cohort", "cliques")
-
-    seats = cohorts.withColumn("number", F.explode("list"))
-    others = seats.selectExpr("number", "cohort AS other", "list AS other_list", "cliques AS other_cliques", "size")
-    touching = (
-        tiled_join(seats.select("number", "cohort", "list"), others, ["number"])
-        .where("number = array_min(array_intersect(list, other_list))")
-        .select("cohort", "other", "other_cliques", "size", F.col("number").alias("meeting"))
-    )
-    return publish(members, f"{work}/members"), publish(touching, f"{work}/touching")
+    lists = numbered.groupBy("id").agg(F.expr("sort_array(collect_set(rank - 1)) AS list"))
+    sets = publish(lists.select("id", _as_set("list").alias("cliques")), f"{work}/sets")
+    weighted = publish(sets.groupBy("cliques").agg(F.count("*").alias("weight")), f"{work}/weighted")
+    cohorts = weighted.withColumnRenamed("weight", "size").join(reach(weighted, weighted, f"{work}/own"), "cliques")
+    cohorts = publish(cohorts.withColumn("cohort", F.monotonically_increasing_id()), f"{work}/cohorts")
+    return publish(skew_join(sets, cohorts, "cliques"), f"{work}/members"), cohorts
+
+
+def touching_pairs(cohorts: DataFrame) -> DataFrame:
+    """Each pair of different cohorts that touch, once. The columns of the second start with ``other_``."""
+    seats = _seats(cohorts)
+    others = seats.toDF(*(name if name == "clique" else f"other_{name}" for name in seats.columns))
+    first_meeting = (F.col("cohort") < F.col("other_cohort")) & ~touch("earlier", "other_earlier")
+    return tiled_join(seats, others, ["clique"]).where(first_meeting).drop("clique", "earlier", "other_earlier")
+
+
+def reach(asked: DataFrame, weighted: DataFrame, work: str) -> DataFrame:
+    """Each distinct set of ``cliques`` asked for, with the total ``weight`` of the sets it touches as ``reach``.
+
+    A set is counted in the first clique that the two share. What a clique adds depends only on the cliques before it,
+    so all sets that begin alike share that part of the work, on both sides. A set that touches none gets no row.
+    """
+    seats = _seats(publish(asked.select("cliques").distinct(), f"{work}/asked"))
+    steps = seats.select("clique", "earlier").distinct().withColumn("step", F.monotonically_increasing_id())
+    steps = publish(steps, f"{work}/steps")
+    held = _seats(weighted).groupBy("clique", F.col("earlier").alias("held")).agg(F.sum("weight").alias("weight"))
+    held = publish(held.where("weight <> 0"), f"{work}/held")
+    newly_met = tiled_join(steps, held, ["clique"]).where(~touch("earlier", "held"))
+    gains = steps.join(newly_met.groupBy("step").agg(F.sum("weight").alias("gain")), "step")
+    return skew_join(seats, gains, ["clique", "earlier"]).groupBy("cliques").agg(F.sum("gain").alias("reach"))
 
 
 def touch(first: str, second: str) -> Column:
@@ -47,10 +63,36 @@ def touch(first: str, second: str) -> Column:
     return F.expr(" OR ".join([*in_bits, f"arrays_overlap({first}.rest, {second}.rest)"]))
 
 
+def united(first: str, second: str) -> Column:
+    """The set of the cliques that are in either of two sets."""
+    words = [f"{first}.bits_{word} | {second}.bits_{word}" for word in range(BIT_WORDS)]
+    merged = f"sort_array(array_union({first}.rest, {second}.rest))"
+    return _set(words, f"if(size({first}.rest) = 0, {second}.rest, {merged})")
+
+
+def _seats(sets: DataFrame) -> DataFrame:
+    """Each row once per ``clique`` of its ``cliques``, with the set of those that come ``earlier``."""
+    word = ", ".join(f"cliques.bits_{number}" for number in range(BIT_WORDS))
+    numbers = F.expr(f"explode(concat(sequence(0L, {64 * BIT_WORDS - 1}L), cliques.rest)) AS clique")
+    present = f"if(clique < {64 * BIT_WORDS}, bit_get(words[int(clique div 64)], int(clique % 64)) = 1, true)"
+    below = [
+        f"cliques.bits_{number} & CASE sign(clique div 64 - {number})"
+        " WHEN 1 THEN -1L WHEN 0 THEN ~shiftleft(-1L, int(clique % 64)) ELSE 0L END"
+        for number in range(BIT_WORDS)
+    ]
+    listed = "slice(cliques.rest, 1, int(greatest(array_position(cliques.rest, clique) - 1, 0)))"
+    seats = sets.withColumn("words", F.expr(f"array({word})")).select("*", numbers).where(present)
+    return seats.withColumn("earlier", _set(below, listed)).drop("words")
+
+
 def _as_set(numbers: str) -> Column:
-    words = (
+    words = [
         f"aggregate({numbers}, 0L, (bits, n) -> if(n div 64 = {word}, bits | shiftleft(1L, int(n % 64)), bits))"
-        f" AS bits_{word}"
         for word in range(BIT_WORDS)
-    )
-    return F.struct(*map(F.expr, words), F.expr(f"filter({numbers}, n -> n >= {64 * BIT_WORDS}) AS rest"))
+    ]
+    return _set(words, f"filter({numbers}, n -> n >= {64 * BIT_WORDS})")
+
+
+def _set(words: list[str], rest: str) -> Column:
+    named = (f"{word} AS bits_{number}" for number, word in enumerate(words))
+    return F.expr(f"struct({', '.join(named)}, {rest} AS rest)")

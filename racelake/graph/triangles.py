@@ -5,13 +5,16 @@ as the team-mates of one season. Small cliques are spelled out as edges. A large
 number of edges and a cubic number of triangles, so it is counted arithmetically, by its ``cohorts``. Every link
 is then between mates or a plain edge, and a triangle has three, two, one or no plain edges.
 
-The cost of the arithmetic grows with the number of cohorts in a clique, not with the number of its members.
+No triple is ever formed within large cliques. The vertices that share a clique with both ends of a link are an
+intersection, whose size follows from three others: the reach of either end's cliques, less that of both sets united.
+The cost grows with the pairs of cohorts that touch and their distinct unions, not with the number of members.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.graph.cohorts import find_cohorts, touch
+from racelake.concurrency import together
+from racelake.graph.cohorts import find_cohorts, reach, touch, touching_pairs, united
 from racelake.graph.model import Graph, both_ways, undirected_edges
 from racelake.operators.joins import skew_join, union_all
 from racelake.operators.pairs import tiled_join
@@ -73,18 +76,20 @@ def _three_plain(edges: DataFrame, work: str) -> list[DataFrame]:
 
 
 def _with_large_cliques(edges: DataFrame, large: DataFrame, work: str) -> list[DataFrame]:
-    members, touching = find_cohorts(large, work)
+    members, cohorts = find_cohorts(large, work)
     for end in ("src", "dst"):
         edges = skew_join(edges, members.select("id", "cliques").toDF(end, f"{end}_cliques"), end, "left")
     not_mates = edges.where(~touch("src_cliques", "dst_cliques").eqNullSafe(True))
     plain = publish(not_mates.select("src", "dst"), f"{work}/plain")
     spokes = publish(skew_join(both_ways(plain), members.withColumnRenamed("id", "dst"), "dst"), f"{work}/spokes")
-    return [
-        *_three_plain(plain, work),
-        *_two_plain(spokes),
-        *_one_plain(spokes, members, touching),
-        _no_plain(members, touching),
-    ]
+    kinds = together(
+        edges.sparkSession,
+        lambda: _three_plain(plain, work),
+        lambda: _two_plain(spokes),
+        lambda: _one_plain(spokes, members, cohorts, f"{work}/one-plain"),
+        lambda: _no_plain(members, cohorts, f"{work}/no-plain"),
+    )
+    return [tally for kind in kinds for tally in kind]
 
 
 def _two_plain(spokes: DataFrame) -> list[DataFrame]:
@@ -100,33 +105,32 @@ def _two_plain(spokes: DataFrame) -> list[DataFrame]:
     return [_tally(forks, "src", corners="mates"), _tally(forks, "dst", corners="2 * mates")]
 
 
-def _one_plain(spokes: DataFrame, members: DataFrame, touching: DataFrame) -> list[DataFrame]:
-    """Every member of the ``other`` cohort is a mate of both ends of a plain edge."""
-    bases = skew_join(spokes.drop("cohort"), members.selectExpr("id AS src", "cohort"), "src")
-    closed = tiled_join(bases, touching, ["cohort"]).where(touch("cliques", "other_cliques"))
-    apexes = skew_join(members, closed.groupBy(F.col("other").alias("cohort")).count(), "cohort")
-    return [_tally(closed, "src", corners="2 * size"), _tally(apexes, "id", corners="count")]
-
-
-def _no_plain(members: DataFrame, touching: DataFrame) -> DataFrame:
-    """Count mates, and the pairs of them that are mates of each other.
-
-    Mates met in the same clique are all mates of each other, which needs no test. Only pairs that span two cliques are
-    compared, so a cohort that is in a single clique compares none.
-    """
-    within = (
-        touching.groupBy("cohort", "meeting")
-        .agg(F.sum("size").alias("met"))
-        .groupBy("cohort")
-        .agg(F.expr("sum(met) - 1 AS mates"), F.expr("sum(met * met) AS pairs"), F.count("*").alias("meetings"))
-    )
-    spanning = materialize(skew_join(touching, within.where("meetings > 1"), "cohort", "left_semi").drop("other"))
-    across = (
-        tiled_join(spanning, spanning.toDF("cohort", "third_cliques", "third_size", "third_meeting"), ["cohort"])
-        .where((F.col("meeting") < F.col("third_meeting")) & touch("other_cliques", "third_cliques"))
-        .groupBy("cohort")
-        .agg(F.expr("2 * sum(size * third_size) AS spanning"))
+def _one_plain(spokes: DataFrame, members: DataFrame, cohorts: DataFrame, work: str) -> list[DataFrame]:
+    """A plain edge is the base of a triangle with every mate of both its ends, the apex."""
+    sources = members.selectExpr("id AS src", "cliques AS other_cliques", "reach AS other_reach")
+    bases = publish(skew_join(spokes.where("src < dst"), sources, "src"), f"{work}/bases")
+    # An apex that touches one end also touches the union, so only one that touches both is left with a count.
+    signed = bases.withColumn("either", united("cliques", "other_cliques")).selectExpr(
+        "stack(3, cliques, 1, other_cliques, 1, either, -1) AS (cliques, weight)"
     )
-    per_cohort = within.join(across, "cohort", "left").withColumn("pairs", F.expr("pairs + coalesce(spanning, 0)"))
-    # The pairs still include each of the mates + 1 vertices with itself, and the member with each mate both ways.
-    return _tally(skew_join(members, per_cohort, "cohort"), "id", neighbours="mates", corners="pairs - 3 * mates - 1")
+    apexes = skew_join(members.drop("reach"), reach(cohorts, signed, f"{work}/apexes"), "cliques")
+    closed = _with_common_mates(bases, ["src", "dst"], cohorts, work)
+    return [_tally(closed, "explode(array(src, dst))", corners="2 * common"), _tally(apexes, "id", corners="2 * reach")]
+
+
+def _no_plain(members: DataFrame, cohorts: DataFrame, work: str) -> list[DataFrame]:
+    """Count a member's mates, and for each of them the mates that the two have in common."""
+    pairs = _with_common_mates(touching_pairs(cohorts), ["cohort", "size", "other_cohort", "other_size"], cohorts, work)
+    # Two mates are both within their common reach, and make no triangle with themselves.
+    either_way = "stack(2, cohort, other_size * (common - 2), other_cohort, size * (common - 2)) AS (cohort, corners)"
+    across = pairs.selectExpr(either_way).groupBy("cohort").agg(F.sum("corners").alias("across"))
+    corners = "(size - 1) * (reach - 2) + coalesce(across, 0)"
+    return [_tally(skew_join(members, across, "cohort", "left"), "id", neighbours="reach - 1", corners=corners)]
+
+
+def _with_common_mates(links: DataFrame, kept: list[str], cohorts: DataFrame, work: str) -> DataFrame:
+    """The ``kept`` columns of each link, and how many vertices its two sets of cliques reach in ``common``."""
+    either = united("cliques", "other_cliques").alias("cliques")
+    links = publish(links.select(*kept, either, F.expr("reach + other_reach AS apart")), f"{work}/links")
+    reached = reach(links, cohorts.selectExpr("cliques", "size AS weight"), f"{work}/unions")
+    return skew_join(links, reached, "cliques").selectExpr(*kept, "apart - reach AS common")
