@@ -10,6 +10,8 @@ from racelake.sources.schemas import ENTRY
 
 UNDERCUT_LAPS = 3
 
+_DUEL = ("race_id", "early_lap", "late_lap", "place_at_stake")
+
 
 def pit_strategy_by_decade(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Stops per entry and mean stop time per decade.
@@ -51,19 +53,23 @@ def undercuts(laps: DataFrame, pit_stops: DataFrame, within: int = UNDERCUT_LAPS
     The attacker stops on ``early_lap``. The defender, one place ahead on the lap before, next stops on
     ``late_lap``, at most ``within`` laps later. The attack succeeds if the attacker is ahead one lap after that.
 
-    A feed can report many cars in one place, so attackers and defenders are not paired. Those of one duel
-    are sorted by where they came out, and running counts tell each attacker how many it met and passed.
-    ``laps`` should include the laps without a time, which still have a position.
+    A feed can report many cars in one place, so attackers and defenders are neither paired nor sorted together. They
+    are counted by where they came out, and running sums over those places tell each attacker how many it met and
+    passed. ``laps`` should include the laps without a time, which still have a position.
     """
     cars = _duellists(laps, pit_stops, within)
-    duel = Window.partitionBy("race_id", "early_lap", "late_lap", "place_at_stake")
-    behind = duel.orderBy(F.col("place_after").cast("long").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    defenders = F.count_if(~F.col("attacks"))
-    return (
-        cars.withColumns({"attempts": defenders.over(duel), "successes": defenders.over(behind)})
-        .where(F.col("attacks") & (F.col("attempts") > 0))
-        .select(*ENTRY, "early_lap", "late_lap", "attempts", "successes")
+    outcome = [*_DUEL, "place_after"]
+    # The window holds one row per place in which a car of the duel came out.
+    duel = Window.partitionBy(*_DUEL)
+    behind = duel.orderBy(F.desc("place_after")).rowsBetween(Window.unboundedPreceding, -1)
+    defenders = F.sum("defenders")
+    scores = (
+        cars.groupBy(outcome)
+        .agg(F.count_if(~F.col("attacks")).alias("defenders"))
+        .withColumns({"attempts": defenders.over(duel), "successes": F.coalesce(defenders.over(behind), F.lit(0))})
     )
+    scored = skew_join(cars.where("attacks"), scores.where("attempts > 0"), outcome)
+    return scored.select(*ENTRY, "early_lap", "late_lap", "attempts", "successes")
 
 
 def undercut_pioneers(attempts: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:

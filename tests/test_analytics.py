@@ -7,7 +7,18 @@ import pytest
 from racelake.analytics import championships, circuits, laps, pit_strategy, winners
 from racelake.plans import analytics
 from racelake.plans.shared_sql import DATED_RESULTS, TIMED_LAPS
-from tests.support import bronze_of, frame, records, rows, run_sql, sample_archive, silver_of
+from racelake.session import overriding
+from tests.support import (
+    AS_IF_LARGE,
+    bronze_of,
+    frame,
+    largest_task_share,
+    records,
+    rows,
+    run_sql,
+    sample_archive,
+    silver_of,
+)
 
 
 @pytest.fixture(params=["messy", "sf0.1"])
@@ -64,6 +75,16 @@ def test_an_undercut_is_decided_one_lap_after_the_rivals_next_stop(spark, leader
     assert rows(attempts, "early_lap", "late_lap", "attempts", "successes") == expected
 
 
+def test_a_duel_of_twenty_thousand_cars_is_spread_over_tasks(spark):
+    # A made-up faulty feed: all even cars lead and all odd ones are second, until they swap places on lap 3.
+    cars = spark.range(20_000, numPartitions=8).selectExpr("1L AS race_id", "id AS driver_id", "id % 2 AS odd")
+    timing = cars.selectExpr("*", "stack(2, 1, int(1 + odd), 4, int(2 - odd)) AS (lap, lap_position)")
+    with overriding(spark, AS_IF_LARGE):
+        attempts = pit_strategy.undercuts(timing, cars.selectExpr("race_id", "driver_id", "int(3 - odd) AS lap"))
+        assert largest_task_share(attempts) < 0.5
+    assert rows(attempts.groupBy("attempts", "successes").count()) == [(10_000, 10_000, 10_000)]
+
+
 def test_nationalities_can_be_translated_to_countries(spark):
     silver = silver_of(
         spark,
