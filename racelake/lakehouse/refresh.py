@@ -12,11 +12,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.concurrency import in_parallel
+from racelake.concurrency import in_parallel, together
 from racelake.lakehouse.bronze import DEFAULT_RACE_GROUPS, publish_bronze_table
 from racelake.lakehouse.build import open_lakehouse
 from racelake.lakehouse.gold import fact_race_result, publish_gold_table
 from racelake.lakehouse.layer import Layer, LazyLayer
+from racelake.lakehouse.quality import checks_reading, integrity_report
 from racelake.lakehouse.silver import conform, publish_by_season, reload_seasons, with_race
 from racelake.operators.joins import having_key, skew_join, union_all
 from racelake.sources.parquet import publish
@@ -55,7 +56,8 @@ def refresh_lakehouse(
 
     Rows are added and never replace stored ones. Stored rows whose race only now arrives move to its season. The
     fact's files of all other seasons stay untouched. A ``name`` that was applied before changes nothing, and a delivery
-    that an earlier run left unfinished is completed first.
+    that an earlier run left unfinished is completed first. The stored integrity report is taken anew if the delivery
+    changes a table that it checks, since a late parent mends orphans just as new rows add some.
     """
     if not exists(spark, f"{folder}/silver"):
         raise FileNotFoundError(f"{folder} holds no lakehouse to refresh.")
@@ -131,7 +133,12 @@ def _finish(spark: SparkSession, folder: str, staging: str) -> None:
         elif refresh.seasons:
             _rebuild_seasons(silver, refresh.seasons, f"{folder}/gold/{_FACT}")
 
-    in_parallel(spark, rebuild, (table for table, sources in GOLD_SOURCES.items() if {*sources} & {*refresh.tables}))
+    def check_again() -> None:
+        if checks_reading(refresh.tables):
+            publish(integrity_report(silver), f"{folder}/checks")
+
+    outdated = [table for table, sources in GOLD_SOURCES.items() if {*sources} & {*refresh.tables}]
+    together(spark, check_again, lambda: in_parallel(spark, rebuild, outdated))
     move(spark, f"{staging}/staged.json", f"{staging}/applied.json")
 
 

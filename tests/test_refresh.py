@@ -9,8 +9,10 @@ from racelake.lakehouse import refresh
 from racelake.lakehouse.bronze import publish_bronze_table
 from racelake.lakehouse.build import open_lakehouse
 from racelake.lakehouse.gold import publish_gold, star_schema
+from racelake.lakehouse.quality import integrity_report
 from racelake.lakehouse.refresh import Refresh, refresh_lakehouse
 from racelake.lakehouse.silver import conform, publish_silver
+from racelake.sources.parquet import publish
 from tests.support import bronze_of, records, rows
 
 RESULT = "result_id race_id driver_id constructor_id status_id"
@@ -47,12 +49,17 @@ def files_in(folder):
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def failed_checks(spark, folder):
+    return rows(spark.read.parquet(f"{folder}/checks").where("failed_rows > 0"))
+
+
 def assert_as_if_built_at_once(spark, folder):
     everything = {table: stored + DELIVERED.get(table, []) for table, stored in STORED.items()}
     built, refreshed = star_schema(conform(bronze_of(spark, **everything))), open_lakehouse(spark, folder)
     for table in built:
         assert rows(refreshed.gold[table].drop("ingested_at")) == rows(built[table].drop("ingested_at"))
     assert rows(refreshed.silver["pit_stops"], "race_id", "season") == [(2, 2002), (4, 1999), (77, None)]
+    assert failed_checks(spark, folder) == []
 
 
 def test_only_affected_seasons_are_rewritten_and_a_repeat_changes_nothing(spark, folder):
@@ -66,6 +73,17 @@ def test_only_affected_seasons_are_rewritten_and_a_repeat_changes_nothing(spark,
     assert files_in(folder) == refreshed
 
 
+def test_the_integrity_report_follows_the_deliveries_that_bear_on_it(spark, folder):
+    publish(integrity_report(open_lakehouse(spark, folder).silver), f"{folder}/checks")
+    report = files_in(f"{folder}/checks")
+    refresh_lakehouse(spark, folder, delivery_of(spark, circuits=records("circuit_id", (1,))), "monday")
+    assert files_in(f"{folder}/checks") == report
+    assert failed_checks(spark, folder) == [("results_without_race", 2)]
+    late = delivery_of(spark, races=records("race_id season", (4, 1999)), results=records(RESULT, (5, 4, 9, 1, 1)))
+    refresh_lakehouse(spark, folder, late, "tuesday")
+    assert failed_checks(spark, folder) == [("results_without_driver", 1)]
+
+
 def test_a_delivery_counts_once_although_run_after_run_fails(spark, folder, monkeypatch):
     failures = ["/staged.json", "/silver/", "/silver/results/season=2005", "/applied.json"]
 
