@@ -15,6 +15,8 @@ NULL_MARK = "\\N"
 # Possessive quantifiers keep a match linear and off the stack, however long the field is.
 QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
 
+# Where all quotes pair up without a comma between them, every comma of the line ends a field.
+_NO_QUOTED_COMMA = r'\A[^"]*+(?:"[^",]*+"[^"]*+)*+\z'
 _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _NOT_FINITE = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
 
@@ -28,7 +30,8 @@ def with_field_texts(lines: DataFrame, line: str, count: int) -> DataFrame:
     field = f"(?:{QUOTED_TEXT})?+[^,]*+"
     wanted = f"regexp_extract(',' || `{line}`, r'(?:,{field}){{1,{count}}}', 0)"
     minding_quotes = f"regexp_extract_all({wanted}, r',({field})')"
-    fields = f"""if(contains(`{line}`, '"'), {minding_quotes}, split(`{line}`, ',', {count + 1})) AS _fields"""
+    at_every_comma = f"split(`{line}`, ',', {count + 1})"
+    fields = f"if(`{line}` RLIKE r'{_NO_QUOTED_COMMA}', {at_every_comma}, {minding_quotes}) AS _fields"
 
     def unquoted(raw: str) -> str:
         return f"""CASE WHEN {raw} IN ('', r'{NULL_MARK}', r'"{NULL_MARK}"') THEN NULL

@@ -1,13 +1,14 @@
 """CSV files and lines, Parquet tables and the shared work area. Damaged lines are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from racelake.sources import storage
-from racelake.sources.csv_files import read_csv
+from racelake.sources import csv_files, storage
+from racelake.sources.csv_files import read_csv, with_field_texts
 from racelake.sources.csv_lines import check_lines, parse_lines
 from racelake.sources.parquet import materialize, publish, replace_partitions
 from racelake.sources.schemas import ARCHIVE_SCHEMAS
@@ -67,6 +68,15 @@ def test_lines_of_a_hundred_thousand_fields(spark, tmp_path):
     assert rows(check_lines(lines), "verdict", "line_count") == [("ok", 1), ("too_many_fields", 3)]
 
 
+def test_splitting_at_every_comma_changes_the_fields_of_no_short_line(spark, monkeypatch):
+    texts = ["".join(signs) for length in range(9) for signs in product('a,"', repeat=length)]
+    lines = frame(spark, "line string", zip(texts))
+    fields = rows(with_field_texts(lines, "line", 3))
+    assert {('"a","",a', "a", "", "a"), ('",",""""', ",", '"', None), ('a",","', 'a"', ",", None)} <= set(fields)
+    monkeypatch.setattr(csv_files, "_NO_QUOTED_COMMA", "(?!)")
+    assert rows(with_field_texts(lines, "line", 3)) == fields
+
+
 def test_only_decimal_text_is_a_double(spark):
     points = {"7d": None, "7f": None, "0x1p3": None, "1e999": None, "-.5": -0.5, '"1.0E-7"': 1e-7, "7.": 7.0}
     lines = lines_of(spark, "constructor_results.csv", [f"{key},1,1,{text}," for key, text in enumerate(points)])
