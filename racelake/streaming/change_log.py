@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from racelake.operators.joins import having_key
-from racelake.sources.parquet import publish
+from racelake.operators.joins import having_key, skew_join
+from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import discard, exists, make_folder, partition_numbers
 
 BATCH = "batch_id"
@@ -20,6 +20,7 @@ RACE_RANGE = "race_range"
 RANGE_BITS = 8
 TRIGGERS_PER_SNAPSHOT = 20
 MOST_LISTED_RACES = 1_000
+BACKFILL_ROWS_PER_TRIGGER = 500_000
 
 type Transform = Callable[[DataFrame], DataFrame]
 
@@ -103,6 +104,8 @@ class ChangeLog:
     A row's versions are combined column by column with ``merge``. Every so often, the ranges of races that have
     changed are stored whole under ``snapshots``. A trigger thus reads a fixed number of change sets and one snapshot of
     each of its own ranges, however long the feed has run. A run removes those of its snapshots that it has superseded.
+
+    A backfill writes large files of rows that are nearly all new. A snapshot would only copy them, so it waits.
     """
 
     def __init__(self, folder: str, shape: DataFrame, keys: Sequence[str], merge: Callable[[str], Column] = latest):
@@ -117,21 +120,21 @@ class ChangeLog:
         """Store the rows that one trigger added or changed. Every trigger has to write, if only no rows."""
         self.changes.write(changed, batch_id)
         self._snapshots.discard_superseded(_last_complete(batch_id))
-        if (batch_id + 1) % TRIGGERS_PER_SNAPSHOT == 0:
+        if (batch_id + 1) % TRIGGERS_PER_SNAPSHOT == 0 and not self._is_backfill(batch_id):
             touched = ranges_of(self.changes.read(range(self._snapshots.latest(batch_id - 1) + 1, batch_id + 1)))
             self._snapshots.write(self.current(batch_id + 1, Scope.of_ranges(touched)), batch_id)
 
     def current(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows in ``scope`` as they stand, or stood ``before`` a trigger."""
-        if before is None:
-            before = self.changes.next_batch()
-            self._snapshots.refresh()
-        # The snapshots of a moment further back may be gone, but its changes never are.
-        start = -1 if self.changes.has(before + 1) else self._snapshots.latest(_last_complete(before))
-        versions = self.changes.read(range(start + 1, before))
-        if start >= 0:
-            versions = versions.unionByName(self._snapshots.read(start, scope.ranges))
-        return scope.pick(versions).groupBy(self._keys).agg(*self._merged).selectExpr(self._columns)
+        return self._merge(scope.pick(self._versions(before, scope.ranges)))
+
+    def result(self) -> DataFrame:
+        """All rows as they stand, if no trigger writes a key twice. Only races of several triggers are shuffled."""
+        versions = self._versions().withColumn("_race", F.coalesce("race_id", F.lit(0)))
+        races = versions.groupBy("_race").agg((F.min(BATCH) < F.max(BATCH)).alias("revised"))
+        revised = materialize(races.where("revised").select("_race"))
+        once, again = (skew_join(versions, revised, "_race", how) for how in ("left_anti", "left_semi"))
+        return once.selectExpr(self._columns).unionByName(self._merge(again))
 
     def revise(self, batch_id: int, scope: Scope, recompute: Transform) -> None:
         """Recompute the rows in ``scope`` from how they stood before a trigger, and store the new and changed ones.
@@ -144,6 +147,26 @@ class ChangeLog:
         compared = recompute(stored).join(stored.selectExpr(*self._keys, f"{values} AS _stored"), self._keys, "left")
         self.write(compared.where(f"_stored IS DISTINCT FROM {values}").selectExpr(self._columns), batch_id)
 
+    def _versions(self, before: int | None = None, ranges: Collection[int] | None = None) -> DataFrame:
+        if before is None:
+            before = self.changes.next_batch()
+            self._snapshots.refresh()
+        # The snapshots of a moment further back may be gone, but its changes never are.
+        start = -1 if self.changes.has(before + 1) else self._snapshots.latest(_last_complete(before))
+        versions = self.changes.read(range(start + 1, before))
+        if start >= 0:
+            versions = versions.unionByName(self._snapshots.read(start, ranges))
+        return versions
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self._keys).agg(*self._merged).selectExpr(self._columns)
+
+    def _is_backfill(self, batch_id: int) -> bool:
+        recent = self.changes.read(range(batch_id + 1 - TRIGGERS_PER_SNAPSHOT, batch_id + 1))
+        if (rows := recent.count()) < BACKFILL_ROWS_PER_TRIGGER * TRIGGERS_PER_SNAPSHOT:
+            return False
+        return rows < 2 * recent.agg(F.approx_count_distinct(F.xxhash64(*self._keys))).first()[0]
+
 
 def _last_complete(before: int) -> int:
     """A trigger's snapshot is sure to be complete only once a later trigger has written."""

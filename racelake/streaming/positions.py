@@ -1,8 +1,9 @@
-"""Who gains or loses places from lap to lap, from Spark's keyed state with one entry per car."""
+"""Who gains or loses places from lap to lap, from Spark's keyed state with one entry per group of cars."""
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,31 @@ from racelake.streaming.job import LiveJob, checkpointed
 from racelake.streaming.lateness import ALLOWED_LATENESS, with_event_time
 
 IDLE_UNTIL_FINISHED = timedelta(hours=6)
+CAR_GROUPS = 256
 
 # Event time must lie after 1970 for Spark and before 2262 for pandas. Laps beyond these days count as on them.
 _AHEAD, _FIRST_DAY, _LAST_DAY = timedelta(days=36_500), "1871-01-01", "2161-01-01"
 _MILLISECOND = timedelta(milliseconds=1)
 _KEY = (*ENTRY, "lap")
+_EMITTED = (*_KEY, "micros", "place", "previous_micros", "previous_place")
 _REPORT, _PREVIOUS = "report", "previous_report"
 
 
 def position_changes_job(
-    events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS, idle: timedelta = IDLE_UNTIL_FINISHED
+    events: DataFrame,
+    folder: str,
+    allowance: timedelta = ALLOWED_LATENESS,
+    idle: timedelta = IDLE_UNTIL_FINISHED,
+    car_groups: int = CAR_GROUPS,
 ) -> LiveJob:
     """Keep each car's first reported position on each lap current, with the ``places_gained`` since the lap before.
 
     A trigger emits the laps whose report, or whose previous lap's report, is new or earlier than the known one. A car's
     state is freed once the watermark is ``idle`` past its last lap. If it turns up again, no result is lost: each lap
     also announces itself in a row for the next, and the stored result takes the earliest of all reports.
+
+    A call into Python costs as much as thousands of laps, so cars are dealt by hash into ``car_groups`` that share
+    one. There should be several groups per core, and their number must stay the same for the life of a checkpoint.
     """
     reported = events.where(present(*_KEY, "lap_position", "lap_timestamp"))
     in_range = F.expr(f"least(greatest(lap_timestamp, timestamp '{_FIRST_DAY}'), timestamp '{_LAST_DAY}')")
@@ -38,18 +48,23 @@ def position_changes_job(
     # Spark drops a row that is exactly on its watermark, which is counted in milliseconds.
     timed = with_event_time(reported, _AHEAD, allowance + _MILLISECOND)
     reports = timed.select(*_KEY, "micros", "lap_position", "event_time", F.unix_millis("event_time").alias("event_ms"))
-    changed = reports.groupBy(*ENTRY).applyInPandasWithState(
-        _following_cars(idle // _MILLISECOND),
-        f"race_id long, driver_id long, lap long, {_REPORT} array<long>, {_PREVIOUS} array<long>",
-        "laps array<long>, reports array<array<long>>",
+    grouped = reports.withColumn("car_group", F.pmod(F.xxhash64(*ENTRY), F.lit(car_groups))).groupBy("car_group")
+    changed = grouped.applyInPandasWithState(
+        _following_cars(idle // _MILLISECOND, allowance // _MILLISECOND + 1),
+        ", ".join(f"{column} long" for column in _EMITTED),
+        "reports binary",
         "update",
         GroupStateTimeout.EventTimeTimeout,
+    ).selectExpr(
+        *_KEY,
+        f"if(place IS NULL, NULL, array(micros, place)) AS {_REPORT}",
+        f"if(previous_place IS NULL, NULL, array(previous_micros, previous_place)) AS {_PREVIOUS}",
     )
     emitted = _with_places(changed)
     log = ChangeLog(folder, emitted, _KEY, merge=F.min)
 
     def result() -> DataFrame:
-        laps = _with_places(log.current().where(present(_REPORT))).drop(_REPORT, _PREVIOUS)
+        laps = _with_places(log.result().where(present(_REPORT))).drop(_REPORT, _PREVIOUS)
         return laps.withColumn("lap", F.col("lap").cast("int"))
 
     return LiveJob(checkpointed(emitted, folder).outputMode("update").foreachBatch(log.write), result)
@@ -61,24 +76,37 @@ def _with_places(laps: DataFrame) -> DataFrame:
     return laps.withColumns({"lap_position": place, "previous_position": previous, "places_gained": previous - place})
 
 
-def _following_cars(idle_ms: int) -> Callable:
+def _following_cars(idle_ms: int, allowance_ms: int) -> Callable:
+    columns = [*_KEY, "micros", "lap_position", "event_ms"]
+
     # A nested function travels with its job, so executors need no copy of this package.
-    def follow(car: tuple, events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def follow(_: tuple, events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        reports, changed = dict(zip(*state.get)) if state.exists else {}, set()
-        last_ms = state.getCurrentWatermarkMs()
-        for part in events:
-            last_ms = max(last_ms, *part["event_ms"].tolist())
-            for lap, *report in zip(*(part[column].tolist() for column in ("lap", "micros", "lap_position"))):
-                if lap not in reports or report < reports[lap]:
-                    reports[lap] = report
-                    changed |= {lap, lap + 1}
-        state.update((list(reports), list(reports.values())))
-        state.setTimeoutTimestamp(last_ms + idle_ms)
-        if changed:
-            rows = [(*car, lap, reports.get(lap), reports.get(lap - 1)) for lap in changed]
-            yield pd.DataFrame(rows, columns=[*_KEY, _REPORT, _PREVIOUS], dtype=object)
+        known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(len(columns), -1)
+        reports = np.hstack([known, *(part[columns].to_numpy("<i8").T for part in events)])
+        # The sort is stable, so a known report stays ahead of its repeats.
+        order = np.lexsort(reports[-2::-1])
+        race, driver, lap, *_, last_ms = reports = reports[:, order]
+        new_car = np.append(True, (race[1:] != race[:-1]) | (driver[1:] != driver[:-1]))
+        last_ms[:] = np.maximum.reduceat(last_ms, np.flatnonzero(new_car))[np.cumsum(new_car) - 1]
+        first = new_car | (lap != np.roll(lap, 1))
+        race, driver, lap, micros, place, last_ms = reports = reports[:, first]
+
+        # This trigger moves the watermark at least so far, so the cars that it leaves idle need not be stored.
+        watermark = max(state.getCurrentWatermarkMs(), int(last_ms.max()) - allowance_ms)
+        state.update((reports[:, last_ms + idle_ms >= watermark].tobytes(),))
+        state.setTimeoutTimestamp(max(watermark, int(last_ms.max())) + idle_ms)
+
+        changed, follows = order[first] >= known.shape[1], ~new_car[first] & (lap == np.roll(lap, 1) + 1)
+        own = np.flatnonzero(changed | follows & np.roll(changed, 1))
+        announcing = np.flatnonzero(changed & ~np.roll(follows, -1))
+        if len(at := np.append(own, announcing)):
+            is_next, before = np.arange(len(at)) >= len(own), np.append(own - 1, announcing)
+            report = np.where(is_next, None, [micros[at], place[at]])
+            previous = np.where(is_next | follows[at], [micros[before], place[before]], None)
+            rows = np.vstack([race[at], driver[at], lap[at] + is_next, report, previous])
+            yield pd.DataFrame(rows.T, columns=_EMITTED, dtype=object)
 
     return follow
