@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from racelake.operators.joins import having_key, skew_join
+from racelake.operators.joins import skew_join
 from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import discard, exists, make_folder, partition_numbers
 
@@ -81,11 +81,14 @@ class Scope:
     def of_races(cls, batch: DataFrame) -> "Scope":
         """The races that a trigger has rows of.
 
-        Live, these are a handful, and a list of them lets Parquet skip all other races. A backfill joins instead.
+        Live, these are a handful, and a list of them lets Parquet skip all other races. A backfill joins instead, to a
+        stored table of its races: knowing how small that is, Spark filters the history without shuffling it.
         """
-        listed = [race for (race,) in batch.select("race_id").distinct().take(MOST_LISTED_RACES + 1)]
+        races = batch.select("race_id").distinct()
+        listed = [race for (race,) in races.take(MOST_LISTED_RACES + 1)]
         if not listed or len(listed) > MOST_LISTED_RACES:
-            return cls(ranges_of(batch), lambda rows: having_key(rows, batch, ["race_id"]))
+            races = materialize(races) if listed else races.limit(0)
+            return cls(ranges_of(races), lambda rows: skew_join(rows, races, "race_id", "left_semi"))
         wanted = F.expr(f"race_id IN ({', '.join(map(str, listed))})")
         return cls({race >> RANGE_BITS for race in listed}, lambda rows: rows.where(wanted))
 

@@ -1,12 +1,12 @@
 """The running order on every lap.
 
 The order is a plain function of lap events, and keeps the columns that it was computed from. Its job applies the same
-function to a trigger's events and the stored rows that they bear on.
+rule to a trigger's events and the stored rows that they bear on.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.concurrency import together
@@ -21,8 +21,10 @@ from racelake.streaming.lateness import ALLOWED_LATENESS, LatenessGate
 
 RACE_LAP = ("race_id", "lap")
 CROSSING = ("race_id", "lap", "driver_id", "lap_timestamp")
+MOST_CROSSINGS_SORTED_TOGETHER = 100_000
 
 _CROSSING_BLOCK_MS = 50
+_STORED = {column: f"stored_{column}" for column in ("lap_timestamp", "race_position", "gap_to_leader_ms")}
 
 
 def crossings_of(events: DataFrame) -> DataFrame:
@@ -42,11 +44,7 @@ def gap_to_leader() -> Column:
 
 def leaderboard(events: DataFrame) -> DataFrame:
     """Each car's ``race_position`` and gap on each lap, from when it first crossed the line."""
-    timed = events.where(present("lap_timestamp"))
-    crossings = timed.groupBy(*RACE_LAP, "driver_id").agg(F.min("lap_timestamp").alias("lap_timestamp"))
-    at_the_line = Ordering(RACE_LAP, [crossing_block()], ["lap_timestamp", "driver_id"])
-    order = with_running(crossings, at_the_line, race_position=rank(), led_at=least_so_far("lap_timestamp"))
-    return order.select(*CROSSING, F.col("race_position").cast("int"), gap_to_leader())
+    return _ranked_in_blocks(events.select(*CROSSING))
 
 
 def leaderboard_job(events: DataFrame, folder: str, allowance: timedelta = ALLOWED_LATENESS) -> LiveJob:
@@ -59,11 +57,43 @@ def leaderboard_job(events: DataFrame, folder: str, allowance: timedelta = ALLOW
         accepted, these_races = together(
             batch.sparkSession, lambda: gate.admit(batch, batch_id), lambda: Scope.of_races(batch)
         )
-        log.revise(
-            batch_id,
-            scope=Scope(these_races.ranges, lambda stored: having_key(these_races.pick(stored), accepted, RACE_LAP)),
-            recompute=lambda stored: leaderboard(accepted.unionByName(stored.select(accepted.columns))),
-        )
+        scope = Scope(these_races.ranges, lambda stored: having_key(these_races.pick(stored), accepted, RACE_LAP))
+        log.write(_changes(accepted, log.current(batch_id, scope)), batch_id)
 
     writer = checkpointed(crossings, folder).foreachBatch(on_trigger)
-    return LiveJob(writer, lambda: log.current().drop("lap_timestamp"))
+    return LiveJob(writer, lambda: log.result().drop("lap_timestamp"))
+
+
+def _changes(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of the leaderboard that differ from the stored ones, whose values travel along to save a join."""
+    known = stored.select(*CROSSING, *(F.col(column).alias(copy) for column, copy in _STORED.items()))
+    events = accepted.unionByName(known, allowMissingColumns=True)
+    large_fields = events.groupBy(*RACE_LAP).count().where(F.col("count") > MOST_CROSSINGS_SORTED_TOGETHER)
+    crowded = F.col("race_id").isin([race for (race,) in large_fields.select("race_id").distinct().collect()])
+    order = _ranked_by_lap(events.where(~crowded)).unionByName(_ranked_in_blocks(events.where(crowded)))
+    moved = " OR ".join(f"{column} IS DISTINCT FROM {copy}" for column, copy in _STORED.items())
+    return order.where(moved).drop(*_STORED.values())
+
+
+def _ranked_by_lap(events: DataFrame) -> DataFrame:
+    """One shuffle, for fields that a task can sort."""
+    lap = Window.partitionBy(*RACE_LAP).orderBy("lap_timestamp", "driver_id")
+    places = {"race_position": F.rank().over(lap), "led_at": F.min("lap_timestamp").over(lap)}
+    return _with_gap(_first_crossings(events.repartition(*RACE_LAP)).withColumns(places))
+
+
+def _ranked_in_blocks(events: DataFrame) -> DataFrame:
+    """Four shuffles, for fields of any size."""
+    at_the_line = Ordering(RACE_LAP, [crossing_block()], ["lap_timestamp", "driver_id"])
+    places = {"race_position": rank(), "led_at": least_so_far("lap_timestamp")}
+    return _with_gap(with_running(_first_crossings(events), at_the_line, **places))
+
+
+def _first_crossings(events: DataFrame) -> DataFrame:
+    least = (F.min(column).alias(column) for column in events.drop(*RACE_LAP, "driver_id").columns)
+    return events.where(present("lap_timestamp")).groupBy(*RACE_LAP, "driver_id").agg(*least)
+
+
+def _with_gap(order: DataFrame) -> DataFrame:
+    placed = order.withColumn("race_position", F.col("race_position").cast("int"))
+    return placed.select("*", gap_to_leader()).drop("led_at")
