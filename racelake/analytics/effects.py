@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.racing import points_scored
 from racelake.lakehouse.silver import in_race_with
-from racelake.operators.joins import skew_join, union_all
+from racelake.operators.joins import shuffle_join, union_all
 from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import scratch_folder
 
@@ -41,7 +41,7 @@ def driver_team_effects(
     entries = in_race_with(results, races, "season").withColumns({"entries": F.lit(1), "points": points_scored()})
     seats = entries.groupBy("driver_id", "constructor_id").agg(*totals)
     for key, known in (("driver_id", drivers), ("constructor_id", constructors)):
-        seats = skew_join(seats, known, key, "left_semi")
+        seats = shuffle_join(seats, known, key, "left_semi")
     seats = materialize(seats)
     mean = seats.agg(F.try_divide(F.sum("points"), F.sum("entries"))).first()[0] or 0.0
     surplus = F.col("points") - mean * F.col("entries")
@@ -49,12 +49,12 @@ def driver_team_effects(
     # A driver's effect is ``alone`` if all teams have none, and falls by a seat's ``share`` of each team's.
     weight = F.sum("entries") + penalty
     careers = seats.groupBy("driver_id").agg(weight.alias("weight"), (F.sum(surplus) / weight).alias("alone"))
-    seats = materialize(skew_join(seats, careers, "driver_id").withColumn("share", F.col("entries") / F.col("weight")))
+    seats = materialize(shuffle_join(seats, careers, "driver_id").withColumn("share", F.expr("entries / weight")))
     system = seats.groupBy("constructor_id").agg(
         F.sum(surplus - F.col("entries") * F.col("alone")).alias("residual"),
         (F.sum(F.col("entries") * (1 - F.col("share"))) + penalty).alias("diagonal"),
     )
-    solved = skew_join(seats, _team_effects(system, seats, penalty, tolerance), "constructor_id")
+    solved = shuffle_join(seats, _team_effects(system, seats, penalty, tolerance), "constructor_id")
     effects = {"driver": F.expr("min(alone) - sum(share * effect)"), "constructor": F.min("effect")}
     return union_all(
         solved.groupBy(F.lit(kind).alias("member_type"), F.col(f"{kind}_id").alias("member_id"))
@@ -99,9 +99,9 @@ def _team_effects(system: DataFrame, seats: DataFrame, penalty: float, tolerance
 
 def _with_response(teams: DataFrame, seats: DataFrame, penalty: float) -> DataFrame:
     """Add the system's ``response`` to a move of the teams in their ``direction``, after the drivers have followed."""
-    moved = skew_join(seats, teams.select("constructor_id", "direction"), "constructor_id")
+    moved = shuffle_join(seats, teams.select("constructor_id", "direction"), "constructor_id")
     followed = moved.groupBy("driver_id").agg(F.expr("sum(share * direction) AS yielded"))
-    per_team = skew_join(seats, followed, "driver_id").groupBy("constructor_id")
+    per_team = shuffle_join(seats, followed, "driver_id").groupBy("constructor_id")
     per_team = per_team.agg(F.expr("sum(entries) AS entries"), F.expr("sum(entries * yielded) AS yielded"))
     response = (F.col("entries") + penalty) * F.col("direction") - F.col("yielded")
-    return teams.join(per_team, "constructor_id").select(*teams.columns, response.alias("response"))
+    return teams.join(per_team.hint("merge"), "constructor_id").select(*teams.columns, response.alias("response"))

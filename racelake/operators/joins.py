@@ -32,6 +32,11 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return left.selectExpr(*computed, "*").join(right.selectExpr(*computed, others), copies, how).drop(*copies)
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``skew_join`` for loops. It never broadcasts, which would send a whole side through the driver on each pass."""
+    return skew_join(left, right.hint("merge"), keys, how)
+
+
 class FanOut:
     """The right sides of left joins on one key that may repeat on every side, and so multiply.
 

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from racelake.analytics import effects as solver
 from racelake.analytics.effects import PENALTY, TOLERANCE, driver_team_effects
 from racelake.plans import analytics
-from tests.support import records, rows, run_sql, sample_archive, silver_of
+from tests.support import physical_plan, records, rows, run_sql, sample_archive, silver_of
 
 USED_RESULTS = """
 SELECT driver_id, constructor_id, coalesce(points, 0) AS points
@@ -53,3 +54,14 @@ def test_the_better_driver_in_the_worse_car_has_the_lower_mean_but_the_higher_ef
 def test_no_results_and_points_that_are_not_finite(spark):
     assert rows(effects_of(spark, [])) == []
     assert [math.isnan(row[-1]) for row in rows(effects_of(spark, [(1, 1, math.inf), (2, 2, 1.0)]))] == [True] * 4
+
+
+def test_no_step_of_the_solver_broadcasts_a_table(spark, monkeypatch):
+    def noting_the_plan(step, path, publish=solver.publish):
+        plans.append(physical_plan(step))
+        return publish(step, path)
+
+    plans = []
+    monkeypatch.setattr(solver, "publish", noting_the_plan)
+    effects_of(spark, [(1, 1, 10.0), (1, 2, 4.0), (2, 2, 0.0)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
