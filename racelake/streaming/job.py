@@ -62,4 +62,4 @@ def appending_job(stream: DataFrame, folder: str) -> LiveJob:
 def updating_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveJob:
     """Log the rows of a streaming aggregate that each trigger updates. The result is the latest row per key."""
     log = ChangeLog(folder, aggregate, keys)
-    return LiveJob(checkpointed(aggregate, folder).outputMode("update").foreachBatch(log.write), log.current)
+    return LiveJob(checkpointed(aggregate, folder).outputMode("update").foreachBatch(log.write), log.result)

@@ -48,14 +48,18 @@ def lap_windows(
     Inside the query, event time runs a whole number of windows ahead.
     """
     ahead = ((date(1970, 1, 1) - date.min) // length + 1) * length
-    position_report = F.when(present("lap_position"), F.struct("lap_timestamp", "lap_position"))
+    # A report is one number, its time in the window above 32 bits of position. For a struct, Spark would sort all rows.
+    micros = length // timedelta(microseconds=1)
+    into_window = F.pmod(F.unix_micros("lap_timestamp"), F.lit(micros))
+    position = F.col("lap_position").cast("long") + 2**31
+    position_report = into_window.cast("long" if micros <= 2**31 else "decimal(19)") * 2**32 + position
     return (
         with_event_time(events.where(present("lap_timestamp")), ahead, allowance)
         .groupBy(F.window("event_time", interval(length)), *ENTRY)
         .agg(
             F.count("*").alias("lap_rows"),
             F.min("lap_ms").alias("best_lap_ms"),
-            F.max(position_report)["lap_position"].alias("latest_position"),
+            (F.max(position_report) % 2**32 - 2**31).cast("int").alias("latest_position"),
         )
         .select(*(moved(f"window.{edge}", -ahead).alias(f"window_{edge}") for edge in ("start", "end")), "*")
         .drop("window")
