@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, undirected_edges
-from racelake.operators.joins import skew_join
+from racelake.operators.joins import shuffle_join
 from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import scratch_folder
 
@@ -39,7 +39,7 @@ def _shortcut(edges: DataFrame) -> DataFrame:
     """
     parents = edges.groupBy("dst").agg(F.min("src"))
     for end in ("src", "dst"):
-        edges = skew_join(edges, parents.toDF(end, f"{end}_parent"), end, "left")
+        edges = shuffle_join(edges, parents.toDF(end, f"{end}_parent"), end, "left")
     shifted = edges.selectExpr(
         "coalesce(src_parent, src) AS one_end",
         "if(src = dst_parent, dst, dst_parent) AS other_end",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.graph.model import Graph, both_ways, simple_edges
-from racelake.operators.joins import having_key, skew_join, union_all
+from racelake.operators.joins import shuffle_join, union_all
 from racelake.operators.pairs import tiled_join
 from racelake.sources.parquet import materialize, publish
 from racelake.sources.storage import session_folder
@@ -57,7 +57,8 @@ def route_steps(graph: Graph, pairs: DataFrame, directed: bool = True, max_hops:
     ends = materialize(pairs.select("to_id", F.col("from_id").alias("id")).dropna().distinct())
 
     def still_searching(frontier: DataFrame, reached: DataFrame) -> DataFrame:
-        return having_key(frontier, ends.join(reached, _VISIT, "left_anti"), ["to_id"])
+        unmet = shuffle_join(ends, reached, _VISIT, "left_anti").select("to_id").distinct()
+        return shuffle_join(frontier, unmet, "to_id", "left_semi")
 
     backwards = graph.edges.selectExpr("dst AS src", "src AS dst") if directed else both_ways(graph.edges)
     starts = ends.selectExpr("to_id", *(f"to_id AS {column}" for column in ("id", *_POINTERS))).distinct()
@@ -130,7 +131,8 @@ def _breadth_first(
         ahead = ahead.withColumn("hops", F.lit(0))
         for done in range(stride):
             ahead = _hop(ahead, moves, keys, done)
-        newest = visited.add(ahead.join(reached, keys, "left_anti").withColumn("hops", F.col("hops") + hops))
+        unseen = ahead.join(reached.hint("merge"), keys, "left_anti")
+        newest = visited.add(unseen.withColumn("hops", F.col("hops") + hops))
         hops += stride
     return visited
 
@@ -141,7 +143,7 @@ def _hop(found: DataFrame, moves: DataFrame, keys: list[str], hops: int) -> Data
     if "next_id" in found.columns:
         best["next_id"] = F.expr("if(cost = 0, next_id, src)")
         best["waypoint"] = F.expr("if(hops = 0, src, waypoint)")
-    moved = skew_join(moves, found.withColumnRenamed("id", "src"), "src").where(f"cost = 0 OR hops = {hops}")
+    moved = shuffle_join(moves, found.withColumnRenamed("id", "src"), "src").where(f"cost = 0 OR hops = {hops}")
     grouped = moved.withColumns({**best, "id": F.col("dst")}).groupBy(keys)
     return grouped.agg(F.min(F.struct(*best)).alias("best")).select(*keys, "best.*")
 
@@ -153,7 +155,7 @@ def _waypoints(visited: _GrowingTable, ends: DataFrame) -> DataFrame:
     traced = _GrowingTable(ends.sparkSession, "waypoints")
     for step in reversed(visited.parts):
         handed_on = [last.selectExpr("from_id", "to_id", "waypoint AS id", "hops") for last in traced.parts[-1:]]
-        traced.add(skew_join(union_all([found, *handed_on]), step.withColumnRenamed("hops", "left"), _VISIT))
+        traced.add(shuffle_join(union_all([found, *handed_on]), step.withColumnRenamed("hops", "left"), _VISIT))
     return traced.read()
 
 
@@ -162,7 +164,7 @@ def _between_waypoints(waypoints: DataFrame, visited: _GrowingTable) -> DataFram
     legs = waypoints.withColumn("leg", F.expr("if(left = 0, array(id), array(id, next_id))"))
     next_hops = visited.read().selectExpr("to_id", "id AS next_id", "next_id AS beyond")
     for _ in range(_hops_in_step(len(visited.parts) - 1) - 1):
-        legs = skew_join(legs, next_hops, ["to_id", "next_id"]).selectExpr(
+        legs = shuffle_join(legs, next_hops, ["to_id", "next_id"]).selectExpr(
             "* EXCEPT (leg, next_id, beyond)",
             "if(next_id = waypoint, leg, array_append(leg, beyond)) AS leg",
             "if(next_id = waypoint, next_id, beyond) AS next_id",
