@@ -3,10 +3,11 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from racelake.cli import main
-from racelake.lakehouse import gold, quality
+from racelake.lakehouse import build, gold, quality
 from racelake.lakehouse.bronze import ingest, load_report
 from racelake.lakehouse.build import build_lakehouse, open_lakehouse
 from racelake.lakehouse.silver import publish_by_season, reload_seasons
@@ -251,3 +252,17 @@ def test_a_load_extends_closes_and_adds_team_versions_and_can_be_repeated(spark,
             (4, 1, 9, 1, day(3), date.max, True),
         ]
     assert rows(teams_on(history, day(6)), "driver_id", "constructor_id") == [(1, 8), (2, 8), (3, 9), (4, 9)]
+
+
+def test_a_large_table_reaches_silver_compactly_and_without_a_shuffle(spark, export, tmp_path, monkeypatch):
+    header, *races = (export / "races.csv").read_text().splitlines()
+    same_season = (f"{race},{races[0].partition(',')[2]}" for race in (1, 2))
+    (export / "races.csv").write_text("\n".join([header, *same_season]))
+    header = (export / "lap_times.csv").read_text().splitlines()[0]
+    laps = (f"{race},1,{lap},1,1:30.000,90000" for race in (1, 2) for lap in range(10))
+    (export / "lap_times.csv").write_text("\n".join([header, *laps]))
+    monkeypatch.setattr(build, "MOST_ROWS_GATHERED", 10)
+    assert ("silver", "lap_times", 20) in rows(build_lakehouse(spark, str(export), f"{tmp_path}/lake"))
+    (season,) = (tmp_path / "lake" / "silver" / "lap_times").glob("season=*")
+    parts = [pq.read_metadata(file).row_group(0) for file in season.glob("*.parquet")]
+    assert [(part.num_rows, part.column(0).compression) for part in parts] == [(10, "ZSTD")] * 2
